@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import text_at
 from funnel_analytics.functions.text import strip_white_space
 
 # The paid channels that tracking fields may name, and the source of a booking without a channel.
@@ -17,8 +16,6 @@ ORGANIC = "organic_unknown"
 # The abbreviations by which the team marks a paid page's meeting name, in order of precedence.
 NAME_MARKERS = {"FB": "facebook_paid_ads", "YT": "youtube_paid_ads", "TC": "tiktok_paid_ads"}
 
-_ANSWERS = "array<struct<question:string,answer:string>>"
-
 
 def source_of(channel: str = "channel") -> Column:
     """A booking's marketing `source`: its channel, or the organic source if it has none."""
@@ -47,10 +44,10 @@ def tracking_rules(tracked: Sequence[str] = TRACKED_CHANNELS) -> dict[str, Colum
         asked = entry["question"].rlike("(?i)channel|source")
         return F.when(asked, if_tracked(strip_white_space(entry["answer"])))
 
-    answers = F.try_variant_get("document", "$.payload.questions_and_answers", _ANSWERS)
+    answers = F.col("document.payload.questions_and_answers")
     return {
-        "utm_campaign": if_tracked(text_at("document", "$.payload.tracking.utm_campaign")),
-        "utm_source": if_tracked(text_at("document", "$.payload.tracking.utm_source")),
+        "utm_campaign": if_tracked(F.col("document.payload.tracking.utm_campaign")),
+        "utm_source": if_tracked(F.col("document.payload.tracking.utm_source")),
         "answer": F.get(F.array_compact(F.transform(answers, answered_channel)), 0),
     }
 

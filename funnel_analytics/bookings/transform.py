@@ -9,38 +9,41 @@ from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
 from funnel_analytics.bookings.channels import TRACKED_CHANNELS, tracking_rules
-from funnel_analytics.functions.documents import is_object, is_object_or_null, text_at
+from funnel_analytics.functions.documents import is_object, is_object_or_null, with_document
 from funnel_analytics.functions.paths import is_json_file
 from funnel_analytics.functions.text import url_id
 from funnel_analytics.functions.times import parse_instant
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.session import cached
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.raw_files import Rebuild, judge_files, readable, rebuild_table
+from funnel_analytics.sources.raw_files import Rebuild, readable, rebuild_table, with_verdict
 
 
-def is_booking_event() -> Column:
-    """Whether `document` has the shape of a booking event; any of its parts may be missing."""
-    return (
-        is_object("document")
-        & is_object_or_null("document", "$.payload")
-        & is_object_or_null("document", "$.payload.scheduled_event")
-        & is_object_or_null("document", "$.payload.tracking")
+def judge_events(files: DataFrame) -> DataFrame:
+    """The JSON files, each with its `document` and `verdict`; any part of an event may be missing."""
+    well_shaped = (
+        is_object()
+        & is_object_or_null("payload")
+        & is_object_or_null("payload.scheduled_event")
+        & is_object_or_null("payload.tracking")
     )
+    documents = with_document(files.where(is_json_file()), schemas.BOOKING_EVENT)
+    return with_verdict(documents, well_shaped)
 
 
 def parse_events(files: DataFrame, tracked: Sequence[str] = TRACKED_CHANNELS) -> DataFrame:
     """One row per JSON file: its `verdict`, its booking's fields and what its tracking says."""
 
     def invitee(field: str) -> Column:
-        return text_at("document", f"$.payload.{field}")
+        return F.col(f"document.payload.{field}")
 
     def meeting(field: str) -> Column:
         return invitee(f"scheduled_event.{field}")
 
+    host = F.get(meeting("event_memberships"), 0)
     rules = tracking_rules(tracked)
     first_rule = F.coalesce(*(F.when(F.isnotnull(name), name) for name in rules))
-    events = judge_files(files.where(is_json_file()), is_booking_event()).withColumns(rules)
+    events = judge_events(files).withColumns(rules)
     return events.select(
         "source_file",
         "verdict",
@@ -52,14 +55,14 @@ def parse_events(files: DataFrame, tracked: Sequence[str] = TRACKED_CHANNELS) ->
         parse_instant(invitee("created_at")).alias("booked_at"),
         invitee("timezone").alias("timezone"),
         invitee("status").alias("status"),
-        F.try_variant_get("document", "$.payload.rescheduled", "boolean").alias("rescheduled"),
+        invitee("rescheduled").alias("rescheduled"),
         meeting("event_type").alias("event_type_url"),
         url_id(meeting("event_type")).alias("event_type_id"),
         meeting("name").alias("meeting_name"),
         parse_instant(meeting("start_time")).alias("meeting_start_time"),
         parse_instant(meeting("end_time")).alias("meeting_end_time"),
-        meeting("event_memberships[0].user_email").alias("employee_email"),
-        meeting("event_memberships[0].user_name").alias("employee_name"),
+        host["user_email"].alias("employee_email"),
+        host["user_name"].alias("employee_name"),
         F.coalesce(*rules).alias("tracking_channel"),
         first_rule.alias("tracking_rule"),
     )

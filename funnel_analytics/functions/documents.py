@@ -1,9 +1,19 @@
-"""Strict JSON, parsed once into Spark's VARIANT type and then read by path."""
+"""Strict JSON parsing, for documents of declared and of open schema.
+
+Text is never read through Spark's VARIANT type, which decodes it with the JVM's default charset
+and so garbles everything but ASCII on a Java 17 executor without a UTF-8 locale.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The character that opens each type of JSON value; numbers have the remaining ones.
+_OPENINGS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def evaluated_once(expression: Column) -> Column:
@@ -14,73 +24,75 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Add `document`: the text as a VARIANT, or null unless it is exactly one JSON value.
+def with_json_type(rows: DataFrame) -> DataFrame:
+    """Add the `json_type` of `body`, which is null unless the body is exactly one JSON value.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
+    Spark's parser ignores whatever follows the first value. So the body is parsed as the first
     element of a list that ends with its own hash, which only comes second if nothing else does.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    document = F.when(
-        F.try_variant_get("_sealed", "$[1]", "bigint") == seal,
-        F.try_variant_get("_sealed", "$[0]", "variant"),
-    )
-    return (
-        rows.withColumn("_sealed", sealed)
-        .withColumn("document", evaluated_once(document))
-        .drop("_sealed")
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
+    is_json = F.get(parse(sealed, "array<string>"), 1) == seal
+    opening = F.regexp_extract("body", r"\S", 0)
+    return rows.withColumn("_opening", evaluated_once(F.when(is_json, opening))).select(
+        *rows.columns, _type_opened_by(F.col("_opening")).alias("json_type")
     )
 
 
-def text_at(document: Column | str, path: str = "$") -> Column:
-    """A string unchanged, any other value as JSON text; null if absent or a JSON null."""
-    return F.try_variant_get(document, path, "string")
+def with_document(rows: DataFrame, schema: DataType) -> DataFrame:
+    """Add `json_type`, and the body read by `schema` as `document`; a mistyped field is null."""
+    document = F.when(F.isnotnull("json_type"), parse("body", schema))
+    return with_json_type(rows).withColumn("document", evaluated_once(document))
 
 
-def value_at(document: Column | str, path: str) -> Column:
-    """The value as a VARIANT. It is null only if absent: a JSON null is a value."""
-    return F.try_variant_get(document, path, "variant")
+def parse(text: Column | str, schema: DataType | str) -> Column:
+    """`from_json` without its extensions to the grammar. A string field takes any value as text."""
+    return F.from_json(text, schema, _STRICT)
 
 
-def number_at(document: Column | str, path: str = "$") -> Column:
-    """A JSON number as a double; null for anything else, quoted numbers included."""
-    return F.when(
-        json_type(value_at(document, path)) == "number",
-        F.try_variant_get(document, path, "double"),
-    )
+def is_object() -> Column:
+    """Whether the body is a JSON object; never null."""
+    return F.col("json_type").eqNullSafe("object")
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    # The first character of a value's JSON text tells its type; numbers have the remaining ones.
-    types = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
-    by_opening = F.create_map(*(F.lit(item) for pair in types.items() for item in pair))
-    named = F.try_element_at(by_opening, F.substring(F.to_json(value), 1, 1))
-    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+def is_object_array(objects: Column | None = None) -> Column:
+    """Whether the body is an array of objects only. Pass its `objects` if they are parsed already."""
+    objects = parse("body", "array<struct<>>") if objects is None else objects
+    only_objects = F.forall(objects, lambda element: element.isNotNull())
+    return F.col("json_type").eqNullSafe("array") & only_objects.eqNullSafe(True)
 
 
-def is_object(document: Column | str, path: str = "$") -> Column:
-    """Whether the value is a JSON object; never null."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+def is_object_or_null(path: str) -> Column:
+    """Whether a field that `document` declares as a struct is an object, a JSON null or absent."""
+    return F.isnotnull(f"document.{path}") | F.get_json_object("body", f"$.{path}").isNull()
 
 
-def is_object_or_null(document: Column | str, path: str) -> Column:
-    """Whether the value is a JSON object, a JSON null or absent; never null."""
-    return is_object(document, path) | text_at(document, path).isNull()
+def has_key(path: str, key: str) -> Column:
+    """Whether the body's object at `path` has the key, even if only with a JSON null."""
+    return F.array_contains(F.json_object_keys(F.get_json_object("body", f"$.{path}")), key)
 
 
-def is_object_array(document: Column | str) -> Column:
-    """Whether the document is an array that holds only objects, or nothing; never null."""
-    objects = F.try_variant_get(document, "$", "array<struct<>>")
-    return F.coalesce(F.forall(objects, lambda element: element.isNotNull()), F.lit(False))
+def object_members(objects: Column) -> Column:
+    """For JSON text of an array of objects, each object's list of `(key, type, text)`.
 
+    `text` is a string's content, null for a JSON null, and the JSON text of anything else.
+    """
 
-def elements(document: Column | str) -> Column:
-    """An array's elements, or any other value as a list of one."""
-    return F.coalesce(F.try_variant_get(document, "$", "array<variant>"), F.array(document))
+    def member(as_text: Column, as_variant: Column) -> Column:
+        opening = F.substring(F.to_json(as_variant), 1, 1)
+        return F.struct(
+            as_text["key"].alias("key"),
+            _type_opened_by(opening).alias("type"),
+            as_text["value"].alias("text"),
+        )
+
+    return F.zip_with(
+        parse(objects, "array<map<string,string>>"),
+        parse(objects, "array<map<string,variant>>"),
+        lambda texts, variants: F.zip_with(F.map_entries(texts), F.map_values(variants), member),
+    )
 
 
-def members(document: Column | str) -> Column:
-    """An object's `(key, value)` pairs; null if the value is no object."""
-    return F.map_entries(F.try_variant_get(document, "$", "map<string,variant>"))
+def _type_opened_by(opening: Column) -> Column:
+    names = F.split(F.lit(" ".join(["number", *_OPENINGS.values()])), " ")
+    return F.get(names, F.position(opening, F.lit("".join(_OPENINGS))))

@@ -18,8 +18,9 @@ from funnel_analytics.functions.times import epoch_micros
 from funnel_analytics.leads.alerts import lead_alerts, run_alarm
 from funnel_analytics.leads.messages import MESSAGE_COLUMNS, RetryPolicy, evaluate_tries, settle
 from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, struct
-from funnel_analytics.session import cached, run_concurrently
+from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
+from funnel_analytics.sources.scratch import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -86,10 +87,10 @@ class LeadStore:
         self.leads.follow(self.journal, _written_leads)
         stored = self.leads.read().select("lead_id", F.lit(True).alias("stored"))
         flagged = waiting.join(stored, "lead_id", "left").fillna(False, "stored")
-        with (
-            cached(flagged) as messages,
-            cached(evaluate_tries(messages.where("NOT stored"), bodies, self._policy, clock)) as tries,
-        ):
+        with Workspace(self.root.spark, "lead-tries") as workspace:
+            messages = workspace.store(flagged)
+            of_new_leads = messages.where("NOT stored")
+            tries = workspace.store(evaluate_tries(of_new_leads, bodies, self._policy, clock))
             settled = settle(messages, tries, owners, self._policy, clock)
             self.journal.append(settled.withColumn("alert", F.lit(self._alerts)), label)
 

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import is_object, text_at
 from funnel_analytics.functions.times import parse_date, parse_instant
 
 
-def event_text(field: str) -> Column:
+def event_field(field: str) -> Column:
     """A field of the event in a parsed CRM `document`."""
-    return text_at("document", f"$.event.{field}")
+    return F.col(f"document.event.{field}")
 
 
 def is_lead_event() -> Column:
     """Whether the event's data is the lead itself, rather than a note or opportunity of it."""
-    return event_text("object_type").eqNullSafe("lead")
+    return event_field("object_type").eqNullSafe("lead")
 
 
 def lead_day(date_created: str = "date_created") -> Column:
@@ -28,14 +27,14 @@ def lead_events(bodies: DataFrame) -> DataFrame:
     """The events about leads themselves that say when they happened, from parsed CRM bodies."""
     events = bodies.where(is_lead_event()).select(
         F.col("entity_id").alias("lead_id"),
-        parse_instant(event_text("date_created")).alias("changed_at"),
-        event_text("id").alias("event_id"),
+        parse_instant(event_field("date_created")).alias("changed_at"),
+        event_field("id").alias("event_id"),
         "delivery_id",
-        event_text("action").eqNullSafe("deleted").alias("deleted"),
-        is_object("document", "$.event.data").alias("has_data"),
-        event_text("data.display_name").alias("display_name"),
-        event_text("data.status_label").alias("status_label"),
-        event_text("data.date_created").alias("date_created"),
+        event_field("action").eqNullSafe("deleted").alias("deleted"),
+        event_field("data").isNotNull().alias("has_data"),
+        event_field("data.display_name").alias("display_name"),
+        event_field("data.status_label").alias("status_label"),
+        event_field("data.date_created").alias("date_created"),
         "received_at",
     )
     return events.where(F.isnotnull("changed_at"))

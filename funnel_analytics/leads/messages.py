@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import is_object, value_at, with_document
+from funnel_analytics.functions.documents import has_key, is_object, with_document
 from funnel_analytics.functions.times import HOUR_MICROS, plus_seconds
-from funnel_analytics.leads.events import event_text, is_lead_event
+from funnel_analytics.leads.events import event_field, is_lead_event
 from funnel_analytics.leads.owners import OWNER_FIELDS, owners_as_of
 from funnel_analytics.operators.timeline import join_as_of
+from funnel_analytics.schemas import CRM_EVENT
 
 MESSAGE_COLUMNS = ["delivery_id", "lead_id", "source_file", "dt", "due_at", "attempts"]
 
@@ -55,18 +56,17 @@ def evaluate_tries(
     A try reads its raw path as it is at that moment, so it may see a later request's body.
     `clock` is in microseconds since the epoch; None means that every try has fallen due.
     """
-    data = "$.event.data"
-    bad_data = value_at("document", data).isNotNull() & ~is_object("document", data)
-    failure = F.when(~is_object("document"), "unreadable_body").when(
+    bad_data = event_field("data").isNull() & has_key("event", "data")
+    failure = F.when(~is_object(), "unreadable_body").when(
         is_lead_event() & bad_data, "data_not_an_object"
     )
     content = F.struct(
         "received_at",
         "delivery_id",
         failure.alias("failure"),
-        *(F.when(is_lead_event(), event_text(f"data.{name}")).alias(name) for name in _EVENT_FIELDS),
+        *(F.when(is_lead_event(), event_field(f"data.{name}")).alias(name) for name in _EVENT_FIELDS),
     )
-    versions = with_document(bodies).select(
+    versions = with_document(bodies, CRM_EVENT).select(
         "source_file", F.unix_micros("received_at").alias("at"), content.alias("seen")
     )
     tries = (

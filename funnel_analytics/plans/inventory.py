@@ -3,63 +3,59 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.bookings.transform import is_booking_event
-from funnel_analytics.functions.documents import is_object_array
+from funnel_analytics.bookings.transform import judge_events
 from funnel_analytics.functions.paths import is_json_file, path_day, path_media_id
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.raw_files import judge_files
-from funnel_analytics.video.transform import NAME_PREFIXES, has_shape_of, is_kind
+from funnel_analytics.spend.transform import judge_reports
+from funnel_analytics.video.transform import NAME_PREFIXES, is_kind, judge_kind
 
 
 def scan_raw_files(
     root: DataRoot, booking_files: DataFrame, spend_files: DataFrame, video_files: DataFrame
 ) -> DataFrame:
     """Store each file's kind, path values and verdict, and quarantine bad files with their body."""
-    video_kind = F.coalesce(*(F.when(is_kind(kind), kind) for kind in NAME_PREFIXES))
-    files = reduce(
-        DataFrame.union,
-        [
-            _labelled(booking_files, "booking_files", F.when(is_json_file(), "booking")),
-            _labelled(spend_files, "spend_files", F.when(is_json_file(), "spend")),
-            _labelled(video_files, "video_files", video_kind),
-        ],
-    )
-    shapes = {
-        "booking": is_booking_event(),
-        "spend": is_object_array("document"),
-        **{kind: has_shape_of(kind) for kind in NAME_PREFIXES},
-    }
-    well_shaped = F.coalesce(*(F.when(F.col("kind") == kind, shape) for kind, shape in shapes.items()))
+    is_video_kind = reduce(or_, map(is_kind, NAME_PREFIXES))
+    parts = [
+        _labelled("booking_files", "booking", judge_events(booking_files)),
+        _labelled("spend_files", "spend", judge_reports(spend_files)),
+        *(_labelled("video_files", kind, judge_kind(video_files, kind)) for kind in NAME_PREFIXES),
+        _ignored("booking_files", booking_files.where(~is_json_file())),
+        _ignored("spend_files", spend_files.where(~is_json_file())),
+        _ignored("video_files", video_files.where(~is_video_kind)),
+    ]
     verdict = F.col("verdict")
-    length = F.array_size(F.try_variant_get("document", "$", "array<struct<>>"))
-    judged = (
-        judge_files(files, well_shaped)
-        .withColumn("verdict", F.when(F.col("kind") == "other", "ignored").otherwise(verdict))
-        .select(
-            "origin",
-            "source_file",
-            "kind",
-            path_media_id().alias("media_id"),
-            path_day().alias("dt"),
-            "verdict",
-            F.when(verdict == "ok", F.coalesce(length, F.lit(1))).alias("records"),
-            F.when(~verdict.isin("ok", "ignored"), F.col("body")).alias("body"),
-        )
+    judged = reduce(DataFrame.union, parts).select(
+        "origin",
+        "source_file",
+        "kind",
+        path_media_id().alias("media_id"),
+        path_day().alias("dt"),
+        "verdict",
+        F.when(verdict == "ok", F.coalesce(F.json_array_length("body"), F.lit(1))).alias("records"),
+        F.when(verdict != "ok", F.col("body")).alias("body"),
     )
     inventory, quarantine = root.snapshot("audit/raw_inventory"), root.snapshot("audit/quarantine")
     with cached(judged):
         bad = judged.where(F.isnotnull("body")).select("origin", "source_file", "verdict", "body")
         run_concurrently(
-            root.spark, lambda: inventory.replace(judged.drop("body")), lambda: quarantine.replace(bad)
+            root.spark,
+            lambda: inventory.replace(judged.drop("body")),
+            lambda: quarantine.replace(bad),
         )
     return inventory.read()
 
 
-def _labelled(files: DataFrame, origin: str, kind: Column) -> DataFrame:
-    kind = F.coalesce(kind, F.lit("other"))
-    return files.select(F.lit(origin).alias("origin"), "source_file", "body", kind.alias("kind"))
+def _labelled(origin: str, kind: str, judged: DataFrame) -> DataFrame:
+    labels = F.lit(origin).alias("origin"), F.lit(kind).alias("kind")
+    return judged.select(*labels, "source_file", "verdict", "body")
+
+
+def _ignored(origin: str, files: DataFrame) -> DataFrame:
+    unread = files.withColumns({"verdict": F.lit("ignored"), "body": F.lit(None)})
+    return _labelled(origin, "other", unread)

@@ -44,6 +44,51 @@ VIDEO_FEED = struct(
     tags=T.ArrayType(STRING),
 )
 
+# The parts of the providers' JSON documents that the jobs read.
+BOOKING_EVENT = struct(
+    payload=struct(
+        id=STRING,
+        uri=STRING,
+        name=STRING,
+        email=STRING,
+        created_at=STRING,
+        status=STRING,
+        timezone=STRING,
+        rescheduled=BOOLEAN,
+        old_invitee=STRING,
+        tracking=struct(utm_campaign=STRING, utm_source=STRING),
+        questions_and_answers=T.ArrayType(struct(question=STRING, answer=STRING)),
+        scheduled_event=struct(
+            name=STRING,
+            event_type=STRING,
+            start_time=STRING,
+            end_time=STRING,
+            event_memberships=T.ArrayType(struct(user_email=STRING, user_name=STRING)),
+        ),
+    )
+)
+CRM_EVENT = struct(
+    event=struct(
+        id=STRING,
+        action=STRING,
+        object_type=STRING,
+        lead_id=STRING,
+        date_created=STRING,
+        data=struct(id=STRING, display_name=STRING, status_label=STRING, date_created=STRING),
+    )
+)
+SPEND_REPORT = T.ArrayType(struct(date=STRING, channel=STRING, spend=STRING))
+METADATA_DOCUMENT = struct(
+    hashedId=STRING,
+    hashed_id=STRING,
+    name=STRING,
+    type=STRING,
+    duration=DOUBLE,
+    created=STRING,
+    updated=STRING,
+    status=STRING,
+)
+
 BOOKINGS = struct(
     booking_id=STRING,
     invitee_name=STRING,

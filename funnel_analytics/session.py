@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs a shuffle for the aggregation that follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here compress well and cost much to parse or write, so a megabyte is a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A key written twice is legal JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -24,11 +26,14 @@ RUNTIME_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session, leaving alone any that its owner has chosen."""
-    for key, value in RUNTIME_SETTINGS.items():
+    # Listing a table takes one task per core instead of one per day.
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    for key, value in (RUNTIME_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

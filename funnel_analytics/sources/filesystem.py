@@ -34,6 +34,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def file_size(self) -> int | None:
+        """The size in bytes if this is a single file; None if it is a folder."""
+        status = self._system.getFileStatus(self._location)
+        return status.getLen() if status.isFile() else None
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         return self._system.makeQualified(self._location).depth()

@@ -11,11 +11,23 @@ from funnel_analytics.session import configure
 from funnel_analytics.sources.filesystem import Folder
 from funnel_analytics.sources.tables import empty_table
 
+# The least that Spark's scan gives a task, and the compressed JSON that is already worth one.
+_SCAN_BYTES_PER_TASK = 4 << 20
+_JSON_BYTES_PER_TASK = 16 << 10
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be a file or a folder of files."""
-    reader = configure(spark).read.schema(schemas.INPUT_TABLES[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, which may be a file or a folder of files.
+
+    A file of JSON bodies that is too small to occupy the cores by itself is spread over them.
+    """
+    path, schema = f"{data_dir}/{name}.parquet", schemas.INPUT_TABLES[name]
+    table = configure(spark).read.schema(schema).parquet(path)
+    if {"body", "manifest"}.intersection(schema.names):
+        size, cores = Folder(spark, path).file_size(), spark.sparkContext.defaultParallelism
+        if size is not None and size < cores * _SCAN_BYTES_PER_TASK:
+            return table.repartition(min(cores, size // _JSON_BYTES_PER_TASK + 1))
+    return table
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import with_document
+from funnel_analytics.functions.documents import evaluated_once
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import empty_table
@@ -16,17 +16,10 @@ from funnel_analytics.sources.tables import empty_table
 logger = logging.getLogger(__name__)
 
 
-def judge_files(files: DataFrame, well_shaped: Column) -> DataFrame:
-    """Add each file's `document` and its `verdict`: 'not_json', 'wrong_shape' or 'ok'.
-
-    `well_shaped` is a condition on `document`.
-    """
-    verdict = (
-        F.when(F.col("document").isNull(), "not_json")
-        .when(well_shaped, "ok")
-        .otherwise("wrong_shape")
-    )
-    return with_document(files).withColumn("verdict", verdict)
+def with_verdict(files: DataFrame, well_shaped: Column) -> DataFrame:
+    """Add to files that have a `json_type` their `verdict`: 'not_json', 'wrong_shape' or 'ok'."""
+    verdict = F.when(F.isnull("json_type"), "not_json").when(well_shaped, "ok")
+    return files.withColumn("verdict", evaluated_once(verdict.otherwise("wrong_shape")))
 
 
 def readable(judged: DataFrame) -> DataFrame:

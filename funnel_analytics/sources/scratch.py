@@ -27,23 +27,35 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class Workspace:
-    """Holds the current state of an iteration, and frees each state once the next is written."""
+    """Scratch tables that are freed again: on leaving the `with` block, or as they are outdated."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._purpose = purpose
-        self._current: TemporaryFolder | None = None
+        self._folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._free(keep_last=0)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, into a table of this workspace."""
+        self._folders.append(scratch_folder(self._spark, self._purpose))
+        return _write_and_read(rows, self._folders[-1])
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the new state. The previous state can no longer be read."""
-        folder = scratch_folder(self._spark, self._purpose)
-        state = _write_and_read(rows, folder)
-        if self._current is not None:
-            self._current.discard()
-        self._current = folder
+        """Store `rows` as an iteration's next state. Earlier tables can no longer be read."""
+        state = self.store(rows)
+        self._free(keep_last=1)
         return state
 
+    def _free(self, keep_last: int) -> None:
+        while len(self._folders) > keep_last:
+            self._folders.pop(0).discard()
+
 
 def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import with_document
+from funnel_analytics.functions.documents import is_object, parse, with_json_type
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import earliest_per_key
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
@@ -68,11 +68,10 @@ def pull_reports(root: DataRoot, polls: DataFrame, published: DataFrame) -> Data
 def _read_manifests(polls: DataFrame) -> DataFrame:
     """Each poll's day `dt`, and whether its manifest, a bare or wrapped list, has it `listed`."""
     day = F.date_sub(utc_date("polled_at"), 1)
-    names = F.coalesce(
-        F.try_variant_get("document", "$", "array<string>"),
-        F.try_variant_get("document", "$.files", "array<string>"),
+    names = F.when(F.col("json_type") == "array", parse("body", "array<string>")).when(
+        is_object(), parse("body", "files array<string>")["files"]
     )
     listed = F.array_contains(names, F.format_string(REPORT_NAME, day.cast("string")))
-    return with_document(polls, "manifest").select(
+    return with_json_type(polls.withColumnRenamed("manifest", "body")).select(
         *_POLL_ORDER, day.alias("dt"), F.coalesce(listed, F.lit(False)).alias("listed")
     )

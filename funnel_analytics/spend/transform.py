@@ -12,27 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
-from funnel_analytics.functions.documents import is_object_array
+from funnel_analytics.functions.documents import is_object_array, with_document
 from funnel_analytics.functions.paths import is_json_file
 from funnel_analytics.functions.times import parse_date
 from funnel_analytics.operators.ranking import earliest_per_key, latest_per_key
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.raw_files import Rebuild, judge_files, readable, rebuild_table
+from funnel_analytics.sources.raw_files import Rebuild, readable, rebuild_table, with_verdict
 
 logger = logging.getLogger(__name__)
 
 SPEND_KEY = ["channel", "date"]
 
-_RECORDS = "array<struct<date:string,channel:string,spend:string>>"
 _DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
+def judge_reports(files: DataFrame) -> DataFrame:
+    """The JSON files, each with its `document` and `verdict`. One bad element spoils a report."""
+    documents = with_document(files.where(is_json_file()), schemas.SPEND_REPORT)
+    return with_verdict(documents, is_object_array(F.col("document")))
+
+
 def parse_reports(files: DataFrame) -> DataFrame:
     """One row per JSON file, with its `verdict` and its `records` as text."""
-    return judge_files(files.where(is_json_file()), is_object_array("document")).select(
-        "source_file", "verdict", F.try_variant_get("document", "$", _RECORDS).alias("records")
-    )
+    return judge_reports(files).select("source_file", "verdict", F.col("document").alias("records"))
 
 
 def spend_records(reports: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import elements, json_type, number_at
 from funnel_analytics.functions.paths import path_day
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.operators.timeline import collapse_runs
 from funnel_analytics.sources.raw_files import readable
-from funnel_analytics.video.open_schema import top_level_fields
-from funnel_analytics.video.transform import NAME_PREFIXES, field_value, judge_kind
+from funnel_analytics.video.open_schema import distinct_fields, field, number_of
+from funnel_analytics.video.transform import NAME_PREFIXES, judge_kind, top_level_members
 
 _VERSIONED = ["name", "type", "duration", "status"]
 
@@ -30,7 +29,7 @@ def latest_state(metadata: DataFrame, engagement: DataFrame, events: DataFrame)
     named = latest_per_key(
         metadata.select("media_id", "source_file", "name", "duration"), ["media_id"], ["source_file"]
     )
-    has_value = F.exists(F.map_values("fields"), lambda value: ~F.is_variant_null(value))
+    has_value = F.exists("fields", lambda member: member["type"] != "null")
     totals = _newest_record(
         engagement.where(has_value), ["media_id"], _statistic("play_count"), _statistic("engagement")
     )
@@ -65,19 +64,19 @@ def daily_plays(engagement: DataFrame) -> DataFrame:
 
 def field_inventory(files: DataFrame) -> DataFrame:
     """Which top-level fields and types each kind of video file holds, how often, and since when."""
-    documents = (
-        readable(judge_kind(files, kind)).withColumn("kind", F.lit(kind)) for kind in NAME_PREFIXES
+    by_kind = (judge_kind(files, kind).withColumn("kind", F.lit(kind)) for kind in NAME_PREFIXES)
+    is_empty = F.when(F.col("type") == "string", F.col("text") == "").otherwise(
+        F.col("text").isin("[]", "{}")
     )
-    value = F.col("value")
+    members = F.flatten(F.transform(top_level_members(), distinct_fields))
     return (
-        reduce(DataFrame.union, documents)
+        readable(reduce(DataFrame.union, by_kind))
         .withColumn("dt", path_day())
-        .select("kind", "dt", F.explode(elements("document")).alias("record"))
-        .select("kind", "dt", F.explode(top_level_fields(F.col("record"))).alias("field", "value"))
-        .groupBy("kind", "field", json_type(value).alias("json_type"))
+        .select("kind", "dt", F.inline(members))
+        .groupBy("kind", F.col("key").alias("field"), F.col("type").alias("json_type"))
         .agg(
             F.count("*").alias("records"),
-            F.count_if(F.to_json(value).isin('""', "[]", "{}")).alias("empty_values"),
+            F.count_if(is_empty).alias("empty_values"),
             F.min("dt").alias("first_dt"),
             F.max("dt").alias("last_dt"),
         )
@@ -86,7 +85,7 @@ def field_inventory(files: DataFrame) -> DataFrame:
 
 def _statistic(name: str) -> Column:
     """The provider reports totals either under `stats` or at the top level."""
-    return F.coalesce(number_at(field_value(f"stats.{name}")), number_at(field_value(name))).alias(name)
+    return F.coalesce(number_of(field(f"stats.{name}")), number_of(field(name))).alias(name)
 
 
 def _newest_record(records: DataFrame, keys: list[str], *values: Column) -> DataFrame:

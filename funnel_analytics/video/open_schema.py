@@ -1,6 +1,6 @@
 """Tables for JSON records whose fields nobody knows beforehand.
 
-A record is held as `fields`, a map from name to VARIANT. One aggregation finds the names and
+A record is held as `fields`, a list of `(key, type, text)`. One aggregation finds the keys and
 types that occur, and the wide table is then a plain projection, with no pivot and no shuffle.
 """
 
@@ -11,45 +11,58 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import is_object, json_type, members, text_at
+from funnel_analytics.functions.documents import object_members
 from funnel_analytics.functions.times import parse_instant
 
 MAX_COLUMNS = 1000
 OVERFLOW_COLUMN = "_other_fields"
 
 
-def top_level_fields(record: Column) -> Column:
-    """A record's own keys and their values."""
-    return F.try_variant_get(record, "$", "map<string,variant>")
+def field(name: str) -> Column:
+    """One of a record's `fields`, with its `type` and `text`; null if the record lacks it."""
+    return F.get("fields", (F.array_position("fields.key", name) - 1).cast("int"))
 
 
-def leaf_fields(record: Column, without: Sequence[str] = ()) -> Column:
-    """A record flattened to any depth, with dotted names and less the top-level keys `without`.
+def number_of(member: Column) -> Column:
+    """A field's value if it is a JSON number; quoted numbers are text."""
+    return F.when(member["type"] == "number", member["text"].try_cast("double"))
 
-    Arrays stay whole, and an empty object leaves no field.
-    """
 
-    def children(entry: Column) -> Column:
-        def dotted(child: Column) -> Column:
-            return child.withField("key", F.concat(entry["key"], F.lit("."), child["key"]))
+def json_of(member: Column) -> Column:
+    """A field's value as JSON text; null for a JSON null."""
+    listed = F.to_json(F.array(member["text"]))
+    in_quotes = F.substr(listed, F.lit(2), F.length(listed) - 2)
+    return F.when(member["type"] == "string", in_quotes).otherwise(member["text"])
+
+
+def distinct_fields(members: Column) -> Column:
+    """The members with each key once; of a repeated key, the last counts."""
+    keys = members["key"]
+
+    def is_last(member: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(keys), member["key"]) == F.size(keys) - index
 
-        return F.coalesce(F.transform(members(entry["value"]), dotted), F.array(entry))
+    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeated, F.filter(members, is_last)).otherwise(members)
+
+
+def leaf_fields(members: Column) -> Column:
+    """The members flattened to any depth, with dotted keys. Arrays stay whole; `{}` leaves none."""
+
+    def children(member: Column) -> Column:
+        def dotted(child: Column) -> Column:
+            return child.withField("key", F.concat(member["key"], F.lit("."), child["key"]))
 
-    def descend(entries: Column, _level: Column) -> Column:
-        nested = F.exists(entries, lambda entry: is_object(entry["value"]))
-        return F.when(nested, F.flatten(F.transform(entries, children))).otherwise(entries)
+        inner = object_members(F.concat(F.lit("["), member["text"], F.lit("]")))[0]
+        return F.when(member["type"] == "object", F.transform(inner, dotted)).otherwise(F.array(member))
 
-    def as_map(entries: Column) -> Column:
-        # A key with a dot in it can collide with a nested field; the first of them counts.
-        names = entries["key"]
-        firsts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
-        unique = F.size(F.array_distinct(names)) == F.size(names)
-        return F.map_from_entries(F.when(unique, entries).otherwise(firsts))
+    def descend(level: Column, _depth: Column) -> Column:
+        nested = F.array_contains(level["type"], "object")
+        return F.when(nested, F.flatten(F.transform(level, children))).otherwise(level)
 
     # A record cannot nest deeper than it has opening braces.
-    levels = F.sequence(F.lit(1), F.regexp_count(F.to_json(record), F.lit(r"\{")))
-    own = F.filter(members(record), lambda entry: ~entry["key"].isin(list(without)))
-    return F.aggregate(levels, own, descend, as_map)
+    braces = F.regexp_count(F.concat_ws("", members["text"]), F.lit(r"\{"))
+    return F.aggregate(F.array_repeat(F.lit(0), braces), members, descend, distinct_fields)
 
 
 def widen(
@@ -62,33 +75,29 @@ def widen(
 
     Fields named in `times` become timestamps. Nested values, which Parquet cannot store when they
     are empty, and fields of mixed types become text. Should there be more than `max_columns`
-    fields, as when keys are ids, the rarer ones share one column of JSON text.
+    fields, as when keys are ids, the rarer ones share one map column, so none is lost.
     """
     found = _field_types(records, keep).limit(max_columns + 1).collect()
     taken = {name.lower() for name in (*keep, OVERFLOW_COLUMN)}
     columns = []
     for name, kinds in sorted(found[:max_columns]):
-        value = F.try_element_at("fields", F.lit(name))
-        if name in times:
-            typed = parse_instant(text_at(value))
-        else:
-            typed = F.try_variant_get(value, "$", _column_type(set(kinds)))
+        text = F.try_element_at("texts", F.lit(name))
+        typed = parse_instant(text) if name in times else text.try_cast(_column_type(set(kinds)))
         columns.append(typed.alias(_free_name(name, taken)))
     if len(found) > max_columns:
         placed = [name for name, _ in found[:max_columns]] + list(keep)
-        rest = F.map_filter("fields", lambda name, _: ~name.isin(placed))
-        columns.append(F.to_json(rest).alias(OVERFLOW_COLUMN))
-    return records.select(*columns, *keep)
+        columns.append(F.map_filter("texts", lambda key, _: ~key.isin(placed)).alias(OVERFLOW_COLUMN))
+    texts = F.map_from_arrays("fields.key", "fields.text")
+    return records.withColumn("texts", texts).select(*columns, *keep)
 
 
 def _field_types(records: DataFrame, ignored: Sequence[str]) -> DataFrame:
-    """Each field's name and the kinds of value that it holds, the most frequent field first."""
-    kind = json_type(F.col("value"))
-    whole = (kind == "number") & (F.schema_of_variant("value") == "BIGINT")
+    """Each field's key and the kinds of value that it holds, the most frequent field first."""
+    whole = (F.col("type") == "number") & F.col("text").rlike(r"\A-?\d{1,18}\z")
     return (
-        records.select(F.explode("fields"))
+        records.select(F.inline("fields"))
         .where(~F.col("key").isin(list(ignored)))
-        .groupBy("key", F.when(whole, "integer").otherwise(kind).alias("kind"))
+        .groupBy("key", F.when(whole, "integer").otherwise(F.col("type")).alias("kind"))
         .count()
         .groupBy("key")
         .agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("records"))

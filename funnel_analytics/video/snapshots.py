@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import with_document
+from funnel_analytics.functions.documents import with_json_type
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.schemas import DATE, STRING, TIMESTAMP, struct
@@ -36,9 +36,9 @@ def land_snapshots(root: DataRoot, answers: DataFrame, tracked_media: DataFrame)
     A pull takes metadata, then engagement. An answer that is missing or not JSON ends that pull
     alone, and what it has landed stays.
     """
-    usable = F.when(F.isnotnull("document"), F.col("body"))
+    usable = F.when(F.isnotnull("json_type"), F.col("body"))
     pulls = (
-        with_document(answers.join(tracked_media, "media_id", "left_semi"))
+        with_json_type(answers.join(tracked_media, "media_id", "left_semi"))
         .groupBy("media_id", "pulled_at")
         .agg(
             F.max(F.when(F.col("kind") == "metadata", usable)).alias("metadata"),

@@ -6,20 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.documents import (
-    elements,
+    evaluated_once,
     is_object,
     is_object_array,
-    json_type,
-    number_at,
-    text_at,
+    object_members,
+    parse,
+    with_json_type,
 )
 from funnel_analytics.functions.paths import is_json_file, path_media_id
 from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import parse_instant
+from funnel_analytics.schemas import METADATA_DOCUMENT
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.raw_files import Rebuild, judge_files, readable, rebuild_table
-from funnel_analytics.video.open_schema import leaf_fields, top_level_fields, widen
+from funnel_analytics.sources.raw_files import Rebuild, readable, rebuild_table, with_verdict
+from funnel_analytics.video.open_schema import (
+    distinct_fields,
+    field,
+    json_of,
+    leaf_fields,
+    number_of,
+    widen,
+)
 
 # The three kinds of video file, and how their file names start.
 NAME_PREFIXES = {"metadata": "metadata", "engagement": "engagement", "events": "events_"}
@@ -33,105 +41,98 @@ def is_kind(kind: str) -> Column:
     return is_json_file(NAME_PREFIXES[kind])
 
 
-def has_shape_of(kind: str) -> Column:
-    """Whether `document` is shaped like a file of that kind."""
-    one, many = is_object("document"), is_object_array("document")
-    return {"metadata": one, "engagement": one | many, "events": many}[kind]
+def judge_kind(files: DataFrame, kind: str) -> DataFrame:
+    """The files of one kind, each with its `verdict`."""
+    one, many = is_object(), is_object_array()
+    well_shaped = {"metadata": one, "engagement": one | many, "events": many}[kind]
+    return with_verdict(with_json_type(files.where(is_kind(kind))), well_shaped)
 
 
-def judge_kind(files: DataFrame, kind: str) -> DataFrame:
-    """The files of one kind, each with its `document` and `verdict`."""
-    return judge_files(files.where(is_kind(kind)), has_shape_of(kind))
+def top_level_members() -> Column:
+    """The members of each record in a readable file, which holds one object or a list of them."""
+    as_list = F.concat(F.lit("["), "body", F.lit("]"))
+    return object_members(F.when(is_object(), as_list).otherwise(F.col("body")))
 
 
 def parse_metadata(files: DataFrame) -> DataFrame:
     """One row per metadata file, that is per media and day, with its `verdict`."""
-
-    def field(name: str) -> Column:
-        return text_at("document", f"$.{name}")
-
-    return judge_kind(files, "metadata").select(
-        path_media_id().alias("media_id"),
-        F.coalesce(non_empty(field("hashedId")), field("hashed_id")).alias("hashed_id"),
-        field("name").alias("name"),
-        field("type").alias("type"),
-        number_at("document", "$.duration").alias("duration"),
-        parse_instant(field("created")).alias("created"),
-        parse_instant(field("updated")).alias("updated"),
-        field("status").alias("status"),
-        "source_file",
-        "verdict",
+    return (
+        judge_kind(files, "metadata")
+        .withColumn("document", evaluated_once(parse("body", METADATA_DOCUMENT)))
+        .select(
+            path_media_id().alias("media_id"),
+            F.coalesce(non_empty("document.hashedId"), "document.hashed_id").alias("hashed_id"),
+            "document.name",
+            "document.type",
+            "document.duration",
+            parse_instant(F.col("document.created")).alias("created"),
+            parse_instant(F.col("document.updated")).alias("updated"),
+            "document.status",
+            "source_file",
+            "verdict",
+        )
     )
 
 
 def parse_engagement(files: DataFrame) -> DataFrame:
     """One row per engagement file, with its `verdict` and its flattened `records`."""
-    flattened = F.transform(elements("document"), lambda record: leaf_fields(record, _FROM_PATH))
-    return _with_records(judge_kind(files, "engagement"), flattened)
+
+    def flatten(members: Column) -> Column:
+        return leaf_fields(F.filter(members, lambda member: ~member["key"].isin(_FROM_PATH)))
+
+    return _with_records(judge_kind(files, "engagement"), F.transform(top_level_members(), flatten))
 
 
 def parse_events(files: DataFrame) -> DataFrame:
     """One row per events file, with its `verdict` and its `records`."""
-    events = F.transform(elements("document"), top_level_fields)
+    events = F.transform(top_level_members(), distinct_fields)
     return _with_records(judge_kind(files, "events"), events)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
     """One row per record of the readable files: `source_file`, `pos`, `media_id` and `fields`."""
-    return (
-        readable(parsed)
-        .withColumn("media_id", path_media_id())
-        .select("source_file", "media_id", F.posexplode("records").alias("pos", "fields"))
+    return parsed.withColumn("media_id", path_media_id()).select(
+        "source_file", "media_id", F.posexplode("records").alias("pos", "fields")
     )
 
 
-def field_value(name: str) -> Column:
-    """One of a record's `fields`, as a VARIANT."""
-    return F.try_element_at("fields", F.lit(name))
-
-
 def engagement_values(records: DataFrame) -> DataFrame:
     """Engagement records in long form: a row per non-null value, so the columns never change."""
-    value = F.col("value")
-    kind = json_type(value)
+    member = F.col("member")
     return (
-        records.select("source_file", "pos", "media_id", F.explode("fields"))
-        .where(~F.is_variant_null(value))
+        records.withColumn("member", F.explode("fields"))
+        .where(member["type"] != "null")
         .select(
             "source_file",
             "pos",
-            F.col("key").alias("field"),
+            member["key"].alias("field"),
             "media_id",
-            number_at(value).alias("number_value"),
-            F.when(kind.isin("string", "boolean"), text_at(value)).alias("text_value"),
-            F.when(kind == "array", F.to_json(value)).alias("json_value"),
+            number_of(member).alias("number_value"),
+            F.when(member["type"].isin("string", "boolean"), member["text"]).alias("text_value"),
+            F.when(member["type"] == "array", member["text"]).alias("json_value"),
         )
     )
 
 
 def known_event_fields(records: DataFrame) -> DataFrame:
     """View events with the fields that readers rely on, and the names of their `other_fields`."""
-
-    def as_json(name: str) -> Column:
-        return F.nullif(F.to_json(field_value(name)), F.lit("null"))
-
     known = {
-        "event_key": text_at(field_value("event_key")),
-        "visitor_key": text_at(field_value("visitor_key")),
-        "received_at": parse_instant(text_at(field_value("received_at"))),
-        "percent_viewed": number_at(field_value("percent_viewed")),
-        "conversion_data": as_json("conversion_data"),
-        "tags": as_json("tags"),
+        "event_key": field("event_key")["text"],
+        "visitor_key": field("visitor_key")["text"],
+        "received_at": parse_instant(field("received_at")["text"]),
+        "percent_viewed": number_of(field("percent_viewed")),
+        "conversion_data": json_of(field("conversion_data")),
+        "tags": json_of(field("tags")),
     }
-    others = F.map_filter(
-        "fields", lambda name, value: ~name.isin(*known, "media_id") & ~F.is_variant_null(value)
+    others = F.filter(
+        "fields", lambda member: ~member["key"].isin(*known, "media_id") & (member["type"] != "null")
     )
     return records.select(
         "source_file",
         "pos",
         "media_id",
         *(value.alias(name) for name, value in known.items()),
-        F.array_join(F.sort_array(F.map_keys(others)), ",").alias("other_fields"),
+        F.array_join(F.sort_array(others["key"]), ",").alias("other_fields"),
     )
 
 
@@ -168,4 +169,4 @@ def rebuild_video_tables(root: DataRoot, files: DataFrame) -> list[Rebuild]:
 
 def _with_records(judged: DataFrame, records: Column) -> DataFrame:
     usable = F.when(F.col("verdict") == "ok", records)
-    return judged.select("source_file", "verdict", usable.alias("records"))
+    return judged.select("source_file", "verdict", evaluated_once(usable).alias("records"))

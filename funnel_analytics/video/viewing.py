@@ -22,7 +22,8 @@ def current_events(feed: DataFrame, *columns: str | Column) -> DataFrame:
     listings = feed.dropna(subset=["media_id", "event_key"]).select(
         "media_id", "event_key", "pulled_at", *columns
     )
-    return latest_per_key(listings, ["media_id", "event_key"], ["pulled_at"]).drop("pulled_at")
+    # The more distinctive key goes first, since Spark's sort compares its prefix before any row.
+    return latest_per_key(listings, ["event_key", "media_id"], ["pulled_at"]).drop("pulled_at")
 
 
 def clicked() -> Column:

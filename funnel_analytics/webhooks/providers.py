@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from funnel_analytics.functions.documents import text_at
 from funnel_analytics.functions.text import last_segment, non_empty
+from funnel_analytics.schemas import BOOKING_EVENT, CRM_EVENT
 
 # The providers' signature headers, and the raw-layer paths of their bodies (day, entity id).
 BOOKING_SIGNATURE_HEADER = "calendly-webhook-signature"
@@ -29,6 +30,7 @@ class Provider:
 
     name: str
     raw_path: str
+    schema: StructType
     key_bytes: Callable[[str], bytes]
     signature: Callable[[], tuple[Column, Column]]
     entity_id: Callable[[], Column]
@@ -68,21 +70,16 @@ def _crm_signature() -> tuple[Column, Column]:
 
 
 def _invitee_id() -> Column:
-    return F.coalesce(
-        non_empty(text_at("document", "$.payload.id")),
-        last_segment(text_at("document", "$.payload.uri")),
-    )
+    return F.coalesce(non_empty("document.payload.id"), last_segment(F.col("document.payload.uri")))
 
 
 def _lead_id() -> Column:
     """Events about a lead's notes or opportunities name it; a lead's own event may only be it."""
-    about_lead = text_at("document", "$.event.object_type") == "lead"
-    return F.coalesce(
-        non_empty(text_at("document", "$.event.lead_id")),
-        F.when(about_lead, text_at("document", "$.event.data.id")),
-    )
+    own_id = F.when(F.col("document.event.object_type") == "lead", F.col("document.event.data.id"))
+    return F.coalesce(non_empty("document.event.lead_id"), own_id)
 
 
-BOOKING = Provider("booking", BOOKING_RAW_PATH, str.encode, _booking_signature, _invitee_id)
-CRM = Provider("crm", CRM_RAW_PATH, bytes.fromhex, _crm_signature, _lead_id)
-PROVIDERS = (BOOKING, CRM)
+BOOKING = Provider(
+    "booking", BOOKING_RAW_PATH, BOOKING_EVENT, str.encode, _booking_signature, _invitee_id
+)
+CRM = Provider("crm", CRM_RAW_PATH, CRM_EVENT, bytes.fromhex, _crm_signature, _lead_id)

@@ -69,7 +69,7 @@ def raw_landing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def webhook_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how late, each provider resends a request, per day."""
     booking, crm = (load_requests(spark, data_dir, provider) for provider in (BOOKING, CRM))
-    return audits.redeliveries(booking.union(crm))
+    return audits.redeliveries(booking.drop("document").union(crm.drop("document")))
 
 
 def _ingest_both(root: DataRoot, data_dir: str, require_signature: bool) -> list[DataFrame]:

@@ -31,15 +31,15 @@ def triage(
     verified = _verifies(deliveries.sparkSession, provider, signing_key)
     outcome = (
         F.when(~F.col("verified") & F.lit(require_signature), "invalid_signature")
-        .when(~is_object("document"), "invalid_json")
+        .when(~is_object(), "invalid_json")
         .when(F.col("entity_id").isNull(), "ignored")
         .otherwise("accepted")
     )
     judged = (
-        with_document(deliveries.withColumn("body", _decoded_body()))
+        with_document(deliveries.withColumn("body", _decoded_body()), provider.schema)
         .withColumn("verified", evaluated_once(verified))
         .withColumns({"entity_id": non_empty(provider.entity_id()), "dt": utc_date("received_at")})
-        .withColumn("outcome", evaluated_once(outcome))
+        .withColumn("outcome", outcome)
     )
     outcome = F.col("outcome")
     status_code = F.when(outcome == "invalid_signature", 401).when(outcome == "invalid_json", 400)
