@@ -104,7 +104,7 @@ def rebuild_bookings(
     """Replace the processed bookings table from all raw files, parsing each file once."""
     with cached(parse_events(files, tracked)) as events:
         rows = attribute(events, channel_map).select(schemas.BOOKINGS.names)
-        return rebuild_table(root, "bookings", files.where(is_json_file()), events, rows)
+        return rebuild_table(root, "bookings", events, rows)
 
 
 def current_bookings(bookings: DataFrame, *columns: str | Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Values carried in the paths of raw files."""
+"""The paths of raw files, and the values that they carry."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import parse_date
 
+# Where each source's files lie in the raw layer, as patterns for `format_string`.
+BOOKING_FOLDER = "raw/calendly_webhook_events"
+SPEND_FOLDER = "raw/calendly_spend"
+VIDEO_FOLDER = "raw/wistia_stats"
+BOOKING_PATH = BOOKING_FOLDER + "/dt=%s/invitee_%s.json"  # day, invitee id
+CRM_PATH = "raw/crm_events/dt=%s/crm_event_%s.json"  # day, lead id
+SPEND_NAME = "spend_data_%1$s.json"  # day
+SPEND_PATH = SPEND_FOLDER + "/dt=%1$s/" + SPEND_NAME  # day
+VIDEO_PATH = VIDEO_FOLDER + "/media_id=%s/dt=%s/%s.json"  # media id, day, file name
+
 
 def is_json_file(name_prefix: str = "", path: str = "source_file") -> Column:
     """Whether the file's name starts with `name_prefix` and ends with '.json'."""

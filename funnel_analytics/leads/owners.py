@@ -12,6 +12,7 @@ from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import plus_seconds
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.sources.data_root import DataRoot
+from funnel_analytics.sources.scratch import materialize
 from funnel_analytics.sources.tables import SnapshotTable
 
 OWNER_FIELDS = ["lead_owner", "lead_email", "funnel"]
@@ -80,10 +81,11 @@ def lookup_delay_curve(
 
     `arrivals` has a `lead_id` and `received_at` per accepted request.
     """
-    first_seen = (
+    first_seen = materialize(
         arrivals.groupBy("lead_id")
         .agg(F.min("received_at").alias("arrived_at"))
-        .join(stored, "lead_id", "left_anti")
+        .join(stored, "lead_id", "left_anti"),
+        "new-leads",
     )
     versions = owners.select(
         "lead_id", "available_at", non_empty("lead_owner").isNotNull().alias("owned")

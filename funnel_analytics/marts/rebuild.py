@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from funnel_analytics.marts import cost, volume
 from funnel_analytics.session import run_concurrently
-from funnel_analytics.sources.catalog import DEFAULT_DATABASE, Catalog
+from funnel_analytics.sources.catalog import Catalog
 from funnel_analytics.sources.data_root import DataRoot
 
 logger = logging.getLogger(__name__)
@@ -39,17 +39,14 @@ STANDARD_MARTS = {
 
 
 def rebuild_marts(
-    root: DataRoot,
-    tables: Mapping[str, DataFrame],
-    marts: Mapping[str, Mart] = STANDARD_MARTS,
-    database: str = DEFAULT_DATABASE,
+    root: DataRoot, tables: Mapping[str, DataFrame], marts: Mapping[str, Mart] = STANDARD_MARTS
 ) -> DataFrame:
     """Rebuild and register `marts` from the processed `tables`; one status row per mart.
 
     Each mart is written to a fresh folder and its name is then pointed there, so it never holds a
     stale file. One that fails keeps its previous content and does not hold up the others.
     """
-    catalog = Catalog(root, database)
+    catalog = Catalog(root)
 
     def rebuild(name: str, mart: Mart) -> DataFrame:
         table = root.mart(name)

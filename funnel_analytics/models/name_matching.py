@@ -8,7 +8,7 @@ pairs. How far to trust a find is learned from the leads whose email tells wheth
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnel_analytics.bookings.transform import current_bookings
@@ -42,12 +42,12 @@ def match_leads(
     """
     found = materialize(_candidates(leads, owners, bookings), "name-candidates")
     known = found.where(F.isnotnull("same_person"))
-    (cutoff,) = known.agg(F.percentile(F.floor(F.col("created") / DAY_MICROS), _TRAINING_SHARE)).first()
-    is_training = F.floor(F.col("created") / DAY_MICROS) <= F.lit(cutoff)
+    (cutoff,) = known.agg(F.percentile("lead_day", _TRAINING_SHARE)).first()
+    is_training = F.col("lead_day") <= F.lit(cutoff)
     model = fit_classifier(known.where(is_training), ["same_name", "gap_step"], "same_person")
 
     def best(candidates: DataFrame) -> DataFrame:
-        order = ["match_probability", "same_name"]
+        order = ["match_probability", -F.abs("hours_to_book"), "booking_id"]
         scored = with_probability(model, candidates, "match_probability")
         return latest_per_key(scored, ["lead_id"], order, findable=F.max("same_person"))
 
@@ -67,32 +67,36 @@ def match_leads(
 
 
 def _candidates(leads: DataFrame, owners: DataFrame, bookings: DataFrame) -> DataFrame:
-    """For each lead, its next booking under the same name and its next under a like one."""
-    documents = latest_owners(owners.select("lead_id", "available_at", email_key("lead_email").alias("email")))
-    people = leads.join(documents, "lead_id", "left").select(
-        "lead_id", F.coalesce("email", email_key("lead_email")).alias("email")
-    )
+    """For each lead, its next booking under the same name and under each shortening of it."""
+    documents = latest_owners(owners.select("lead_id", "available_at", "lead_email"))
     created = F.unix_micros(F.coalesce(parse_instant(F.col("date_created")), "processed_at"))
-    # Times are negated, so that "at or before" on the timeline means from then on.
-    probes = _under_name_keys(leads.withColumn("created", created), "display_name", "lead_id", "created")
-    probes = probes.withColumn("at", _ENTRY_LAG_MICROS - F.col("created"))
+    email = F.coalesce(email_key("latest_email"), email_key("lead_email"))
+    people = leads.join(documents.toDF("lead_id", "latest_email"), "lead_id", "left").select(
+        _names_in("display_name"), "lead_id", created.alias("created"), email.alias("email")
+    )
+    booked = current_bookings(
+        bookings, "invitee_name", "booked_at", email_key("invitee_email").alias("email")
+    ).select(_names_in("invitee_name"), F.struct("booked_at", "booking_id", "email").alias("next"))
+    people, booked = materialize(people, "named-leads"), materialize(booked, "named-bookings")
+    shared = materialize(_shared_keys(people, booked), "name-keys")
 
-    booked = current_bookings(bookings, "invitee_name", "booked_at", email_key("invitee_email").alias("email"))
-    booked = booked.withColumn("next", F.struct("booked_at", "booking_id", "email"))
-    facts = _under_name_keys(booked, "invitee_name", "next").withColumn("at", -F.unix_micros("next.booked_at"))
+    def under_keys(rows: DataFrame, at: Column) -> DataFrame:
+        own = rows.withColumns({"name_key": F.xxhash64("name", "name"), "same_name": F.lit(True)})
+        alike = rows.join(shared, "name").withColumn("same_name", F.lit(False))
+        return own.unionByName(alike).withColumn("at", at)
 
+    # Times are negated, so that "at or before" on the timeline means from then on.
+    probes = under_keys(people, _ENTRY_LAG_MICROS - F.col("created"))
+    facts = under_keys(booked, -F.unix_micros("next.booked_at"))
     hours = (F.unix_micros("next.booked_at") - F.col("created")) / HOUR_MICROS
     return (
         join_as_of(probes, facts, ["name_key"], "at", {"next": F.min}, DAY_MICROS)
         .where(hours <= CONVERSION_DAYS * 24)
-        .groupBy("lead_id", "created", "same_name")
-        .agg(F.min("next").alias("next"))
-        .groupBy("lead_id", "created", "next")
+        .groupBy("lead_id", "created", "email", "next")
         .agg(F.max("same_name").alias("same_name"))
-        .join(people, "lead_id")
         .select(
             "lead_id",
-            "created",
+            F.floor(F.col("created") / DAY_MICROS).alias("lead_day"),
             "next.booking_id",
             F.col("next.email").alias("invitee_email"),
             "same_name",
@@ -104,27 +108,34 @@ def _candidates(leads: DataFrame, owners: DataFrame, bookings: DataFrame) -> Dat
     )
 
 
-def _under_name_keys(rows: DataFrame, name: str, *keep: str) -> DataFrame:
-    """A row per `name_key`: the name itself (`same_name`), and each form that like names share.
+def _shared_keys(people: DataFrame, booked: DataFrame) -> DataFrame:
+    """`(name, name_key)` for each shortening that several names share.
 
-    People paste notes into name fields, so each line counts as a name of its own.
+    Only names one letter longer can share a shortening, so the window's groups are small.
     """
-    plain = F.col("plain_name")
 
     def without_letter(position: Column) -> Column:
-        return F.xxhash64(F.overlay(plain, F.lit(""), position, F.lit(1)))
+        return F.xxhash64(F.overlay("name", F.lit(""), position, F.lit(1)))
 
     # The position after the last letter drops nothing, which meets names with one letter more.
-    shortened = F.transform(F.sequence(F.lit(1), F.length(plain) + 1), without_letter)
-    keys = F.array_prepend(F.array_distinct(shortened), F.xxhash64(plain, F.lit("whole")))
+    shortenings = F.transform(F.sequence(F.lit(1), F.length("name") + 1), without_letter)
+    names = people.select("name").union(booked.select("name")).distinct()
+    names = names.withColumn("name_id", F.xxhash64("name"))
     return (
-        rows.select(*keep, F.explode(F.transform(F.split(name, r"\R"), _plain_name)).alias("plain_name"))
-        .where(plain != "")
-        .select(*keep, F.posexplode(keys).alias("position", "name_key"))
-        .select(*keep, "name_key", (F.col("position") == 0).alias("same_name"))
+        names.select("name_id", F.explode(F.array_distinct(shortenings)).alias("name_key"))
+        .withColumn("names", F.count("*").over(Window.partitionBy("name_key")))
+        .where(F.col("names") > 1)
+        .join(names, "name_id")
+        .select("name", "name_key")
     )
 
 
+def _names_in(column: str) -> Column:
+    """A `name` for each line of the text, since people paste notes into name fields."""
+    lines = F.transform(F.split(column, r"\R"), _plain_name)
+    return F.explode(F.array_remove(lines, "")).alias("name")
+
+
 def _plain_name(text: Column) -> Column:
     """A name's words in lower case and alphabetical order, without accents or punctuation."""
     letters = F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _PLAIN), r"['’\p{M}]", "")

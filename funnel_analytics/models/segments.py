@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,11 +69,16 @@ def _fit_centers(visitors: DataFrame, cell: list[Column], segments: int) -> list
         .sortWithinPartitions("mean")
         .select(array_to_vector(F.col("mean")).alias("features"), "weight")
     )
+
+    def fit_from(seed: int) -> KMeansModel:
+        # The block solver fails if seeding finds fewer centers than asked for.
+        settings = {"weightCol": "weight", "initSteps": 4, "maxIter": 40, "solver": "row"}
+        return KMeans(k=segments, seed=seed, **settings).fit(points)
+
     with cached(points):
-        if points.count() == 0:
-            return []
-        starts = (KMeans(k=segments, weightCol="weight", initSteps=4, maxIter=40, seed=s) for s in _SEEDS)
-        fits = run_concurrently(visitors.sparkSession, *(partial(start.fit, points) for start in starts))
+        if points.count() <= segments:
+            return sorted(point.features.toArray().tolist() for point in points.collect())
+        fits = run_concurrently(points.sparkSession, *(partial(fit_from, seed) for seed in _SEEDS))
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     return sorted(center.round(12).tolist() for center in best.clusterCenters())
 

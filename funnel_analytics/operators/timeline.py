@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnel_analytics.sources.scratch import materialize
+
 Totals = Mapping[str, Callable[[str], Column]]
 
 
@@ -38,6 +40,7 @@ def running_totals(
 
     positions = positions.withColumn("_slice", F.floor(F.col(at) / slice_width))
     carried_in = accumulate(combine(positions, "_slice"), keys, "_slice", -1)
+    carried_in = carried_in.dropna(how="all", subset=list(totals))
     # What is carried into a slice has no position, so it sorts before the slice's own rows.
     seeded = positions.unionByName(carried_in, allowMissingColumns=True)
     running = accumulate(seeded, [*keys, "_slice"], at, Window.currentRow)
@@ -91,31 +94,55 @@ def with_next_within(
 
 
 def collapse_runs(
-    rows: DataFrame, key: str, at: str, values: Sequence[str], slice_of: Column, count: str
+    rows: DataFrame,
+    key: str,
+    at: str,
+    values: Sequence[str],
+    count: str,
+    slice_of: Column | None,
 ) -> DataFrame:
     """Turn observations into periods during which `values` stay equal (nulls equal nulls).
 
-    `rows` has one row per key and `at`, and `slice_of` never falls as `at` grows. The result has
-    `key`, `version` (from 1), the values, `valid_from`, `valid_to` (null for the last period) and
-    the number of observations in column `count`.
+    `rows` has one row per key and `at`. The result has `key`, `version` (from 1), the values,
+    `valid_from`, `valid_to` (null for the last period) and the observations in column `count`.
+    `slice_of` must never fall as `at` grows; leave it as None only where a key has few rows.
     """
-    in_slice = Window.partitionBy(key, "_slice").orderBy(at)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (
-        rows.select(key, at, slice_of.alias("_slice"), F.struct(*values).alias("_state"))
-        .withColumn("_opens", ~F.col("_state").eqNullSafe(F.lag("_state").over(in_slice)))
-        .withColumns({"_run": F.count_if("_opens").over(so_far), "_next": F.lead(at).over(in_slice)})
+    sliced = rows.select(
+        key,
+        F.lit(slice_of).alias("_slice"),
+        F.struct(*values).alias("_state"),
+        F.col(at).alias("valid_from"),
+        F.lit(1).alias(count),
     )
-
+    runs = _runs_within(sliced, [key] if slice_of is None else [key, "_slice"], count)
+    if slice_of is not None:
+        runs = _stitch_slices(materialize(runs, "runs"), key, count)
+    version = F.col("version").cast("int")
+    return runs.select(key, version, "_state.*", "valid_from", "valid_to", count)
+
+
+def _runs_within(rows: DataFrame, partition: list[str], count: str) -> DataFrame:
+    in_order = Window.partitionBy(partition).orderBy("valid_from")
+    numbered = rows.withColumns(
+        {
+            "_opens": ~F.col("_state").eqNullSafe(F.lag("_state").over(in_order)),
+            "valid_to": F.lead("valid_from").over(in_order),
+        }
+    ).withColumn("version", F.count_if("_opens").over(in_order))
+    return _merge_versions(numbered, partition, count)
+
+
+def _stitch_slices(runs: DataFrame, key: str, count: str) -> DataFrame:
+    """Renumber the slices' runs across the key, joining those that continue over a boundary."""
     across = Window.partitionBy(key).orderBy("_slice")
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("int")
     slices = (
-        numbered.groupBy(key, "_slice")
+        runs.groupBy(key, "_slice")
         .agg(
-            F.min_by("_state", at).alias("_first"),
-            F.max_by("_state", at).alias("_last"),
-            F.max("_run").alias("_runs"),
-            F.min(at).alias("_start"),
+            F.min_by("_state", "version").alias("_first"),
+            F.max_by("_state", "version").alias("_last"),
+            F.count("*").alias("_runs"),
+            F.min("valid_from").alias("_start"),
         )
         .withColumn("_new_runs", F.col("_runs") - continues)
         .select(
@@ -125,15 +152,21 @@ def collapse_runs(
             F.lead("_start").over(across).alias("_next_slice"),
         )
     )
-    return (
-        numbered.join(slices, [key, "_slice"])
-        .groupBy(key, (F.col("_offset") + F.col("_run")).cast("int").alias("version"), "_state")
-        .agg(
-            F.min(at).alias("valid_from"),
-            F.max_by(F.coalesce("_next", "_next_slice"), at).alias("valid_to"),
-            F.count("*").alias(count),
-        )
-        .select(key, "version", "_state.*", "valid_from", "valid_to", count)
+    renumbered = runs.join(slices, [key, "_slice"]).withColumns(
+        {
+            "version": F.col("version") + F.col("_offset"),
+            "valid_to": F.coalesce("valid_to", "_next_slice"),
+        }
+    )
+    return _merge_versions(renumbered, [key], count)
+
+
+def _merge_versions(rows: DataFrame, partition: list[str], count: str) -> DataFrame:
+    open_ended = F.max(F.isnull("valid_to"))
+    return rows.groupBy(*partition, "version", "_state").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.when(~open_ended, F.max("valid_to")).alias("valid_to"),
+        F.sum(count).alias(count),
     )
 
 

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnel_analytics.plans import inventory, refresh
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.inputs import load_tables
+from funnel_analytics.sources.inputs import load_table, load_tables
+from funnel_analytics.sources.raw_files import report_on
 from funnel_analytics.webhooks.queries import SAMPLE_KEYS
 
 
 def booking_and_spend_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the bookings and spend tables from all raw files; one report row per table."""
-    bookings, spend = refresh.rebuild_bookings_and_spend(
-        DataRoot.scratch(spark, "rebuild"),
-        *load_tables(spark, data_dir, "booking_files", "spend_files", "channel_map"),
-    )
-    return bookings.report().union(spend.report())
+    tables = load_tables(spark, data_dir, "booking_files", "spend_files", "channel_map")
+    root = DataRoot.scratch(spark, "rebuild")
+    return report_on(refresh.rebuild_bookings_and_spend(root, *tables))
 
 
 def raw_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +27,7 @@ def raw_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything; returns the written daily summary with each channel's cost per booking."""
     root = DataRoot.scratch(spark, "refresh")
-    refresh.refresh_all(root, refresh.Inputs.load(spark, data_dir), SAMPLE_KEYS)
+    inputs = refresh.Inputs.load(lambda name: load_table(spark, data_dir, name))
+    refresh.refresh_all(root, inputs, SAMPLE_KEYS)
     costs = root.mart("cost_per_booking_by_channel").read().select("channel", "cost_per_booking")
     return root.mart("channel_performance_summary").read().join(costs, "channel", "left")

@@ -6,12 +6,12 @@ any point the same call finishes the work.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, fields
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
@@ -19,9 +19,8 @@ from funnel_analytics.bookings.transform import rebuild_bookings
 from funnel_analytics.leads.enrichment import LeadStore, enrich_leads
 from funnel_analytics.marts.rebuild import STANDARD_MARTS, rebuild_marts
 from funnel_analytics.session import run_concurrently
-from funnel_analytics.sources.catalog import DEFAULT_DATABASE, Catalog
+from funnel_analytics.sources.catalog import Catalog
 from funnel_analytics.sources.data_root import REBUILT_TABLES, DataRoot
-from funnel_analytics.sources.inputs import load_table
 from funnel_analytics.sources.raw_files import Rebuild
 from funnel_analytics.spend.pull import landed_reports
 from funnel_analytics.spend.transform import rebuild_spend
@@ -46,9 +45,9 @@ class Inputs:
     leads: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Inputs:
-        """Read all of them from one folder of input tables."""
-        return cls(*(load_table(spark, data_dir, field.name) for field in fields(cls)))
+    def load(cls, read: Callable[[str], DataFrame]) -> Inputs:
+        """Read each of them by its name."""
+        return cls(*(read(field.name) for field in fields(cls)))
 
 
 def refresh_all(
@@ -58,7 +57,6 @@ def refresh_all(
     as_of: datetime | None = None,
     require_signature: bool = True,
     alerts: bool = True,
-    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
     """Run every job, independent ones side by side, and return the marts' status rows."""
 
@@ -75,8 +73,8 @@ def refresh_all(
     run_concurrently(
         root.spark, bookings_and_spend, leads, lambda: rebuild_video(root, inputs.video_files)
     )
-    register_processed_tables(root, database)
-    return rebuild_stored_marts(root, database=database)
+    register_processed_tables(root)
+    return rebuild_stored_marts(root)
 
 
 def rebuild_bookings_and_spend(
@@ -104,9 +102,9 @@ def enrich_queued_leads(store: LeadStore, owners: DataFrame, as_of: datetime | N
     enrich_leads(store, messages.read(), bodies.read(), owners, as_of)
 
 
-def register_processed_tables(root: DataRoot, database: str = DEFAULT_DATABASE) -> None:
+def register_processed_tables(root: DataRoot) -> None:
     """Give each processed folder its name in the catalog, with the columns that it has now."""
-    catalog = Catalog(root, database)
+    catalog = Catalog(root)
 
     def register_rebuilt(name: str) -> None:
         table = root.processed(name)
@@ -121,22 +119,20 @@ def register_processed_tables(root: DataRoot, database: str = DEFAULT_DATABASE)
     )
 
 
-def profile_processed_tables(root: DataRoot, database: str = DEFAULT_DATABASE) -> DataFrame:
+def profile_processed_tables(root: DataRoot) -> DataFrame:
     """The columns of the registered tables; of open-schema tables, those that hold any value."""
-    catalog = Catalog(root, database)
+    catalog = Catalog(root)
     names = [name for name in (*REBUILT_TABLES, "leads") if catalog.has(name)]
     open_schema = [name for name, schema in REBUILT_TABLES.items() if schema is None]
     unused = F.col("table_name").isin(open_schema) & (F.col("null_count") == F.col("row_count"))
     return catalog.profile(names).where(~unused)
 
 
-def rebuild_stored_marts(
-    root: DataRoot, names: Iterable[str] = STANDARD_MARTS, database: str = DEFAULT_DATABASE
-) -> DataFrame:
+def rebuild_stored_marts(root: DataRoot, names: Iterable[str] = STANDARD_MARTS) -> DataFrame:
     """Rebuild the named standard marts from the root's processed tables."""
     tables = {name: root.processed(name).read() for name in ("bookings", "spend")}
     marts = {name: STANDARD_MARTS[name] for name in names}
-    return rebuild_marts(root, {**tables, "leads": root.leads().read()}, marts, database)
+    return rebuild_marts(root, {**tables, "leads": root.leads().read()}, marts)
 
 
 def _overlay(files: DataFrame, landed: DataFrame) -> DataFrame:

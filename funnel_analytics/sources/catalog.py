@@ -15,8 +15,6 @@ from funnel_analytics.sources import drift
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import empty_table
 
-DEFAULT_DATABASE = "marketing"
-
 _PROFILE = struct(
     table_name=STRING, column_name=STRING, value_kind=STRING, row_count=LONG, null_count=LONG
 )
@@ -29,13 +27,16 @@ _VALUE_KINDS = (
 
 
 class Catalog:
-    """One database of external tables. Changing an entry never touches the files behind it."""
+    """A root's database of external tables. Changing an entry never touches the files behind it."""
 
-    def __init__(self, root: DataRoot, database: str = DEFAULT_DATABASE) -> None:
+    def __init__(self, root: DataRoot) -> None:
         self._root = root
         self._spark = root.spark
-        self._database = quoted(database)
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
+        self._database = quoted(root.database)
+        self._spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION :folder",
+            args={"folder": root.path("warehouse")},
+        )
 
     def full_name(self, name: str) -> str:
         """The name to use in SQL."""

@@ -24,6 +24,8 @@ from funnel_analytics.sources.filesystem import Folder
 from funnel_analytics.sources.scratch import scratch_folder
 from funnel_analytics.sources.tables import BatchTable, DailyTable, SnapshotTable
 
+DEFAULT_DATABASE = "marketing"
+
 # The engagement and events tables have whatever columns their files bring.
 REBUILT_TABLES = {
     "bookings": schemas.BOOKINGS,
@@ -35,18 +37,20 @@ REBUILT_TABLES = {
 
 
 class DataRoot:
-    """Opens the tables under one folder."""
+    """Opens the tables under one folder. `database` is where the catalog gives them names."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, database: str = DEFAULT_DATABASE) -> None:
         if not path or not str(path).strip():
             raise ValueError("a data root is required: name the folder that holds the tables")
         self.spark = configure(spark)
         self.folder = Folder(spark, str(path))
+        self.database = database
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> DataRoot:
-        """A new, empty root in the shared scratch folder, for a run that stands alone."""
-        return cls(spark, scratch_folder(spark, purpose).path)
+        """A new, empty root with a database of its own, for a run that must disturb no other."""
+        path = scratch_folder(spark, purpose).path
+        return cls(spark, path, database=f"scratch_{path[-12:]}")
 
     def path(self, name: str) -> str:
         """The full path of something under the root."""

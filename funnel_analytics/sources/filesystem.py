@@ -12,9 +12,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # In full, because the catalog would take a relative path from its warehouse folder.
+        self._location = self._system.makeQualified(location)
+        self.path = self._location.toString().rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -41,7 +43,7 @@ class Folder:
 
     def depth(self) -> int:
         """The number of segments in the absolute path."""
-        return self._system.makeQualified(self._location).depth()
+        return self._location.depth()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder. The target must not exist, so nothing is ever overwritten."""

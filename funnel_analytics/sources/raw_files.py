@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,44 +36,48 @@ def unreadable(judged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rebuild:
-    """The outcome of rebuilding one processed table; `rows` is what this run wrote."""
+    """One rebuilt table: the `verdicts` on its files, and the `rows` that this run wrote."""
 
     table_name: str
-    files: DataFrame
-    skipped: DataFrame
+    verdicts: DataFrame
     rows: DataFrame
     replaced: bool
 
+    def skipped(self) -> DataFrame:
+        """The files that were left out, and why."""
+        return unreadable(self.verdicts)
+
     def report(self, **distinct: str) -> DataFrame:
         """One row of counts. Each keyword adds the number of distinct values in a written column."""
-        counts = [
-            self.files.agg(F.count("*").alias("files_found")),
-            self.skipped.agg(F.count("*").alias("files_skipped")),
-            self.rows.agg(F.count("*").alias("rows_written")),
-            *(self.rows.agg(F.count_distinct(of).alias(name)) for name, of in distinct.items()),
-        ]
-        return self.rows.sparkSession.range(1, numPartitions=1).select(
+        written = self.rows.select(F.lit(True).alias("written"), *distinct.values())
+        return written.unionByName(self.verdicts.select("verdict"), allowMissingColumns=True).agg(
             F.lit(self.table_name).alias("table_name"),
-            *(count.scalar().alias(count.columns[0]) for count in counts),
+            F.count("verdict").alias("files_found"),
+            F.count_if(F.col("verdict") != "ok").alias("files_skipped"),
+            F.count("written").alias("rows_written"),
+            *(F.count_distinct(column).alias(name) for name, column in distinct.items()),
             F.lit("replaced" if self.replaced else "kept").alias("action"),
         )
 
 
-def rebuild_table(
-    root: DataRoot, name: str, files: DataFrame, judged: DataFrame, rows: DataFrame
-) -> Rebuild:
-    """Replace a processed table with `rows`, and record which `files` were `judged` unusable.
+def report_on(rebuilds: Iterable[Rebuild], **distinct: str) -> DataFrame:
+    """One report row per rebuilt table."""
+    return reduce(DataFrame.union, (rebuild.report(**distinct) for rebuild in rebuilds))
+
+
+def rebuild_table(root: DataRoot, name: str, judged: DataFrame, rows: DataFrame) -> Rebuild:
+    """Replace a processed table with `rows`, and record the verdict on each of the `judged` files.
 
     An empty result is far more often a broken source than the truth, so it leaves the previous
     table in place.
     """
-    table, skipped = root.processed(name), root.snapshot(f"audit/skipped_files/{name}")
+    table, verdicts = root.processed(name), root.snapshot(f"audit/file_verdicts/{name}")
     replaced, _ = run_concurrently(
         root.spark,
         lambda: table.replace(rows, skip_empty=True),
-        lambda: skipped.replace(unreadable(judged)),
+        lambda: verdicts.replace(judged.select("source_file", "verdict")),
     )
     if not replaced:
         logger.warning("No rows for %s; any previous table stays in place", name)
     written = table.read() if replaced else empty_table(root.spark, rows.schema)
-    return Rebuild(name, files, skipped.read(), written, replaced)
+    return Rebuild(name, verdicts.read(), written, replaced)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,6 +151,19 @@ class BatchTable(_PublishedTable):
         rows.write.partitionBy(self._partition_by).parquet(path)
 
 
+class DayRange:
+    """The days from the first to the last `dt` of some rows, found once and only if needed."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+
+    @cached_property
+    def bounds(self) -> tuple[date, date] | None:
+        """The first and the last day; None if there are no rows."""
+        first, last = self._rows.agg(F.min("dt"), F.max("dt")).first()
+        return None if first is None else (first, last)
+
+
 class DailyTable:
     """An insert-only table of rows that are unique by `keys` within their day `dt`.
 
@@ -169,21 +184,21 @@ class DailyTable:
         """All rows."""
         return self._read([self.folder.path] if self.folder.exists() else [])
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows from the first to the last `dt` of `rows`; other days are not listed."""
-        if not self.folder.exists():
-            return self._read([])
-        first, last = rows.agg(F.min("dt"), F.max("dt")).first()
-        if first is None:
+    def read_days(self, days: DayRange) -> DataFrame:
+        """The rows of a range of days. The folders of other days are not even listed."""
+        if not self.folder.exists() or days.bounds is None:
             return self._read([])
+        first, last = days.bounds
         if not self._partitioned:
             return self.read().where(F.col("dt").between(first, last))
-        days = (name for name in self.folder.names("dt=") if f"dt={first}" <= name <= f"dt={last}")
-        return self._read([f"{self.folder.path}/{name}" for name in days])
-
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        rows = rows.join(self.read_days_of(rows), self._keys, "left_anti").select(self.schema.names)
+        names = (name for name in self.folder.names("dt=") if f"dt={first}" <= name <= f"dt={last}")
+        return self._read([f"{self.folder.path}/{name}" for name in names])
+
+    def append_new(self, rows: DataFrame, days: DayRange | None = None) -> None:
+        """Add the rows whose key is not stored yet. `days`, if given, must cover theirs."""
+        if self.folder.exists():
+            rows = rows.join(self.read_days(days or DayRange(rows)), self._keys, "left_anti")
+        rows = rows.select(self.schema.names)
         if self._partitioned:
             # Unlike repartition, rebalance splits a heavy day over as many tasks as it needs.
             writer = rows.hint("rebalance", "dt").write.partitionBy("dt")

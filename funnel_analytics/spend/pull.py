@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.documents import is_object, parse, with_json_type
+from funnel_analytics.functions.paths import SPEND_NAME, SPEND_PATH
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import earliest_per_key
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import DailyTable
 
-# A day's report as the publisher names it, and its folder in the raw layer.
-REPORT_NAME = "spend_data_%1$s.json"
-REPORT_PATH = "raw/calendly_spend/dt=%1$s/" + REPORT_NAME
-
 _POLL_ORDER = ["polled_at", "poll_id"]
 _LANDED = struct(
     source_file=STRING, body=STRING, body_bytes=LONG, polled_at=TIMESTAMP, poll_id=LONG, dt=DATE
@@ -38,7 +35,7 @@ def pull_reports(root: DataRoot, polls: DataFrame, published: DataFrame) -> Data
     first_sightings = earliest_per_key(looks.where("listed"), ["dt"], _POLL_ORDER)
     fetched = (
         first_sightings.withColumn(
-            "source_file", F.format_string(REPORT_PATH, F.col("dt").cast("string"))
+            "source_file", F.format_string(SPEND_PATH, F.col("dt").cast("string"))
         )
         .join(published, "source_file")
         .withColumn("body_bytes", F.octet_length("body").cast("long"))
@@ -71,7 +68,7 @@ def _read_manifests(polls: DataFrame) -> DataFrame:
     names = F.when(F.col("json_type") == "array", parse("body", "array<string>")).when(
         is_object(), parse("body", "files array<string>")["files"]
     )
-    listed = F.array_contains(names, F.format_string(REPORT_NAME, day.cast("string")))
+    listed = F.array_contains(names, F.format_string(SPEND_NAME, day.cast("string")))
     return with_json_type(polls.withColumnRenamed("manifest", "body")).select(
         *_POLL_ORDER, day.alias("dt"), F.coalesce(listed, F.lit(False)).alias("listed")
     )

@@ -102,7 +102,7 @@ def rebuild_spend(root: DataRoot, files: DataFrame, take_revisions: bool = False
             root.spark,
             lambda: conflicts.replace(conflicting_amounts(records)),
             lambda: overlap.replace(overlap_statistics(records)),
-            lambda: rebuild_table(root, "spend", files.where(is_json_file()), reports, rows),
+            lambda: rebuild_table(root, "spend", reports, rows),
         )
     if not conflicts.read().isEmpty():
         logger.warning("Spend reports disagree on some channel days; see %s", conflicts.location())

@@ -37,10 +37,11 @@ def start_booking_landing(
     """Verify, triage and land booking requests into the same tables as the batch job."""
 
     def land(batch: DataFrame, _label: str) -> None:
-        with cached(triage_bookings(batch, signing_key, require_signature)) as requests:
-            land_requests(root, BOOKING, requests)
+        with cached(batch):
+            land_requests(root, BOOKING, batch)
 
-    return start_query(deliveries, root, "booking_landing", land, trigger)
+    requests = triage_bookings(deliveries, signing_key, require_signature)
+    return start_query(requests, root, "booking_landing", land, trigger)
 
 
 def daily_cost_mart(root: DataRoot) -> SnapshotTable:
@@ -77,25 +78,22 @@ def start_daily_cost(
         )
 
     def count_new(batch: DataFrame, label: str) -> None:
-        files = accepted(triage(batch, BOOKING, signing_key)).select("source_file", "body")
-        booked = flatten_bookings(files, channel_map).select(
-            utc_date("booked_at").alias("booking_date"), source_of(), "booking_id"
-        )
-        with cached(booked.dropna().distinct()) as seen:
+        with cached(batch.distinct()) as seen:
             (earliest,) = seen.agg(F.min("booking_date")).first()
             known = counted.read().where(F.col("booking_date") >= F.lit(earliest))
             counted.append(seen.join(known, _COUNTED.names, "left_anti"), label)
         mart.follow(counted, add_to_mart)
 
-    return start_query(deliveries, root, "daily_cost", count_new, trigger)
+    files = accepted(triage(deliveries, BOOKING, signing_key)).select("source_file", "body")
+    booked = flatten_bookings(files, channel_map).select(
+        utc_date("booked_at").alias("booking_date"), source_of(), "booking_id"
+    )
+    return start_query(booked.dropna(), root, "daily_cost", count_new, trigger)
 
 
 def start_trend_refresh(
     files: DataFrame, mart: TrendMart, channel_map: DataFrame, trigger: Trigger = None
 ) -> StreamingQuery:
     """Add raw booking files to the trend mart as they arrive."""
-
-    def add(batch: DataFrame, label: str) -> None:
-        mart.add(flatten_bookings(batch, channel_map), label)
-
-    return start_query(files, mart.root, "trend_refresh", add, trigger)
+    bookings = flatten_bookings(files, channel_map)
+    return start_query(bookings, mart.root, "trend_refresh", mart.add, trigger)

@@ -17,8 +17,9 @@ from funnel_analytics.functions.times import period_start, utc_date
 from funnel_analytics.leads.alerts import ALARM_PERIOD_SECONDS, period_alarms
 from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
-from funnel_analytics.session import cached
+from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
+from funnel_analytics.sources.tables import BatchTable, DayRange
 from funnel_analytics.streaming.runner import Trigger, start_query
 from funnel_analytics.webhooks import landing
 from funnel_analytics.webhooks.providers import CRM
@@ -42,9 +43,7 @@ class _CrmStream(ABC):
         delay_seconds: int = landing.LEAD_DELAY_SECONDS,
     ) -> None:
         self.root = root
-        self._triage = lambda batch: landing.triage_crm(
-            batch, signing_key, require_signature, delay_seconds
-        )
+        self._triage_options = (signing_key, require_signature, delay_seconds)
         self._clock: int | None = None
 
     def start(
@@ -54,11 +53,12 @@ class _CrmStream(ABC):
         log = landing.request_log(self.root, CRM)
         if log.folder.exists():
             (self._clock,) = log.read().agg(F.unix_micros(F.max("received_at"))).first()
+        requests = landing.triage_crm(deliveries, *self._triage_options)
         if heartbeat:
             ticks = self.root.spark.readStream.format("rate").load()
             ticks = ticks.select(F.col("timestamp").alias("received_at"))
-            deliveries = deliveries.unionByName(ticks, allowMissingColumns=True)
-        return start_query(deliveries, self.root, self._name, self._on_batch, trigger)
+            requests = requests.unionByName(ticks, allowMissingColumns=True)
+        return start_query(requests, self.root, self._name, self._on_batch, trigger)
 
     def drain(self) -> None:
         """With the stream stopped and the input over, let everything that is waiting fall due."""
@@ -66,18 +66,18 @@ class _CrmStream(ABC):
 
     def _on_batch(self, batch: DataFrame, label: str) -> None:
         is_request, arrival = F.isnotnull("delivery_id"), F.unix_micros("received_at")
-        newest_request, newest_row = batch.agg(F.max(F.when(is_request, arrival)), F.max(arrival)).first()
-        if newest_row is None:
-            return
-        # Heartbeats only count on an idle stream: amid a backlog they would run ahead of it.
-        reached = newest_row if newest_request is None else newest_request
-        self._clock = reached if self._clock is None else max(self._clock, reached)
-        if newest_request is None:
-            self._advance(None, self._clock, label)
-            return
-        with cached(self._triage(batch.where(is_request))) as requests:
-            landing.land_requests(self.root, CRM, requests)
-            self._advance(landing.messages_of(requests), self._clock, label)
+        with cached(batch):
+            last_request, last_row = batch.agg(F.max(F.when(is_request, arrival)), F.max(arrival)).first()
+            if last_row is None:
+                return
+            # Heartbeats only count on an idle stream: amid a backlog they would run ahead of it.
+            reached = last_row if last_request is None else last_request
+            self._clock = reached if self._clock is None else max(self._clock, reached)
+            messages = None
+            if last_request is not None:
+                landing.land_requests(self.root, CRM, batch.where(is_request))
+                messages = landing.messages_of(batch)
+            self._advance(messages, self._clock, label)
 
     @abstractmethod
     def _advance(self, messages: DataFrame | None, clock: int | None, label: str | None) -> None:
@@ -89,11 +89,15 @@ class DelayedRelease(_CrmStream):
 
     _name = "crm_release"
 
-    def __init__(self, root: DataRoot, signing_key: str, **options: bool | int) -> None:
-        super().__init__(root, signing_key, **options)
-        # A journal batch lists both what it releases and what it still holds, in one atomic write.
-        self.journal = root.batches("queue/lead_holds", _RELEASES)
-        self.released = root.batches("queue/released_leads", _RELEASES)
+    @property
+    def journal(self) -> BatchTable:
+        """Per batch, both what it releases and what it still holds, in one atomic write."""
+        return self.root.batches("queue/lead_holds", _RELEASES)
+
+    @property
+    def released(self) -> BatchTable:
+        """The messages that have fallen due, with the clock at that moment."""
+        return self.root.batches("queue/released_leads", _RELEASES)
 
     def held(self) -> DataFrame:
         """The messages that are not due yet."""
@@ -124,9 +128,10 @@ class LeadEnrichment(_CrmStream):
         store: LeadStore,
         signing_key: str,
         read_owners: Callable[[], DataFrame],
-        **options: bool | int,
+        require_signature: bool = True,
+        delay_seconds: int = landing.LEAD_DELAY_SECONDS,
     ) -> None:
-        super().__init__(store.root, signing_key, **options)
+        super().__init__(store.root, signing_key, require_signature, delay_seconds)
         self.store = store
         self.alarms = store.root.daily("outbox/period_alarms", _ALARMS, ["period_start"], False)
         self._read_owners = read_owners
@@ -135,12 +140,11 @@ class LeadEnrichment(_CrmStream):
     def _advance(self, messages: DataFrame | None, clock: int | None, label: str | None) -> None:
         waiting = self.store.waiting(messages)
         if messages is not None or not waiting.isEmpty():
-            bodies = landing.raw_bodies(self.root, CRM).read_days_of(waiting)
+            bodies = landing.raw_bodies(self.root, CRM).read_days(DayRange(waiting))
             # The next batch may bring more requests of this very instant, so its tries must wait.
             settled_until = None if clock is None else clock - 1
             self.store.decide(waiting, bodies, self._read_owners(), settled_until, label)
-        self.store.publish()
-        self._raise_alarms(clock)
+        run_concurrently(self.root.spark, self.store.publish, lambda: self._raise_alarms(clock))
 
     def _raise_alarms(self, clock: int | None) -> None:
         def boundary(micros: int) -> Column:

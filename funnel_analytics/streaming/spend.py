@@ -24,7 +24,7 @@ def start_spend_revisions(files: DataFrame, root: DataRoot, trigger: Trigger = N
     Each channel day keeps its first and last record by path and position, not by arrival, so
     reports may come in any order.
     """
-    table, skipped = _revisions(root), root.batches("audit/skipped_files/revised_spend")
+    table, skipped = _revisions(root), root.batches("audit/skipped_spend_reports")
 
     def upsert(batch: DataFrame, label: str) -> None:
         with cached(parse_reports(batch)) as reports:

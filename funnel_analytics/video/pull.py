@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnel_analytics import schemas
+from funnel_analytics.functions.paths import VIDEO_PATH
 from funnel_analytics.functions.times import DAY_SECONDS, utc_date
-from funnel_analytics.operators.ranking import contenders, earliest_per_key, first_rows
+from funnel_analytics.operators.ranking import earliest_per_key, top_per_group
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.sources.data_root import DataRoot
+from funnel_analytics.sources.scratch import Workspace, materialize
 from funnel_analytics.sources.tables import BatchTable
-from funnel_analytics.video.snapshots import VIDEO_RAW_PATH
 
 # The provider is asked for at most ten pages of 100 events per media and pull.
 EVENTS_PER_PULL = 1000
@@ -32,9 +33,11 @@ def newest_first() -> list[Column]:
 
 
 def list_pulls(feed: DataFrame) -> DataFrame:
-    """One row per media and pull: whether any call `failed`, and the `newest` view it lists."""
+    """One row per media and pull: whether any call `failed`, rows `listed`, and the `newest` view."""
     return feed.groupBy(_PULL).agg(
-        F.max(F.col("http_status") != 200).alias("failed"), F.max("received_at").alias("newest")
+        F.max(F.col("http_status") != 200).alias("failed"),
+        F.count("*").alias("listed"),
+        F.max("received_at").alias("newest"),
     )
 
 
@@ -53,15 +56,17 @@ def advance_cursors(pulls: DataFrame) -> DataFrame:
 
 def landing_events(feed: DataFrame, pulls: DataFrame, limit: int | None) -> DataFrame:
     """The feed rows that land, with their pull's `cursor_after`. None lifts the `limit`."""
-    columns = [*feed.columns, "cursor_after"]
-    if limit is not None:
-        # Undated events are always new, so they compete apart until the cursor is known.
-        undated = F.isnull("received_at")
-        feed = contenders(feed, [*_PULL, undated], newest_first(), limit, spread_by="event_key")
-    new = feed.join(pulls.where("NOT failed"), _PULL).where(_is_new())
-    if limit is not None:
-        new = first_rows(new, _PULL, newest_first(), limit, rank="place")
-    return new.select(columns)
+
+    def new_rows(of_pulls: Column) -> DataFrame:
+        chosen = pulls.where(of_pulls & ~F.col("failed"))
+        return feed.join(chosen, _PULL).where(_is_new()).select(*feed.columns, "cursor_after")
+
+    if limit is None:
+        return new_rows(F.lit(True))
+    # Nearly all pulls fit within the limit, and their rows need no ranking.
+    fits = F.col("listed") <= limit
+    ranked = top_per_group(new_rows(~fits), _PULL, newest_first(), limit, "place", "event_key")
+    return new_rows(fits).union(ranked.drop("place"))
 
 
 def lost_events(
@@ -72,8 +77,8 @@ def lost_events(
     That is the first successful pull to list the event. There it was 'over_limit', older than the
     first cursor ('before_start') or behind the cursor ('late'); or else there was a 'failed_pull'.
     """
-    event = ["media_id", "event_key"]
-    pulls = advance_cursors(list_pulls(feed).join(tracked_media, "media_id"))
+    event = ["event_key", "media_id"]
+    pulls = materialize(advance_cursors(list_pulls(feed).join(tracked_media, "media_id")), "pulls")
     listings = feed.select(*event, "pulled_at", "received_at")
     reason = (
         F.when(F.col("failed"), "failed_pull")
@@ -89,7 +94,7 @@ def lost_events(
     return (
         earliest_per_key(chances, event, ["failed", "pulled_at"])
         .join(landing_events(listings, pulls, limit), event, "left_anti")
-        .drop("failed")
+        .select("media_id", "event_key", "pulled_at", "received_at", "reason")
     )
 
 
@@ -109,7 +114,7 @@ def landed_event_files(root: DataRoot) -> DataFrame:
     pulled = F.pmod(F.unix_seconds("pulled_at"), F.lit(DAY_SECONDS))
     clock = (F.floor(pulled / 3600), F.floor(pulled / 60) % 60, pulled % 60)
     name = F.format_string("events_%02d%02d%02d", *clock)
-    path = F.format_string(VIDEO_RAW_PATH, "media_id", F.col("dt").cast("string"), name)
+    path = F.format_string(VIDEO_PATH, "media_id", F.col("dt").cast("string"), name)
     event = F.struct(*schemas.VIDEO_FEED.names).dropFields("pulled_at", "http_status")
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     body = F.to_json(F.array(event), options)
@@ -148,12 +153,14 @@ class EventStore:
         self._catch_up()
         applied = F.coalesce(F.col("pulled_at") <= F.col("last_landed_at"), F.lit(False))
         pulls = advance_cursors(list_pulls(feed).join(self.cursors(), "media_id").where(~applied))
-        landing = landing_events(feed, pulls, self._limit).withColumn("dt", utc_date("pulled_at"))
-        self.events.append(
-            landing.hint("rebalance", "dt").sortWithinPartitions("dt", "media_id"),
-            label,
-            skip_empty=True,
-        )
+        with Workspace(self.root.spark, "pulls") as workspace:
+            landing = (
+                landing_events(feed, workspace.store(pulls), self._limit)
+                .withColumn("dt", utc_date("pulled_at"))
+                .hint("rebalance", "dt")
+                .sortWithinPartitions("dt", "media_id")
+            )
+            self.events.append(landing, label, skip_empty=True)
         self._catch_up()
 
     def _catch_up(self) -> None:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from funnel_analytics.session import cached
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
-from funnel_analytics.sources.raw_files import readable
+from funnel_analytics.sources.raw_files import readable, report_on
+from funnel_analytics.sources.scratch import materialize
 from funnel_analytics.video import media, pull, reach, transform, viewing
 
 
@@ -27,27 +27,29 @@ def video_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three video tables from the raw files; one report row per table."""
     files = load_table(spark, data_dir, "video_files")
     rebuilds = transform.rebuild_video_tables(DataRoot.scratch(spark, "video-tables"), files)
-    return reduce(DataFrame.union, (rebuild.report(media="media_id") for rebuild in rebuilds))
+    return report_on(rebuilds, media="media_id")
 
 
 def media_metadata_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the metadata table, and return it."""
-    files = load_table(spark, data_dir, "video_files")
-    return transform.rebuild_metadata(DataRoot.scratch(spark, "media-metadata"), files).rows
+    with cached(transform.parse_metadata(load_table(spark, data_dir, "video_files"))) as parsed:
+        return transform.store_metadata(DataRoot.scratch(spark, "media-metadata"), parsed).rows
 
 
 def media_engagement_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the wide engagement table, and return its values in long form."""
     files = load_table(spark, data_dir, "video_files")
-    transform.rebuild_engagement(DataRoot.scratch(spark, "media-engagement"), files)
-    return transform.engagement_values(_engagement(files))
+    parsed = materialize(transform.parse_engagement(files), "engagement")
+    transform.store_engagement(DataRoot.scratch(spark, "media-engagement"), parsed)
+    return transform.engagement_values(transform.records_of(parsed))
 
 
 def video_events_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the wide events table, and return each event's well-known fields."""
     files = load_table(spark, data_dir, "video_files")
-    transform.rebuild_events(DataRoot.scratch(spark, "video-events"), files)
-    return _events(files)
+    parsed = materialize(transform.parse_events(files), "events")
+    transform.store_events(DataRoot.scratch(spark, "video-events"), parsed)
+    return transform.known_event_fields(transform.records_of(parsed))
 
 
 def media_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:

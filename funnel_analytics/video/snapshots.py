@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.documents import with_json_type
+from funnel_analytics.functions.paths import VIDEO_PATH
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.schemas import DATE, STRING, TIMESTAMP, struct
@@ -13,9 +14,6 @@ from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import DailyTable
 
-# The raw-layer path of a video file (media id, day, file name).
-VIDEO_RAW_PATH = "raw/wistia_stats/media_id=%s/dt=%s/%s.json"
-
 _SNAPSHOTS = struct(media_id=STRING, kind=STRING, pulled_at=TIMESTAMP, body=STRING, dt=DATE)
 _FAILURES = struct(media_id=STRING, pulled_at=TIMESTAMP, failed_kind=STRING, dt=DATE)
 
@@ -69,5 +67,5 @@ def read_snapshots(root: DataRoot) -> DataFrame:
         ["pulled_at"],
         writes=F.count("*").cast("int"),
     )
-    path = F.format_string(VIDEO_RAW_PATH, "media_id", F.col("dt").cast("string"), "kind")
+    path = F.format_string(VIDEO_PATH, "media_id", F.col("dt").cast("string"), "kind")
     return latest.withColumn("source_file", path)

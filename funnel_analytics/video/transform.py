@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,34 +138,34 @@ def known_event_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_metadata(root: DataRoot, files: DataFrame) -> Rebuild:
+def store_metadata(root: DataRoot, parsed: DataFrame) -> Rebuild:
     """Replace the processed metadata table."""
-    with cached(parse_metadata(files)) as parsed:
-        found = files.where(is_kind("metadata"))
-        return rebuild_table(root, "media_metadata", found, parsed, readable(parsed))
+    return rebuild_table(root, "media_metadata", parsed, readable(parsed))
 
 
-def rebuild_engagement(root: DataRoot, files: DataFrame) -> Rebuild:
+def store_engagement(root: DataRoot, parsed: DataFrame) -> Rebuild:
     """Replace the processed engagement table. Its rows are all-time totals: never sum them."""
-    with cached(parse_engagement(files)) as parsed:
-        found, rows = files.where(is_kind("engagement")), widen(records_of(parsed), _FROM_PATH)
-        return rebuild_table(root, "media_engagement", found, parsed, rows)
+    return rebuild_table(root, "media_engagement", parsed, widen(records_of(parsed), _FROM_PATH))
 
 
-def rebuild_events(root: DataRoot, files: DataFrame) -> Rebuild:
+def store_events(root: DataRoot, parsed: DataFrame) -> Rebuild:
     """Replace the processed events table. An event that was landed twice has two rows."""
-    with cached(parse_events(files)) as parsed:
-        rows = widen(records_of(parsed), _FROM_PATH, times={"received_at"})
-        return rebuild_table(root, "video_events", files.where(is_kind("events")), parsed, rows)
+    rows = widen(records_of(parsed), _FROM_PATH, times={"received_at"})
+    return rebuild_table(root, "video_events", parsed, rows)
 
 
 def rebuild_video_tables(root: DataRoot, files: DataFrame) -> list[Rebuild]:
-    """Replace all three processed video tables."""
+    """Replace all three processed video tables, parsing each file once."""
+
+    def rebuild(parsed: DataFrame, store: Callable[[DataRoot, DataFrame], Rebuild]) -> Rebuild:
+        with cached(parsed):
+            return store(root, parsed)
+
     return run_concurrently(
         root.spark,
-        lambda: rebuild_metadata(root, files),
-        lambda: rebuild_engagement(root, files),
-        lambda: rebuild_events(root, files),
+        lambda: rebuild(parse_metadata(files), store_metadata),
+        lambda: rebuild(parse_engagement(files), store_engagement),
+        lambda: rebuild(parse_events(files), store_events),
     )
 
 

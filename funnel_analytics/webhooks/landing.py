@@ -11,7 +11,7 @@ from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.tables import DailyTable
+from funnel_analytics.sources.tables import DailyTable, DayRange
 from funnel_analytics.webhooks.providers import BOOKING, CRM, Provider
 from funnel_analytics.webhooks.triage import accepted, triage
 
@@ -85,14 +85,16 @@ def messages_of(crm_requests: DataFrame) -> DataFrame:
 
 def land_requests(root: DataRoot, provider: Provider, requests: DataFrame) -> None:
     """Store triaged requests, which the caller should cache. Repeating this adds nothing."""
+    days = DayRange(requests)
 
     def land() -> None:
-        raw_bodies(root, provider).append_new(accepted(requests))
+        raw_bodies(root, provider).append_new(accepted(requests), days)
         if provider is CRM:
             # Only now, so that no message ever points at a body that is not there.
-            lead_messages(root).append_new(messages_of(requests))
+            lead_messages(root).append_new(messages_of(requests), days)
 
-    run_concurrently(root.spark, land, lambda: request_log(root, provider).append_new(requests))
+    log = request_log(root, provider)
+    run_concurrently(root.spark, land, lambda: log.append_new(requests, days))
 
 
 def ingest_bookings(

@@ -9,15 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnel_analytics.functions.paths import BOOKING_PATH, CRM_PATH
 from funnel_analytics.functions.text import last_segment, non_empty
 from funnel_analytics.schemas import BOOKING_EVENT, CRM_EVENT
 
-# The providers' signature headers, and the raw-layer paths of their bodies (day, entity id).
+# The providers' signature headers.
 BOOKING_SIGNATURE_HEADER = "calendly-webhook-signature"
 CRM_DIGEST_HEADER = "close-sig-hash"
 CRM_TIMESTAMP_HEADER = "close-sig-timestamp"
-BOOKING_RAW_PATH = "raw/calendly_webhook_events/dt=%s/invitee_%s.json"
-CRM_RAW_PATH = "raw/crm_events/dt=%s/crm_event_%s.json"
 
 
 @dataclass(frozen=True)
@@ -80,6 +79,6 @@ def _lead_id() -> Column:
 
 
 BOOKING = Provider(
-    "booking", BOOKING_RAW_PATH, BOOKING_EVENT, str.encode, _booking_signature, _invitee_id
+    "booking", BOOKING_PATH, BOOKING_EVENT, str.encode, _booking_signature, _invitee_id
 )
-CRM = Provider("crm", CRM_RAW_PATH, CRM_EVENT, bytes.fromhex, _crm_signature, _lead_id)
+CRM = Provider("crm", CRM_PATH, CRM_EVENT, bytes.fromhex, _crm_signature, _lead_id)
