@@ -32,12 +32,14 @@ from funnel_analytics.sources import drift
 from funnel_analytics.sources.data_root import DEFAULT_DATABASE, DataRoot
 from funnel_analytics.sources.inputs import load_table, read_file_tree
 from funnel_analytics.sources.raw_files import report_on
+from funnel_analytics.sources.scratch import tidy_scratch
 from funnel_analytics.spend.pull import pull_reports
 from funnel_analytics.streaming import bookings as booking_streams
 from funnel_analytics.streaming import crm as crm_streams
 from funnel_analytics.streaming import video as video_streams
 from funnel_analytics.streaming.runner import Trigger, read_inbox
 from funnel_analytics.streaming.spend import start_spend_revisions
+from funnel_analytics.video.pages import feed_from_pages
 from funnel_analytics.video.pull import EVENTS_PER_PULL, EventStore, pull_events
 from funnel_analytics.video.snapshots import land_snapshots
 from funnel_analytics.webhooks import landing
@@ -66,6 +68,7 @@ _OPTIONS = {
     "delay": dict(type=int, default=landing.LEAD_DELAY_SECONDS, help="seconds before a lead is due"),
     "no-alerts": dict(dest="alerts", action="store_false", help="store leads without alerts"),
     "as-of": dict(type=datetime.fromisoformat, help="make the tries due by then (default: now)"),
+    "from-pages": dict(action="store_true", help="read video_pages instead of video_feed"),
     "limit": dict(type=int, default=EVENTS_PER_PULL, help="events per media and pull; 0 for all"),
     "marts": dict(nargs="+", choices=STANDARD_MARTS, default=list(STANDARD_MARTS), metavar="MART"),
     "held-out-from": dict(type=date.fromisoformat, required=True, help="first day to test on"),
@@ -155,11 +158,12 @@ def _pull_spend(run: Run) -> DataFrame:
     return polls.groupBy("status").count()
 
 
-@_command("input", "limit", "output")
+@_command("input", "from-pages", "limit", "output")
 def _pull_video_events(run: Run) -> DataFrame:
     """Land each tracked media's new view events and move its cursor."""
-    feed, tracked = run.table("video_feed"), run.table("tracked_media")
-    return pull_events(run.root, feed, tracked, run.options.limit or None)
+    from_pages, limit = run.options.from_pages, run.options.limit or None
+    feed = feed_from_pages(run.table("video_pages")) if from_pages else run.table("video_feed")
+    return pull_events(run.root, feed, run.table("tracked_media"), limit)
 
 
 @_command("input")
@@ -390,10 +394,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = options.job(Run(create_session(), options))
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif getattr(options, "output", None):
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(50, truncate=60)
+    spark = create_session()
+    with tidy_scratch(spark):
+        result = options.job(Run(spark, options))
+        if isinstance(result, StreamingQuery):
+            try:
+                result.awaitTermination()
+            finally:
+                result.stop()
+        elif getattr(options, "output", None):
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(50, truncate=60)

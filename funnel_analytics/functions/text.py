@@ -5,16 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-_WHITE_SPACE = "".join(
-    chr(code)
-    for code in (
-        *range(0x09, 0x0E),
-        *(0x20, 0x85, 0xA0, 0x1680),
-        *range(0x2000, 0x200B),
-        *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-    )
-)
+# The look-behind keeps a long run of inner white space from being scanned again and again.
+_PADDING = r"(?U)\A\s+|(?<!\s)\s++\z"
 # Optional scheme, optional authority, then the path (RFC 3986).
 _URL_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
 
@@ -26,7 +18,7 @@ def non_empty(text: Column | str) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """Remove all Unicode white space at both ends; Spark's `trim` only removes spaces."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.regexp_replace(text, _PADDING, "")
 
 
 def email_key(email: Column | str) -> Column:

@@ -13,6 +13,9 @@ SECOND_MICROS = 1_000_000
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 DAY_MICROS = DAY_SECONDS * SECOND_MICROS
 
+# Options with which `to_json` writes instants in full, as `parse_instant` reads them.
+JSON_TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _LOCAL_TIME = _DATE + r"T\d{2}:\d{2}:\d{2}(\.\d+)?"
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.bookings.channels import source_of
@@ -10,7 +12,7 @@ from funnel_analytics.bookings.transform import current_bookings
 from funnel_analytics.functions.text import email_key, non_empty
 from funnel_analytics.functions.times import utc_date, week_start
 from funnel_analytics.leads.events import lead_day
-from funnel_analytics.leads.owners import latest_owners
+from funnel_analytics.leads.owners import with_latest_owner
 from funnel_analytics.operators.timeline import join_as_of
 
 CONVERSION_DAYS = 30
@@ -24,13 +26,20 @@ def invitee_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def first_bookings(
-    leads: DataFrame, owners: DataFrame, bookings: DataFrame, within_days: int = CONVERSION_DAYS
+    leads: DataFrame,
+    owners: DataFrame,
+    bookings: DataFrame,
+    details: Sequence[str | Column] = ("funnel",),
+    within_days: int = CONVERSION_DAYS,
 ) -> DataFrame:
-    """Each lead with the first call that its email booked from its day to `within_days` later."""
+    """Each lead with the first call that its email booked from its day to `within_days` later.
+
+    `details` are passed through from the lead's row and its latest owner document.
+    """
     # Days are negated, so that "at or before" on the timeline means on or after the lead's day.
     probes = (
-        leads.select("lead_id", lead_day().alias("lead_date"))
-        .join(latest_owners(owners.drop("lead_owner")), "lead_id", "left")
+        with_latest_owner(leads, owners)
+        .withColumn("lead_date", lead_day())
         .withColumns({"email": email_key("lead_email"), "at": -F.unix_date("lead_date")})
     )
     booked = invitee_bookings(bookings).withColumns(
@@ -44,7 +53,7 @@ def first_bookings(
     return join_as_of(probes, booked, ["email"], "at", {"next": F.min}, slice_width=None).select(
         "lead_id",
         "lead_date",
-        "funnel",
+        *details,
         F.when(converted, F.col("next.booking_id")).alias("booking_id"),
         F.when(converted, F.col("next.source")).alias("source"),
         F.when(converted, wait).alias("days_to_book"),
@@ -56,11 +65,10 @@ def weekly_cohorts(conversions: DataFrame) -> DataFrame:
 
     The median is exact and cheap: it keeps a count per distinct value, and there are 31.
     """
-    funnel = F.coalesce(non_empty("funnel"), F.lit("unknown")).alias("funnel")
     wait = F.col("days_to_book")
     return (
         conversions.where(F.isnotnull("lead_date"))
-        .groupBy(week_start("lead_date").alias("cohort_week"), funnel)
+        .groupBy(week_start("lead_date").alias("cohort_week"), _funnel())
         .agg(
             F.count("*").alias("leads"),
             F.count_if(wait <= 0).alias("booked_same_day"),
@@ -70,3 +78,34 @@ def weekly_cohorts(conversions: DataFrame) -> DataFrame:
             F.median(wait).alias("median_days_to_book"),
         )
     )
+
+
+def owner_scorecard(leads: DataFrame, owners: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Each owner's booked leads against what their mix of funnels would lead one to expect.
+
+    Funnels convert very differently, so a plain rate would mostly rank who was given which leads.
+    Only leads that have a date and an email count, since no other can be tied to a booking.
+    """
+    details = [non_empty("lead_owner").alias("lead_owner"), _funnel(), "lead_email"]
+    cells = (
+        first_bookings(leads, owners, bookings, details)
+        .where(email_key("lead_email").isNotNull())
+        .dropna(subset=["lead_date", "lead_owner"])
+        .groupBy("lead_owner", "funnel")
+        .agg(F.count("*").alias("leads"), F.count("booking_id").alias("booked"))
+    )
+    rates = cells.groupBy("funnel").agg((F.sum("booked") / F.sum("leads")).alias("rate"))
+    return (
+        cells.join(rates, "funnel")
+        .groupBy("lead_owner")
+        .agg(
+            F.sum("leads").alias("leads"),
+            F.sum("booked").alias("booked"),
+            F.sum(F.col("leads") * F.col("rate")).alias("expected"),
+        )
+        .withColumn("lift", F.try_divide("booked", "expected"))
+    )
+
+
+def _funnel() -> Column:
+    return F.coalesce(non_empty("funnel"), F.lit("unknown")).alias("funnel")

@@ -10,7 +10,14 @@ from funnel_analytics.sources.inputs import load_table, load_tables
 
 def lead_to_booking_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored lead with the first call that it booked within 30 days, if any."""
-    return conversion.first_bookings(*load_tables(spark, data_dir, "leads", "lead_owners", "bookings"))
+    tables = load_tables(spark, data_dir, "leads", "lead_owners", "bookings")
+    return conversion.first_bookings(*tables)
+
+
+def lead_owner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each owner's leads book a call, against what their funnels would suggest."""
+    tables = load_tables(spark, data_dir, "leads", "lead_owners", "bookings")
+    return conversion.owner_scorecard(*tables)
 
 
 def lead_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

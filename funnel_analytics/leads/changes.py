@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
-from funnel_analytics.functions.times import HOUR_SECONDS, period_number
+from funnel_analytics.functions.times import HOUR_SECONDS, period_number, seconds_between
 from funnel_analytics.leads.owners import OWNER_FIELDS, current_leads, read_current_leads
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.operators.timeline import collapse_runs
@@ -65,3 +65,21 @@ def status_periods(events: DataFrame) -> DataFrame:
         slice_of=period_number("changed_at", HOUR_SECONDS),
         count="events",
     )
+
+
+def status_transitions(periods: DataFrame) -> DataFrame:
+    """Where leads go from each status and after how long; a null `next_status` means they stay."""
+    following = periods.select(
+        "lead_id",
+        (F.col("version") - 1).alias("version"),
+        F.col("status_label").alias("next_status"),
+    )
+    hours = seconds_between("valid_from", "valid_to") / HOUR_SECONDS
+    moves = (
+        periods.join(following, ["lead_id", "version"], "left")
+        .groupBy("status_label", "next_status")
+        .agg(F.count("*").alias("periods"), F.avg(hours).alias("mean_hours"))
+    )
+    totals = moves.groupBy("status_label").agg(F.sum("periods").alias("total"))
+    share = (F.col("periods") / F.col("total")).alias("share")
+    return moves.join(totals, "status_label").select(*moves.columns, share)

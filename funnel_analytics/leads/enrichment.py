@@ -8,6 +8,7 @@ those writes is completed by the next, and nothing is written twice.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,13 @@ from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import Workspace
+from funnel_analytics.sources.tables import DayRange
 
 logger = logging.getLogger(__name__)
 
+# Gives the accepted CRM requests of some days, so that a run parses no more than it needs.
+ReadBodies = Callable[[DayRange], DataFrame]
+
 _JOURNAL = struct(
     delivery_id=LONG,
     lead_id=STRING,
@@ -78,18 +83,20 @@ class LeadStore:
     def decide(
         self,
         waiting: DataFrame,
-        bodies: DataFrame,
+        read_bodies: ReadBodies,
         owners: DataFrame,
         clock: int | None,
         label: str | None = None,
     ) -> None:
         """Make the tries due by `clock` (epoch microseconds; None for all), and journal them."""
         self.leads.follow(self.journal, _written_leads)
-        stored = self.leads.read().select("lead_id", F.lit(True).alias("stored"))
-        flagged = waiting.join(stored, "lead_id", "left").fillna(False, "stored")
+        # The semi join lets Spark broadcast a small batch instead of shuffling all stored leads.
+        stored = self.leads.read().join(waiting, "lead_id", "left_semi")
+        stored = stored.select("lead_id", F.lit(True).alias("stored"))
         with Workspace(self.root.spark, "lead-tries") as workspace:
-            messages = workspace.store(flagged)
+            messages = workspace.store(waiting.join(stored, "lead_id", "left").fillna(False))
             of_new_leads = messages.where("NOT stored")
+            bodies = read_bodies(DayRange(of_new_leads))
             tries = workspace.store(evaluate_tries(of_new_leads, bodies, self._policy, clock))
             settled = settle(messages, tries, owners, self._policy, clock)
             self.journal.append(settled.withColumn("alert", F.lit(self._alerts)), label)
@@ -118,7 +125,7 @@ class LeadStore:
 def enrich_leads(
     store: LeadStore,
     messages: DataFrame,
-    bodies: DataFrame,
+    read_bodies: ReadBodies,
     owners: DataFrame,
     as_of: datetime | None = None,
 ) -> None:
@@ -128,7 +135,7 @@ def enrich_leads(
     """
     unseen = messages.join(store.journal.read(), "delivery_id", "left_anti")
     clock = None if as_of is None else epoch_micros(as_of)
-    store.decide(store.waiting(unseen), bodies, owners, clock)
+    store.decide(store.waiting(unseen), read_bodies, owners, clock)
     store.publish()
 
 

@@ -37,6 +37,11 @@ def latest_owners(owners: DataFrame) -> DataFrame:
     return latest_per_key(owners, ["lead_id"], ["available_at"]).drop("available_at")
 
 
+def with_latest_owner(leads: DataFrame, owners: DataFrame) -> DataFrame:
+    """The leads with the owner fields of their newest document in place of the stored ones."""
+    return leads.drop(*OWNER_FIELDS).join(latest_owners(owners), "lead_id", "left")
+
+
 def owners_as_of(leads: DataFrame, owners: DataFrame, at: str) -> DataFrame:
     """Add to `leads`, one row per lead, the owner fields readable at time `at`; null if none."""
     readable = owners.join(leads.select("lead_id", at), "lead_id").where(

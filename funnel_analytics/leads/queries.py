@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from funnel_analytics.leads import changes, owners
 from funnel_analytics.leads.enrichment import LeadStore, enrich_leads
 from funnel_analytics.leads.events import lead_events
+from funnel_analytics.schemas import LEAD_OWNERS
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.sources.tables import empty_table
 from funnel_analytics.webhooks.landing import messages_of, triage_crm
 from funnel_analytics.webhooks.providers import CRM
 from funnel_analytics.webhooks.queries import SAMPLE_KEYS, load_requests
@@ -19,17 +21,19 @@ from funnel_analytics.webhooks.triage import accepted
 
 def lead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each new lead once, with the owner known at that moment; returns the leads added."""
-    return _enrich(spark, data_dir).added_leads()
+    return _enrich(spark, data_dir, load_table(spark, data_dir, "lead_owners")).added_leads()
 
 
 def lead_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run enrichment and return the chat alerts that it leaves in the outbox."""
-    return _enrich(spark, data_dir).outbox.read().drop("payload")
+    store = _enrich(spark, data_dir, load_table(spark, data_dir, "lead_owners"))
+    return store.outbox.read().drop("payload")
 
 
 def lead_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run enrichment and return how each message ended: written, skipped or dead letter."""
-    finished = _enrich(spark, data_dir).finished()
+    # Owners have no bearing on how a message ends.
+    finished = _enrich(spark, data_dir, empty_table(spark, LEAD_OWNERS)).finished()
     return finished.select("delivery_id", "lead_id", "outcome", "attempts", "finished_at")
 
 
@@ -66,15 +70,18 @@ def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_periods(lead_events(accepted(load_requests(spark, data_dir, CRM))))
 
 
-def _enrich(spark: SparkSession, data_dir: str) -> LeadStore:
-    deliveries, documents, history = load_tables(
-        spark, data_dir, "crm_deliveries", "lead_owners", "leads"
-    )
+def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how fast, leads move from each status to each other."""
+    return changes.status_transitions(materialize(lead_status_history(spark, data_dir), "periods"))
+
+
+def _enrich(spark: SparkSession, data_dir: str, documents: DataFrame) -> LeadStore:
+    deliveries, history = load_tables(spark, data_dir, "crm_deliveries", "leads")
     store = LeadStore(DataRoot.scratch(spark, "enrichment"))
     requests, _ = run_concurrently(
         spark,
         lambda: materialize(accepted(triage_crm(deliveries, SAMPLE_KEYS.crm)), "crm-requests"),
         lambda: store.import_history(history),
     )
-    enrich_leads(store, messages_of(requests), requests, documents)
+    enrich_leads(store, messages_of(requests), lambda days: days.select_from(requests), documents)
     return store

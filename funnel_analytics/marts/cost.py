@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from funnel_analytics.bookings.channels import source_of
 from funnel_analytics.bookings.transform import current_bookings
-from funnel_analytics.functions.times import utc_date
+from funnel_analytics.functions.times import month_start, utc_date
 from funnel_analytics.leads.events import lead_day
+from funnel_analytics.operators.calendar import all_days
 from funnel_analytics.spend.transform import SPEND_KEY
 
 
@@ -70,6 +71,30 @@ def cost_by_campaign(bookings: DataFrame, spend: DataFrame, spend_once: bool = F
     )
 
 
+def kept_call_cost(bookings: DataFrame, spend: DataFrame) -> DataFrame:
+    """Each channel's monthly cost per current booking, and per booking that was not canceled.
+
+    Channels differ in how many of their calls fall through, so the cheapest by the first figure
+    need not be the cheapest by the second.
+    """
+    key = ["channel", "month"]
+    month = month_start("date").alias("month")
+    booked = current_bookings(_dated(bookings), "channel", month, "status").groupBy(key)
+    booked = booked.agg(
+        F.count("*").alias("bookings"),
+        F.count_if(~F.col("status").eqNullSafe("canceled")).alias("kept_calls"),
+    )
+    return (
+        spend.dropna(subset=SPEND_KEY)
+        .groupBy("channel", month)
+        .agg(F.sum("spend").alias("total_spend"))
+        .join(booked, key, "left")
+        .fillna(0, ["bookings", "kept_calls"])
+        .select("*", _cost_per_booking())
+        .withColumn("cost_per_kept_call", F.try_divide("total_spend", "kept_calls"))
+    )
+
+
 def reconcile_counts(mart: DataFrame, bookings: DataFrame, spend_records: DataFrame) -> DataFrame:
     """Compare the campaign mart's bookings with the base table's, per source.
 
@@ -114,9 +139,8 @@ def daily_funnel(bookings: DataFrame, spend: DataFrame, leads: DataFrame) -> Dat
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    calendar = active_days.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
     return (
-        calendar.select(F.explode("days").alias("day"))
+        all_days(active_days, "day")
         .join(active_days, "day", "left")
         .fillna(0)
         .withColumn("cost_per_lead", F.try_divide("spend", "leads"))

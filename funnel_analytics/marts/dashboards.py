@@ -10,6 +10,7 @@ from funnel_analytics.bookings.transform import current_bookings
 from funnel_analytics.functions.text import email_key, non_empty
 from funnel_analytics.functions.times import month_start, seconds_between, utc_date
 from funnel_analytics.marts.volume import daily_bookings
+from funnel_analytics.operators.calendar import all_days_per_key
 from funnel_analytics.operators.ranking import top_per_group
 
 
@@ -94,12 +95,8 @@ def source_calendar(bookings: DataFrame) -> DataFrame:
     `observed` tells a day with booking rows from one that was filled in with zero.
     """
     daily = daily_bookings(bookings).where(F.isnotnull("booking_date"))
-    days = daily.agg(F.sequence(F.min("booking_date"), F.max("booking_date"))).scalar()
     return (
-        daily.select("source")
-        .distinct()
-        .withColumn("days", days)
-        .select("source", F.explode("days").alias("booking_date"))
+        all_days_per_key(daily, "source", "booking_date")
         .join(daily, ["source", "booking_date"], "left")
         .withColumn("observed", F.isnotnull("bookings"))
         .fillna(0, "bookings")

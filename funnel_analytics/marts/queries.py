@@ -67,6 +67,11 @@ def channel_attribution_spend_once(spark: SparkSession, data_dir: str) -> DataFr
     return cost.cost_by_campaign(*_bookings_and_spend(spark, data_dir), spend_once=True)
 
 
+def cost_per_kept_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's monthly cost per call that was not canceled."""
+    return cost.kept_call_cost(*_bookings_and_spend(spark, data_dir))
+
+
 def rolling_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's trailing cost per booking, and how long it has gone without one."""
     return cost.rolling_cost(*_bookings_and_spend(spark, data_dir))

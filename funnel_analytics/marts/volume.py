@@ -54,11 +54,9 @@ def bookings_beside_leads(bookings: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def booking_heat_map(bookings: DataFrame) -> DataFrame:
-    """When bookings are made, by UTC hour and weekday."""
-    return bookings.groupBy(*_timeslot(F.col("booked_at"))).agg(
-        F.count("booking_id").alias("bookings")
-    )
+def booking_heat_map(bookings: DataFrame, time: str = "booked_at") -> DataFrame:
+    """Bookings by the UTC hour and weekday at which they were made, or of another `time`."""
+    return bookings.groupBy(*_timeslot(F.col(time))).agg(F.count("booking_id").alias("bookings"))
 
 
 def local_meeting_heat_map(bookings: DataFrame) -> DataFrame:
@@ -74,17 +72,20 @@ def local_meeting_heat_map(bookings: DataFrame) -> DataFrame:
     )
 
 
-def meeting_load(bookings: DataFrame) -> DataFrame:
-    """Meetings per employee, in all and per week number in which any was booked.
+def meeting_load(
+    bookings: DataFrame, time: str = "booked_at", year_aware: bool = False
+) -> DataFrame:
+    """Meetings per employee, in all and per week in which the `time` of any of them falls.
 
-    Week 32 of two years counts as one week; `calendar_week_load` keeps the years apart.
+    Weeks go by their number, so week 32 of two years counts once, unless `year_aware` is set.
     """
+    week = week_start if year_aware else F.weekofyear
     return (
         bookings.where(F.isnotnull("employee_email"))
         .groupBy("employee_email", "employee_name")
         .agg(
             F.count("booking_id").alias("total_meetings"),
-            F.count_distinct(F.weekofyear(utc_date("booked_at"))).alias("distinct_weeks"),
+            F.count_distinct(week(utc_date(time))).alias("distinct_weeks"),
         )
         .withColumn("meetings_per_week", F.try_divide("total_meetings", "distinct_weeks"))
     )

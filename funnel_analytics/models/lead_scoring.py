@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.text import email_key, non_empty
 from funnel_analytics.journeys.conversion import CONVERSION_DAYS, first_bookings
-from funnel_analytics.leads.owners import latest_owners
+from funnel_analytics.leads.owners import with_latest_owner
 from funnel_analytics.models.classifier import ModelStore, train_and_score, with_probability
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize
@@ -23,10 +23,10 @@ def train_lead_model(
     root: DataRoot, leads: DataFrame, owners: DataFrame, bookings: DataFrame, held_out_from: date
 ) -> DataFrame:
     """Learn from leads whose 30 days were over by a date, store the model, and score later leads."""
-    outcomes = first_bookings(leads, owners, bookings).select(
-        "lead_id", "lead_date", F.isnotnull("booking_id").alias("converted")
-    )
-    examples = materialize(_describe(leads, owners).join(outcomes, "lead_id"), "lead-examples")
+    conversions = first_bookings(leads, owners, bookings, details=_features())
+    converted = F.isnotnull("booking_id").alias("converted")
+    examples = conversions.select("lead_id", "lead_date", converted, *_FEATURES)
+    examples = materialize(examples, "lead-examples")
     scored = train_and_score(
         ModelStore(root, MODEL_NAME),
         training=examples.where(F.col("lead_date") < held_out_from - timedelta(CONVERSION_DAYS)),
@@ -41,14 +41,14 @@ def train_lead_model(
 def score_leads(root: DataRoot, leads: DataFrame, owners: DataFrame) -> DataFrame:
     """Each lead's `score` by the stored model."""
     model = ModelStore(root, MODEL_NAME).load()
-    return with_probability(model, _describe(leads, owners), "score").select("lead_id", "score")
+    described = with_latest_owner(leads, owners).select("lead_id", *_features())
+    return with_probability(model, described, "score").select("lead_id", "score")
 
 
-def _describe(leads: DataFrame, owners: DataFrame) -> DataFrame:
-    return (
-        leads.select("lead_id", "status_label")
-        .join(latest_owners(owners), "lead_id", "left")
-        .withColumn("has_email", email_key("lead_email").isNotNull())
-        .withColumn("has_owner", non_empty("lead_owner").isNotNull())
-        .select("lead_id", *_FEATURES)
-    )
+def _features() -> list[Column]:
+    return [
+        F.col("status_label"),
+        F.col("funnel"),
+        email_key("lead_email").isNotNull().alias("has_email"),
+        non_empty("lead_owner").isNotNull().alias("has_owner"),
+    ]

@@ -44,7 +44,7 @@ def match_leads(
     known = found.where(F.isnotnull("same_person"))
     (cutoff,) = known.agg(F.percentile("lead_day", _TRAINING_SHARE)).first()
     is_training = F.col("lead_day") <= F.lit(cutoff)
-    model = fit_classifier(known.where(is_training), ["same_name", "gap_step"], "same_person")
+    model = fit_classifier(known.where(is_training), ["same_name", "evidence"], "same_person")
 
     def best(candidates: DataFrame) -> DataFrame:
         order = ["match_probability", -F.abs("hours_to_book"), "booking_id"]
@@ -101,7 +101,7 @@ def _candidates(leads: DataFrame, owners: DataFrame, bookings: DataFrame) -> Dat
             F.col("next.email").alias("invitee_email"),
             "same_name",
             hours.alias("hours_to_book"),
-            F.floor(F.log2(F.abs(hours) + 1)).cast("string").alias("gap_step"),
+            F.concat_ws(" ", "same_name", F.floor(F.log2(F.abs(hours) + 1))).alias("evidence"),
             F.isnotnull("email").alias("has_email"),
             (F.col("email") == F.col("next.email")).alias("same_person"),
         )

@@ -99,7 +99,7 @@ def rebuild_video(root: DataRoot, video_files: DataFrame) -> list[Rebuild]:
 def enrich_queued_leads(store: LeadStore, owners: DataFrame, as_of: datetime | None = None) -> None:
     """Work off the lead messages that the CRM job has queued under the store's root."""
     messages, bodies = landing.lead_messages(store.root), landing.raw_bodies(store.root, CRM)
-    enrich_leads(store, messages.read(), bodies.read(), owners, as_of)
+    enrich_leads(store, messages.read(), bodies.read_days, owners, as_of)
 
 
 def register_processed_tables(root: DataRoot) -> None:

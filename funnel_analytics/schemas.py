@@ -29,6 +29,7 @@ LEAD_OWNERS = struct(
 )
 TRACKED_MEDIA = struct(media_id=STRING, cursor_at=TIMESTAMP)
 SNAPSHOT_ANSWERS = struct(media_id=STRING, pulled_at=TIMESTAMP, kind=STRING, body=STRING)
+VIDEO_PAGES = struct(media_id=STRING, pulled_at=TIMESTAMP, http_status=INT, body=STRING)
 VIDEO_FEED = struct(
     event_key=STRING,
     media_id=STRING,
@@ -78,6 +79,19 @@ CRM_EVENT = struct(
     )
 )
 SPEND_REPORT = T.ArrayType(struct(date=STRING, channel=STRING, spend=STRING))
+EVENTS_PAGE = T.ArrayType(
+    struct(
+        event_key=STRING,
+        received_at=STRING,
+        visitor_key=STRING,
+        email=STRING,
+        percent_viewed=DOUBLE,
+        country=STRING,
+        embed_url=STRING,
+        conversion_data=struct(clicked=BOOLEAN),
+        tags=T.ArrayType(STRING),
+    )
+)
 METADATA_DOCUMENT = struct(
     hashedId=STRING,
     hashed_id=STRING,
@@ -142,6 +156,7 @@ INPUT_TABLES = {
     "lead_owners": LEAD_OWNERS,
     "tracked_media": TRACKED_MEDIA,
     "snapshot_answers": SNAPSHOT_ANSWERS,
+    "video_pages": VIDEO_PAGES,
     "video_feed": VIDEO_FEED,
     "bookings": BOOKINGS,
     "leads": LEADS,

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnel_analytics.sources.filesystem import TemporaryFolder
 
+# The folders of the `tidy_scratch` blocks that are open, innermost last.
+_scopes: list[TemporaryFolder] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    if _scopes:
+        return TemporaryFolder(spark, _scopes[-1].path, purpose)
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -21,6 +28,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared, purpose)
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch tables made within the block as it ends. Results must be used inside it."""
+    _scopes.append(scratch_folder(spark, "run"))
+    try:
+        yield
+    finally:
+        _scopes.pop().discard()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table, for plans that would otherwise repeat the work."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))

@@ -163,6 +163,10 @@ class DayRange:
         first, last = self._rows.agg(F.min("dt"), F.max("dt")).first()
         return None if first is None else (first, last)
 
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `dt` is in the range."""
+        return rows.where(F.col("dt").between(*self.bounds) if self.bounds else F.lit(False))
+
 
 class DailyTable:
     """An insert-only table of rows that are unique by `keys` within their day `dt`.
@@ -188,10 +192,10 @@ class DailyTable:
         """The rows of a range of days. The folders of other days are not even listed."""
         if not self.folder.exists() or days.bounds is None:
             return self._read([])
-        first, last = days.bounds
         if not self._partitioned:
-            return self.read().where(F.col("dt").between(first, last))
-        names = (name for name in self.folder.names("dt=") if f"dt={first}" <= name <= f"dt={last}")
+            return days.select_from(self.read())
+        first, last = (f"dt={day}" for day in days.bounds)
+        names = (name for name in self.folder.names("dt=") if first <= name <= last)
         return self._read([f"{self.folder.path}/{name}" for name in names])
 
     def append_new(self, rows: DataFrame, days: DayRange | None = None) -> None:

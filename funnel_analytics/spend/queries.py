@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
-from funnel_analytics.spend import pull, transform
+from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.spend import audits, pull, transform
 
 
 def load_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,14 @@ def spend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the reports is overlap."""
     return transform.overlap_statistics(load_spend_records(spark, data_dir))
+
+
+def spend_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose report is missing, unreadable or empty, and when a later one covered them."""
+    reports = transform.parse_reports(load_table(spark, data_dir, "spend_files"))
+    return audits.report_gaps(materialize(reports, "spend-reports"))
+
+
+def spend_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each channel's monthly spend would change if revisions were taken."""
+    return audits.revision_impact(load_spend_records(spark, data_dir))

@@ -23,6 +23,7 @@ from funnel_analytics.sources.raw_files import Rebuild, readable, rebuild_table,
 logger = logging.getLogger(__name__)
 
 SPEND_KEY = ["channel", "date"]
+RECORD_ORDER = ["source_file", "pos"]
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -53,7 +54,7 @@ def spend_records(reports: DataFrame) -> DataFrame:
 def deduplicate(records: DataFrame, take_revisions: bool = False) -> DataFrame:
     """One row per channel and date: the first report's, or the last's with `take_revisions`."""
     pick = latest_per_key if take_revisions else earliest_per_key
-    return pick(records, SPEND_KEY, ["source_file", "pos"]).select(schemas.SPEND.names)
+    return pick(records, SPEND_KEY, RECORD_ORDER).select(schemas.SPEND.names)
 
 
 def daily_spend(files: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.tables import BatchTable, DayRange
+from funnel_analytics.sources.tables import BatchTable
 from funnel_analytics.streaming.runner import Trigger, start_query
 from funnel_analytics.webhooks import landing
 from funnel_analytics.webhooks.providers import CRM
@@ -140,10 +140,10 @@ class LeadEnrichment(_CrmStream):
     def _advance(self, messages: DataFrame | None, clock: int | None, label: str | None) -> None:
         waiting = self.store.waiting(messages)
         if messages is not None or not waiting.isEmpty():
-            bodies = landing.raw_bodies(self.root, CRM).read_days(DayRange(waiting))
+            read_bodies = landing.raw_bodies(self.root, CRM).read_days
             # The next batch may bring more requests of this very instant, so its tries must wait.
             settled_until = None if clock is None else clock - 1
-            self.store.decide(waiting, bodies, self._read_owners(), settled_until, label)
+            self.store.decide(waiting, read_bodies, self._read_owners(), settled_until, label)
         run_concurrently(self.root.spark, self.store.publish, lambda: self._raise_alarms(clock))
 
     def _raise_alarms(self, clock: int | None) -> None:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from funnel_analytics.functions.paths import path_day
 from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.marts.incremental import TrendMart
+from funnel_analytics.schemas import LEAD_OWNERS
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table
 from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.sources.tables import empty_table
 from funnel_analytics.spend.queries import load_spend
 from funnel_analytics.streaming import bookings, crm, spend, video
 from funnel_analytics.streaming.backfill import Backfill, run_to_end
@@ -73,12 +75,13 @@ def stream_crm_delayed_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run CRM requests through to stored leads and alerts; returns the leads added."""
-    return _enrich(spark, data_dir).store.added_leads()
+    return _enrich(spark, data_dir, load_table(spark, data_dir, "lead_owners")).store.added_leads()
 
 
 def stream_dead_letter_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the CRM stream; returns an alarm per five-minute period with a dead letter."""
-    return _enrich(spark, data_dir).alarms.read().drop("dt")
+    # Owners have no bearing on how a message ends.
+    return _enrich(spark, data_dir, empty_table(spark, LEAD_OWNERS)).alarms.read().drop("dt")
 
 
 def stream_video_pull(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def stream_video_pull(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_video_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly views and clicks per media, with repeats counted once and late views kept."""
     root = DataRoot.scratch(spark, "hourly-stream")
-    feed = _by_time(spark, data_dir, "video_feed", "pulled_at")
+    feed = _views(spark, data_dir, "conversion_data")
     run_to_end(video.start_hourly_activity(feed.stream, root), feed)
     return video.read_hourly_activity(root)
 
@@ -103,7 +106,7 @@ def stream_video_hourly_activity(spark: SparkSession, data_dir: str) -> DataFram
 def stream_video_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep viewing sessions, merging those that a late view bridges."""
     root = DataRoot.scratch(spark, "session-stream")
-    feed = _by_time(spark, data_dir, "video_feed", "pulled_at")
+    feed = _views(spark, data_dir, "visitor_key")
     run_to_end(video.start_sessions(feed.stream, root), feed)
     return video.read_sessions(root)
 
@@ -111,26 +114,30 @@ def stream_video_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_view_to_booking_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match video views with the calls that the same person books within a day."""
     root = DataRoot.scratch(spark, "match-stream")
-    feed = _by_time(spark, data_dir, "video_feed", "pulled_at")
-    calls = _by_time(spark, data_dir, "bookings", "booked_at")
+    feed = _views(spark, data_dir, "email")
+    calls = _by_time(spark, data_dir, "bookings", "booked_at", "booking_id", "invitee_email")
     run_to_end(video.start_view_matching(feed.stream, calls.stream, root), feed, calls)
     return video.view_matches(root).read()
 
 
-def _enrich(spark: SparkSession, data_dir: str) -> crm.LeadEnrichment:
+def _enrich(spark: SparkSession, data_dir: str, owners: DataFrame) -> crm.LeadEnrichment:
     store = LeadStore(DataRoot.scratch(spark, "lead-stream"))
     store.import_history(load_table(spark, data_dir, "leads"))
-    enrichment = crm.LeadEnrichment(
-        store, SAMPLE_KEYS.crm, lambda: load_table(spark, data_dir, "lead_owners")
-    )
+    enrichment = crm.LeadEnrichment(store, SAMPLE_KEYS.crm, lambda: owners)
     requests = _by_time(spark, data_dir, "crm_deliveries", "received_at")
     run_to_end(enrichment.start(requests.stream), requests)
     enrichment.drain()
     return enrichment
 
 
-def _by_time(spark: SparkSession, data_dir: str, table: str, time: str) -> Backfill:
-    return Backfill(load_table(spark, data_dir, table), F.unix_micros(time))
+def _by_time(spark: SparkSession, data_dir: str, table: str, time: str, *only: str) -> Backfill:
+    rows = load_table(spark, data_dir, table)
+    return Backfill(rows.select(time, *only) if only else rows, F.unix_micros(time))
+
+
+def _views(spark: SparkSession, data_dir: str, detail: str) -> Backfill:
+    view = ["media_id", "event_key", "received_at"]
+    return _by_time(spark, data_dir, "video_feed", "pulled_at", *view, detail)
 
 
 def _by_file_day(spark: SparkSession, data_dir: str, table: str) -> Backfill:

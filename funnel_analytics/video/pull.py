@@ -12,17 +12,18 @@ from pyspark.sql.types import StructType
 
 from funnel_analytics import schemas
 from funnel_analytics.functions.paths import VIDEO_PATH
-from funnel_analytics.functions.times import DAY_SECONDS, utc_date
-from funnel_analytics.operators.ranking import earliest_per_key, top_per_group
+from funnel_analytics.functions.times import DAY_SECONDS, JSON_TIME_FORMAT, utc_date
+from funnel_analytics.operators.ranking import top_per_group
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.scratch import Workspace, materialize
+from funnel_analytics.sources.scratch import Workspace
 from funnel_analytics.sources.tables import BatchTable
+from funnel_analytics.video.pages import HTTP_OK
 
 # The provider is asked for at most ten pages of 100 events per media and pull.
 EVENTS_PER_PULL = 1000
 
-_PULL = ["media_id", "pulled_at"]
+PULL_KEY = ["media_id", "pulled_at"]
 _LANDED = StructType([*schemas.VIDEO_FEED, *struct(cursor_after=TIMESTAMP, dt=DATE)])
 _CURSORS = struct(media_id=STRING, cursor_at=TIMESTAMP, last_landed_at=TIMESTAMP, events=LONG)
 
@@ -34,8 +35,8 @@ def newest_first() -> list[Column]:
 
 def list_pulls(feed: DataFrame) -> DataFrame:
     """One row per media and pull: whether any call `failed`, rows `listed`, and the `newest` view."""
-    return feed.groupBy(_PULL).agg(
-        F.max(F.col("http_status") != 200).alias("failed"),
+    return feed.groupBy(PULL_KEY).agg(
+        F.max(F.col("http_status") != HTTP_OK).alias("failed"),
         F.count("*").alias("listed"),
         F.max("received_at").alias("newest"),
     )
@@ -54,50 +55,26 @@ def advance_cursors(pulls: DataFrame) -> DataFrame:
     )
 
 
+def is_new() -> Column:
+    """Whether an event is past its pull's cursor. Without either time it cannot be called old."""
+    return F.coalesce(F.col("received_at") > F.col("cursor_before"), F.lit(True))
+
+
 def landing_events(feed: DataFrame, pulls: DataFrame, limit: int | None) -> DataFrame:
     """The feed rows that land, with their pull's `cursor_after`. None lifts the `limit`."""
 
     def new_rows(of_pulls: Column) -> DataFrame:
         chosen = pulls.where(of_pulls & ~F.col("failed"))
-        return feed.join(chosen, _PULL).where(_is_new()).select(*feed.columns, "cursor_after")
+        return feed.join(chosen, PULL_KEY).where(is_new()).select(*feed.columns, "cursor_after")
 
     if limit is None:
         return new_rows(F.lit(True))
     # Nearly all pulls fit within the limit, and their rows need no ranking.
     fits = F.col("listed") <= limit
-    ranked = top_per_group(new_rows(~fits), _PULL, newest_first(), limit, "place", "event_key")
+    ranked = top_per_group(new_rows(~fits), PULL_KEY, newest_first(), limit, "place", "event_key")
     return new_rows(fits).union(ranked.drop("place"))
 
 
-def lost_events(
-    feed: DataFrame, tracked_media: DataFrame, limit: int | None = EVENTS_PER_PULL
-) -> DataFrame:
-    """The listed events of tracked media that no pull lands, with the `reason` at their best chance.
-
-    That is the first successful pull to list the event. There it was 'over_limit', older than the
-    first cursor ('before_start') or behind the cursor ('late'); or else there was a 'failed_pull'.
-    """
-    event = ["event_key", "media_id"]
-    pulls = materialize(advance_cursors(list_pulls(feed).join(tracked_media, "media_id")), "pulls")
-    listings = feed.select(*event, "pulled_at", "received_at")
-    reason = (
-        F.when(F.col("failed"), "failed_pull")
-        .when(_is_new(), "over_limit")
-        .when(F.col("received_at") <= F.col("cursor_at"), "before_start")
-        .otherwise("late")
-    )
-    chances = (
-        listings.where(F.isnotnull("event_key"))
-        .join(pulls, _PULL)
-        .select(*listings.columns, "failed", reason.alias("reason"))
-    )
-    return (
-        earliest_per_key(chances, event, ["failed", "pulled_at"])
-        .join(landing_events(listings, pulls, limit), event, "left_anti")
-        .select("media_id", "event_key", "pulled_at", "received_at", "reason")
-    )
-
-
 def landed_events(root: DataRoot) -> BatchTable:
     """Every landed event with all its fields, by pull day.
 
@@ -116,8 +93,7 @@ def landed_event_files(root: DataRoot) -> DataFrame:
     name = F.format_string("events_%02d%02d%02d", *clock)
     path = F.format_string(VIDEO_PATH, "media_id", F.col("dt").cast("string"), name)
     event = F.struct(*schemas.VIDEO_FEED.names).dropFields("pulled_at", "http_status")
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    body = F.to_json(F.array(event), options)
+    body = F.to_json(F.array(event), JSON_TIME_FORMAT)
     return landed_events(root).read().select(path.alias("source_file"), body.alias("body"))
 
 
@@ -192,8 +168,3 @@ def pull_events(
         .select("media_id", "pulls", "failed_pulls", "new_event_count", "cursor_at")
         .fillna(0)
     )
-
-
-def _is_new() -> Column:
-    """Without a cursor or a view time there is no telling that an event is old."""
-    return F.coalesce(F.col("received_at") > F.col("cursor_before"), F.lit(True))

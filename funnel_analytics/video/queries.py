@@ -9,7 +9,7 @@ from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.sources.raw_files import readable, report_on
 from funnel_analytics.sources.scratch import materialize
-from funnel_analytics.video import media, pull, reach, transform, viewing
+from funnel_analytics.video import audits, media, pull, reach, transform, viewing
 
 
 def video_incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,12 @@ def video_incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_pull_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view events that pulling behind a cursor never lands, and why."""
-    return pull.lost_events(*load_tables(spark, data_dir, "video_feed", "tracked_media"))
+    return audits.lost_events(*load_tables(spark, data_dir, "video_feed", "tracked_media"))
+
+
+def video_cursor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tracked media are never listed, failing, overflowing or behind a future cursor."""
+    return audits.cursor_health(*load_tables(spark, data_dir, "video_feed", "tracked_media"))
 
 
 def video_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

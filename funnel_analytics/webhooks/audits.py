@@ -34,3 +34,19 @@ def redeliveries(requests: DataFrame) -> DataFrame:
         F.sum(F.when(later_day, F.col("copies")).otherwise(0)).alias("cross_day_resends"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def signature_failures(unchecked: DataFrame) -> DataFrame:
+    """Why signatures fail, per provider and day, from requests triaged with checking off.
+
+    Many wrong digests on bodies that are otherwise `usable` mean that a key was changed on one
+    side only. Those requests land if the job is run again with the other key.
+    """
+    causes = unchecked.groupBy("provider", "dt", F.col("signature_fault").alias("cause")).agg(
+        F.count("*").alias("requests"),
+        F.count("entity_id").alias("usable"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+    )
+    of_day = F.sum("requests").over(Window.partitionBy("provider", "dt"))
+    return causes.withColumn("share", F.col("requests") / of_day).where(F.isnotnull("cause"))

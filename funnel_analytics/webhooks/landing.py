@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from funnel_analytics.sources.tables import DailyTable, DayRange
 from funnel_analytics.webhooks.providers import BOOKING, CRM, Provider
 from funnel_analytics.webhooks.triage import accepted, triage
 
+logger = logging.getLogger(__name__)
+
 # A new lead waits ten minutes before it is looked at, so that an owner can be assigned first.
 LEAD_DELAY_SECONDS = 600
 
@@ -62,7 +66,7 @@ def triage_bookings(
     deliveries: DataFrame, signing_key: str, require_signature: bool = True
 ) -> DataFrame:
     """Triaged booking requests, with the `channel` that their tracking fields name."""
-    requests = triage(deliveries, BOOKING, signing_key, require_signature)
+    requests = _triage_for_landing(deliveries, BOOKING, signing_key, require_signature)
     return requests.withColumn("channel", tracking_channel()).drop("document")
 
 
@@ -74,7 +78,7 @@ def triage_crm(
 ) -> DataFrame:
     """Triaged CRM requests, with the time `due_at` at which an accepted one is to be handled."""
     due_at = F.when(F.col("outcome") == "accepted", plus_seconds("received_at", delay_seconds))
-    requests = triage(deliveries, CRM, signing_key, require_signature)
+    requests = _triage_for_landing(deliveries, CRM, signing_key, require_signature)
     return requests.withColumn("due_at", due_at).drop("document")
 
 
@@ -127,3 +131,11 @@ def read_raw_layer(root: DataRoot, provider: Provider) -> DataFrame:
         ["received_at", "delivery_id"],
         writes=F.count("*"),
     )
+
+
+def _triage_for_landing(
+    deliveries: DataFrame, provider: Provider, signing_key: str, require_signature: bool
+) -> DataFrame:
+    if not require_signature:
+        logger.warning("Signature checking is OFF for %s requests: anyone can post", provider.name)
+    return triage(deliveries, provider, signing_key, require_signature)

@@ -16,10 +16,12 @@ from funnel_analytics.webhooks.triage import triage
 SAMPLE_KEYS = SigningKeys(booking="example-booking-key", crm="00112233445566778899aabbccddeeff")
 
 
-def load_requests(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
+def load_requests(
+    spark: SparkSession, data_dir: str, provider: Provider, require_signature: bool = True
+) -> DataFrame:
     """One provider's requests, verified and triaged."""
     deliveries = load_table(spark, data_dir, f"{provider.name}_deliveries")
-    return triage(deliveries, provider, SAMPLE_KEYS.of(provider))
+    return triage(deliveries, provider, SAMPLE_KEYS.of(provider), require_signature)
 
 
 def booking_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +70,20 @@ def raw_landing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def webhook_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how late, each provider resends a request, per day."""
-    booking, crm = (load_requests(spark, data_dir, provider) for provider in (BOOKING, CRM))
-    return audits.redeliveries(booking.drop("document").union(crm.drop("document")))
+    return audits.redeliveries(_triage_both(spark, data_dir, require_signature=True))
+
+
+def webhook_signature_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why signatures fail, per provider and day, and how many good bodies that costs."""
+    return audits.signature_failures(_triage_both(spark, data_dir, require_signature=False))
+
+
+def _triage_both(spark: SparkSession, data_dir: str, require_signature: bool) -> DataFrame:
+    booking, crm = (
+        load_requests(spark, data_dir, provider, require_signature).drop("document")
+        for provider in (BOOKING, CRM)
+    )
+    return booking.union(crm)
 
 
 def _ingest_both(root: DataRoot, data_dir: str, require_signature: bool) -> list[DataFrame]:

@@ -38,7 +38,7 @@ WITH deliveries AS (
                   END, '') AS entity_id
     FROM signed
 )
-SELECT provider, delivery_id, received_at, dt, body, doc, verified, entity_id,
+SELECT provider, delivery_id, received_at, dt, body, doc, message, claimed, verified, entity_id,
        CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'invalid_json'
             WHEN entity_id IS NULL THEN 'ignored'
             ELSE 'accepted' END AS unchecked_outcome,

@@ -22,24 +22,23 @@ def triage(
     """Give each request its `outcome` and HTTP `status_code`, in one pass and without a shuffle.
 
     The first that applies counts: 'invalid_signature' (401, only if signatures are required),
-    'invalid_json' (400), 'ignored' (200; it names no entity) and 'accepted' (200). `verified`
-    tells whether the signature holds either way. `entity_id`, the raw path `source_file`, the
-    decoded `body` and the parsed `document` are null unless the request is accepted.
+    'invalid_json' (400), 'ignored' (200; it names no entity) and 'accepted' (200). Either way,
+    `verified` tells whether the signature holds, and `signature_fault` why not. `entity_id`, the
+    raw path `source_file`, the decoded `body` and the parsed `document` are null unless accepted.
     """
-    if not require_signature:
-        logger.warning("Signature checking is OFF for %s requests: anyone can post", provider.name)
-    verified = _verifies(deliveries.sparkSession, provider, signing_key)
-    outcome = (
+    fault = _signature_fault(deliveries.sparkSession, provider, signing_key)
+    first_that_applies = (
         F.when(~F.col("verified") & F.lit(require_signature), "invalid_signature")
         .when(~is_object(), "invalid_json")
-        .when(F.col("entity_id").isNull(), "ignored")
+        .when(F.isnull("entity_id"), "ignored")
         .otherwise("accepted")
     )
     judged = (
         with_document(deliveries.withColumn("body", _decoded_body()), provider.schema)
-        .withColumn("verified", evaluated_once(verified))
+        .withColumn("signature_fault", evaluated_once(fault))
+        .withColumn("verified", F.isnull("signature_fault"))
         .withColumns({"entity_id": non_empty(provider.entity_id()), "dt": utc_date("received_at")})
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", first_that_applies)
     )
     outcome = F.col("outcome")
     status_code = F.when(outcome == "invalid_signature", 401).when(outcome == "invalid_json", 400)
@@ -55,6 +54,7 @@ def triage(
         "received_at",
         "dt",
         "verified",
+        "signature_fault",
         "outcome",
         status_code.otherwise(200).alias("status_code"),
         *(F.when(outcome == "accepted", value).alias(name) for name, value in kept.items()),
@@ -70,19 +70,24 @@ def _decoded_body() -> Column:
     """The body as text; a missing one, bad base64 and bad UTF-8 all count as empty."""
     encoded = F.regexp_replace("body", r"\s", "")
     raw = F.when(F.length(encoded) % 4 == 0, F.try_to_binary(encoded, F.lit("base64")))
-    decoded = F.try_validate_utf8(raw.cast("string"))
-    return F.coalesce(F.when(F.col("is_base64_encoded"), decoded).otherwise(F.col("body")), F.lit(""))
+    decoded = F.when(F.col("is_base64_encoded"), F.try_validate_utf8(raw.cast("string")))
+    return F.coalesce(decoded.otherwise(F.col("body")), F.lit(""))
 
 
-def _verifies(spark: SparkSession, provider: Provider, signing_key: str) -> Column:
-    """Whether the signature holds. Its age is not checked, since stored requests are replayed."""
+def _signature_fault(spark: SparkSession, provider: Provider, signing_key: str) -> Column:
+    """Null if the signature holds. Its age is not checked, since stored requests are replayed."""
     try:
         key = provider.key_bytes(signing_key)
     except ValueError:
         key = b""
     if not key:
         logger.warning("The %s signing key is empty or malformed; nothing verifies", provider.name)
-        return F.lit(False)
+        return F.lit("unusable_key")
     prefix, claimed = provider.signature()
-    digest = hmac_sha256(spark, key, F.concat(prefix, non_empty("body")))
-    return F.coalesce(digest == claimed, F.lit(False))
+    digest = hmac_sha256(spark, key, F.concat(prefix, "body"))
+    return (
+        F.when(F.col("body") == "", "empty_body")
+        .when(digest == claimed, F.lit(None))
+        .when(prefix.isNull() | claimed.isNull(), "no_signature")
+        .otherwise("wrong_digest")
+    )

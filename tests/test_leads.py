@@ -66,7 +66,7 @@ def enrich(store: LeadStore, as_of=None, alter_bodies=lambda bodies: bodies) ->
     requests = accepted(triage_crm(table(spark, "crm_deliveries", REQUESTS), SAMPLE_KEYS.crm))
     documents = table(spark, "lead_owners", OWNERS)
     store.import_history(table(spark, "leads", STORED))
-    enrich_leads(store, messages_of(requests), alter_bodies(requests), documents, as_of)
+    enrich_leads(store, messages_of(requests), lambda _: alter_bodies(requests), documents, as_of)
     return store
 
 

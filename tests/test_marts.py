@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from funnel_analytics.marts import cost
+from funnel_analytics.marts import cost, volume
 from funnel_analytics.marts.incremental import TrendMart
 from funnel_analytics.marts.rebuild import STANDARD_MARTS, Mart, rebuild_marts
 from tests.builders import FACEBOOK, ORGANIC, TIKTOK, YOUTUBE, at, frame, table
@@ -128,6 +128,13 @@ def test_counting_spend_once(tables):
     )
 
 
+def test_weeks_can_keep_their_year_and_slots_can_follow_the_meeting(tables):
+    load = volume.meeting_load(tables["bookings"], year_aware=True)
+    assert_rows(load, [("a", None, 4, 2, 2.0), ("b", None, 2, 2, 1.0)])
+    unscheduled = volume.booking_heat_map(tables["bookings"], time="meeting_start_time")
+    assert_rows(unscheduled, [(None, None, 7)])
+
+
 def test_the_incremental_trend_equals_a_full_rebuild(spark, root):
     history = table(spark, "bookings", BOOKINGS[4:6])
     with_history = TrendMart(root, history)

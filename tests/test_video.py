@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from funnel_analytics.video import pull, snapshots, transform
+from funnel_analytics.video import audits, pull, snapshots, transform
 from funnel_analytics.video.open_schema import OVERFLOW_COLUMN, widen
-from tests.builders import at, files, table, view
+from funnel_analytics.video.pages import feed_from_pages
+from tests.builders import as_text, at, files, table, view
 from tests.comparison import assert_rows, rows_of
 from tests.faults import stopping_before
 
@@ -51,10 +52,24 @@ def test_every_lost_event_has_its_reason(spark):
     feed, tracked = table(spark, "video_feed", FEED), table(spark, "tracked_media", TRACKED)
     unavoidable = [("at the cursor", "before_start"), ("in a failed pull", "failed_pull"), ("late", "late")]
     assert_rows(
-        pull.lost_events(feed, tracked, limit=2).select("event_key", "reason"),
+        audits.lost_events(feed, tracked, limit=2).select("event_key", "reason"),
         [*unavoidable, ("over the limit", "over_limit")],
     )
-    assert_rows(pull.lost_events(feed, tracked, limit=None).select("event_key", "reason"), unavoidable)
+    assert_rows(audits.lost_events(feed, tracked, limit=None).select("event_key", "reason"), unavoidable)
+
+
+def test_pages_of_either_shape_become_feed_rows_and_a_bad_one_fails_its_pull(spark):
+    def listed(*keys: str) -> list[dict]:
+        return [{"event_key": key, "received_at": "2026-08-03T02:00:00+02:00"} for key in keys]
+
+    # The last four bodies are corrupted on purpose.
+    bodies = [listed("a", "b"), {"events": listed("c")}, [], {}, "<html>", 7, [7], {"events": 7}]
+    pages = [("m", at(), 200, as_text(body)) for body in bodies] + [("m", at(), 429, "[{}]")]
+    feed = feed_from_pages(table(spark, "video_pages", pages))
+    assert_rows(
+        feed.select("event_key", "received_at", "http_status"),
+        [*((key, at(), 200) for key in "abc"), *[(None, None, 502)] * 4, (None, None, 429)],
+    )
 
 
 def test_a_bad_answer_ends_its_own_pull_only(spark, root):

@@ -77,7 +77,7 @@ def test_crm_outcomes_in_order_of_precedence(spark):
 def test_a_malformed_key_refuses_everything_unless_checking_is_off(spark, caplog):
     deliveries = table(spark, "crm_deliveries", [crm_request(1, at(), lead_event("a"))])
     assert rows_of(triage(deliveries, CRM, "not hex"), "outcome") == [("invalid_signature",)]
-    unchecked = triage(deliveries, CRM, "not hex", require_signature=False)
+    unchecked = landing.triage_crm(deliveries, "not hex", require_signature=False)
     assert rows_of(unchecked, "outcome", "verified") == [("accepted", False)]
     assert "checking is OFF" in caplog.text
     assert "not hex" not in caplog.text
