@@ -15,7 +15,9 @@ from funnel_analytics.sources.data_root import DataRoot
 _COLUMNS = schemas.BOOKINGS.names
 
 
-def upsert_bookings(root: DataRoot, new_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def upsert_bookings(
+    root: DataRoot, new_rows: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Merge new rows into the stored table, keeping one current row per booking.
 
     The row with the greatest `source_file` wins, and a new row on a tie, so the order in which

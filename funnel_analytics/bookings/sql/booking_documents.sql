@@ -12,7 +12,8 @@ WITH bodies AS (
     FROM bodies
 ), fields AS (
     SELECT *,
-           [string_split(rtrim(regexp_replace(nullif(u, ''), '^\w+://[^/?#]*|[?#].*', '', 'g'), '/'),
+           [string_split(rtrim(regexp_replace(nullif(u, ''), '^\w+://[^/?#]*|[?#].*', '', 'g'),
+                               '/'),
                          '/')[-1]
             FOR u IN [p ->> 'uri', s ->> 'event_type', p ->> 'old_invitee']] AS ids,
            [try_cast(regexp_extract(t, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?$')

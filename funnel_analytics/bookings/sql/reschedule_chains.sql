@@ -5,7 +5,8 @@ WITH RECURSIVE latest AS (
     WHERE delivery_id IS NULL AND verdict = 'ok' AND booking_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY source_file DESC) = 1
 ), chains AS (
-    SELECT booking_id, booking_id AS original_booking_id, 0 AS reschedules, channel AS original_channel
+    SELECT booking_id, booking_id AS original_booking_id, 0 AS reschedules,
+           channel AS original_channel
     FROM latest l
     WHERE NOT EXISTS (SELECT 1 FROM latest p WHERE p.booking_id = l.previous_booking_id)
     UNION ALL

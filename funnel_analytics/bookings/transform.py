@@ -20,7 +20,7 @@ from funnel_analytics.sources.raw_files import Rebuild, readable, rebuild_table,
 
 
 def judge_events(files: DataFrame) -> DataFrame:
-    """The JSON files, each with its `document` and `verdict`; any part of an event may be missing."""
+    """The JSON files with their `document` and `verdict`; any part of an event may be missing."""
     well_shaped = (
         is_object()
         & is_object_or_null("payload")

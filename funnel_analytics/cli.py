@@ -37,6 +37,7 @@ from funnel_analytics.spend.pull import pull_reports
 from funnel_analytics.streaming import bookings as booking_streams
 from funnel_analytics.streaming import crm as crm_streams
 from funnel_analytics.streaming import video as video_streams
+from funnel_analytics.streaming.matching import start_view_matching
 from funnel_analytics.streaming.runner import Trigger, read_inbox
 from funnel_analytics.streaming.spend import start_spend_revisions
 from funnel_analytics.video.pages import feed_from_pages
@@ -65,7 +66,9 @@ _OPTIONS = {
     "booking-key-file": dict(dest="booking_key", type=_secret, required=True, metavar="FILE"),
     "crm-key-file": dict(dest="crm_key", type=_secret, required=True, metavar="FILE"),
     "no-signature-check": dict(dest="check", action="store_false", help="accept unsigned requests"),
-    "delay": dict(type=int, default=landing.LEAD_DELAY_SECONDS, help="seconds before a lead is due"),
+    "delay": dict(
+        type=int, default=landing.LEAD_DELAY_SECONDS, help="seconds before a lead is due"
+    ),
     "no-alerts": dict(dest="alerts", action="store_false", help="store leads without alerts"),
     "as-of": dict(type=datetime.fromisoformat, help="make the tries due by then (default: now)"),
     "from-pages": dict(action="store_true", help="read video_pages instead of video_feed"),
@@ -345,7 +348,7 @@ def _stream_video_sessions(run: Run) -> StreamingQuery:
 def _stream_view_matches(run: Run) -> StreamingQuery:
     """Match video views with the calls booked within a day, as both arrive."""
     feed, bookings = run.stream("video_feed"), run.stream("bookings")
-    return video_streams.start_view_matching(feed, bookings, run.root, trigger=run.trigger)
+    return start_view_matching(feed, bookings, run.root, run.trigger)
 
 
 @_command("name", "input", "output", root=False)

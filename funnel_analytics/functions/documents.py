@@ -1,7 +1,7 @@
 """Strict JSON parsing, for documents of declared and of open schema.
 
-Text is never read through Spark's VARIANT type, which decodes it with the JVM's default charset
-and so garbles everything but ASCII on a Java 17 executor without a UTF-8 locale.
+Spark's VARIANT type is avoided on purpose: it decodes text with the JVM's default charset, and so
+garbles everything but ASCII on a Java 17 executor without a UTF-8 locale.
 """
 
 from __future__ import annotations
@@ -10,10 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
-# The character that opens each type of JSON value; numbers have the remaining ones.
-_OPENINGS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The types of JSON value by the character that opens them; numbers have the remaining ones.
+_OPENINGS = '{["tfn'
+_TYPES = ["number", "object", "array", "string", "boolean", "boolean", "null"]
+
+# The rest of a JSON string after its opening quote.
+_STRING_END = r'((?:[^"\\]++|\\.)*+")'
 
 
 def evaluated_once(expression: Column) -> Column:
@@ -56,7 +64,7 @@ def is_object() -> Column:
 
 
 def is_object_array(objects: Column | None = None) -> Column:
-    """Whether the body is an array of objects only. Pass its `objects` if they are parsed already."""
+    """Whether the body is an array of objects only. Pass `objects` if they are parsed already."""
     objects = parse("body", "array<struct<>>") if objects is None else objects
     only_objects = F.forall(objects, lambda element: element.isNotNull())
     return F.col("json_type").eqNullSafe("array") & only_objects.eqNullSafe(True)
@@ -73,26 +81,31 @@ def has_key(path: str, key: str) -> Column:
 
 
 def object_members(objects: Column) -> Column:
-    """For JSON text of an array of objects, each object's list of `(key, type, text)`.
+    """For valid JSON text of an array of objects, each object's list of `(key, type, text)`.
 
-    `text` is a string's content, null for a JSON null, and the JSON text of anything else.
+    `text` is a string's content, null for a JSON null, and the JSON text of anything else. Spark
+    gives the string "1" and the number 1 as the same text, so every string is first marked with
+    an extra opening quote, which is taken off again once it has told the type.
     """
 
-    def member(as_text: Column, as_variant: Column) -> Column:
-        opening = F.substring(F.to_json(as_variant), 1, 1)
+    def member(entry: Column) -> Column:
+        value = entry["value"]
+        opening = F.coalesce(F.substring(value, 1, 1), F.lit("n"))
+        text = (
+            F.when(opening == '"', F.substr(value, F.lit(2)))
+            .when(value.contains('"'), F.regexp_replace(value, r'"\\"' + _STRING_END, '"$1'))
+            .otherwise(value)
+        )
         return F.struct(
-            as_text["key"].alias("key"),
+            F.substr(entry["key"], F.lit(2)).alias("key"),
             _type_opened_by(opening).alias("type"),
-            as_text["value"].alias("text"),
+            text.alias("text"),
         )
 
-    return F.zip_with(
-        parse(objects, "array<map<string,string>>"),
-        parse(objects, "array<map<string,variant>>"),
-        lambda texts, variants: F.zip_with(F.map_entries(texts), F.map_values(variants), member),
-    )
+    marked = F.regexp_replace(objects, '"' + _STRING_END, r'"\\"$1')
+    parsed = parse(marked, "array<map<string,string>>")
+    return F.transform(parsed, lambda members: F.transform(F.map_entries(members), member))
 
 
 def _type_opened_by(opening: Column) -> Column:
-    names = F.split(F.lit(" ".join(["number", *_OPENINGS.values()])), " ")
-    return F.get(names, F.position(opening, F.lit("".join(_OPENINGS))))
+    return F.get(F.lit(_TYPES), F.position(opening, F.lit(_OPENINGS)))

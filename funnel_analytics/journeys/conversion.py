@@ -19,7 +19,7 @@ CONVERSION_DAYS = 30
 
 
 def invitee_bookings(bookings: DataFrame) -> DataFrame:
-    """The current bookings that can be tied to a person and a time: `email`, `booked_at`, `source`."""
+    """The current bookings that have an `email` and a `booked_at`, with their `source`."""
     email = email_key("invitee_email").alias("email")
     current = current_bookings(bookings, email, "booked_at", source_of())
     return current.dropna(subset=["email", "booked_at"])

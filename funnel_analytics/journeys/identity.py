@@ -30,7 +30,8 @@ def contacts(owners: DataFrame, feed: DataFrame, bookings: DataFrame) -> DataFra
     )
     linked = materialize(linked.distinct(), "contact-links")
     anchors = linked.groupBy("node").agg(F.min("email").alias("anchor"))
-    merged = connected_components(linked.join(anchors, "node").select("email", "anchor").toDF("a", "b"))
+    shared = linked.join(anchors, "node").select("email", "anchor")
+    merged = connected_components(shared.toDF("a", "b"))
 
     def with_contact(rows: DataFrame) -> DataFrame:
         # 'email:' sorts before the other kinds, so a contact's least node is its least email.
@@ -41,16 +42,10 @@ def contacts(owners: DataFrame, feed: DataFrame, bookings: DataFrame) -> DataFra
     emails = linked.select(F.col("email").alias("node"), "email").distinct()
     nodes = with_contact(emails.union(anchors)).select("node", "contact_id")
     booked = with_contact(bookings.select(_email_node("invitee_email"), "booking_id").dropna())
-    totals = (
-        nodes.groupBy("contact_id")
-        .agg(F.count("*").alias("contact_nodes"))
-        .join(
-            booked.groupBy("contact_id").agg(F.count_distinct("booking_id").alias("contact_bookings")),
-            "contact_id",
-            "left",
-        )
-        .fillna(0)
-    )
+    booked = booked.select("contact_id", "booking_id")
+    sizes = nodes.groupBy("contact_id").agg(F.count("*").alias("contact_nodes"))
+    calls = booked.distinct().groupBy("contact_id").agg(F.count("*").alias("contact_bookings"))
+    totals = sizes.join(calls, "contact_id", "left").fillna(0)
     return nodes.join(totals, "contact_id").select("node", *totals.columns)
 
 

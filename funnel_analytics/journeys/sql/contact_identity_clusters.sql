@@ -17,4 +17,5 @@ WITH RECURSIVE links AS (
     FROM members LEFT JOIN bookings ON node = 'email:' || lower(trim(invitee_email, ' '))
     GROUP BY contact_id
 )
-SELECT node, contact_id, contact_nodes, contact_bookings FROM members JOIN contacts USING (contact_id)
+SELECT node, contact_id, contact_nodes, contact_bookings
+FROM members JOIN contacts USING (contact_id)

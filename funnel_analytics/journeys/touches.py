@@ -13,7 +13,7 @@ from funnel_analytics.video.viewing import current_events
 
 
 def touch_credit(bookings: DataFrame) -> DataFrame:
-    """First-touch, last-touch and even credit per source; each adds up to the number of invitees."""
+    """First-touch, last-touch and even credit per source; each adds up to all invitees."""
     moment = F.struct("booked_at", "booking_id")
     # One row per invitee and source, so the window below is as small as the list of sources.
     touches = invitee_bookings(bookings).groupBy("email", "source")

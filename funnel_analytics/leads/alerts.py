@@ -10,7 +10,14 @@ from funnel_analytics.functions.times import period_start
 
 # The alert's layout, and what stands in for a missing event field and for each owner field.
 ALERT_FORMAT = (
-    "*New CRM Lead*\nName: %s\nLead ID: %s\nCreated: %s\nStatus: %s\nEmail: %s\nOwner: %s\nFunnel: %s"
+    "*New CRM Lead*\n"
+    "Name: %s\n"
+    "Lead ID: %s\n"
+    "Created: %s\n"
+    "Status: %s\n"
+    "Email: %s\n"
+    "Owner: %s\n"
+    "Funnel: %s"
 )
 MISSING = "None"
 PLACEHOLDERS = {

@@ -60,11 +60,12 @@ def evaluate_tries(
     failure = F.when(~is_object(), "unreadable_body").when(
         is_lead_event() & bad_data, "data_not_an_object"
     )
+    lead = F.when(is_lead_event(), event_field("data"))
     content = F.struct(
         "received_at",
         "delivery_id",
         failure.alias("failure"),
-        *(F.when(is_lead_event(), event_field(f"data.{name}")).alias(name) for name in _EVENT_FIELDS),
+        *(lead[name].alias(name) for name in _EVENT_FIELDS),
     )
     versions = with_document(bodies, CRM_EVENT).select(
         "source_file", F.unix_micros("received_at").alias("at"), content.alias("seen")

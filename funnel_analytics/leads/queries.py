@@ -44,8 +44,10 @@ def lead_owner_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_lookup_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new leads would get an owner if the lookup waited longer."""
-    arrivals = accepted(load_requests(spark, data_dir, CRM)).withColumnRenamed("entity_id", "lead_id")
-    return owners.lookup_delay_curve(arrivals, *load_tables(spark, data_dir, "lead_owners", "leads"))
+    requests = accepted(load_requests(spark, data_dir, CRM))
+    arrivals = requests.withColumnRenamed("entity_id", "lead_id")
+    documents, stored = load_tables(spark, data_dir, "lead_owners", "leads")
+    return owners.lookup_delay_curve(arrivals, documents, stored)
 
 
 def lead_owner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

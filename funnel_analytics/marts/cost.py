@@ -59,7 +59,8 @@ def cost_by_campaign(bookings: DataFrame, spend: DataFrame, spend_once: bool = F
     )
     if spend_once:
         day_rows = _dated(bookings).groupBy(SPEND_KEY).agg(F.count("*").alias("day_rows"))
-        spend = spend.join(day_rows, SPEND_KEY).withColumn("spend", F.try_divide("spend", "day_rows"))
+        share = F.try_divide("spend", "day_rows")
+        spend = spend.join(day_rows, SPEND_KEY).withColumn("spend", share)
     return (
         groups.join(spend, SPEND_KEY, "left")
         .groupBy(source_of(), "campaign")

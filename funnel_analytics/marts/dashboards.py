@@ -16,9 +16,9 @@ from funnel_analytics.operators.ranking import top_per_group
 
 def top_campaigns(bookings: DataFrame, places: int = 10) -> DataFrame:
     """Each source's leading campaigns per month by current bookings, beside the month before."""
-    group = ["month", "source"]
+    group, campaign = ["month", "source"], non_empty("campaign_raw").alias("campaign")
     counts = (
-        current_bookings(bookings, _month(), source_of(), non_empty("campaign_raw").alias("campaign"))
+        current_bookings(bookings, _month(), source_of(), campaign)
         .dropna(subset=["month", "campaign"])
         .groupBy(*group, "campaign")
         .agg(F.count("*").alias("bookings"))
@@ -44,7 +44,7 @@ def top_campaigns(bookings: DataFrame, places: int = 10) -> DataFrame:
 
 
 def outcome_rollup(bookings: DataFrame) -> DataFrame:
-    """Current bookings, invitees, cancellations and reschedules by source and month, with totals."""
+    """Current bookings, invitees and outcomes by source and month, with subtotals."""
     current = current_bookings(
         bookings,
         source_of(),

@@ -16,7 +16,8 @@ WITH calendar AS (
 SELECT channel, day, spend, bookings,
        sum(spend) OVER week / nullif(sum(bookings) OVER week, 0) AS cost_7d,
        sum(spend) OVER four_weeks / nullif(sum(bookings) OVER four_weeks, 0) AS cost_28d,
-       count(*) FILTER (bookings = 0) OVER (PARTITION BY channel, streak ORDER BY day)::INT AS dry_days
+       count(*) FILTER (bookings = 0) OVER (PARTITION BY channel, streak ORDER BY day)::INT
+           AS dry_days
 FROM streaks
 WINDOW week AS (PARTITION BY channel ORDER BY day ROWS 6 PRECEDING),
        four_weeks AS (PARTITION BY channel ORDER BY day ROWS 27 PRECEDING)

@@ -63,11 +63,12 @@ def local_meeting_heat_map(bookings: DataFrame) -> DataFrame:
     """When current bookings' meetings take place on the invitee's clock, or in UTC if unknown."""
     known = is_zone_name(bookings.sparkSession, "timezone")
     zone = F.when(F.col("zone_known"), F.col("timezone")).otherwise("UTC")
+    local_time = F.from_utc_timestamp("meeting_start_time", zone)
     return (
         current_bookings(bookings, source_of(), "meeting_start_time", "timezone")
         .where(F.isnotnull("meeting_start_time"))
         .withColumn("zone_known", known)
-        .groupBy("source", "zone_known", *_timeslot(F.from_utc_timestamp("meeting_start_time", zone)))
+        .groupBy("source", "zone_known", *_timeslot(local_time))
         .agg(F.count("*").alias("meetings"))
     )
 
@@ -110,4 +111,5 @@ def calendar_week_load(bookings: DataFrame) -> DataFrame:
 
 
 def _timeslot(instant: Column) -> tuple[Column, Column]:
-    return utc_hour(instant).alias("hour_of_day"), iso_weekday(utc_date(instant)).alias("day_of_week")
+    weekday = iso_weekday(utc_date(instant))
+    return utc_hour(instant).alias("hour_of_day"), weekday.alias("day_of_week")

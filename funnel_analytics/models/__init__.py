@@ -1 +1 @@
-"""Models: what spend does, what the coming weeks hold, and how bookings, leads and viewers differ."""
+"""Models of what spend does, of the weeks ahead, and of bookings, leads and viewers."""

@@ -80,7 +80,7 @@ def train_and_score(
     label: str,
     probability: str,
 ) -> DataFrame:
-    """Fit on `training`, store the model with its quality on `held_out`, and return those scored."""
+    """Fit on `training`, store the model with its quality on `held_out`, and score those rows."""
     model = fit_classifier(training, features, label)
     scored = with_probability(model, held_out, probability)
     store.save(model, held_out_quality(scored, label, probability))

@@ -42,9 +42,11 @@ def backtest_forecast(
 
 
 def forecast_last_days(bookings: DataFrame, spend: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """`actual`, `forecast` and `baseline` for the last days of each source that has earlier ones."""
+    """`actual`, `forecast` and `baseline` for the last days of each source with a history."""
     source = Window.partitionBy("source")
     weekday = Window.partitionBy("source", F.weekday("booking_date"))
+    last_seen_day = F.date_sub(F.max("booking_date").over(source), horizon_days)
+    # Held-out days have a negative `age`, and their bookings are not `seen`.
     age, seen, planned = F.col("age"), F.col("seen"), F.col("planned")
 
     def faded_sum(value: Column, half_life: int) -> Column:
@@ -56,7 +58,8 @@ def forecast_last_days(bookings: DataFrame, spend: DataFrame, horizon_days: int
         return F.try_divide(total, faded_sum(weight, _LINE_HALF_LIFE_DAYS))
 
     expected = F.avg(seen).over(source) * F.count(seen).over(weekday)
-    season = (F.coalesce(F.sum(seen).over(weekday), F.lit(0)) + _WEEKDAY_PRIOR) / (expected + _WEEKDAY_PRIOR)
+    observed = F.coalesce(F.sum(seen).over(weekday), F.lit(0))
+    season = (observed + _WEEKDAY_PRIOR) / (expected + _WEEKDAY_PRIOR)
 
     adjusted = seen / F.col("season")
     moments = {"x": planned, "y": adjusted, "xx": planned * planned, "xy": planned * adjusted}
@@ -71,7 +74,7 @@ def forecast_last_days(bookings: DataFrame, spend: DataFrame, horizon_days: int
     )
     return (
         _with_planned_spend(source_calendar(bookings), spend)
-        .withColumn("age", F.datediff(F.max("booking_date").over(source), "booking_date") - horizon_days)
+        .withColumn("age", F.datediff(last_seen_day, "booking_date"))
         .withColumn("seen", F.when(age >= 0, F.col("bookings")))
         .withColumn("season", season)
         .withColumns({name: mean(value) for name, value in moments.items()})

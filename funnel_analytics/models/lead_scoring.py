@@ -22,7 +22,7 @@ _FEATURES = ["status_label", "funnel", "has_email", "has_owner"]
 def train_lead_model(
     root: DataRoot, leads: DataFrame, owners: DataFrame, bookings: DataFrame, held_out_from: date
 ) -> DataFrame:
-    """Learn from leads whose 30 days were over by a date, store the model, and score later leads."""
+    """Learn from leads whose 30 days ended before a date, store the model, score later leads."""
     conversions = first_bookings(leads, owners, bookings, details=_features())
     converted = F.isnotnull("booking_id").alias("converted")
     examples = conversions.select("lead_id", "lead_date", converted, *_FEATURES)

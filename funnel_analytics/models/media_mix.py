@@ -91,7 +91,8 @@ def split_budget(curves: DataFrame, daily_budget: float | None = None) -> DataFr
     optimal. No channel gets more than it has ever spent in a day, where its curve is a guess, and
     money that would gain nothing stays unspent.
     """
-    total = curves.agg(F.sum("current_daily_spend")).scalar() if daily_budget is None else F.lit(daily_budget)
+    current_total = curves.agg(F.sum("current_daily_spend")).scalar()
+    total = current_total if daily_budget is None else F.lit(daily_budget)
     reached = F.col("step") * F.col("slice")
     proposed = (
         curves.withColumn("slice", total / _BUDGET_STEPS)
@@ -152,7 +153,7 @@ def _channel_days(bookings: DataFrame, spend: DataFrame, leads: DataFrame) -> Da
 
 
 def _carried_over(amounts: Column, carry_over: Column) -> Column:
-    """The weighted mean of daily amounts, oldest first, each day counting `carry_over` of the next."""
+    """The mean of daily amounts, oldest first, each weighing `carry_over` of the next."""
     total = F.aggregate(amounts, F.lit(0.0), lambda stock, amount: stock * carry_over + amount)
     return total * (1 - carry_over) / (1 - F.pow(carry_over, F.size(amounts)))
 

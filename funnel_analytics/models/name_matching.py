@@ -59,11 +59,9 @@ def match_leads(
         F.try_divide(correct, F.count_if("findable")).alias("recall_of_candidates"),
     )
     ModelStore(root, MODEL_NAME).save(model, quality)
-    return (
-        best(found.where("NOT has_email"))
-        .where(accepted)
-        .select("lead_id", "booking_id", "invitee_email", "same_name", "hours_to_book", "match_probability")
-    )
+    matches = best(found.where("NOT has_email")).where(accepted)
+    evidence = ["same_name", "hours_to_book", "match_probability"]
+    return matches.select("lead_id", "booking_id", "invitee_email", *evidence)
 
 
 def _candidates(leads: DataFrame, owners: DataFrame, bookings: DataFrame) -> DataFrame:

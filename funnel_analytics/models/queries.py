@@ -41,7 +41,8 @@ def booking_cancellation_model(
 ) -> DataFrame:
     """Each recent booking's chance of being canceled, learned from the earlier ones."""
     bookings = load_table(spark, data_dir, "bookings")
-    return train_cancellation_model(DataRoot.scratch(spark, "cancellation"), bookings, held_out_from)
+    root = DataRoot.scratch(spark, "cancellation")
+    return train_cancellation_model(root, bookings, held_out_from)
 
 
 def lead_conversion_scoring(

@@ -62,7 +62,9 @@ def refresh_all(
 
     def bookings_and_spend() -> None:
         landing.ingest_bookings(root, inputs.booking_deliveries, keys.booking, require_signature)
-        rebuild_bookings_and_spend(root, inputs.booking_files, inputs.spend_files, inputs.channel_map)
+        rebuild_bookings_and_spend(
+            root, inputs.booking_files, inputs.spend_files, inputs.channel_map
+        )
 
     def leads() -> None:
         store = LeadStore(root, alerts)
@@ -91,7 +93,7 @@ def rebuild_bookings_and_spend(
 
 
 def rebuild_video(root: DataRoot, video_files: DataFrame) -> list[Rebuild]:
-    """Rebuild the three video tables from the given raw files and from what the pulls have landed."""
+    """Rebuild the video tables from the given raw files and from what the pulls have landed."""
     landed = read_snapshots(root).select(schemas.FILES.names).union(landed_event_files(root))
     return rebuild_video_tables(root, _overlay(video_files, landed))
 

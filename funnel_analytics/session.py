@@ -10,14 +10,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-RUNTIME_SETTINGS = {
+RUNTIME_SETTINGS: dict[str, str | int] = {
     # Split a hot join key even where that costs a shuffle for the aggregation that follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows here compress well and cost much to parse or write, so a megabyte is a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A key written twice is legal JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stream state lives on disk rather than on the heap, and checkpoints hold only its changes.
@@ -25,20 +23,37 @@ RUNTIME_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session, leaving alone any that its owner has chosen."""
+    settings, cores = dict(RUNTIME_SETTINGS), spark.sparkContext.defaultParallelism
     # Listing a table takes one task per core instead of one per day.
-    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    for key, value in (RUNTIME_SETTINGS | listing).items():
+    settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = 2 * cores
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def derived_session(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
+    """A session like `spark` but for `settings`, which other users of `spark` never notice."""
+    derived = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - derived.conf.getAll.items())
+    for key, value in (inherited | settings).items():
+        derived.conf.set(key, value)
+    return derived
+
+
 def create_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
@@ -48,6 +63,7 @@ def create_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     if master:

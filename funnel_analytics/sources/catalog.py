@@ -53,6 +53,11 @@ class Catalog:
             # Dropping a managed table would delete its data.
             if self._spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table")
+            if self._spark.table(table).schema.simpleString() == schema.simpleString():
+                # In one step, so that readers never find the name missing.
+                self._spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
+                self._spark.catalog.refreshTable(table)
+                return
             self._spark.sql(f"DROP TABLE {table}")
         self._spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
 
@@ -66,7 +71,7 @@ class Catalog:
             return
         merged = drift.read_mergeable(self._spark, path)
         kinds = {field.name: field.dataType for field in declared or []}
-        if merged is None or any(kinds.get(f.name, f.dataType) != f.dataType for f in merged.schema):
+        if merged is None or _conflicts(merged.schema, kinds):
             copy = self._root.snapshot(f"state/conformed/{name}")
             schema = drift.compact(path, copy, declared).schema
             self.register(name, copy.location(), schema)
@@ -76,7 +81,8 @@ class Catalog:
 
     def profile(self, names: Iterable[str]) -> DataFrame:
         """Each column's kind of value and null count, from one scan of each non-empty table."""
-        return reduce(DataFrame.union, map(self._profile, names), empty_table(self._spark, _PROFILE))
+        nothing = empty_table(self._spark, _PROFILE)
+        return reduce(DataFrame.union, map(self._profile, names), nothing)
 
     def _profile(self, name: str) -> DataFrame:
         table = self._spark.table(self.full_name(name))
@@ -96,5 +102,9 @@ class Catalog:
         )
 
 
+def _conflicts(found: T.StructType, declared: dict[str, T.DataType]) -> bool:
+    return any(declared.get(field.name, field.dataType) != field.dataType for field in found)
+
+
 def _value_kind(kind: T.DataType) -> str:
     return next((name for types, name in _VALUE_KINDS if isinstance(kind, types)), "text")

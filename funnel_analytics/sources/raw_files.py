@@ -48,7 +48,7 @@ class Rebuild:
         return unreadable(self.verdicts)
 
     def report(self, **distinct: str) -> DataFrame:
-        """One row of counts. Each keyword adds the number of distinct values in a written column."""
+        """One row of counts. Each keyword adds the distinct count of a written column."""
         written = self.rows.select(F.lit(True).alias("written"), *distinct.values())
         return written.unionByName(self.verdicts.select("verdict"), allowMissingColumns=True).agg(
             F.lit(self.table_name).alias("table_name"),

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnel_analytics.session import is_local
 from funnel_analytics.sources.filesystem import TemporaryFolder
 
 # The folders of the `tidy_scratch` blocks that are open, innermost last.
@@ -21,7 +22,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="funnel-analytics-"))
         shared = context.getCheckpointDir()

@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -208,6 +209,8 @@ class DailyTable:
             writer = rows.hint("rebalance", "dt").write.partitionBy("dt")
         else:
             writer = rows.write
+        # Hadoop would otherwise also commit the finished tasks of an earlier job that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
         writer.mode("append").parquet(self.folder.path)
 
     def _read(self, paths: Sequence[str]) -> DataFrame:

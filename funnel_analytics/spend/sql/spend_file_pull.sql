@@ -5,7 +5,8 @@ WITH polls AS (
     FROM spend_polls
 ), judged AS (
     SELECT poll_id, day, source_file, body,
-           CASE WHEN bool_or(listed AND source_file IS NOT NULL) OVER earlier THEN 'already_ingested'
+           CASE WHEN bool_or(listed AND source_file IS NOT NULL) OVER earlier
+               THEN 'already_ingested'
                 WHEN NOT listed THEN 'not_yet_available'
                 WHEN source_file IS NULL THEN 'error'
                 ELSE 'ingested' END AS status

@@ -41,7 +41,8 @@ def parse_reports(files: DataFrame) -> DataFrame:
 
 def spend_records(reports: DataFrame) -> DataFrame:
     """Every record of the readable reports, typed. A bad date or amount is null; the row stays."""
-    records = readable(reports).select("source_file", F.posexplode("records").alias("pos", "record"))
+    each_record = F.posexplode("records").alias("pos", "record")
+    records = readable(reports).select("source_file", each_record)
     return records.select(
         parse_date(F.col("record.date")).alias("date"),
         "record.channel",
@@ -95,7 +96,8 @@ def overlap_statistics(records: DataFrame) -> DataFrame:
 
 def rebuild_spend(root: DataRoot, files: DataFrame, take_revisions: bool = False) -> Rebuild:
     """Replace the processed spend table, and store the conflicts and overlap that it removes."""
-    conflicts, overlap = root.snapshot("audit/spend_conflicts"), root.snapshot("audit/spend_overlap")
+    conflicts = root.snapshot("audit/spend_conflicts")
+    overlap = root.snapshot("audit/spend_overlap")
     with cached(parse_reports(files)) as reports:
         records = spend_records(reports)
         rows = deduplicate(records, take_revisions)

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from funnel_analytics.session import derived_session
 from funnel_analytics.sources.scratch import scratch_folder
 from funnel_analytics.streaming.runner import read_inbox
 
+_ROWS_PER_STATE_STORE = 5_000_000
+
 
 class Backfill:
     """A table cut into about equal batches by the integer `position`, and a `stream` of them.
@@ -18,17 +21,22 @@ class Backfill:
     """
 
     def __init__(self, rows: DataFrame, position: Column, batches: int = 3) -> None:
-        self._folder = scratch_folder(rows.sparkSession, "backfill")
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, "backfill")
         self._staged, self._inbox = self._folder / "staged", self._folder / "inbox"
 
         shares = [(batch + 1) / batches for batch in range(batches)]
-        cuts = (rows.agg(F.percentile_approx(position, shares, 1000)).first()[0] or [])[:-1]
-        part = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(self._staged.path)
+        count, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares, 1000)).first()
+        passed = (F.when(position > end, 1).otherwise(0) for end in (ends or [])[:-1])
+        parted = rows.withColumn("part", sum(passed, F.lit(0)))
+        parted.write.partitionBy("part").parquet(self._staged.path)
         self._waiting = sorted(int(name.split("=")[1]) for name in self._staged.names("part="))
 
+        # Spark never coalesces stateful stages, and each of their partitions commits every batch.
+        partitions = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_STATE_STORE)
+        session = derived_session(spark, {"spark.sql.shuffle.partitions": partitions})
         self._inbox.create()
-        self.stream = read_inbox(rows.sparkSession, self._inbox.path, rows.schema)
+        self.stream = read_inbox(session, self._inbox.path, rows.schema)
 
     def deliver_next(self) -> bool:
         """Show the stream its next batch, all files at once; False if there is none left."""

@@ -9,17 +9,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnel_analytics.functions.times import period_start, utc_date
+from funnel_analytics.functions.times import SECOND_MICROS, utc_date
 from funnel_analytics.leads.alerts import ALARM_PERIOD_SECONDS, period_alarms
 from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.tables import BatchTable
+from funnel_analytics.sources.tables import BatchTable, DayRange
 from funnel_analytics.streaming.runner import Trigger, start_query
 from funnel_analytics.webhooks import landing
 from funnel_analytics.webhooks.providers import CRM
@@ -49,7 +49,11 @@ class _CrmStream(ABC):
     def start(
         self, deliveries: DataFrame, trigger: Trigger = None, heartbeat: bool = False
     ) -> StreamingQuery:
-        """Start or resume the stream. A live one needs `heartbeat`, or its last leads would wait."""
+        """Start or resume the stream.
+
+        A live one needs `heartbeat`, or its last leads wait for the next request. The heartbeat is
+        one of the checkpoint's sources, so the choice holds for all restarts on the same root.
+        """
         log = landing.request_log(self.root, CRM)
         if log.folder.exists():
             (self._clock,) = log.read().agg(F.unix_micros(F.max("received_at"))).first()
@@ -67,7 +71,8 @@ class _CrmStream(ABC):
     def _on_batch(self, batch: DataFrame, label: str) -> None:
         is_request, arrival = F.isnotnull("delivery_id"), F.unix_micros("received_at")
         with cached(batch):
-            last_request, last_row = batch.agg(F.max(F.when(is_request, arrival)), F.max(arrival)).first()
+            latest = batch.agg(F.max(F.when(is_request, arrival)), F.max(arrival))
+            last_request, last_row = latest.first()
             if last_row is None:
                 return
             # Heartbeats only count on an idle stream: amid a backlog they would run ahead of it.
@@ -133,7 +138,9 @@ class LeadEnrichment(_CrmStream):
     ) -> None:
         super().__init__(store.root, signing_key, require_signature, delay_seconds)
         self.store = store
-        self.alarms = store.root.daily("outbox/period_alarms", _ALARMS, ["period_start"], False)
+        self.alarms = store.root.daily(
+            "outbox/period_alarms", _ALARMS, ["period_start"], partitioned=False
+        )
         self._read_owners = read_owners
         self._alarmed_until: int | None = None
 
@@ -147,15 +154,18 @@ class LeadEnrichment(_CrmStream):
         run_concurrently(self.root.spark, self.store.publish, lambda: self._raise_alarms(clock))
 
     def _raise_alarms(self, clock: int | None) -> None:
-        def boundary(micros: int) -> Column:
-            return period_start(F.timestamp_micros(F.lit(micros)), ALARM_PERIOD_SECONDS)
-
-        closed = self.store.finished()
+        """Look at the periods that have ended since the last look; after a restart, at all."""
+        closed, finished_at = self.store.finished(), F.col("finished_at")
         if self._alarmed_until is not None:
-            closed = closed.where(F.col("finished_at") >= boundary(self._alarmed_until))
+            closed = closed.where(finished_at >= F.timestamp_micros(F.lit(self._alarmed_until)))
+        until = self._alarmed_until
         if clock is not None:
-            closed = closed.where(F.col("finished_at") < boundary(clock))
+            until = clock - clock % (ALARM_PERIOD_SECONDS * SECOND_MICROS)
+            if until == self._alarmed_until:
+                return
+            closed = closed.where(finished_at < F.timestamp_micros(F.lit(until)))
         with cached(period_alarms(closed).withColumn("dt", utc_date("period_start"))) as alarms:
-            self.alarms.append_new(alarms)
-        if clock is not None:
-            self._alarmed_until = clock
+            days = DayRange(alarms)
+            if days.bounds is not None:
+                self.alarms.append_new(alarms, days)
+        self._alarmed_until = until

@@ -14,7 +14,7 @@ from funnel_analytics.sources.inputs import load_table
 from funnel_analytics.sources.scratch import materialize
 from funnel_analytics.sources.tables import empty_table
 from funnel_analytics.spend.queries import load_spend
-from funnel_analytics.streaming import bookings, crm, spend, video
+from funnel_analytics.streaming import bookings, crm, matching, spend, video
 from funnel_analytics.streaming.backfill import Backfill, run_to_end
 from funnel_analytics.video.pull import EventStore
 from funnel_analytics.webhooks.landing import read_raw_layer
@@ -116,8 +116,8 @@ def stream_view_to_booking_match(spark: SparkSession, data_dir: str) -> DataFram
     root = DataRoot.scratch(spark, "match-stream")
     feed = _views(spark, data_dir, "email")
     calls = _by_time(spark, data_dir, "bookings", "booked_at", "booking_id", "invitee_email")
-    run_to_end(video.start_view_matching(feed.stream, calls.stream, root), feed, calls)
-    return video.view_matches(root).read()
+    run_to_end(matching.start_view_matching(feed.stream, calls.stream, root), feed, calls)
+    return matching.view_matches(root).read()
 
 
 def _enrich(spark: SparkSession, data_dir: str, owners: DataFrame) -> crm.LeadEnrichment:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,6 @@ def start_query(
     name: str,
     handle: Callable[[DataFrame, str], bool | None],
     trigger: Trigger = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle(rows, label)` for each micro-batch. A replayed batch has the same label.
 
@@ -45,7 +45,7 @@ def start_query(
             rows.write.format("noop").mode("append").save()
 
     writer = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", root.path(f"checkpoints/{name}"))
         .foreachBatch(run_batch)
     )
@@ -55,12 +55,15 @@ def start_query(
 def first_occurrences(
     stream: DataFrame, columns: Sequence[str], event_time: str, lateness: str | None
 ) -> DataFrame:
-    """Each distinct combination of `columns`, which include `event_time`, once.
+    """Each distinct combination of `columns`, which include `event_time`, once; in update mode.
 
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a row that is
+    repeated without end does not end up in one task. A row is new if no other batch has had it.
     Without `lateness` every combination is remembered for good. With it, such as '30 days', older
     state is freed and rows that late are dropped.
     """
-    rows = stream.select(*columns)
+    rows = stream.select(*columns, F.current_timestamp().alias("_batch"))
     if lateness is not None:
         rows = rows.withWatermark(event_time, lateness)
-    return rows.dropDuplicates()
+    seen = rows.groupBy(*columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

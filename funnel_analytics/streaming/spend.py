@@ -18,7 +18,9 @@ _RECORD = struct(source_file=STRING, pos=INT, spend=DOUBLE)
 _REVISIONS = struct(channel=STRING, date=DATE, first=_RECORD, last=_RECORD, records=LONG)
 
 
-def start_spend_revisions(files: DataFrame, root: DataRoot, trigger: Trigger = None) -> StreamingQuery:
+def start_spend_revisions(
+    files: DataFrame, root: DataRoot, trigger: Trigger = None
+) -> StreamingQuery:
     """Upsert arriving reports into the revised spend table, and record the unreadable ones.
 
     Each channel day keeps its first and last record by path and position, not by arrival, so

@@ -1,6 +1,7 @@
 WITH instants AS (
     SELECT visitor_key, received_at, count(DISTINCT (media_id, event_key)) AS views,
-           coalesce(received_at >= lag(received_at) OVER (PARTITION BY visitor_key ORDER BY received_at)
+           coalesce(received_at >= lag(received_at)
+               OVER (PARTITION BY visitor_key ORDER BY received_at)
                                    + INTERVAL 30 MINUTE, true) AS opens
     FROM video_feed
     WHERE visitor_key IS NOT NULL AND event_key IS NOT NULL AND received_at IS NOT NULL

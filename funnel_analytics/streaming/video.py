@@ -1,4 +1,4 @@
-"""Streams over the video feed: landing, hourly counts, sessions, and matching views to bookings.
+"""Streams over the video feed: landing new events, counting them by hour, and keeping sessions.
 
 The provider lists events again and days late, so by default nothing is dropped and the keys seen
 stay in the state store. `lateness` trades that guarantee for bounded state.
@@ -10,15 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnel_analytics.functions.text import email_key
-from funnel_analytics.functions.times import (
-    DAY_SECONDS,
-    HOUR_SECONDS,
-    period_number,
-    period_start,
-    plus_seconds,
-    seconds_between,
-)
+from funnel_analytics.functions.times import HOUR_SECONDS, period_start
 from funnel_analytics.operators.timeline import with_session_start
 from funnel_analytics.schemas import INT, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.sources.data_root import DataRoot
@@ -32,14 +24,6 @@ _SPANS = struct(visitor_key=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, views
 _SESSIONS = struct(
     visitor_key=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, views=LONG, sign=INT
 )
-_MATCHES = struct(
-    booking_id=STRING,
-    booked_at=TIMESTAMP,
-    media_id=STRING,
-    event_key=STRING,
-    viewed_at=TIMESTAMP,
-    seconds_to_book=LONG,
-)
 
 
 def start_video_pull(feed: DataFrame, store: EventStore, trigger: Trigger = None) -> StreamingQuery:
@@ -116,45 +100,6 @@ def read_sessions(root: DataRoot) -> DataFrame:
     return _net(_session_changes(root).read()).drop("sign")
 
 
-def view_matches(root: DataRoot) -> BatchTable:
-    """Each view with every call that its viewer booked within a day of it."""
-    return root.batches("marts/live_view_matches", _MATCHES)
-
-
-def start_view_matching(
-    feed: DataFrame, bookings: DataFrame, root: DataRoot, salts: int = 4, trigger: Trigger = None
-) -> StreamingQuery:
-    """Join the two streams on email; either side may come first, however long before.
-
-    The join key adds the view's day, so a booking only meets two days of views, and a salt, so
-    that a placeholder email's day is spread over `salts` tasks. Keep `salts` across restarts.
-    """
-    views = (
-        feed.select(email_key("email"), "media_id", "event_key", "received_at")
-        .toDF("email", "media_id", "event_key", "viewed_at")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("day", period_number("viewed_at", DAY_SECONDS))
-        .withColumn("salt", F.pmod(F.hash("event_key"), F.lit(salts)))
-    )
-    booking_day = period_number("booked_at", DAY_SECONDS)
-    calls = (
-        bookings.select(email_key("invitee_email").alias("email"), "booking_id", "booked_at")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("day", F.explode(F.array(booking_day - 1, booking_day)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    matches = (
-        views.join(calls, ["email", "day", "salt"])
-        .where(F.col("booked_at").between(F.col("viewed_at"), plus_seconds("viewed_at", DAY_SECONDS)))
-        .withColumn("seconds_to_book", seconds_between("viewed_at", "booked_at"))
-        .select(_MATCHES.names)
-        .dropDuplicates()
-    )
-    return start_query(matches, root, "view_matching", view_matches(root).append, trigger)
-
-
 def _hourly_additions(root: DataRoot) -> BatchTable:
     return root.batches("marts/live_hourly_activity", _HOURS)
 

@@ -14,25 +14,24 @@ from funnel_analytics.sources.raw_files import readable
 from funnel_analytics.video.open_schema import distinct_fields, field, number_of
 from funnel_analytics.video.transform import NAME_PREFIXES, judge_kind, top_level_members
 
+_MEDIA_DAY = ["media_id", "dt"]
 _VERSIONED = ["name", "type", "duration", "status"]
 
 
 def metadata_versions(metadata: DataFrame) -> DataFrame:
     """One row per run of days in which a media's name, type, duration and status stay the same."""
     daily = metadata.select("media_id", path_day().alias("dt"), "source_file", *_VERSIONED)
-    daily = latest_per_key(daily.dropna(subset=["media_id", "dt"]), ["media_id", "dt"], ["source_file"])
+    daily = latest_per_key(daily.dropna(subset=_MEDIA_DAY), _MEDIA_DAY, ["source_file"])
     return collapse_runs(daily, "media_id", "dt", _VERSIONED, "snapshots", slice_of=None)
 
 
 def latest_state(metadata: DataFrame, engagement: DataFrame, events: DataFrame) -> DataFrame:
     """One row per media: its newest name and totals, and its distinct events and visitors."""
-    named = latest_per_key(
-        metadata.select("media_id", "source_file", "name", "duration"), ["media_id"], ["source_file"]
-    )
+    names = metadata.select("media_id", "source_file", "name", "duration")
+    named = latest_per_key(names, ["media_id"], ["source_file"])
     has_value = F.exists("fields", lambda member: member["type"] != "null")
-    totals = _newest_record(
-        engagement.where(has_value), ["media_id"], _statistic("play_count"), _statistic("engagement")
-    )
+    statistics = map(_statistic, ["play_count", "engagement"])
+    totals = _newest_record(engagement.where(has_value), ["media_id"], *statistics)
     audience = events.groupBy("media_id").agg(
         F.count_distinct("event_key").alias("events"),
         F.count_distinct("visitor_key").alias("visitors"),
@@ -50,10 +49,10 @@ def daily_plays(engagement: DataFrame) -> DataFrame:
     """The plays gained since each media's previous snapshot. A total that falls is a recount."""
     counted = engagement.withColumns(
         {"dt": path_day(), "play_count": F.floor(_statistic("play_count"))}
-    ).dropna(subset=["media_id", "dt", "play_count"])
+    ).dropna(subset=[*_MEDIA_DAY, "play_count"])
     by_day = Window.partitionBy("media_id").orderBy("dt")
     gain = F.try_subtract("play_count", F.lag("play_count").over(by_day))
-    return _newest_record(counted, ["media_id", "dt"], F.col("play_count")).withColumns(
+    return _newest_record(counted, _MEDIA_DAY, F.col("play_count")).withColumns(
         {
             "days_covered": F.datediff("dt", F.lag("dt").over(by_day)),
             "plays": F.when(gain >= 0, gain),
@@ -91,4 +90,5 @@ def _statistic(name: str) -> Column:
 def _newest_record(records: DataFrame, keys: list[str], *values: Column) -> DataFrame:
     """Per key, the `values` of the first record in the newest file."""
     candidates = records.select(*keys, "source_file", "pos", *values)
-    return latest_per_key(candidates, keys, ["source_file", -F.col("pos")]).drop("source_file", "pos")
+    newest = latest_per_key(candidates, keys, ["source_file", -F.col("pos")])
+    return newest.drop("source_file", "pos")

@@ -54,7 +54,8 @@ def leaf_fields(members: Column) -> Column:
             return child.withField("key", F.concat(member["key"], F.lit("."), child["key"]))
 
         inner = object_members(F.concat(F.lit("["), member["text"], F.lit("]")))[0]
-        return F.when(member["type"] == "object", F.transform(inner, dotted)).otherwise(F.array(member))
+        opened = F.when(member["type"] == "object", F.transform(inner, dotted))
+        return opened.otherwise(F.array(member))
 
     def descend(level: Column, _depth: Column) -> Column:
         nested = F.array_contains(level["type"], "object")
@@ -86,7 +87,8 @@ def widen(
         columns.append(typed.alias(_free_name(name, taken)))
     if len(found) > max_columns:
         placed = [name for name, _ in found[:max_columns]] + list(keep)
-        columns.append(F.map_filter("texts", lambda key, _: ~key.isin(placed)).alias(OVERFLOW_COLUMN))
+        rest = F.map_filter("texts", lambda key, _: ~key.isin(placed))
+        columns.append(rest.alias(OVERFLOW_COLUMN))
     texts = F.map_from_arrays("fields.key", "fields.text")
     return records.withColumn("texts", texts).select(*columns, *keep)
 

@@ -34,7 +34,7 @@ def newest_first() -> list[Column]:
 
 
 def list_pulls(feed: DataFrame) -> DataFrame:
-    """One row per media and pull: whether any call `failed`, rows `listed`, and the `newest` view."""
+    """One row per media and pull: whether it `failed`, the rows `listed`, the `newest` view."""
     return feed.groupBy(PULL_KEY).agg(
         F.max(F.col("http_status") != HTTP_OK).alias("failed"),
         F.count("*").alias("listed"),

@@ -14,6 +14,9 @@ from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import DailyTable
 
+# What a pull asks for, in order.
+_KINDS = ["metadata", "engagement"]
+
 _SNAPSHOTS = struct(media_id=STRING, kind=STRING, pulled_at=TIMESTAMP, body=STRING, dt=DATE)
 _FAILURES = struct(media_id=STRING, pulled_at=TIMESTAMP, failed_kind=STRING, dt=DATE)
 
@@ -25,7 +28,8 @@ def landed_snapshots(root: DataRoot) -> DailyTable:
 
 def failed_snapshot_pulls(root: DataRoot) -> DailyTable:
     """Every pull that ended early, and the kind of answer at which it did."""
-    return root.daily("audit/failed_snapshots", _FAILURES, ["media_id", "pulled_at"], False)
+    keys = ["media_id", "pulled_at"]
+    return root.daily("audit/failed_snapshots", _FAILURES, keys, partitioned=False)
 
 
 def land_snapshots(root: DataRoot, answers: DataFrame, tracked_media: DataFrame) -> None:
@@ -38,17 +42,14 @@ def land_snapshots(root: DataRoot, answers: DataFrame, tracked_media: DataFrame)
     pulls = (
         with_json_type(answers.join(tracked_media, "media_id", "left_semi"))
         .groupBy("media_id", "pulled_at")
-        .agg(
-            F.max(F.when(F.col("kind") == "metadata", usable)).alias("metadata"),
-            F.max(F.when(F.col("kind") == "engagement", usable)).alias("engagement"),
-        )
+        .agg(*(F.max(F.when(F.col("kind") == kind, usable)).alias(kind) for kind in _KINDS))
         .withColumn("dt", utc_date("pulled_at"))
     )
-    failed_kind = F.when(F.isnull("metadata"), "metadata").when(F.isnull("engagement"), "engagement")
+    failed_kind = F.coalesce(*(F.when(F.isnull(kind), kind) for kind in _KINDS))
     with cached(pulls):
         landed = (
             pulls.where(F.isnotnull("metadata"))
-            .unpivot(["media_id", "pulled_at", "dt"], ["metadata", "engagement"], "kind", "body")
+            .unpivot(["media_id", "pulled_at", "dt"], _KINDS, "kind", "body")
             .where(F.isnotnull("body"))
         )
         failed = pulls.withColumn("failed_kind", failed_kind).where(F.isnotnull("failed_kind"))

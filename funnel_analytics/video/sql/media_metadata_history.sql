@@ -12,6 +12,7 @@ WITH daily AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY media_id ORDER BY dt)::INT AS version FROM marked
 )
 SELECT media_id, version, name, type, duration, status, min(dt) AS valid_from,
-       lead(min(dt)) OVER (PARTITION BY media_id ORDER BY version) AS valid_to, count(*) AS snapshots
+       lead(min(dt)) OVER (PARTITION BY media_id ORDER BY version) AS valid_to,
+       count(*) AS snapshots
 FROM numbered
 GROUP BY media_id, version, name, type, duration, status

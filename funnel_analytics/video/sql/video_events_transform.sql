@@ -10,7 +10,8 @@ SELECT source_file, pos, media_id, record ->> 'event_key' AS event_key,
        coalesce(array_to_string(list_sort(
            [k FOR k IN json_keys(record)
             IF json_type(record, '/' || k) <> 'NULL'
-               AND k NOT IN ('media_id', 'event_key', 'visitor_key', 'received_at', 'percent_viewed',
+               AND k NOT IN ('media_id', 'event_key', 'visitor_key', 'received_at',
+                   'percent_viewed',
                              'conversion_data', 'tags')]), ','), '') AS other_fields
 FROM video_records
 WHERE kind = 'events'

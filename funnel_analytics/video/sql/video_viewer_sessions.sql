@@ -10,5 +10,6 @@ SELECT visitor_key, min(received_at) AS session_start, max(received_at) AS sessi
        count(*) AS views, count(DISTINCT media_id) AS media,
        arg_min(media_id, place) AS entry_media_id, arg_max(media_id, place) AS exit_media_id,
        bool_or(clicked) AS clicked
-FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY visitor_key ORDER BY place) AS session FROM marked)
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY visitor_key ORDER BY place) AS session
+      FROM marked)
 GROUP BY visitor_key, session

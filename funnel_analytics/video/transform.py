@@ -127,7 +127,9 @@ def known_event_fields(records: DataFrame) -> DataFrame:
         "tags": json_of(field("tags")),
     }
     others = F.filter(
-        "fields", lambda member: ~member["key"].isin(*known, "media_id") & (member["type"] != "null")
+        "fields", lambda member: ~member["key"].isin(*known, "media_id") & (
+            member["type"] != "null"
+        )
     )
     return records.select(
         "source_file",

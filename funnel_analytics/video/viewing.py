@@ -39,8 +39,9 @@ def session_period() -> Column:
 def newest_events(feed: DataFrame, limit: int = EVENTS_PER_PULL) -> DataFrame:
     """Each media's newest events, as many as one pull may take."""
     details = ["received_at", "visitor_key", "percent_viewed"]
+    events = current_events(feed, *details)
     newest = top_per_group(
-        current_events(feed, *details), ["media_id"], newest_first(), limit, "recency_rank", "event_key"
+        events, ["media_id"], newest_first(), limit, rank="recency_rank", spread_by="event_key"
     )
     return newest.select("media_id", "event_key", "recency_rank", *details)
 

@@ -117,7 +117,7 @@ def ingest_crm(
     require_signature: bool = True,
     delay_seconds: int = LEAD_DELAY_SECONDS,
 ) -> DataFrame:
-    """Verify, triage and land CRM requests, queue their messages, and return the log of outcomes."""
+    """Verify, triage and land CRM requests, queue their messages, and return the outcome log."""
     with cached(triage_crm(deliveries, signing_key, require_signature, delay_seconds)) as requests:
         land_requests(root, CRM, requests)
     return request_log(root, CRM).read()

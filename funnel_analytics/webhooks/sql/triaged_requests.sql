@@ -6,10 +6,9 @@ WITH deliveries AS (
 ), decoded AS (
     SELECT provider, delivery_id, received_at, received_at::DATE AS dt,
            unhex(rpad(key, 128, '0'))::BIT AS key_block,
-           coalesce(CASE WHEN is_base64_encoded THEN try(decode(from_base64(body))) ELSE body END, '')
-               AS body,
-           string_split([h.value FOR h IN headers IF lower(h.name) = 'calendly-webhook-signature'][1],
-                        ',') AS pieces,
+           coalesce(if(is_base64_encoded, try(decode(from_base64(body))), body), '') AS body,
+           [string_split(h.value, ',') FOR h IN headers
+            IF lower(h.name) = 'calendly-webhook-signature'][1] AS pieces,
            [h.value FOR h IN headers IF lower(h.name) = 'close-sig-timestamp'][1] AS crm_time,
            [h.value FOR h IN headers IF lower(h.name) = 'close-sig-hash'][1] AS crm_hash
     FROM deliveries
@@ -26,8 +25,10 @@ WITH deliveries AS (
     FROM decoded
 ), checked AS (
     SELECT *,
-           sha256(xor(key_block, unhex(repeat('36', 64))::BIT)::BLOB || encode(message)) AS inner_hash,
-           sha256(xor(key_block, unhex(repeat('5c', 64))::BIT)::BLOB || unhex(inner_hash)) AS digest,
+           sha256(xor(key_block, unhex(repeat('36', 64))::BIT)::BLOB || encode(message))
+               AS inner_hash,
+           sha256(xor(key_block, unhex(repeat('5c', 64))::BIT)::BLOB || unhex(inner_hash))
+               AS digest,
            coalesce(digest = claimed, false) AS verified,
            nullif(CASE WHEN provider = 'booking'
                        THEN coalesce(nullif(doc ->> '$.payload.id', ''),

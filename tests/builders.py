@@ -46,7 +46,9 @@ def table(spark: SparkSession, name: str, rows: Iterable[Row] = ()) -> DataFrame
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame with the space-separated `columns`, typed by its values."""
     arrays = [pa.array(values) for values in zip(*rows)]
-    arrays = [a.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(a.type) else a for a in arrays]
+    arrays = [
+        a.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(a.type) else a for a in arrays
+    ]
     return spark.createDataFrame(pa.table(arrays, names=columns.split()))
 
 
@@ -110,6 +112,6 @@ def lead_event(lead_id: str, name: str = "Ada Example", **event: object) -> dict
 
 
 def view(event_key: str | None, received_at: datetime | None, **fields: object) -> dict:
-    """A row of the video feed, by default of one visitor and media and a pull a week after START."""
+    """A feed row, by default of one visitor and one media, pulled a week after START."""
     defaults = {"media_id": "m", "pulled_at": at(days=7), "http_status": 200, "visitor_key": "v"}
     return defaults | {"event_key": event_key, "received_at": received_at} | fields

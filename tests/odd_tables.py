@@ -23,11 +23,33 @@ from tests.builders import (
 )
 
 ABSENT = object()
-EMAILS = [None, "", " ", "a@x.example", " A@X.example ", "b@x.example", "É@x.example", "é@x.example"]
+EMAILS = [
+    None,
+    "",
+    " ",
+    "a@x.example",
+    " A@X.example ",
+    "b@x.example",
+    "É@x.example",
+    "é@x.example",
+]
 NAMES = [None, "", "Zoë 🌱 Quill", 'Line\nbreak "quoted" 100%s', "Ведра"]
 CHANNELS = [FACEBOOK, FACEBOOK, YOUTUBE, TIKTOK, "Facebook_Paid_Ads", ORGANIC, None]
 CAMPAIGNS = [None, "", FACEBOOK, "1.2.3.4", "01.2.3.255", "1.2.3.256", "1.2.3.4\n", *"abcdefghijkl"]
-BROKEN_BODIES = ["", " ", "7", "null", '"text"', "[7]", "[null]", "[[]]", "[]", "{}", "<html>", "{'a':1}"]
+BROKEN_BODIES = [
+    "",
+    " ",
+    "7",
+    "null",
+    '"text"',
+    "[7]",
+    "[null]",
+    "[[]]",
+    "[]",
+    "{}",
+    "<html>",
+    "{'a':1}",
+]
 
 
 class OddTables:
@@ -48,7 +70,12 @@ class OddTables:
             "lead_owners": self._lead_owners(),
             "video_files": self._video_files(),
             "video_feed": self._video_feed(),
-            "tracked_media": [("m1", None), ("m2", at(hours=5)), ("007", at(days=9)), ("idle", None)],
+            "tracked_media": [
+                ("m1", None),
+                ("m2", at(hours=5)),
+                ("007", at(days=9)),
+                ("idle", None),
+            ],
             "bookings": [self._booking(number) for number in range(700)],
             "leads": [self._lead(number) for number in range(0, 150, 3)],
         }
@@ -73,7 +100,9 @@ class OddTables:
         text = json.dumps(value, ensure_ascii=self._pick(True, False), indent=self._pick(None, 1))
         if self._random.random() < 0.85:
             return text
-        return self._pick(*BROKEN_BODIES, text[:-1], text + " x", text + "]", f" {text}\n", f"[{text}]")
+        return self._pick(
+            *BROKEN_BODIES, text[:-1], text + " x", text + "]", f" {text}\n", f"[{text}]"
+        )
 
     def _requests(self, sign, draw_event, count: int) -> list[dict]:
         requests, bodies = [], []
@@ -163,7 +192,8 @@ class OddTables:
 
         files = []
         for day in (at(days=offset).date() for offset in range(-30, 4) if offset % 7):
-            path = f"raw/calendly_spend/dt={day}/spend_data_{day}.json" + self._pick(*[""] * 9, ".bak")
+            suffix = self._pick(*[".json"] * 9, ".json.bak")
+            path = f"raw/calendly_spend/dt={day}/spend_data_{day}{suffix}"
             files.append((path, self._body([record() for _ in range(20)])))
         return files
 
@@ -172,13 +202,18 @@ class OddTables:
         for poll_id in self._random.sample(range(120), 120):
             polled_at = self._moment(timedelta(hours=12), 30, at(days=-12))
             names = [f"spend_data_{(polled_at - timedelta(self._pick(1, 1, 2))).date()}.json"]
-            manifest = self._pick(names, [7, None, *names], {"files": names}, {"other": names}, names[0])
+            manifest = self._pick(
+                names, [7, None, *names], {"files": names}, {"other": names}, names[0]
+            )
             polls.append((poll_id, polled_at, self._pick(*[self._body(manifest)] * 9, None)))
         return polls
 
     def _lead_owners(self) -> list[tuple]:
         versions = {
-            (f"lead_{self._random.randrange(160)}", self._moment(step, 30, at(hours=23, minutes=30)))
+            (
+                f"lead_{self._random.randrange(160)}",
+                self._moment(step, 30, at(hours=23, minutes=30)),
+            )
             for step in [timedelta(minutes=2), timedelta(hours=6)] * 150
         }
         rows = [
@@ -215,10 +250,22 @@ class OddTables:
             booked_at=[*booked * 3, None],
             meeting_name=["Call (FB)", "YT-TC", "MATCH", "éTC", "fb", None],
             meeting_start_time=[*[start] * 9, None],
-            meeting_end_time=[*(start + timedelta(minutes=m) for m in (30, 30, 60, 0, -30, 3000)), None],
+            meeting_end_time=[
+                *(start + timedelta(minutes=m) for m in (30, 30, 60, 0, -30, 3000)),
+                None,
+            ],
             employee_email=["desk@team.example", "Desk@team.example", "", None],
             employee_name=["Desk", "Front Desk", None],
-            timezone=["UTC", "Asia/Kathmandu", "America/New_York", "utc", "+02:00", "No/Zone", "", None],
+            timezone=[
+                "UTC",
+                "Asia/Kathmandu",
+                "America/New_York",
+                "utc",
+                "+02:00",
+                "No/Zone",
+                "",
+                None,
+            ],
             status=["active", "active", "canceled", "Canceled", None],
             rescheduled=[True, False, None],
             source_file=[self._booking_path(number)],
@@ -267,7 +314,9 @@ class OddTables:
                 ("engagement", self._pick(engagement(), [engagement(), engagement()])),
                 ("events_", [event() for _ in range(self._random.randrange(4))]),
             )
-            name = self._pick(*[f"{name}.json"] * 8, f"{name}2.json", f"old_{name}.json", f"{name}.tmp")
+            name = self._pick(
+                *[f"{name}.json"] * 8, f"{name}2.json", f"old_{name}.json", f"{name}.tmp"
+            )
             files[f"raw/wistia_stats/{folder}/dt={day}/{name}"] = self._body(value)
         return list(files.items())
 
@@ -288,7 +337,9 @@ class OddTables:
             row["received_at"] = self._pick(*[seen] * 15, None)
             listings[row["event_key"], row["media_id"], row["pulled_at"]] = row
         flood = [
-            view(f"flood{n}", self._pick(at(days=4), at(days=4, hours=1), at(), None), media_id="m2")
+            view(
+                f"flood{n}", self._pick(at(days=4), at(days=4, hours=1), at(), None), media_id="m2"
+            )
             for n in range(1400)
         ]
         rows = [*listings.values(), *flood]

@@ -50,7 +50,9 @@ def test_a_mistyped_detail_does_not_cost_the_rest_of_a_booking(spark):
         "4.json": with_first(questions_and_answers={"question": "Why?"}),
     }
     bookings = transform.flatten_bookings(files(spark, raw), table(spark, "channel_map"))
-    assert_rows(bookings.select("booking_id", "invitee_name", "event_type_id"), [("b", "Ada", "page")] * 4)
+    assert_rows(
+        bookings.select("booking_id", "invitee_name", "event_type_id"), [("b", "Ada", "page")] * 4
+    )
 
 
 def test_bad_files_are_recorded_and_an_empty_result_keeps_the_table(spark, root):
@@ -78,7 +80,9 @@ def test_an_upsert_ends_the_same_in_any_order_and_after_a_stop(spark, root):
         named = [dict(zip(["booking_id", "source_file", "status"], row)) for row in versions]
         return table(spark, "bookings", named)
 
-    history = rows(("a", "1/a", "old"), ("b", "5/b", "old"), ("c", "3/c", "old"), (None, "1/x", "old"))
+    history = rows(
+        ("a", "1/a", "old"), ("b", "5/b", "old"), ("c", "3/c", "old"), (None, "1/x", "old")
+    )
     later = rows(("a", "4/a", None), ("d", "4/d", "new"), (None, "4/y", "new"))
     earlier = rows(("a", "2/a", "new"), ("b", "2/b", "new"), ("c", "3/c", "new"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,19 @@ def test_only_one_strict_json_value_has_a_type(spark):
         "null": "null",
     }
     # Corrupted on purpose, each in a way that Spark's own JSON functions let through.
-    invalid = ["", "{} x", "{}]", "{},0]", "1,2", "{'a':1}", '{"a":NaN}', "[1,]", '"\t"', "01", None]
+    invalid = [
+        "",
+        "{} x",
+        "{}]",
+        "{},0]",
+        "1,2",
+        "{'a':1}",
+        '{"a":NaN}',
+        "[1,]",
+        '"\t"',
+        "01",
+        None,
+    ]
     bodies = frame(spark, "body", [(body,) for body in [*valid, *invalid]])
     assert dict(rows_of(documents.with_json_type(bodies))) == valid | dict.fromkeys(invalid)
 
@@ -48,6 +61,29 @@ def test_members_tell_a_value_from_text_that_looks_like_it(spark):
     ]
 
 
+def test_members_survive_any_mix_of_quotes_escapes_and_nesting(spark):
+    random = Random(1)
+
+    def word() -> str:
+        return "".join(random.choices('"\\$1:,{[ \né🌱', k=random.randrange(5)))
+
+    def value(depth: int) -> object:
+        if depth == 0 or random.random() < 0.5:
+            return random.choice([word(), word(), None, True, -7, 0.25])
+        items = [value(depth - 1) for _ in range(random.randrange(3))]
+        return random.choice([items, {word(): item for item in items}])
+
+    def decoded(member: dict) -> object:
+        text = member["text"]
+        return text if member["type"] in ("string", "null") else json.loads(text)
+
+    records = [{word(): value(3) for _ in range(4)} for _ in range(300)]
+    records.append({"long": 'a"' * 200_000})
+    bodies = [json.dumps(records, ensure_ascii=escaped, indent=1) for escaped in (True, False)]
+    for parsed in evaluate(spark, documents.object_members(F.col("x")), bodies).values():
+        assert [{m["key"]: decoded(m) for m in members} for members in parsed] == records
+
+
 @pytest.mark.parametrize("length", [1, 64, 65, 200])
 def test_hmac_agrees_with_the_standard_library(spark, length):
     key, messages = bytes(range(length)), ["", "plain", "naïve 🌱", "x" * 100_000]
@@ -90,7 +126,11 @@ def test_url_id_ignores_query_fragment_and_trailing_slashes(spark):
 
 def test_path_values(spark):
     media = {"r/media_id=007/a": "007", "r/media_id=/media_id=b/a": None, "r/media_id=c": None}
-    days = {"r/dt=2026-01-02/a": date(2026, 1, 2), "r/dt=2026-02-30/a": None, "xdt=2026-01-02/": None}
+    days = {
+        "r/dt=2026-01-02/a": date(2026, 1, 2),
+        "r/dt=2026-02-30/a": None,
+        "xdt=2026-01-02/": None,
+    }
     assert evaluate(spark, paths.path_media_id("x"), media) == media
     assert evaluate(spark, paths.path_day("x"), days) == days
 

@@ -53,11 +53,15 @@ LEADS = [
 
 def assert_all_handled_once(store: LeadStore) -> None:
     """The store holds exactly what REQUESTS should leave in it."""
-    assert_rows(store.finished().select("delivery_id", "outcome", "attempts", "finished_at"), OUTCOMES)
+    assert_rows(
+        store.finished().select("delivery_id", "outcome", "attempts", "finished_at"), OUTCOMES
+    )
     assert_rows(store.added_leads(), LEADS)
     assert store.leads.read().count() == len(LEADS) + len(STORED)
     assert_rows(store.outbox.read().select("lead_id"), [lead[:1] for lead in LEADS])
-    assert_rows(store.dead_letters.read().select("delivery_id", "reason"), [(5, "data_not_an_object")])
+    assert_rows(
+        store.dead_letters.read().select("delivery_id", "reason"), [(5, "data_not_an_object")]
+    )
     assert_rows(store.alarms.read(), [(at(seconds=840), 1)])
 
 
@@ -138,10 +142,14 @@ def test_merging_the_same_events_again_changes_nothing(spark, root):
     requests = [
         crm_request(1, at(), lead_event("a", "Newest", date_created="2026-08-02T00:00:00")),
         crm_request(2, at(hours=1), lead_event("a", "Resent", date_created="2026-08-01T00:00:00")),
-        crm_request(3, at(), lead_event("gone", action="deleted", date_created="2026-08-02T00:00:00")),
+        crm_request(
+            3, at(), lead_event("gone", action="deleted", date_created="2026-08-02T00:00:00")
+        ),
         crm_request(4, at(), lead_event("b", "New", date_created="2026-08-02T00:00:00")),
     ]
-    events = lead_events(accepted(triage(table(spark, "crm_deliveries", requests), CRM, SAMPLE_KEYS.crm)))
+    events = lead_events(
+        accepted(triage(table(spark, "crm_deliveries", requests), CRM, SAMPLE_KEYS.crm))
+    )
     for _ in range(2):
         changes.merge_changes(root, stored, events)
         assert_rows(

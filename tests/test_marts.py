@@ -90,7 +90,9 @@ def tables(spark):
 
 
 def test_a_rebuild_leaves_exactly_the_new_rows_under_each_name(spark, root, tables):
-    rebuild_marts(root, tables | {"bookings": tables["bookings"].withColumn("channel", F.lit("stale"))})
+    rebuild_marts(
+        root, tables | {"bookings": tables["bookings"].withColumn("channel", F.lit("stale"))}
+    )
     statuses = rebuild_marts(root, tables)
     assert_rows(
         statuses.select("mart", "status", "row_count"),
@@ -115,7 +117,11 @@ def test_a_failing_mart_keeps_its_rows_and_the_others_are_built(spark, root, tab
 def test_counting_spend_once(tables):
     assert_rows(
         cost.cost_by_channel(tables["bookings"], tables["spend"], spend_once=True),
-        [(FACEBOOK, 150.0, 3, 50.0, 50.0), (TIKTOK, 30.0, 0, None, 30.0), (YOUTUBE, 20.0, 1, 20.0, 0.0)],
+        [
+            (FACEBOOK, 150.0, 3, 50.0, 50.0),
+            (TIKTOK, 30.0, 0, None, 30.0),
+            (YOUTUBE, 20.0, 1, 20.0, 0.0),
+        ],
     )
     assert_rows(
         cost.cost_by_campaign(tables["bookings"], tables["spend"], spend_once=True),

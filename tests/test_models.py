@@ -77,7 +77,9 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_held_out_days(spark,
 
 
 def test_the_forecast_follows_planned_spend_and_skips_new_sources(spark):
-    paid = [(FACEBOOK, day, 100.0 * (1 + day // 9 % 3), 10 * (1 + day // 9 % 3)) for day in range(150)]
+    paid = [
+        (FACEBOOK, day, 100.0 * (1 + day // 9 % 3), 10 * (1 + day // 9 % 3)) for day in range(150)
+    ]
     odd = [(YOUTUBE, 3, None, 1), (TIKTOK, 149, 5.0, 1)]
     days = forecast.forecast_last_days(*daily_tables(spark, paid + odd)).toPandas()
     assert set(days.source) == {FACEBOOK, YOUTUBE}
@@ -116,7 +118,9 @@ def test_cancellations_are_predicted_without_their_labels(spark, root, data_dir)
     report = ModelStore(root, cancellation.MODEL_NAME).report.read().first()
     assert report.area_under_roc == pytest.approx(area, abs=0.005)
 
-    unseen = table(spark, "bookings", [{"booking_id": "empty"}, {"booking_id": "b", "channel": "new"}])
+    unseen = table(
+        spark, "bookings", [{"booking_id": "empty"}, {"booking_id": "b", "channel": "new"}]
+    )
     assert all(0 < chance < 1 for _, chance in rows_of(cancellation.score_bookings(root, unseen)))
 
     relabeled = F.when((utc_date("booked_at") >= cutoff) & F.isnotnull("status"), "canceled")
@@ -149,7 +153,8 @@ def test_leads_are_matched_despite_typos_but_not_to_strangers(spark, root):
         name = " ".join(first + "".join(random.choices("aeiklnorstu", k=7)) for first in "bm")
         email, created, books = f"u{n}@x.example", at(hours=7 * n), random.random() < 0.6
         is_known = n % 4 != 0
-        leads.append((f"l{n}", name, None, created.isoformat(), None, email if is_known else "", None, created))
+        lead = {"lead_id": f"l{n}", "display_name": name, "processed_at": created}
+        leads.append(lead | {"lead_email": email if is_known else ""})
         # Whoever does not book has a namesake who does, weeks later.
         bookings.append(
             {
@@ -162,7 +167,8 @@ def test_leads_are_matched_despite_typos_but_not_to_strangers(spark, root):
         if books and not is_known:
             expected.append((f"l{n}", f"b{n}", email))
 
-    tables = table(spark, "leads", leads), table(spark, "lead_owners"), table(spark, "bookings", bookings)
+    inputs = {"leads": leads, "lead_owners": [], "bookings": bookings}
+    tables = [table(spark, name, rows) for name, rows in inputs.items()]
     matches = name_matching.match_leads(root, *tables)
     assert_rows(matches.select("lead_id", "booking_id", "invitee_email"), expected)
     report = ModelStore(root, name_matching.MODEL_NAME).report.read().first()
@@ -176,7 +182,8 @@ def test_segments_are_tight_and_the_same_on_a_rerun(spark, root, data_dir):
     points, centers = visitors[FEATURES].to_numpy(), visitors.groupby("segment")[FEATURES].mean()
     distances = ((points[:, None] - centers.to_numpy()) ** 2).sum(axis=2)
     assert centers.index.tolist() == [0, 1, 2, 3]
-    assert distances[np.arange(len(points)), visitors.segment].mean() <= 0.4 * points.var(axis=0).sum()
+    to_own_center = distances[np.arange(len(points)), visitors.segment]
+    assert to_own_center.mean() <= 0.4 * points.var(axis=0).sum()
     assert (distances.argmin(axis=1) == visitors.segment).mean() >= 0.99
 
     stored = root.snapshot("models/viewer_segments/centers").read()

@@ -14,7 +14,7 @@ from tests.comparison import assert_rows
 
 
 def skewed(seed: int, count: int) -> list[tuple[str, int, int]]:
-    """`(key, position, serial number)`, with half of the rows on one key and many equal positions."""
+    """`(key, position, serial)` with half of the rows on one key and many equal positions."""
     random = Random(seed)
     return [(random.choice("aaabcd"), random.randrange(-60, 60), n) for n in range(count)]
 
@@ -101,4 +101,6 @@ def test_roots_of_long_chains_but_not_of_cycles(spark):
     branch, orphans = [(100, 40)], [(200, 999), (201, 200)]
     cycles = [(300, 300), (301, 302), (302, 303), (303, 301), (304, 303)]
     traced = graph.trace_roots(frame(spark, "node parent", chain + branch + orphans + cycles))
-    assert_rows(traced, [*((n, 0, n) for n in range(70)), (100, 0, 41), (200, 200, 0), (201, 200, 1)])
+    assert_rows(
+        traced, [*((n, 0, n) for n in range(70)), (100, 0, 41), (200, 200, 0), (201, 200, 1)]
+    )

@@ -61,7 +61,8 @@ def test_a_mart_reads_only_its_columns(spark, samples, plan_of):
     plan = plan_of(QUERIES["meeting_load_per_employee"](spark, str(samples / "sf0.001")))
     assert "PushedFilters: [IsNotNull(employee_email)]" in plan
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", read) == ["booking_id", "booked_at", "employee_email", "employee_name"]
+    columns = re.findall(r"(\w+):", read)
+    assert columns == ["booking_id", "booked_at", "employee_email", "employee_name"]
 
 
 def test_a_body_is_checked_once_and_parsed_once(spark, samples, plan_of):

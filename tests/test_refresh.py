@@ -65,13 +65,18 @@ def test_separately_scheduled_jobs_hand_their_tables_on(spark, root, tmp_path):
         spend_files=[("raw/calendly_spend/dt=2026-08-03/spend_data_2026-08-03.json", report)],
         spend_polls=[(1, at(hours=34), '["spend_data_2026-08-03.json"]')],
         tracked_media=[("m", None)],
-        snapshot_answers=[("m", at(), "metadata", '{"name": "Demo"}'), ("m", at(), "engagement", '{"n": 2}')],
+        snapshot_answers=[
+            ("m", at(), "metadata", '{"name": "Demo"}'),
+            ("m", at(), "engagement", '{"n": 2}'),
+        ],
         video_feed=[view("e1", at(microseconds=7), tags=[]), view("e2", None)],
     )
     (tmp_path / "booking.key").write_text(SAMPLE_KEYS.booking + "\n")
     (tmp_path / "crm.key").write_text(SAMPLE_KEYS.crm)
 
-    run_job(root, "ingest-bookings", "--input", data_dir, "--booking-key-file", tmp_path / "booking.key")
+    run_job(
+        root, "ingest-bookings", "--input", data_dir, "--booking-key-file", tmp_path / "booking.key"
+    )
     run_job(root, "ingest-crm", "--input", data_dir, "--crm-key-file", tmp_path / "crm.key")
     run_job(root, "enrich-leads", "--input", data_dir, "--as-of", "2026-08-04")
     for job in ("pull-spend", "pull-video-events", "land-video-snapshots"):

@@ -15,8 +15,9 @@ from funnel_analytics import schemas
 from funnel_analytics.sources import drift
 from funnel_analytics.sources.catalog import Catalog
 from funnel_analytics.sources.data_root import DataRoot
+from funnel_analytics.sources.filesystem import Folder
 from funnel_analytics.sources.inputs import read_file_tree
-from funnel_analytics.sources.scratch import scratch_folder
+from funnel_analytics.sources.scratch import materialize, scratch_folder, tidy_scratch
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 from tests.faults import stopping_before
@@ -49,6 +50,15 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
+def test_scratch_tables_are_freed_with_their_block_and_no_others(spark):
+    kept = materialize(spark.range(2), "test")
+    with tidy_scratch(spark):
+        (file, *_) = materialize(spark.range(3), "test").inputFiles()
+        assert Folder(spark, file).exists()
+    assert not Folder(spark, file).exists()
+    assert kept.count() == 2
+
+
 def test_a_tree_gives_one_row_per_file_with_relative_paths(spark, tmp_path):
     top = tmp_path / "my lake"
     contents = {
@@ -79,7 +89,9 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, root):
     table.replace(spark.range(3))
     before = table.read()
 
-    half_written = spark.range(100).select(F.when(F.col("id") > 90, F.raise_error("lost")).cast("long"))
+    half_written = spark.range(100).select(
+        F.when(F.col("id") > 90, F.raise_error("lost")).cast("long")
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(half_written.toDF("id"))
     assert not table.replace(spark.range(0), skip_empty=True)
@@ -104,12 +116,22 @@ def test_a_follower_catches_up_on_each_batch_once(spark, root):
 @pytest.mark.parametrize("partitioned", [True, False])
 def test_a_daily_table_skips_rows_that_it_has(spark, root, partitioned):
     rows = [(1, date(2026, 1, 1)), (2, date(2026, 1, 2)), (2, date(2026, 1, 3))]
-    table = root.daily("days", schemas.struct(id=schemas.LONG, dt=schemas.DATE), ["id"], partitioned)
+    table = root.daily(
+        "days", schemas.struct(id=schemas.LONG, dt=schemas.DATE), ["id"], partitioned
+    )
     for batch in (rows[:2], rows[1:], rows):
         table.append_new(frame(spark, "id dt", batch))
     assert_rows(table.read(), rows)
 
 
+def test_what_a_killed_append_left_behind_never_shows(spark, root, tmp_path):
+    row = {"id": [1], "dt": [date(2026, 1, 1)]}
+    write_file(tmp_path / "root/days/_temporary/0/task_2026_0001_m_000000/part.parquet", **row)
+    table = root.daily("days", schemas.struct(id=schemas.LONG, dt=schemas.DATE), ["id"], False)
+    table.append_new(spark.createDataFrame(pa.table(row)))
+    assert table.read().count() == 1
+
+
 def test_compaction_reconciles_columns_and_types(root, drifted):
     target = root.snapshot("compacted")
     with stopping_before("compacted"):

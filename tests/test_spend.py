@@ -18,7 +18,9 @@ def test_the_first_report_wins_unless_revisions_are_taken(spark, root):
     def report(*amounts: object) -> list[dict]:
         return [{"date": str(DAY), "channel": FACEBOOK, "spend": amount} for amount in amounts]
 
-    raw = files(spark, {"1.json": report("12.50", 12.5), "2.json": report(20), "3.json": [*report(9), 7]})
+    raw = files(
+        spark, {"1.json": report("12.50", 12.5), "2.json": report(20), "3.json": [*report(9), 7]}
+    )
     rebuild = transform.rebuild_spend(root, raw)
     assert_rows(rebuild.rows, [(DAY, FACEBOOK, 12.5, "1.json")])
     assert_rows(rebuild.skipped(), [("3.json", "wrong_shape")])

@@ -13,7 +13,7 @@ from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.plain_sql import statement
 from funnel_analytics.sources.inputs import load_table
 from funnel_analytics.spend.queries import load_spend
-from funnel_analytics.streaming import bookings, crm, queries, spend, video
+from funnel_analytics.streaming import bookings, crm, matching, queries, spend, video
 from funnel_analytics.streaming.backfill import Backfill, run_to_end
 from funnel_analytics.video.pull import EventStore
 from funnel_analytics.webhooks import landing
@@ -71,7 +71,8 @@ def test_booking_landing(spark, root, odd):
 
 
 def test_daily_cost(spark, root, odd):
-    requests, pages = shuffled(spark, odd, "booking_deliveries"), load_table(spark, odd, "channel_map")
+    requests = shuffled(spark, odd, "booking_deliveries")
+    pages = load_table(spark, odd, "channel_map")
     run_with_a_stop(
         lambda: bookings.start_daily_cost(
             requests.stream, root, SAMPLE_KEYS.booking, pages, lambda: load_spend(spark, odd)
@@ -86,7 +87,9 @@ def test_daily_cost(spark, root, odd):
 def test_spend_revisions(spark, root, odd):
     files = shuffled(spark, odd, "spend_files")
     run_with_a_stop(
-        lambda: spend.start_spend_revisions(files.stream, root), "audit/skipped_spend_reports", files
+        lambda: spend.start_spend_revisions(
+            files.stream, root
+        ), "audit/skipped_spend_reports", files
     )
     assert_matches_sql(spend.read_revised_spend(root), statement("stream_spend_revisions"), odd)
     assert_matches_sql(
@@ -115,12 +118,12 @@ def test_sessions(spark, root, odd):
 def test_view_matching(spark, root, odd):
     feed, calls = shuffled(spark, odd, "video_feed"), shuffled(spark, odd, "bookings")
     run_with_a_stop(
-        lambda: video.start_view_matching(feed.stream, calls.stream, root),
+        lambda: matching.start_view_matching(feed.stream, calls.stream, root),
         "marts/live_view_matches",
         feed,
         calls,
     )
-    matches = video.view_matches(root).read()
+    matches = matching.view_matches(root).read()
     assert_matches_sql(matches, statement("stream_view_to_booking_match"), odd)
 
 
@@ -182,7 +185,9 @@ def test_messages_are_released_once_and_never_early(spark, root):
     def arriving(delivery_id: int, seconds: int) -> list[dict]:
         return [crm_request(delivery_id, at(seconds=seconds), lead_event("a"))]
 
-    requests = crm_batches(spark, arriving(1, 0) + arriving(2, 1), arriving(3, 600), arriving(4, -900))
+    requests = crm_batches(
+        spark, arriving(1, 0) + arriving(2, 1), arriving(3, 600), arriving(4, -900)
+    )
     run_with_a_stop(
         lambda: crm.DelayedRelease(root, SAMPLE_KEYS.crm).start(requests.stream),
         "queue/released_leads",
@@ -218,7 +223,8 @@ def test_every_accepted_request_is_released_by_the_end(spark, odd):
     assert released.where("released_at >= due_at").count() == released.count()
     assert_matches_sql(
         released.drop("released_at"),
-        f"SELECT delivery_id, lead_id, source_file, due_at FROM ({statement('crm_webhook_ingest')}) "
+        "SELECT delivery_id, lead_id, source_file, due_at "
+        f"FROM ({statement('crm_webhook_ingest')}) "
         "WHERE outcome = 'accepted'",
         odd,
     )

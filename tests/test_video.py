@@ -40,7 +40,11 @@ def test_pulls_resume_from_cursors_and_land_nothing_twice(spark, root):
         run(FEED[:4])
     for _ in range(2):
         assert_rows(
-            run(FEED), [("m", 3, 1, 4, at(hours=5)), ("other", 1, 0, 1, at()), ("idle", 0, 0, 0, None)]
+            run(FEED), [
+                ("m", 3, 1, 4, at(hours=5)),
+                ("other", 1, 0, 1, at()),
+                ("idle", 0, 0, 0, None),
+            ]
         )
     events = pull.landed_events(root)
     assert_rows(events.read().select("event_key"), LANDED)
@@ -50,12 +54,18 @@ def test_pulls_resume_from_cursors_and_land_nothing_twice(spark, root):
 
 def test_every_lost_event_has_its_reason(spark):
     feed, tracked = table(spark, "video_feed", FEED), table(spark, "tracked_media", TRACKED)
-    unavoidable = [("at the cursor", "before_start"), ("in a failed pull", "failed_pull"), ("late", "late")]
+    unavoidable = [
+        ("at the cursor", "before_start"),
+        ("in a failed pull", "failed_pull"),
+        ("late", "late"),
+    ]
     assert_rows(
         audits.lost_events(feed, tracked, limit=2).select("event_key", "reason"),
         [*unavoidable, ("over the limit", "over_limit")],
     )
-    assert_rows(audits.lost_events(feed, tracked, limit=None).select("event_key", "reason"), unavoidable)
+    assert_rows(
+        audits.lost_events(feed, tracked, limit=None).select("event_key", "reason"), unavoidable
+    )
 
 
 def test_pages_of_either_shape_become_feed_rows_and_a_bad_one_fails_its_pull(spark):
@@ -121,7 +131,10 @@ def test_engagement_gets_a_dotted_column_for_every_field(spark, root):
 
 def test_engagement_flattens_to_any_depth_despite_colliding_names(spark):
     deep = reduce(lambda inner, _: {"d": inner}, range(60), 7)
-    raw = {"engagement1.json": deep, "engagement2.json": '{"a": {"b": 1}, "a.b": 2, "c": 3, "c": 4}'}
+    raw = {
+        "engagement1.json": deep,
+        "engagement2.json": '{"a": {"b": 1}, "a.b": 2, "c": 3, "c": 4}',
+    }
     records = transform.records_of(transform.parse_engagement(files(spark, raw)))
     assert_rows(
         transform.engagement_values(records).select("field", "number_value"),

@@ -53,7 +53,9 @@ def test_crm_outcomes_in_order_of_precedence(spark):
     requests = [
         crm_request(1, at(), lead_event("own")),
         encoded,
-        crm_request(3, at(), {"event": {"object_type": "lead", "lead_id": "", "data": {"id": "d"}}}),
+        crm_request(
+            3, at(), {"event": {"object_type": "lead", "lead_id": "", "data": {"id": "d"}}}
+        ),
         crm_request(4, at(), {"event": {"object_type": "opportunity", "data": {"id": "o"}}}),
         crm_request(5, at(), "[]"),
         crm_request(6, at(), "{}") | {"body": "altered"},
@@ -95,7 +97,8 @@ def test_the_key_shows_in_no_plan(spark, samples, capsys):
 
 
 def test_the_last_body_of_a_day_wins_across_runs(spark, root, tmp_path: Path):
-    last = ' {"payload": {"id": "b1", "name": "\\u00e9 é", "tracking": {"utm_source": "%s"}}}\n' % TIKTOK
+    event = booking_event("b1", name="é é", tracking={"utm_source": TIKTOK})
+    last = " " + as_text(event).replace("é", "\\u00e9", 1) + "\n"
     requests = [
         booking_request(1, at(hours=9), last),
         booking_request(2, at(hours=8), booking_event("b1")),
@@ -106,7 +109,9 @@ def test_the_last_body_of_a_day_wins_across_runs(spark, root, tmp_path: Path):
         deliveries = table(spark, "booking_deliveries", run)
         log = landing.ingest_bookings(root, deliveries, SAMPLE_KEYS.booking)
 
-    assert_rows(log.select("delivery_id", "channel"), [(1, TIKTOK), (2, None), (3, None), (4, None)])
+    assert_rows(
+        log.select("delivery_id", "channel"), [(1, TIKTOK), (2, None), (3, None), (4, None)]
+    )
     assert_rows(
         landing.read_raw_layer(root, BOOKING).select("delivery_id", "writes", "body"),
         [(1, 2, last), (3, 1, requests[2]["body"])],
