@@ -6,6 +6,9 @@ import argparse
 import importlib
 import inspect
 import logging
+import pkgutil
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -13,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+import funnel_analytics
 from funnel_analytics import schemas
 from funnel_analytics.bookings import maintenance
 from funnel_analytics.bookings.transform import flatten_bookings
@@ -55,7 +59,10 @@ _RAW_FOLDERS = {
 
 def _secret(path: str) -> str:
     """Keys come from files, because a command line is visible to every user of the machine."""
-    return Path(path).read_text(encoding="utf-8").strip()
+    try:
+        return Path(path).read_text(encoding="utf-8").strip()
+    except OSError as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error.strerror}") from error
 
 
 _OPTIONS = {
@@ -94,6 +101,13 @@ class Run:
         """The data root named on the command line."""
         return DataRoot(self.spark, self.options.root, self.options.database)
 
+    @property
+    def filled_root(self) -> DataRoot:
+        """The data root, for jobs that would turn a mistyped one into empty tables."""
+        if not (self.root.folder / "processed").exists():
+            raise SystemExit(f"there are no processed tables under {self.options.root}")
+        return self.root
+
     @property
     def clock(self) -> datetime:
         """The moment up to which lead messages are due."""
@@ -191,14 +205,14 @@ def _rebuild_video_tables(run: Run) -> DataFrame:
 @_command("output")
 def _refresh_catalog(run: Run) -> DataFrame:
     """Register the six processed tables by name, and profile their columns."""
-    refresh.register_processed_tables(run.root)
+    refresh.register_processed_tables(run.filled_root)
     return refresh.profile_processed_tables(run.root)
 
 
 @_command("marts")
 def _rebuild_marts(run: Run) -> DataFrame:
     """Rebuild and register the marts."""
-    return _require_success(refresh.rebuild_stored_marts(run.root, run.options.marts))
+    return _require_success(refresh.rebuild_stored_marts(run.filled_root, run.options.marts))
 
 
 @_command(
@@ -237,7 +251,7 @@ def _remap_channels(run: Run) -> DataFrame:
 @_command("input")
 def _backfill_owners(run: Run) -> DataFrame:
     """Give the stored leads a second owner lookup."""
-    filled = backfill_owners(run.root, run.root.leads().read(), run.table("lead_owners"))
+    filled = backfill_owners(run.root, run.filled_root.leads().read(), run.table("lead_owners"))
     return filled.groupBy("filled_fields").count()
 
 
@@ -245,7 +259,8 @@ def _backfill_owners(run: Run) -> DataFrame:
 def _merge_lead_changes(run: Run) -> DataFrame:
     """Apply all landed CRM events to the stored leads."""
     events = lead_events(with_document(landing.raw_bodies(run.root, CRM).read(), CRM.schema))
-    return merge_changes(run.root, run.root.leads().read(), events).groupBy("change").count()
+    merged = merge_changes(run.root, run.filled_root.leads().read(), events)
+    return merged.groupBy("change").count()
 
 
 @_command("folder")
@@ -364,8 +379,10 @@ def _query(run: Run) -> DataFrame:
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of a session and an input folder in every package's `queries` module."""
     found = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
+    for entry in pkgutil.walk_packages(funnel_analytics.__path__, "funnel_analytics."):
+        if not entry.name.endswith(".queries"):
+            continue
+        module = importlib.import_module(entry.name)
         for name, member in inspect.getmembers(module, inspect.isfunction):
             if member.__module__ == module.__name__ and not name.startswith(("_", "load_")):
                 found[name] = member
@@ -385,6 +402,20 @@ def _require_success(marts: DataFrame) -> DataFrame:
     return marts
 
 
+def _run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a stream to end, or end it on Ctrl-C or a scheduler's SIGTERM."""
+    interrupted = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    previous = {number: signal.signal(number, lambda *_: interrupted.set()) for number in signals}
+    try:
+        while not interrupted.is_set() and not query.awaitTermination(timeout=1):
+            pass
+    finally:
+        query.stop()
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or write what it returns."""
     parser = argparse.ArgumentParser(prog="funnel_analytics", description=__doc__)
@@ -401,10 +432,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with tidy_scratch(spark):
         result = options.job(Run(spark, options))
         if isinstance(result, StreamingQuery):
-            try:
-                result.awaitTermination()
-            finally:
-                result.stop()
+            _run_until_stopped(result)
         elif getattr(options, "output", None):
             result.write.parquet(options.output)
         elif result is not None:

@@ -28,7 +28,7 @@ def email_key(email: Column | str) -> Column:
 
 def last_segment(text: Column) -> Column:
     """What follows the last slash, once trailing slashes are dropped."""
-    return F.substring_index(F.rtrim(text, F.lit("/")), "/", -1)
+    return F.substring_index(F.btrim(text, F.lit("/")), "/", -1)
 
 
 def url_id(url: Column) -> Column:

@@ -15,7 +15,7 @@ from funnel_analytics.sources.scratch import materialize
 from funnel_analytics.sources.tables import empty_table
 from funnel_analytics.webhooks.landing import messages_of, triage_crm
 from funnel_analytics.webhooks.providers import CRM
-from funnel_analytics.webhooks.queries import SAMPLE_KEYS, load_requests
+from funnel_analytics.webhooks.queries import load_keys, load_requests
 from funnel_analytics.webhooks.triage import accepted
 
 
@@ -82,7 +82,7 @@ def _enrich(spark: SparkSession, data_dir: str, documents: DataFrame) -> LeadSto
     store = LeadStore(DataRoot.scratch(spark, "enrichment"))
     requests, _ = run_concurrently(
         spark,
-        lambda: materialize(accepted(triage_crm(deliveries, SAMPLE_KEYS.crm)), "crm-requests"),
+        lambda: materialize(accepted(triage_crm(deliveries, load_keys(spark).crm)), "crm-requests"),
         lambda: store.import_history(history),
     )
     enrich_leads(store, messages_of(requests), lambda days: days.select_from(requests), documents)

@@ -8,7 +8,7 @@ from funnel_analytics.plans import inventory, refresh
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.sources.raw_files import report_on
-from funnel_analytics.webhooks.queries import SAMPLE_KEYS
+from funnel_analytics.webhooks.queries import load_keys
 
 
 def booking_and_spend_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,6 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything; returns the written daily summary with each channel's cost per booking."""
     root = DataRoot.scratch(spark, "refresh")
     inputs = refresh.Inputs.load(lambda name: load_table(spark, data_dir, name))
-    refresh.refresh_all(root, inputs, SAMPLE_KEYS)
+    refresh.refresh_all(root, inputs, load_keys(spark))
     costs = root.mart("cost_per_booking_by_channel").read().select("channel", "cost_per_booking")
     return root.mart("channel_performance_summary").read().join(costs, "channel", "left")

@@ -106,18 +106,13 @@ def enrich_queued_leads(store: LeadStore, owners: DataFrame, as_of: datetime | N
 
 def register_processed_tables(root: DataRoot) -> None:
     """Give each processed folder its name in the catalog, with the columns that it has now."""
-    catalog = Catalog(root)
-
-    def register_rebuilt(name: str) -> None:
-        table = root.processed(name)
-        if table.exists():
-            catalog.register(name, table.location(), table.read().schema)
-
+    folders = {name: root.processed(name).location() for name in REBUILT_TABLES}
+    folders["leads"] = root.leads().folder.path
+    declared = REBUILT_TABLES | {"leads": schemas.LEADS}
+    register = Catalog(root).register_folder
     run_concurrently(
         root.spark,
-        # Leads are appended over years, perhaps by other writers, so their files may differ.
-        lambda: catalog.register_folder("leads", root.leads().folder.path, schemas.LEADS),
-        *(partial(register_rebuilt, name) for name in REBUILT_TABLES),
+        *(partial(register, name, path, declared[name]) for name, path in folders.items() if path),
     )
 
 

@@ -11,8 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_SETTINGS: dict[str, str | int] = {
-    # Split a hot join key even where that costs a shuffle for the aggregation that follows.
+    # Split a hot join key early, and even where that costs a shuffle for the step that follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Rows here compress well and cost much to parse or write, so a megabyte is a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -19,14 +19,15 @@ from funnel_analytics.streaming.backfill import Backfill, run_to_end
 from funnel_analytics.video.pull import EventStore
 from funnel_analytics.webhooks.landing import read_raw_layer
 from funnel_analytics.webhooks.providers import BOOKING
-from funnel_analytics.webhooks.queries import SAMPLE_KEYS
+from funnel_analytics.webhooks.queries import load_keys
 
 
 def stream_booking_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land booking requests as they arrive; returns the raw layer."""
     root = DataRoot.scratch(spark, "booking-stream")
     requests = _by_time(spark, data_dir, "booking_deliveries", "received_at")
-    run_to_end(bookings.start_booking_landing(requests.stream, root, SAMPLE_KEYS.booking), requests)
+    query = bookings.start_booking_landing(requests.stream, root, load_keys(spark).booking)
+    run_to_end(query, requests)
     return (
         read_raw_layer(root, BOOKING)
         .withColumnRenamed("entity_id", "invitee_id")
@@ -41,7 +42,7 @@ def stream_daily_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFra
     channel_map = load_table(spark, data_dir, "channel_map")
     amounts = materialize(load_spend(spark, data_dir), "spend")
     query = bookings.start_daily_cost(
-        requests.stream, root, SAMPLE_KEYS.booking, channel_map, lambda: amounts
+        requests.stream, root, load_keys(spark).booking, channel_map, lambda: amounts
     )
     run_to_end(query, requests)
     return bookings.daily_cost_mart(root).read()
@@ -66,7 +67,7 @@ def stream_spend_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_crm_delayed_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land CRM requests as they arrive and release each lead message after ten minutes."""
-    release = crm.DelayedRelease(DataRoot.scratch(spark, "release-stream"), SAMPLE_KEYS.crm)
+    release = crm.DelayedRelease(DataRoot.scratch(spark, "release-stream"), load_keys(spark).crm)
     requests = _by_time(spark, data_dir, "crm_deliveries", "received_at")
     run_to_end(release.start(requests.stream), requests)
     release.drain()
@@ -123,7 +124,7 @@ def stream_view_to_booking_match(spark: SparkSession, data_dir: str) -> DataFram
 def _enrich(spark: SparkSession, data_dir: str, owners: DataFrame) -> crm.LeadEnrichment:
     store = LeadStore(DataRoot.scratch(spark, "lead-stream"))
     store.import_history(load_table(spark, data_dir, "leads"))
-    enrichment = crm.LeadEnrichment(store, SAMPLE_KEYS.crm, lambda: owners)
+    enrichment = crm.LeadEnrichment(store, load_keys(spark).crm, lambda: owners)
     requests = _by_time(spark, data_dir, "crm_deliveries", "received_at")
     run_to_end(enrichment.start(requests.stream), requests)
     enrichment.drain()

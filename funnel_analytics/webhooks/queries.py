@@ -12,16 +12,24 @@ from funnel_analytics.webhooks import audits, landing
 from funnel_analytics.webhooks.providers import BOOKING, CRM, Provider, SigningKeys
 from funnel_analytics.webhooks.triage import triage
 
-# The made-up keys that the sample tables are signed with. The jobs take real keys as arguments.
+# The made-up keys that the sample tables are signed with.
 SAMPLE_KEYS = SigningKeys(booking="example-booking-key", crm="00112233445566778899aabbccddeeff")
 
 
+def load_keys(spark: SparkSession) -> SigningKeys:
+    """The keys that the session names, under settings that Spark redacts; else the samples'."""
+    return SigningKeys(
+        booking=spark.conf.get("spark.funnel.booking.secret", SAMPLE_KEYS.booking),
+        crm=spark.conf.get("spark.funnel.crm.secret", SAMPLE_KEYS.crm),
+    )
+
+
 def load_requests(
     spark: SparkSession, data_dir: str, provider: Provider, require_signature: bool = True
 ) -> DataFrame:
     """One provider's requests, verified and triaged."""
     deliveries = load_table(spark, data_dir, f"{provider.name}_deliveries")
-    return triage(deliveries, provider, SAMPLE_KEYS.of(provider), require_signature)
+    return triage(deliveries, provider, load_keys(spark).of(provider), require_signature)
 
 
 def booking_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +37,7 @@ def booking_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     log = landing.ingest_bookings(
         DataRoot.scratch(spark, "booking-ingest"),
         load_table(spark, data_dir, "booking_deliveries"),
-        SAMPLE_KEYS.booking,
+        load_keys(spark).booking,
     )
     return log.withColumnRenamed("entity_id", "invitee_id").select(
         "delivery_id", "dt", "outcome", "status_code", "invitee_id", "source_file", "channel"
@@ -41,7 +49,7 @@ def crm_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     log = landing.ingest_crm(
         DataRoot.scratch(spark, "crm-ingest"),
         load_table(spark, data_dir, "crm_deliveries"),
-        SAMPLE_KEYS.crm,
+        load_keys(spark).crm,
     )
     return log.withColumnRenamed("entity_id", "lead_id").select(
         "delivery_id", "dt", "outcome", "status_code", "lead_id", "source_file", "due_at"
@@ -88,8 +96,9 @@ def _triage_both(spark: SparkSession, data_dir: str, require_signature: bool) ->
 
 def _ingest_both(root: DataRoot, data_dir: str, require_signature: bool) -> list[DataFrame]:
     booking, crm = load_tables(root.spark, data_dir, "booking_deliveries", "crm_deliveries")
+    keys = load_keys(root.spark)
     return run_concurrently(
         root.spark,
-        lambda: landing.ingest_bookings(root, booking, SAMPLE_KEYS.booking, require_signature),
-        lambda: landing.ingest_crm(root, crm, SAMPLE_KEYS.crm, require_signature),
+        lambda: landing.ingest_bookings(root, booking, keys.booking, require_signature),
+        lambda: landing.ingest_crm(root, crm, keys.crm, require_signature),
     )

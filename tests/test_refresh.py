@@ -137,6 +137,11 @@ def test_a_query_runs_by_name(spark, samples, tmp_path):
         main(["query", "--name", "unknown", "--input", data_dir])
 
 
+def test_marts_are_not_rebuilt_from_a_mistyped_root(root):
+    with pytest.raises(SystemExit, match="no processed tables"):
+        run_job(root, "rebuild-marts")
+
+
 def test_a_job_without_a_data_root_says_so(capsys):
     with pytest.raises(SystemExit):
         main(["rebuild-video-tables", "--input", "somewhere"])
