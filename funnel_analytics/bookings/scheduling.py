@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.bookings.transform import current_bookings
-from funnel_analytics.functions.times import DAY_MICROS
 from funnel_analytics.operators.graph import trace_roots
 from funnel_analytics.operators.timeline import running_totals
 from funnel_analytics.sources.scratch import materialize
@@ -30,23 +29,20 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     A meeting overlaps all that start before it ends, less those that end by its start, less
     itself. Both are running counts over the host's calendar, so no pair is ever formed.
     """
-    # At one instant, ends sort before starts, which keeps back-to-back meetings apart.
-    positions = F.array(
-        F.unix_micros("meeting_start_time") * 2 + 1, F.unix_micros("meeting_end_time") * 2
-    )
     edges = (
         standing_meetings(bookings)
         .where(F.col("meeting_end_time") > F.col("meeting_start_time"))
-        .select(*_MEETING, F.posexplode(positions).alias("is_end", "at"))
+        .select("*", F.posexplode(F.array("meeting_end_time", "meeting_start_time")))
+        .withColumnsRenamed({"pos": "is_start", "col": "at"})
+        .withColumns({"started": F.col("is_start"), "ended": 1 - F.col("is_start")})
     )
-    marks = edges.withColumns({"started": 1 - F.col("is_end"), "ended": F.col("is_end")})
-    counts = running_totals(
-        marks, ["employee_email"], "at", {"started": F.sum, "ended": F.sum}, 2 * DAY_MICROS
+    # At one instant, ends come before starts, which keeps back-to-back meetings apart.
+    counted = running_totals(
+        edges, ["employee_email"], ["at", "is_start"], {"started": F.sum, "ended": F.sum}
     )
-    signed = F.when(F.col("is_end") == 1, F.col("started")).otherwise(-F.col("ended"))
+    signed = F.when(F.col("is_start") == 1, -F.col("ended")).otherwise(F.col("started"))
     return (
-        edges.join(counts, ["employee_email", "at"])
-        .groupBy(_MEETING)
+        counted.groupBy(_MEETING)
         .agg((F.sum(signed) - 1).alias("overlapping_meetings"))
         .where(F.col("overlapping_meetings") > 0)
     )

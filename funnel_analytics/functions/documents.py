@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from funnel_analytics.functions.planning import evaluated_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,14 +26,6 @@ _TYPES = ["number", "object", "array", "string", "boolean", "boolean", "null"]
 _STRING_END = r'((?:[^"\\]++|\\.)*+")'
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Stop the optimizer from copying a costly expression into every filter that uses it.
-
-    Filters are not pushed through a generator, and a one-element array keeps the rows as they are.
-    """
-    return F.explode(F.array(expression))
-
-
 def with_json_type(rows: DataFrame) -> DataFrame:
     """Add the `json_type` of `body`, which is null unless the body is exactly one JSON value.
 

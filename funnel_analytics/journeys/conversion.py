@@ -13,6 +13,7 @@ from funnel_analytics.functions.text import email_key, non_empty
 from funnel_analytics.functions.times import utc_date, week_start
 from funnel_analytics.leads.events import lead_day
 from funnel_analytics.leads.owners import with_latest_owner
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.operators.timeline import join_as_of
 
 CONVERSION_DAYS = 30
@@ -37,10 +38,12 @@ def first_bookings(
     `details` are passed through from the lead's row and its latest owner document.
     """
     # Days are negated, so that "at or before" on the timeline means on or after the lead's day.
-    probes = (
-        with_latest_owner(leads, owners)
-        .withColumn("lead_date", lead_day())
-        .withColumns({"email": email_key("lead_email"), "at": -F.unix_date("lead_date")})
+    probes = with_latest_owner(leads, owners).select(
+        "lead_id",
+        lead_day().alias("lead_date"),
+        F.struct(*details).alias("details"),
+        email_key("lead_email").alias("email"),
+        (-F.unix_date(lead_day())).alias("at"),
     )
     booked = invitee_bookings(bookings).withColumns(
         {
@@ -50,10 +53,10 @@ def first_bookings(
     )
     wait = F.datediff(utc_date("next.booked_at"), "lead_date")
     converted = wait <= within_days
-    return join_as_of(probes, booked, ["email"], "at", {"next": F.min}, slice_width=None).select(
+    return join_as_of(probes, booked, ["email"], "at", {"next": F.min}).select(
         "lead_id",
         "lead_date",
-        *details,
+        "details.*",
         F.when(converted, F.col("next.booking_id")).alias("booking_id"),
         F.when(converted, F.col("next.source")).alias("source"),
         F.when(converted, wait).alias("days_to_book"),
@@ -96,7 +99,7 @@ def owner_scorecard(leads: DataFrame, owners: DataFrame, bookings: DataFrame) ->
     )
     rates = cells.groupBy("funnel").agg((F.sum("booked") / F.sum("leads")).alias("rate"))
     return (
-        cells.join(rates, "funnel")
+        look_up(cells, rates, "funnel", "inner")
         .groupBy("lead_owner")
         .agg(
             F.sum("leads").alias("leads"),

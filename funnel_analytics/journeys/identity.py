@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnel_analytics.bookings.channels import source_of
 from funnel_analytics.functions.text import email_key
 from funnel_analytics.operators.graph import connected_components
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.sources.scratch import materialize
 
 # Up to 2^14 hashes per audience: exact below that, and a standard error of 0.8% above.
@@ -30,7 +31,7 @@ def contacts(owners: DataFrame, feed: DataFrame, bookings: DataFrame) -> DataFra
     )
     linked = materialize(linked.distinct(), "contact-links")
     anchors = linked.groupBy("node").agg(F.min("email").alias("anchor"))
-    shared = linked.join(anchors, "node").select("email", "anchor")
+    shared = look_up(linked, anchors, "node", "inner").select("email", "anchor")
     merged = connected_components(shared.toDF("a", "b"))
 
     def with_contact(rows: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def contacts(owners: DataFrame, feed: DataFrame, bookings: DataFrame) -> DataFra
     sizes = nodes.groupBy("contact_id").agg(F.count("*").alias("contact_nodes"))
     calls = booked.distinct().groupBy("contact_id").agg(F.count("*").alias("contact_bookings"))
     totals = sizes.join(calls, "contact_id", "left").fillna(0)
-    return nodes.join(totals, "contact_id").select("node", *totals.columns)
+    return look_up(nodes, totals, "contact_id", "inner").select("node", *totals.columns)
 
 
 def audience_overlap(bookings: DataFrame, feed: DataFrame) -> DataFrame:

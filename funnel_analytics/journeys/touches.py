@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.text import email_key
-from funnel_analytics.functions.times import DAY_MICROS, HOUR_MICROS
+from funnel_analytics.functions.times import DAY_MICROS
 from funnel_analytics.journeys.conversion import invitee_bookings
 from funnel_analytics.operators.timeline import join_as_of
 from funnel_analytics.video.viewing import current_events
@@ -57,7 +57,7 @@ def assisted_bookings(feed: DataFrame, bookings: DataFrame, lookback_days: int =
     )
     probes = invitee_bookings(bookings).withColumn("at", F.unix_micros("booked_at"))
     return (
-        join_as_of(probes, facts, ["email"], "at", {"views": F.sum, "latest": F.min}, HOUR_MICROS)
+        join_as_of(probes, facts, ["email"], "at", {"views": F.sum, "latest": F.min})
         .where(F.col("views") > 0)
         .select("booking_id", "source", "views", "latest.media_id", "latest.received_at")
         .withColumnRenamed("received_at", "viewed_at")

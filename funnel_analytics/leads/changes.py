@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
-from funnel_analytics.functions.times import HOUR_SECONDS, period_number, seconds_between
+from funnel_analytics.functions.times import HOUR_SECONDS, seconds_between
 from funnel_analytics.leads.owners import OWNER_FIELDS, current_leads, read_current_leads
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.operators.timeline import collapse_runs
@@ -57,14 +57,8 @@ def status_periods(events: DataFrame) -> DataFrame:
     statuses = events.where(F.isnotnull("status_label")).select(
         "lead_id", "changed_at", *_TIE_BREAK, "status_label"
     )
-    return collapse_runs(
-        latest_per_key(statuses, ["lead_id", "changed_at"], _TIE_BREAK),
-        key="lead_id",
-        at="changed_at",
-        values=["status_label"],
-        slice_of=period_number("changed_at", HOUR_SECONDS),
-        count="events",
-    )
+    counted = latest_per_key(statuses, ["lead_id", "changed_at"], _TIE_BREAK)
+    return collapse_runs(counted, "lead_id", "changed_at", ["status_label"], count="events")
 
 
 def status_transitions(periods: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from funnel_analytics import schemas
 from funnel_analytics.functions.times import epoch_micros
 from funnel_analytics.leads.alerts import lead_alerts, run_alarm
 from funnel_analytics.leads.messages import MESSAGE_COLUMNS, RetryPolicy, evaluate_tries, settle
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.scratch import Workspace
+from funnel_analytics.sources.scratch import materialize, tidy_scratch
 from funnel_analytics.sources.tables import DayRange
 
 logger = logging.getLogger(__name__)
@@ -91,13 +92,15 @@ class LeadStore:
         """Make the tries due by `clock` (epoch microseconds; None for all), and journal them."""
         self.leads.follow(self.journal, _written_leads)
         # The semi join lets Spark broadcast a small batch instead of shuffling all stored leads.
-        stored = self.leads.read().join(waiting, "lead_id", "left_semi")
+        concerned = waiting.select("lead_id").distinct()
+        stored = self.leads.read().join(concerned, "lead_id", "left_semi")
         stored = stored.select("lead_id", F.lit(True).alias("stored"))
-        with Workspace(self.root.spark, "lead-tries") as workspace:
-            messages = workspace.store(waiting.join(stored, "lead_id", "left").fillna(False))
+        with tidy_scratch(self.root.spark):
+            flagged = look_up(waiting, stored, "lead_id", "left").fillna(False, "stored")
+            messages = materialize(flagged, "messages")
             of_new_leads = messages.where("NOT stored")
             bodies = read_bodies(DayRange(of_new_leads))
-            tries = workspace.store(evaluate_tries(of_new_leads, bodies, self._policy, clock))
+            tries = materialize(evaluate_tries(of_new_leads, bodies, self._policy, clock), "tries")
             settled = settle(messages, tries, owners, self._policy, clock)
             self.journal.append(settled.withColumn("alert", F.lit(self._alerts)), label)
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.documents import has_key, is_object, with_document
-from funnel_analytics.functions.times import HOUR_MICROS, plus_seconds
+from funnel_analytics.functions.times import plus_seconds
 from funnel_analytics.leads.events import event_field, is_lead_event
 from funnel_analytics.leads.owners import OWNER_FIELDS, owners_as_of
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.operators.timeline import join_as_of
 from funnel_analytics.schemas import CRM_EVENT
 
@@ -68,14 +69,14 @@ def evaluate_tries(
         *(lead[name].alias(name) for name in _EVENT_FIELDS),
     )
     versions = with_document(bodies, CRM_EVENT).select(
-        "source_file", F.unix_micros("received_at").alias("at"), content.alias("seen")
+        "source_file", F.col("received_at").alias("tried_at"), content.alias("seen")
     )
     tries = (
         messages.withColumn("attempt", F.explode(policy.open_attempts(clock)))
         .withColumn("tried_at", policy.time_of(F.col("attempt")))
-        .withColumn("at", F.unix_micros("tried_at"))
+        .select("source_file", "tried_at", "delivery_id", "lead_id", "attempt")
     )
-    return join_as_of(tries, versions, ["source_file"], "at", {"seen": F.max}, HOUR_MICROS).select(
+    return join_as_of(tries, versions, ["source_file"], "tried_at", {"seen": F.max}).select(
         "delivery_id",
         "lead_id",
         "attempt",
@@ -116,8 +117,8 @@ def settle(
         .otherwise("pending")
     )
     settled = (
-        messages.join(last_failures, "delivery_id", "left")
-        .join(winners, "lead_id", "left")
+        look_up(messages, winners, "lead_id", "left")
+        .join(last_failures, "delivery_id", "left")
         .withColumn("open_attempts", policy.open_attempts(clock))
         .withColumn(
             "closing_attempt",

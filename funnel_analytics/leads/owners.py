@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnel_analytics import schemas
 from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import plus_seconds
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize
@@ -44,9 +45,8 @@ def with_latest_owner(leads: DataFrame, owners: DataFrame) -> DataFrame:
 
 def owners_as_of(leads: DataFrame, owners: DataFrame, at: str) -> DataFrame:
     """Add to `leads`, one row per lead, the owner fields readable at time `at`; null if none."""
-    readable = owners.join(leads.select("lead_id", at), "lead_id").where(
-        F.col("available_at") <= F.col(at)
-    )
+    versions = look_up(owners, leads.select("lead_id", at), "lead_id", "inner")
+    readable = versions.where(F.col("available_at") <= F.col(at))
     return leads.join(latest_owners(readable.drop(at)), "lead_id", "left")
 
 

@@ -15,6 +15,7 @@ from funnel_analytics.bookings.transform import current_bookings
 from funnel_analytics.functions.times import month_start, utc_date
 from funnel_analytics.leads.events import lead_day
 from funnel_analytics.operators.calendar import all_days
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.spend.transform import SPEND_KEY
 
 
@@ -32,7 +33,7 @@ def cost_by_channel(bookings: DataFrame, spend: DataFrame, spend_once: bool = Fa
         (F.col("spend") * charges).alias("charged"),
         F.when(F.isnull("rows"), F.col("spend")).alias("idle"),
     )
-    paid_for = repeats.join(spend, SPEND_KEY, "left_semi").select("channel", "booking_id")
+    paid_for = look_up(repeats, spend, SPEND_KEY, "left_semi").select("channel", "booking_id")
     totals = (
         amounts.unionByName(paid_for, allowMissingColumns=True)
         .groupBy("channel")
@@ -62,7 +63,7 @@ def cost_by_campaign(bookings: DataFrame, spend: DataFrame, spend_once: bool = F
         share = F.try_divide("spend", "day_rows")
         spend = spend.join(day_rows, SPEND_KEY).withColumn("spend", share)
     return (
-        groups.join(spend, SPEND_KEY, "left")
+        look_up(groups, spend, SPEND_KEY, "left")
         .groupBy(source_of(), "campaign")
         .agg(
             F.sum("bookings").alias("bookings"),

@@ -81,14 +81,14 @@ def _candidates(leads: DataFrame, owners: DataFrame, bookings: DataFrame) -> Dat
     def under_keys(rows: DataFrame, at: Column) -> DataFrame:
         own = rows.withColumns({"name_key": F.xxhash64("name", "name"), "same_name": F.lit(True)})
         alike = rows.join(shared, "name").withColumn("same_name", F.lit(False))
-        return own.unionByName(alike).withColumn("at", at)
+        return own.unionByName(alike).withColumn("at", at).drop("name")
 
     # Times are negated, so that "at or before" on the timeline means from then on.
     probes = under_keys(people, _ENTRY_LAG_MICROS - F.col("created"))
     facts = under_keys(booked, -F.unix_micros("next.booked_at"))
     hours = (F.unix_micros("next.booked_at") - F.col("created")) / HOUR_MICROS
     return (
-        join_as_of(probes, facts, ["name_key"], "at", {"next": F.min}, DAY_MICROS)
+        join_as_of(probes, facts, ["name_key"], "at", {"next": F.min})
         .where(hours <= CONVERSION_DAYS * 24)
         .groupBy("lead_id", "created", "email", "next")
         .agg(F.max("same_name").alias("same_name"))

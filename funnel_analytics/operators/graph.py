@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.sources.scratch import Workspace, materialize
+from funnel_analytics.operators.joins import look_up
+from funnel_analytics.sources.scratch import Iteration, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond". Neighbourhoods are only ever reduced
     to their minimum, so a hub is never gathered in one task.
     """
-    workspace = Workspace(edges.sparkSession, "components")
-    links = workspace.advance(
+    iteration = Iteration("components")
+    links = iteration.advance(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
     while not _only_stars(links):
-        links = workspace.advance(_small_star(_large_star(links)))
+        links = iteration.advance(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -38,14 +39,15 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours on to its least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    handed_on = look_up(links, onward, "low", "left")
+    return handed_on.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node, and its lesser neighbours, to the least of them."""
     tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_least_neighbours(links), "high")
+        look_up(links, _least_neighbours(links), "high", "inner")
         .select(tied.alias("high"), F.col("least").alias("low"))
         .distinct()
     )

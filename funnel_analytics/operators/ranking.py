@@ -51,15 +51,28 @@ def top_per_group(
     rank: str,
     spread_by: str,
 ) -> DataFrame:
-    """The first `limit` rows of each group by `order`, numbered from 1 in column `rank`.
+    """The first `limit` rows of each group by `order`, numbered from 1 in column `rank`."""
+    return first_rows(contenders(rows, keys, order, limit, spread_by), keys, order, limit, rank)
 
-    Each group is first cut into shards by the hash of `spread_by`. Only the shards' winners meet
-    in one task, which bounds that task however large the group is.
-    """
 
-    def winners(candidates: DataFrame, *partition: str | Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        return candidates.withColumn(rank, place).where(F.col(rank) <= limit)
+def contenders(
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    order: Sequence[Column],
+    limit: int,
+    spread_by: str,
+) -> DataFrame:
+    """A bounded number of rows per group that is sure to include its first `limit`.
 
+    Each group is cut into shards by the hash of `spread_by`, and each shard keeps its own first.
+    """
     shard = F.pmod(F.xxhash64(spread_by), F.lit(_SHARDS))
-    return winners(winners(rows, *keys, shard), *keys)
+    return first_rows(rows, [*keys, shard], order, limit, "_place").drop("_place")
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], limit: int, rank: str
+) -> DataFrame:
+    """Like `top_per_group`, for groups that are known to fit in one task."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= limit)

@@ -1,7 +1,7 @@
-"""Ordered computations per key that never put a key's whole history in one task.
+"""Ordered computations per key that never put a hot key's whole history in one task.
 
-Each key's timeline is cut into slices of fixed width. Windows run inside a slice, and only one
-summary row per slice takes part in the window over the whole key, which the calendar bounds.
+Windows run inside a slice of a key's timeline. One summary row per slice then carries across what
+the next slice needs to know. Ordinary keys are not sliced, and cost one shuffle.
 """
 
 from __future__ import annotations
@@ -11,116 +11,106 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.operators.slicing import is_hot, slice_hot_keys
 
 Totals = Mapping[str, Callable[[str], Column]]
 
 
 def running_totals(
-    marks: DataFrame, keys: Sequence[str], at: str, totals: Totals, slice_width: int | None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals
 ) -> DataFrame:
-    """One row per key and position `at`, with each total over the marks at or before it.
+    """The rows with each of the columns in `totals` accumulated over its key, up to that row.
 
-    `at` is a non-null integer, and `totals` maps columns to `F.sum`, `F.min` or `F.max`. Leave
-    `slice_width` as None only where a key has few positions, such as one per day.
+    `totals` maps columns to `F.sum`, `F.min` or `F.max`. Rows equal in `order` come in any order.
     """
 
-    def combine(rows: DataFrame, position: str) -> DataFrame:
-        folded = (total(name).alias(name) for name, total in totals.items())
-        return rows.groupBy(*keys, position).agg(*folded)
-
-    def accumulate(rows: DataFrame, partition: Sequence[str], order: str, last: int) -> DataFrame:
-        frame = Window.partitionBy(*partition).orderBy(order)
+    def accumulate(part: DataFrame, group: Sequence[str], by: list[str], last: int) -> DataFrame:
+        frame = Window.partitionBy(*group).orderBy(*by)
         frame = frame.rowsBetween(Window.unboundedPreceding, last)
-        return rows.withColumns({name: total(name).over(frame) for name, total in totals.items()})
-
-    positions = combine(marks, at)
-    if slice_width is None:
-        return accumulate(positions, keys, at, Window.currentRow)
+        return part.withColumns({name: total(name).over(frame) for name, total in totals.items()})
 
-    positions = positions.withColumn("_slice", F.floor(F.col(at) / slice_width))
-    carried_in = accumulate(combine(positions, "_slice"), keys, "_slice", -1)
-    carried_in = carried_in.dropna(how="all", subset=list(totals))
-    # What is carried into a slice has no position, so it sorts before the slice's own rows.
-    seeded = positions.unionByName(carried_in, allowMissingColumns=True)
-    running = accumulate(seeded, [*keys, "_slice"], at, Window.currentRow)
-    return running.where(F.col(at).isNotNull()).drop("_slice")
+    sliced = slice_hot_keys(rows, keys, order).withColumn("_own", F.lit(True))
+    subtotals = sliced.where(is_hot()).groupBy("_slice", *keys)
+    subtotals = subtotals.agg(*(total(name).alias(name) for name, total in totals.items()))
+    carried_in = accumulate(subtotals, keys, ["_slice"], -1)
+    # What is carried into a slice is null in all that it is sorted by, and so comes first.
+    seeded = sliced.unionByName(carried_in, allowMissingColumns=True)
+    running = accumulate(seeded, ["_slice", *keys], [*order, "_own"], Window.currentRow)
+    return running.where("_own").drop("_slice", "_own")
 
 
 def join_as_of(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    totals: Totals,
-    slice_width: int | None,
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, totals: Totals
 ) -> DataFrame:
     """Give every probe the `totals` of its key's facts at or before its own position `at`.
 
     `F.max` of a struct finds the latest fact, and `F.sum` counts facts. No pair of a probe and a
     fact is ever formed. Null keys and positions match nothing; such probes get nulls.
     """
-    position = [*keys, at]
-    marks = (
-        facts.select(*position, *totals)
-        .unionByName(probes.select(*position), allowMissingColumns=True)
-        .dropna(subset=position)
+    marks = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        facts.select(*keys, at, *totals).dropna(subset=[*keys, at]), allowMissingColumns=True
     )
-    return probes.join(running_totals(marks, keys, at, totals, slice_width), position, "left")
-
-
-def with_next_within(
-    rows: DataFrame, key: str, at: str, ties: Sequence[str], value: str, gap: int
-) -> DataFrame:
-    """Add `next_<value>`: that of the key's next row by `at` and `ties`, if less than `gap` away.
-
-    With slices as wide as the gap, the next row is in the same slice or opens the following one.
-    """
-    order = [at, *ties]
-    sliced = rows.withColumns({"_slice": F.floor(F.col(at) / gap), "_own": F.lit(True)})
-    openers = (
-        sliced.groupBy(key, "_slice")
-        .agg(F.min(F.struct(*dict.fromkeys([*order, value]))).alias("_opener"))
-        .select(key, (F.col("_slice") - 1).alias("_slice"), "_opener.*")
+    running = running_totals(marks, keys, [at, "_is_probe"], totals)
+    return running.where("_is_probe").drop("_is_probe")
+
+
+def with_next(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `next`: the `order` columns of the key's following row, or null for its last."""
+    sliced = slice_hot_keys(rows, [key], order).withColumn("_own", F.lit(True))
+    # Each slice borrows the row that opens the following one.
+    borrowed = (
+        sliced.where(is_hot())
+        .groupBy("_slice", key)
+        .agg(F.min(F.struct(*order)).alias("_opener"))
+        .withColumn("_slice", F.lag("_slice").over(Window.partitionBy(key).orderBy("_slice")))
+        .select(key, "_slice", "_opener.*")
     )
-    in_order = Window.partitionBy(key, "_slice").orderBy(*order)
-    following = F.when(F.lead(at).over(in_order) - F.col(at) < gap, F.lead(value).over(in_order))
+    in_order = Window.partitionBy("_slice", key).orderBy(*order)
     return (
-        sliced.unionByName(openers, allowMissingColumns=True)
-        .withColumn(f"next_{value}", following)
+        sliced.unionByName(borrowed, allowMissingColumns=True)
+        .withColumn("next", F.lead(F.struct(*order)).over(in_order))
         .where("_own")
         .drop("_slice", "_own")
     )
 
 
 def collapse_runs(
-    rows: DataFrame,
-    key: str,
-    at: str,
-    values: Sequence[str],
-    count: str,
-    slice_of: Column | None,
+    rows: DataFrame, key: str, at: str, values: Sequence[str], count: str, daily: bool = False
 ) -> DataFrame:
     """Turn observations into periods during which `values` stay equal (nulls equal nulls).
 
     `rows` has one row per key and `at`. The result has `key`, `version` (from 1), the values,
     `valid_from`, `valid_to` (null for the last period) and the observations in column `count`.
-    `slice_of` must never fall as `at` grows; leave it as None only where a key has few rows.
+    Say if they are `daily`: the calendar then bounds a key's rows, and no slices are needed.
     """
-    sliced = rows.select(
-        key,
-        F.lit(slice_of).alias("_slice"),
-        F.struct(*values).alias("_state"),
-        F.col(at).alias("valid_from"),
-        F.lit(1).alias(count),
+    observed = rows.select(
+        key, F.struct(*values).alias("_state"), F.col(at).alias("valid_from"), F.lit(1).alias(count)
     )
-    runs = _runs_within(sliced, [key] if slice_of is None else [key, "_slice"], count)
-    if slice_of is not None:
-        runs = _stitch_slices(materialize(runs, "runs"), key, count)
+    if daily:
+        runs = _runs_within(observed, [key], count)
+    else:
+        sliced = slice_hot_keys(observed, [key], ["valid_from"])
+        whole = _runs_within(sliced.where(~is_hot()), [key], count)
+        in_slices = _runs_within(sliced.where(is_hot()), ["_slice", key], count)
+        runs = whole.unionByName(_stitch_slices(in_slices, key, count))
     version = F.col("version").cast("int")
     return runs.select(key, version, "_state.*", "valid_from", "valid_to", count)
 
 
+def with_session_start(spans: DataFrame, key: str, gap_micros: int) -> DataFrame:
+    """Add `session_start` to time spans (`first_at`, `last_at`); `gap_micros` or more parts two.
+
+    Pass events already grouped into periods as long as the gap. A period cannot straddle two
+    sessions, and a key then has no more rows than the calendar has periods.
+    """
+    in_order = Window.partitionBy(key).orderBy("first_at", "last_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_micros("first_at") - F.unix_micros(reached) < gap_micros
+    return spans.withColumn(
+        "session_start", F.when(continues, F.lit(None)).otherwise(F.col("first_at"))
+    ).withColumn("session_start", F.max("session_start").over(in_order))
+
+
 def _runs_within(rows: DataFrame, partition: list[str], count: str) -> DataFrame:
     in_order = Window.partitionBy(partition).orderBy("valid_from")
     numbered = rows.withColumns(
@@ -137,7 +127,7 @@ def _stitch_slices(runs: DataFrame, key: str, count: str) -> DataFrame:
     across = Window.partitionBy(key).orderBy("_slice")
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("int")
     slices = (
-        runs.groupBy(key, "_slice")
+        runs.groupBy("_slice", key)
         .agg(
             F.min_by("_state", "version").alias("_first"),
             F.max_by("_state", "version").alias("_last"),
@@ -152,7 +142,7 @@ def _stitch_slices(runs: DataFrame, key: str, count: str) -> DataFrame:
             F.lead("_start").over(across).alias("_next_slice"),
         )
     )
-    renumbered = runs.join(slices, [key, "_slice"]).withColumns(
+    renumbered = runs.join(slices, ["_slice", key]).withColumns(
         {
             "version": F.col("version") + F.col("_offset"),
             "valid_to": F.coalesce("valid_to", "_next_slice"),
@@ -168,17 +158,3 @@ def _merge_versions(rows: DataFrame, partition: list[str], count: str) -> DataFr
         F.when(~open_ended, F.max("valid_to")).alias("valid_to"),
         F.sum(count).alias(count),
     )
-
-
-def with_session_start(spans: DataFrame, key: str, gap_micros: int) -> DataFrame:
-    """Add `session_start` to time spans (`first_at`, `last_at`); `gap_micros` or more parts two.
-
-    Pass events already grouped into periods as long as the gap. A period cannot straddle two
-    sessions, and a key then has no more rows than the calendar has periods.
-    """
-    in_order = Window.partitionBy(key).orderBy("first_at", "last_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("first_at") - F.unix_micros(reached) < gap_micros
-    return spans.withColumn(
-        "session_start", F.when(continues, F.lit(None)).otherwise(F.col("first_at"))
-    ).withColumn("session_start", F.max("session_start").over(in_order))

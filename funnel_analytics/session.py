@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -86,5 +87,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together; wait for all, then raise the first failure if any."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Each step keeps the caller's job group and scratch scope.
+        inheriting = map(inheritable_thread_target(spark), steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]

@@ -5,20 +5,20 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnel_analytics.session import is_local
 from funnel_analytics.sources.filesystem import TemporaryFolder
 
-# The folders of the `tidy_scratch` blocks that are open, innermost last.
-_scopes: list[TemporaryFolder] = []
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
-    if _scopes:
-        return TemporaryFolder(spark, _scopes[-1].path, purpose)
+    if (scope := _scope.get()) is not None:
+        return TemporaryFolder(spark, scope.path, purpose)
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -32,11 +32,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 @contextmanager
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
     """Free all scratch tables made within the block as it ends. Results must be used inside it."""
-    _scopes.append(scratch_folder(spark, "run"))
+    folder = scratch_folder(spark, "run")
+    token = _scope.set(folder)
     try:
         yield
     finally:
-        _scopes.pop().discard()
+        _scope.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -44,35 +46,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-class Workspace:
-    """Scratch tables that are freed again: on leaving the `with` block, or as they are outdated."""
+class Iteration:
+    """Holds the current state of a loop, and frees each state once the next is written."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
+    def __init__(self, purpose: str) -> None:
         self._purpose = purpose
-        self._folders: list[TemporaryFolder] = []
-
-    def __enter__(self) -> Workspace:
-        return self
-
-    def __exit__(self, *_error: object) -> None:
-        self._free(keep_last=0)
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, into a table of this workspace."""
-        self._folders.append(scratch_folder(self._spark, self._purpose))
-        return _write_and_read(rows, self._folders[-1])
+        self._current: TemporaryFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as an iteration's next state. Earlier tables can no longer be read."""
-        state = self.store(rows)
-        self._free(keep_last=1)
+        """Store `rows` as the new state. The previous state can no longer be read."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        state = _write_and_read(rows, folder)
+        if self._current is not None:
+            self._current.discard()
+        self._current = folder
         return state
 
-    def _free(self, keep_last: int) -> None:
-        while len(self._folders) > keep_last:
-            self._folders.pop(0).discard()
-
 
 def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.parquet(folder.path)

@@ -22,7 +22,7 @@ def metadata_versions(metadata: DataFrame) -> DataFrame:
     """One row per run of days in which a media's name, type, duration and status stay the same."""
     daily = metadata.select("media_id", path_day().alias("dt"), "source_file", *_VERSIONED)
     daily = latest_per_key(daily.dropna(subset=_MEDIA_DAY), _MEDIA_DAY, ["source_file"])
-    return collapse_runs(daily, "media_id", "dt", _VERSIONED, "snapshots", slice_of=None)
+    return collapse_runs(daily, "media_id", "dt", _VERSIONED, "snapshots", daily=True)
 
 
 def latest_state(metadata: DataFrame, engagement: DataFrame, events: DataFrame) -> DataFrame:

@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import (
-    evaluated_once,
-    is_object,
-    parse,
-    with_json_type,
-)
+from funnel_analytics.functions.documents import is_object, parse, with_json_type
+from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.functions.times import parse_instant
 from funnel_analytics.schemas import EVENTS_PAGE, VIDEO_FEED, struct
 

@@ -13,10 +13,9 @@ from pyspark.sql.types import StructType
 from funnel_analytics import schemas
 from funnel_analytics.functions.paths import VIDEO_PATH
 from funnel_analytics.functions.times import DAY_SECONDS, JSON_TIME_FORMAT, utc_date
-from funnel_analytics.operators.ranking import top_per_group
+from funnel_analytics.operators.ranking import contenders, first_rows
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.scratch import Workspace
 from funnel_analytics.sources.tables import BatchTable
 from funnel_analytics.video.pages import HTTP_OK
 
@@ -62,17 +61,15 @@ def is_new() -> Column:
 
 def landing_events(feed: DataFrame, pulls: DataFrame, limit: int | None) -> DataFrame:
     """The feed rows that land, with their pull's `cursor_after`. None lifts the `limit`."""
-
-    def new_rows(of_pulls: Column) -> DataFrame:
-        chosen = pulls.where(of_pulls & ~F.col("failed"))
-        return feed.join(chosen, PULL_KEY).where(is_new()).select(*feed.columns, "cursor_after")
-
-    if limit is None:
-        return new_rows(F.lit(True))
-    # Nearly all pulls fit within the limit, and their rows need no ranking.
-    fits = F.col("listed") <= limit
-    ranked = top_per_group(new_rows(~fits), PULL_KEY, newest_first(), limit, "place", "event_key")
-    return new_rows(fits).union(ranked.drop("place"))
+    columns = [*feed.columns, "cursor_after"]
+    if limit is not None:
+        # Undated events are always new, so they compete apart until the cursor is known.
+        rivals = [*PULL_KEY, F.isnull("received_at")]
+        feed = contenders(feed, rivals, newest_first(), limit, spread_by="event_key")
+    new = feed.join(pulls.where("NOT failed"), PULL_KEY).where(is_new())
+    if limit is not None:
+        new = first_rows(new, PULL_KEY, newest_first(), limit, rank="place")
+    return new.select(columns)
 
 
 def landed_events(root: DataRoot) -> BatchTable:
@@ -129,14 +126,13 @@ class EventStore:
         self._catch_up()
         applied = F.coalesce(F.col("pulled_at") <= F.col("last_landed_at"), F.lit(False))
         pulls = advance_cursors(list_pulls(feed).join(self.cursors(), "media_id").where(~applied))
-        with Workspace(self.root.spark, "pulls") as workspace:
-            landing = (
-                landing_events(feed, workspace.store(pulls), self._limit)
-                .withColumn("dt", utc_date("pulled_at"))
-                .hint("rebalance", "dt")
-                .sortWithinPartitions("dt", "media_id")
-            )
-            self.events.append(landing, label, skip_empty=True)
+        landing = (
+            landing_events(feed, pulls, self._limit)
+            .withColumn("dt", utc_date("pulled_at"))
+            .hint("rebalance", "dt")
+            .sortWithinPartitions("dt", "media_id")
+        )
+        self.events.append(landing, label, skip_empty=True)
         self._catch_up()
 
     def _catch_up(self) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.documents import (
-    evaluated_once,
     is_object,
     is_object_array,
     object_members,
@@ -16,6 +15,7 @@ from funnel_analytics.functions.documents import (
     with_json_type,
 )
 from funnel_analytics.functions.paths import is_json_file, path_media_id
+from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import parse_instant
 from funnel_analytics.schemas import METADATA_DOCUMENT

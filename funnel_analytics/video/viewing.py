@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.times import SECOND_MICROS, period_number, utc_date
+from funnel_analytics.functions.times import SECOND_MICROS, period_number, seconds_between, utc_date
 from funnel_analytics.operators.ranking import latest_per_key, top_per_group
-from funnel_analytics.operators.timeline import with_next_within, with_session_start
+from funnel_analytics.operators.timeline import with_next, with_session_start
 from funnel_analytics.sources.scratch import materialize
 from funnel_analytics.video.pull import EVENTS_PER_PULL, newest_first
 
@@ -117,11 +117,10 @@ def click_path_values(feed: DataFrame, steps: int = 10) -> DataFrame:
     Viewing is treated as a Markov chain over media. Views are reduced to transition counts once,
     and each step of the value iteration joins only those.
     """
-    views = _visitor_views(feed).withColumn("at", F.unix_micros("received_at"))
-    followed = with_next_within(
-        views, "visitor_key", "at", ["media_id", "event_key"], "media_id", SESSION_GAP_MICROS
-    )
-    onward = F.when(~F.col("clicked"), F.col("next_media_id")).alias("onward")
+    order = ["received_at", "media_id", "event_key"]
+    followed = with_next(_visitor_views(feed), "visitor_key", order)
+    in_time = seconds_between("received_at", "next.received_at") < SESSION_GAP_SECONDS
+    onward = F.when(in_time & ~F.col("clicked"), F.col("next.media_id")).alias("onward")
     transitions = materialize(
         followed.groupBy("media_id", onward).agg(
             F.count("*").alias("views"), F.count_if("clicked").alias("clicks")

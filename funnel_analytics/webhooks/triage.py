@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import evaluated_once, is_object, with_document
+from funnel_analytics.functions.documents import is_object, with_document
+from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.functions.signatures import hmac_sha256
 from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import utc_date

@@ -8,7 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from funnel_analytics.operators import graph, ranking, timeline
+from funnel_analytics.operators import graph, ranking, slicing, timeline
+from funnel_analytics.session import derived_session
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -31,8 +32,22 @@ def test_latest_and_top_rows(spark):
     assert_rows(top, [(*group[i], i + 1) for group in ordered.values() for i in range(3)])
 
 
-@pytest.mark.parametrize("slice_width", [None, 1, 7, 1000])
-def test_as_of_join_does_not_depend_on_the_slices(spark, slice_width):
+@pytest.fixture(params=[1, 2, 8])
+def sliced(spark, request, monkeypatch):
+    """A session in which few, some or all of a hot key's rows become cuts."""
+    monkeypatch.setattr(slicing, "MIN_ROWS_PER_SLICE", 1)
+    return derived_session(spark, {"spark.sql.shuffle.partitions": request.param})
+
+
+def test_only_a_hot_key_is_sliced_even_on_a_single_instant(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "0 AS at")
+    slices = slicing.slice_hot_keys(rows, ["key"], ["at"])
+    assert slices.where(F.isnull("key") != slicing.is_hot()).isEmpty()
+    (largest,) = slices.groupBy("key", "_slice").count().agg(F.max("count")).first()
+    assert largest < 3000
+
+
+def test_as_of_join_does_not_depend_on_the_slices(sliced):
     facts = [*skewed(2, 60), (None, 0, 1), ("a", None, 1)]
     probes = [*skewed(3, 120), (None, 0, 0), ("a", None, 0), ("unseen", 5, 0)]
 
@@ -41,30 +56,27 @@ def test_as_of_join_does_not_depend_on_the_slices(spark, slice_width):
         return (sum(seen), max(seen)) if seen else (None, None)
 
     joined = timeline.join_as_of(
-        frame(spark, "key at probe", probes),
-        frame(spark, "key at total most", [(*fact, fact[2]) for fact in facts]),
+        frame(sliced, "key at probe", probes),
+        frame(sliced, "key at total most", [(*fact, fact[2]) for fact in facts]),
         ["key"],
         "at",
         {"total": F.sum, "most": F.max},
-        slice_width,
     )
     assert_rows(joined, [(key, at, n, *totals(key, at)) for key, at, n in probes])
 
 
-def test_next_row_within_a_gap(spark):
+def test_the_next_row_is_found_across_slices(sliced):
     rows = sorted(skewed(4, 120))
-    result = timeline.with_next_within(frame(spark, "key at n", rows), "key", "at", ["n"], "n", 5)
+    result = timeline.with_next(frame(sliced, "key at n", rows), "key", ["at", "n"])
+    following = pairwise([*rows, ("end", 0, 0)])
     assert_rows(
-        result,
-        [
-            (*row, after[2] if after[0] == row[0] and after[1] - row[1] < 5 else None)
-            for row, after in pairwise([*rows, ("end", 0, 0)])
-        ],
+        result.select("n", F.col("next.n").alias("next_n")),
+        [(row[2], after[2] if after[0] == row[0] else None) for row, after in following],
     )
 
 
-@pytest.mark.parametrize("slice_width", [None, 1, 9])
-def test_runs_are_stitched_across_slices(spark, slice_width):
+@pytest.mark.parametrize("daily", [False, True])
+def test_runs_are_stitched_across_slices(sliced, daily):
     random = Random(5)
     positions = sorted({row[:2] for row in skewed(6, 200)})
     rows = [(key, at, random.choice(["x", "x", "x", "y", None])) for key, at in positions]
@@ -75,9 +87,8 @@ def test_runs_are_stitched_across_slices(spark, slice_width):
         for version, (run, end) in enumerate(zip(runs, ends), start=1):
             expected.append((key, version, run[0][2], run[0][1], end, len(run)))
 
-    slice_of = None if slice_width is None else F.floor(F.col("at") / slice_width)
-    table = frame(spark, "key at state", rows)
-    assert_rows(timeline.collapse_runs(table, "key", "at", ["state"], "n", slice_of), expected)
+    table = frame(sliced, "key at state", rows)
+    assert_rows(timeline.collapse_runs(table, "key", "at", ["state"], "n", daily), expected)
 
 
 def test_components_of_a_long_path_a_hub_and_random_edges(spark):
