@@ -13,6 +13,7 @@ from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 
 _COLUMNS = schemas.BOOKINGS.names
+_REPORTED = ["booking_id", "channel", "booked_at", "status", "rescheduled", "source_file"]
 
 
 def upsert_bookings(
@@ -22,8 +23,8 @@ def upsert_bookings(
 
     The row with the greatest `source_file` wins, and a new row on a tie, so the order in which
     files are applied does not matter. Rows without an id cannot be merged and are set aside.
-    `history` stands in for the stored table until there is one. Returns the merged rows with
-    their `change` and the number of `versions` that competed.
+    `history` stands in for the stored table until there is one. Returns each booking with its
+    kind of `change` and the number of `versions` that competed.
     """
     table = root.processed("bookings")
     set_aside = root.snapshot("processed/bookings_without_id", schemas.BOOKINGS)
@@ -41,14 +42,14 @@ def upsert_bookings(
             only_new=F.min("is_new"),
         )
         change = F.when(F.col("only_new"), "inserted").when(F.col("is_new"), "updated")
-        merged = merged.select(*_COLUMNS, change.otherwise("kept").alias("change"), "versions")
-        run_concurrently(
-            root.spark,
-            lambda: set_aside.replace(without_id.select(_COLUMNS)),
-            lambda: report.replace(merged),
-        )
-    # Last, so that rows leave the table only once they are safe in the other one.
-    table.replace(report.read().select(_COLUMNS))
+        # First, so that rows leave the table only once they are safe in the other one.
+        set_aside.replace(without_id.select(_COLUMNS))
+        with cached(merged.withColumn("change", change.otherwise("kept"))) as result:
+            run_concurrently(
+                root.spark,
+                lambda: table.replace(result.select(_COLUMNS)),
+                lambda: report.replace(result.select(*_REPORTED, "change", "versions")),
+            )
     return report.read()
 
 

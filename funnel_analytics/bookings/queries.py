@@ -20,11 +20,8 @@ def bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history, files, channel_map = load_tables(
         spark, data_dir, "bookings", "booking_files", "channel_map"
     )
-    merged = maintenance.upsert_bookings(
-        DataRoot.scratch(spark, "upsert"), transform.flatten_bookings(files, channel_map), history
-    )
-    shown = ["channel", "booked_at", "status", "rescheduled", "source_file"]
-    return merged.select("booking_id", *shown, "change", "versions")
+    new_rows = transform.flatten_bookings(files, channel_map)
+    return maintenance.upsert_bookings(DataRoot.scratch(spark, "upsert"), new_rows, history)
 
 
 def channel_remap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,368 +10,25 @@ import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import funnel_analytics
-from funnel_analytics import schemas
-from funnel_analytics.bookings import maintenance
-from funnel_analytics.bookings.transform import flatten_bookings
-from funnel_analytics.functions import paths
-from funnel_analytics.functions.documents import with_document
-from funnel_analytics.leads.changes import merge_changes
-from funnel_analytics.leads.enrichment import LeadStore
-from funnel_analytics.leads.events import lead_events
-from funnel_analytics.leads.owners import backfill_owners
-from funnel_analytics.marts.incremental import TrendMart
-from funnel_analytics.marts.rebuild import STANDARD_MARTS
-from funnel_analytics.models import cancellation, lead_scoring
-from funnel_analytics.plans import refresh
-from funnel_analytics.plans.inventory import scan_raw_files
+from funnel_analytics.commands import jobs, streams
+from funnel_analytics.commands.base import Commands, Run
 from funnel_analytics.session import create_session
-from funnel_analytics.sources import drift
-from funnel_analytics.sources.data_root import DEFAULT_DATABASE, DataRoot
-from funnel_analytics.sources.inputs import load_table, read_file_tree
-from funnel_analytics.sources.raw_files import report_on
 from funnel_analytics.sources.scratch import tidy_scratch
-from funnel_analytics.spend.pull import pull_reports
-from funnel_analytics.streaming import bookings as booking_streams
-from funnel_analytics.streaming import crm as crm_streams
-from funnel_analytics.streaming import video as video_streams
-from funnel_analytics.streaming.matching import start_view_matching
-from funnel_analytics.streaming.runner import Trigger, read_inbox
-from funnel_analytics.streaming.spend import start_spend_revisions
-from funnel_analytics.video.pages import feed_from_pages
-from funnel_analytics.video.pull import EVENTS_PER_PULL, EventStore, pull_events
-from funnel_analytics.video.snapshots import land_snapshots
-from funnel_analytics.webhooks import landing
-from funnel_analytics.webhooks.providers import CRM, SigningKeys
 
-_RAW_FOLDERS = {
-    "booking_files": paths.BOOKING_FOLDER,
-    "spend_files": paths.SPEND_FOLDER,
-    "video_files": paths.VIDEO_FOLDER,
-}
+COMMANDS = Commands()
 
 
-def _secret(path: str) -> str:
-    """Keys come from files, because a command line is visible to every user of the machine."""
-    try:
-        return Path(path).read_text(encoding="utf-8").strip()
-    except OSError as error:
-        raise argparse.ArgumentTypeError(f"cannot read {path}: {error.strerror}") from error
-
-
-_OPTIONS = {
-    "root": dict(required=True, help="folder under which the jobs keep their tables"),
-    "database": dict(default=DEFAULT_DATABASE, help="catalog database for the tables' names"),
-    "input": dict(required=True, help="folder of input tables, each as NAME.parquet"),
-    "raw-tree": dict(help="read raw files from the tree under this folder, not from input tables"),
-    "booking-key-file": dict(dest="booking_key", type=_secret, required=True, metavar="FILE"),
-    "crm-key-file": dict(dest="crm_key", type=_secret, required=True, metavar="FILE"),
-    "no-signature-check": dict(dest="check", action="store_false", help="accept unsigned requests"),
-    "delay": dict(
-        type=int, default=landing.LEAD_DELAY_SECONDS, help="seconds before a lead is due"
-    ),
-    "no-alerts": dict(dest="alerts", action="store_false", help="store leads without alerts"),
-    "as-of": dict(type=datetime.fromisoformat, help="make the tries due by then (default: now)"),
-    "from-pages": dict(action="store_true", help="read video_pages instead of video_feed"),
-    "limit": dict(type=int, default=EVENTS_PER_PULL, help="events per media and pull; 0 for all"),
-    "marts": dict(nargs="+", choices=STANDARD_MARTS, default=list(STANDARD_MARTS), metavar="MART"),
-    "held-out-from": dict(type=date.fromisoformat, required=True, help="first day to test on"),
-    "every": dict(type=int, help="seconds between batches; without it, stop once caught up"),
-    "folder": dict(required=True, help="folder of Parquet files to compact"),
-    "name": dict(required=True, help="the query; an unknown name lists all"),
-    "output": dict(help="write the result to this new Parquet folder instead of showing it"),
-}
-
-
-class Run:
-    """One invocation: its session, options, inputs and data root."""
-
-    def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
-        self.spark = spark
-        self.options = options
-
-    @property
-    def root(self) -> DataRoot:
-        """The data root named on the command line."""
-        return DataRoot(self.spark, self.options.root, self.options.database)
-
-    @property
-    def filled_root(self) -> DataRoot:
-        """The data root, for jobs that would turn a mistyped one into empty tables."""
-        if not (self.root.folder / "processed").exists():
-            raise SystemExit(f"there are no processed tables under {self.options.root}")
-        return self.root
-
-    @property
-    def clock(self) -> datetime:
-        """The moment up to which lead messages are due."""
-        return self.options.as_of or datetime.now(UTC)
-
-    @property
-    def trigger(self) -> Trigger:
-        """How often a stream looks for new input."""
-        every = self.options.every
-        return {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-
-    def table(self, name: str) -> DataFrame:
-        """An input table, or for raw files the folder tree, if one is named."""
-        if name in _RAW_FOLDERS and getattr(self.options, "raw_tree", None):
-            return read_file_tree(self.spark, self.options.raw_tree, _RAW_FOLDERS[name])
-        return load_table(self.spark, self.options.input, name)
-
-    def stream(self, name: str) -> DataFrame:
-        """An input table that is a folder, as the stream of the files that appear in it."""
-        folder = f"{self.options.input}/{name}.parquet"
-        return read_inbox(self.spark, folder, schemas.INPUT_TABLES[name])
-
-
-Job = Callable[[Run], DataFrame | StreamingQuery | None]
-_COMMANDS: dict[str, tuple[Job, list[str]]] = {}
-
-
-def _command(*options: str, root: bool = True) -> Callable[[Job], Job]:
-    def register(job: Job) -> Job:
-        shared = ["root", "database"] if root else []
-        _COMMANDS[job.__name__.strip("_").replace("_", "-")] = job, [*shared, *options]
-        return job
-
-    return register
-
-
-@_command("input", "booking-key-file", "no-signature-check")
-def _ingest_bookings(run: Run) -> DataFrame:
-    """Verify, triage and land booking requests."""
-    deliveries, options = run.table("booking_deliveries"), run.options
-    log = landing.ingest_bookings(run.root, deliveries, options.booking_key, options.check)
-    return log.groupBy("outcome").count()
-
-
-@_command("input", "crm-key-file", "no-signature-check", "delay")
-def _ingest_crm(run: Run) -> DataFrame:
-    """Verify, triage and land CRM requests, and queue their lead messages."""
-    deliveries, options = run.table("crm_deliveries"), run.options
-    log = landing.ingest_crm(run.root, deliveries, options.crm_key, options.check, options.delay)
-    return log.groupBy("outcome").count()
-
-
-@_command("input", "as-of", "no-alerts")
-def _enrich_leads(run: Run) -> DataFrame:
-    """Turn the queued lead messages that are due into leads, alerts and dead letters."""
-    store = _lead_store(run)
-    refresh.enrich_queued_leads(store, run.table("lead_owners"), run.clock)
-    return store.finished().groupBy("outcome").count()
-
-
-@_command("input", "raw-tree")
-def _pull_spend(run: Run) -> DataFrame:
-    """Land the spend reports that the polls find listed."""
-    polls = pull_reports(run.root, run.table("spend_polls"), run.table("spend_files"))
-    return polls.groupBy("status").count()
-
-
-@_command("input", "from-pages", "limit", "output")
-def _pull_video_events(run: Run) -> DataFrame:
-    """Land each tracked media's new view events and move its cursor."""
-    from_pages, limit = run.options.from_pages, run.options.limit or None
-    feed = feed_from_pages(run.table("video_pages")) if from_pages else run.table("video_feed")
-    return pull_events(run.root, feed, run.table("tracked_media"), limit)
-
-
-@_command("input")
-def _land_video_snapshots(run: Run) -> None:
-    """Land each tracked media's metadata and engagement."""
-    land_snapshots(run.root, run.table("snapshot_answers"), run.table("tracked_media"))
-
-
-@_command("input", "raw-tree")
-def _rebuild_bookings_and_spend(run: Run) -> DataFrame:
-    """Rebuild the bookings and spend tables from all raw files."""
-    tables = map(run.table, ["booking_files", "spend_files", "channel_map"])
-    return report_on(refresh.rebuild_bookings_and_spend(run.root, *tables))
-
-
-@_command("input", "raw-tree")
-def _rebuild_video_tables(run: Run) -> DataFrame:
-    """Rebuild the metadata, engagement and events tables from all raw files."""
-    return report_on(refresh.rebuild_video(run.root, run.table("video_files")), media="media_id")
-
-
-@_command("output")
-def _refresh_catalog(run: Run) -> DataFrame:
-    """Register the six processed tables by name, and profile their columns."""
-    refresh.register_processed_tables(run.filled_root)
-    return refresh.profile_processed_tables(run.root)
-
-
-@_command("marts")
-def _rebuild_marts(run: Run) -> DataFrame:
-    """Rebuild and register the marts."""
-    return _require_success(refresh.rebuild_stored_marts(run.filled_root, run.options.marts))
-
-
-@_command(
-    *("input", "raw-tree", "booking-key-file", "crm-key-file"),
-    *("no-signature-check", "as-of", "no-alerts"),
-)
-def _refresh(run: Run) -> DataFrame:
-    """Run everything, from requests and raw files to the marts."""
-    options = run.options
-    inputs, keys = refresh.Inputs.load(run.table), SigningKeys(options.booking_key, options.crm_key)
-    marts = refresh.refresh_all(run.root, inputs, keys, run.clock, options.check, options.alerts)
-    return _require_success(marts)
-
-
-@_command("input", "raw-tree")
-def _scan_raw(run: Run) -> DataFrame:
-    """Take an inventory of the raw files, and quarantine the bad ones."""
-    inventory = scan_raw_files(run.root, *map(run.table, _RAW_FOLDERS))
-    return inventory.groupBy("kind", "verdict").count()
-
-
-@_command("input", "raw-tree")
-def _upsert_bookings(run: Run) -> DataFrame:
-    """Merge raw booking events into the stored bookings, one current row per booking."""
-    new_rows = flatten_bookings(run.table("booking_files"), run.table("channel_map"))
-    merged = maintenance.upsert_bookings(run.root, new_rows, run.table("bookings"))
-    return merged.groupBy("change").count()
-
-
-@_command("input", "output")
-def _remap_channels(run: Run) -> DataFrame:
-    """Apply a corrected channel map to the stored bookings."""
-    return maintenance.remap_channels(run.root, run.table("channel_map"), run.table("bookings"))
-
-
-@_command("input")
-def _backfill_owners(run: Run) -> DataFrame:
-    """Give the stored leads a second owner lookup."""
-    filled = backfill_owners(run.root, run.filled_root.leads().read(), run.table("lead_owners"))
-    return filled.groupBy("filled_fields").count()
-
-
-@_command()
-def _merge_lead_changes(run: Run) -> DataFrame:
-    """Apply all landed CRM events to the stored leads."""
-    events = lead_events(with_document(landing.raw_bodies(run.root, CRM).read(), CRM.schema))
-    merged = merge_changes(run.root, run.filled_root.leads().read(), events)
-    return merged.groupBy("change").count()
-
-
-@_command("folder")
-def _compact_leads(run: Run) -> None:
-    """Rewrite a folder of small lead files with drifting schemas as processed/compacted_leads."""
-    drift.compact(run.options.folder, run.root.snapshot("processed/compacted_leads"), schemas.LEADS)
-
-
-@_command("input", "held-out-from")
-def _train_models(run: Run) -> None:
-    """Fit and store the cancellation and lead conversion models."""
-    leads, owners, bookings = map(run.table, ["leads", "lead_owners", "bookings"])
-    cancellation.train_cancellation_model(run.root, bookings, run.options.held_out_from)
-    lead_scoring.train_lead_model(run.root, leads, owners, bookings, run.options.held_out_from)
-
-
-@_command("input", "output")
-def _score_bookings(run: Run) -> DataFrame:
-    """Score bookings with the stored cancellation model."""
-    return cancellation.score_bookings(run.root, run.table("bookings"))
-
-
-@_command("input", "output")
-def _score_leads(run: Run) -> DataFrame:
-    """Score leads with the stored conversion model."""
-    return lead_scoring.score_leads(run.root, run.table("leads"), run.table("lead_owners"))
-
-
-@_command("input", "every", "booking-key-file", "no-signature-check")
-def _stream_bookings(run: Run) -> StreamingQuery:
-    """Land booking requests as they arrive."""
-    deliveries, options = run.stream("booking_deliveries"), run.options
-    return booking_streams.start_booking_landing(
-        deliveries, run.root, options.booking_key, options.check, run.trigger
-    )
-
-
-@_command("input", "every", "booking-key-file")
-def _stream_daily_cost(run: Run) -> StreamingQuery:
-    """Keep daily bookings and their cost current from booking requests."""
-    deliveries, channel_map = run.stream("booking_deliveries"), run.table("channel_map")
-    read_spend = run.root.processed("spend").read
-    return booking_streams.start_daily_cost(
-        deliveries, run.root, run.options.booking_key, channel_map, read_spend, run.trigger
-    )
-
-
-@_command("input", "every")
-def _stream_trend(run: Run) -> StreamingQuery:
-    """Keep the bookings trend current from raw booking files."""
-    files, mart = run.stream("booking_files"), TrendMart(run.root, run.table("bookings"))
-    return booking_streams.start_trend_refresh(files, mart, run.table("channel_map"), run.trigger)
-
-
-@_command("input", "every")
-def _stream_spend(run: Run) -> StreamingQuery:
-    """Upsert spend reports as they arrive, taking revisions."""
-    return start_spend_revisions(run.stream("spend_files"), run.root, run.trigger)
-
-
-@_command("input", "every", "crm-key-file", "no-signature-check", "delay")
-def _stream_lead_release(run: Run) -> StreamingQuery:
-    """Land CRM requests as they arrive, and release their messages as they fall due."""
-    options = run.options
-    release = crm_streams.DelayedRelease(run.root, options.crm_key, options.check, options.delay)
-    return release.start(run.stream("crm_deliveries"), run.trigger, heartbeat=bool(options.every))
-
-
-@_command("input", "every", "crm-key-file", "no-signature-check", "delay", "no-alerts")
-def _stream_leads(run: Run) -> StreamingQuery:
-    """Run CRM requests through to leads, alerts and alarms as they arrive."""
-    options, store = run.options, _lead_store(run)
-    flow = crm_streams.LeadEnrichment(
-        store, options.crm_key, lambda: run.table("lead_owners"), options.check, options.delay
-    )
-    return flow.start(run.stream("crm_deliveries"), run.trigger, heartbeat=bool(options.every))
-
-
-@_command("input", "every", "limit")
-def _stream_video_events(run: Run) -> StreamingQuery:
-    """Land new view events as pulls arrive."""
-    store = EventStore(run.root, run.table("tracked_media"), run.options.limit or None)
-    return video_streams.start_video_pull(run.stream("video_feed"), store, run.trigger)
-
-
-@_command("input", "every")
-def _stream_video_activity(run: Run) -> StreamingQuery:
-    """Keep hourly views and clicks per media current."""
-    feed = run.stream("video_feed")
-    return video_streams.start_hourly_activity(feed, run.root, trigger=run.trigger)
-
-
-@_command("input", "every")
-def _stream_video_sessions(run: Run) -> StreamingQuery:
-    """Keep viewing sessions current."""
-    return video_streams.start_sessions(run.stream("video_feed"), run.root, trigger=run.trigger)
-
-
-@_command("input", "every")
-def _stream_view_matches(run: Run) -> StreamingQuery:
-    """Match video views with the calls booked within a day, as both arrive."""
-    feed, bookings = run.stream("video_feed"), run.stream("bookings")
-    return start_view_matching(feed, bookings, run.root, run.trigger)
-
-
-@_command("name", "input", "output", root=False)
-def _query(run: Run) -> DataFrame:
+@COMMANDS.add("name", "input", "output")
+def query(run: Run) -> DataFrame:
     """Run any named query over a folder of input tables, without touching a data root."""
     known = named_queries()
     if run.options.name not in known:
-        listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in known.items())
+        listing = "\n".join(f"  {name}: {found.__doc__}" for name, found in known.items())
         raise SystemExit(f"unknown query {run.options.name!r}; there are:\n{listing}")
     return known[run.options.name](run.spark, run.options.input)
 
@@ -389,19 +46,6 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def _lead_store(run: Run) -> LeadStore:
-    store = LeadStore(run.root, run.options.alerts)
-    store.import_history(run.table("leads"))
-    return store
-
-
-def _require_success(marts: DataFrame) -> DataFrame:
-    failed = [row.mart for row in marts.where("status = 'error'").collect()]
-    if failed:
-        raise SystemExit(f"could not rebuild {', '.join(failed)}; the other marts are up to date")
-    return marts
-
-
 def _run_until_stopped(query: StreamingQuery) -> None:
     """Wait for a stream to end, or end it on Ctrl-C or a scheduler's SIGTERM."""
     interrupted = threading.Event()
@@ -420,11 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or write what it returns."""
     parser = argparse.ArgumentParser(prog="funnel_analytics", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, (job, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+    for group in (jobs.COMMANDS, streams.COMMANDS, COMMANDS):
+        group.declare(commands.add_parser)
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics import schemas
 from funnel_analytics.functions.times import HOUR_SECONDS, seconds_between
-from funnel_analytics.leads.owners import OWNER_FIELDS, current_leads, read_current_leads
+from funnel_analytics.leads.owners import OWNER_FIELDS, read_current_leads, replace_current_leads
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.operators.timeline import collapse_runs
 from funnel_analytics.sources.data_root import DataRoot
@@ -46,10 +45,8 @@ def merge_changes(root: DataRoot, stored: DataFrame, events: DataFrame) -> DataF
             F.when(~changed, "kept").when(known, "updated").otherwise("inserted").alias("change"),
         )
     )
-    report = root.snapshot("audit/lead_changes")
-    report.replace(merged)
-    current_leads(root).replace(report.read().select(schemas.LEADS.names))
-    return report.read()
+    reported = ["display_name", "status_label", "changed_at", "change"]
+    return replace_current_leads(root, merged, "lead_changes", reported)
 
 
 def status_periods(events: DataFrame) -> DataFrame:

@@ -106,8 +106,10 @@ def settle(
     ).select("delivery_id", "failure")
 
     def finds_lead(attempt: Column) -> Column:
+        """Whether the lead is stored once this try is over, which ends the message."""
         this_try = F.struct(policy.time_of(attempt).alias("tried_at"), "delivery_id")
-        return F.col("stored") | (this_try >= F.struct("winner.tried_at", "winner.delivery_id"))
+        winning_try = F.struct("winner.tried_at", "winner.delivery_id")
+        return F.col("stored") | (F.isnotnull("winner") & (this_try >= winning_try))
 
     made = F.coalesce("closing_attempt", F.array_max("open_attempts"), "attempts")
     outcome = (
@@ -120,13 +122,7 @@ def settle(
         look_up(messages, winners, "lead_id", "left")
         .join(last_failures, "delivery_id", "left")
         .withColumn("open_attempts", policy.open_attempts(clock))
-        .withColumn(
-            "closing_attempt",
-            F.when(
-                F.col("stored") | F.isnotnull("winner"),
-                F.array_min(F.filter("open_attempts", finds_lead)),
-            ),
-        )
+        .withColumn("closing_attempt", F.array_min(F.filter("open_attempts", finds_lead)))
         .withColumns({"attempts": made, "outcome": outcome})
     )
     outcome = F.col("outcome")

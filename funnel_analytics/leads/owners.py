@@ -12,6 +12,7 @@ from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import plus_seconds
 from funnel_analytics.operators.joins import look_up
 from funnel_analytics.operators.ranking import latest_per_key
+from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize
 from funnel_analytics.sources.tables import SnapshotTable
@@ -33,6 +34,20 @@ def read_current_leads(root: DataRoot, stored: DataFrame) -> DataFrame:
     return current.unionByName(stored.join(current, "lead_id", "left_anti"))
 
 
+def replace_current_leads(
+    root: DataRoot, leads: DataFrame, job: str, reported: Sequence[str]
+) -> DataFrame:
+    """Store `leads` as the current ones, and their `reported` columns as the job's audit table."""
+    report = root.snapshot(f"audit/{job}")
+    with cached(leads):
+        run_concurrently(
+            root.spark,
+            lambda: current_leads(root).replace(leads.select(schemas.LEADS.names)),
+            lambda: report.replace(leads.select("lead_id", *reported)),
+        )
+    return report.read()
+
+
 def latest_owners(owners: DataFrame) -> DataFrame:
     """Each lead's newest owner document. A version replaces earlier ones whole."""
     return latest_per_key(owners, ["lead_id"], ["available_at"]).drop("available_at")
@@ -53,7 +68,7 @@ def owners_as_of(leads: DataFrame, owners: DataFrame, at: str) -> DataFrame:
 def backfill_owners(root: DataRoot, stored: DataFrame, owners: DataFrame) -> DataFrame:
     """Fill the owner fields that the first lookup came too early for; no alert is raised.
 
-    A value that is already there always stays. Returns the leads with their `filled_fields`.
+    A value that is already there always stays. Returns those fields and `filled_fields`.
     """
     documents = latest_owners(owners).select("lead_id", F.struct(*OWNER_FIELDS).alias("latest"))
     fillers = {
@@ -66,10 +81,7 @@ def backfill_owners(root: DataRoot, stored: DataFrame, owners: DataFrame) -> Dat
         .withColumns({name: F.coalesce(filler, name) for name, filler in fillers.items()})
         .select(*schemas.LEADS.names, "filled_fields")
     )
-    report = root.snapshot("audit/owner_backfill")
-    report.replace(filled)
-    current_leads(root).replace(report.read().select(schemas.LEADS.names))
-    return report.read()
+    return replace_current_leads(root, filled, "owner_backfill", [*OWNER_FIELDS, "filled_fields"])
 
 
 def owner_coverage(leads: DataFrame) -> DataFrame:

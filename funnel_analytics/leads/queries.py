@@ -53,23 +53,18 @@ def owner_lookup_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_owner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stored leads a second owner lookup; one row per lead with what was filled."""
     leads, documents = load_tables(spark, data_dir, "leads", "lead_owners")
-    filled = owners.backfill_owners(DataRoot.scratch(spark, "owner-backfill"), leads, documents)
-    return filled.select("lead_id", *owners.OWNER_FIELDS, "filled_fields")
+    return owners.backfill_owners(DataRoot.scratch(spark, "owner-backfill"), leads, documents)
 
 
 def leads_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the CRM's create, update and delete events to the stored leads."""
-    merged = changes.merge_changes(
-        DataRoot.scratch(spark, "lead-merge"),
-        load_table(spark, data_dir, "leads"),
-        lead_events(accepted(load_requests(spark, data_dir, CRM))),
-    )
-    return merged.select("lead_id", "display_name", "status_label", "changed_at", "change")
+    stored, events = load_table(spark, data_dir, "leads"), _events(spark, data_dir)
+    return changes.merge_changes(DataRoot.scratch(spark, "lead-merge"), stored, events)
 
 
 def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's status periods."""
-    return changes.status_periods(lead_events(accepted(load_requests(spark, data_dir, CRM))))
+    return changes.status_periods(_events(spark, data_dir))
 
 
 def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +72,10 @@ def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_transitions(materialize(lead_status_history(spark, data_dir), "periods"))
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lead_events(accepted(load_requests(spark, data_dir, CRM)))
+
+
 def _enrich(spark: SparkSession, data_dir: str, documents: DataFrame) -> LeadStore:
     deliveries, history = load_tables(spark, data_dir, "crm_deliveries", "leads")
     store = LeadStore(DataRoot.scratch(spark, "enrichment"))

@@ -67,7 +67,7 @@ class Catalog:
         If the files disagree on a type, with each other or with `declared`, the name points to a
         conformed copy. A folder without files leaves an earlier entry as it is.
         """
-        if drift.parquet_files(self._spark, path).isEmpty():
+        if not drift.has_files(self._spark, path):
             return
         merged = drift.read_mergeable(self._spark, path)
         kinds = {field.name: field.dataType for field in declared or []}

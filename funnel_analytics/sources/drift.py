@@ -6,11 +6,14 @@ that differ by columns, but not by types, so such files are read in groups and t
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,13 +22,18 @@ from funnel_analytics.functions.text import quoted
 from funnel_analytics.sources.filesystem import Folder
 from funnel_analytics.sources.tables import SnapshotTable, empty_table
 
+_MAX_LOADED_BYTES = 256 << 20
+
 
 def parquet_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `path` of every Parquet file under a folder; no file is opened."""
-    if not Folder(spark, path).exists():
-        return empty_table(spark, T.StructType().add("path", "string"))
+    """The Parquet files under a folder. They are only opened if their `content` is selected."""
     listing = spark.read.format("binaryFile")
-    return listing.load(path, recursiveFileLookup=True, pathGlobFilter="*.parquet").select("path")
+    return listing.load(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is any Parquet file under the folder."""
+    return Folder(spark, path).exists() and not parquet_files(spark, path).isEmpty()
 
 
 def read_mergeable(spark: SparkSession, path: str) -> DataFrame | None:
@@ -72,23 +80,36 @@ def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
 
     # Nested and self-contained, so that executors need nothing installed beyond PyArrow.
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-        from urllib.parse import quote
-
-        from pyarrow import parquet
+        def layout(path: str, footer: bytes | None) -> str:
+            uri = re.sub("^s3[an]:", "s3:", quote(path, "/:@"))
+            schema = parquet.read_schema(uri if footer is None else pa.BufferReader(footer))
+            return repr([(field.name, field.type) for field in schema])
 
         for batch in batches:
-            uris = (re.sub("^s3[an]:", "s3:", quote(p, "/:@")) for p in batch["path"].to_pylist())
-            layouts = [repr([(f.name, f.type) for f in parquet.read_schema(uri)]) for uri in uris]
-            yield pa.record_batch({"path": batch["path"], "layout": pa.array(layouts, pa.string())})
+            layouts = pa.array([layout(**file) for file in batch.to_pylist()], pa.string())
+            yield pa.record_batch({"path": batch["path"], "layout": layouts})
 
-    footers = parquet_files(spark, path).mapInArrow(fingerprint, "path string, layout string")
+    layouts = _footers(spark, path).mapInArrow(fingerprint, "path string, layout string")
     groups: dict[int, list[str]] = defaultdict(list)
-    for file, layout in footers.select("path", F.xxhash64("layout")).collect():
+    for file, layout in layouts.select("path", F.xxhash64("layout")).collect():
         groups[layout].append(file)
     return [groups[layout] for layout in sorted(groups)]
 
 
+def _footers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `footer`, or null for one too large to load, which PyArrow must open itself.
+
+    Going through Spark works on every file system, and with the credentials, that Spark has.
+    """
+    files = parquet_files(spark, path)
+    # A file ends with its footer, the footer's length in four little-endian bytes, and four more.
+    backwards = F.hex(F.substring("content", -8, 4))
+    length = F.conv(F.regexp_replace(backwards, "(..)(..)(..)(..)", "$4$3$2$1"), 16, 10).cast("int")
+    is_small = F.col("length") <= _MAX_LOADED_BYTES
+    small = files.where(is_small).select("path", F.substr("content", -length - 8).alias("footer"))
+    return small.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
+
+
 def _common_type(kinds: set[T.DataType]) -> T.DataType:
     kinds = kinds - {T.NullType()}
     if len(kinds) == 1:

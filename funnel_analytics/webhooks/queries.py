@@ -9,7 +9,7 @@ from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.webhooks import audits, landing
-from funnel_analytics.webhooks.providers import BOOKING, CRM, Provider, SigningKeys
+from funnel_analytics.webhooks.providers import PROVIDERS, Provider, SigningKeys
 from funnel_analytics.webhooks.triage import triage
 
 # The made-up keys that the sample tables are signed with.
@@ -71,7 +71,7 @@ def raw_landing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     _ingest_both(root, data_dir, require_signature=True)
     booking, crm = (
         landing.read_raw_layer(root, provider).withColumn("provider", F.lit(provider.name))
-        for provider in (BOOKING, CRM)
+        for provider in PROVIDERS
     )
     return booking.union(crm).select("provider", "dt", "entity_id", "delivery_id", "writes", "body")
 
@@ -89,7 +89,7 @@ def webhook_signature_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def _triage_both(spark: SparkSession, data_dir: str, require_signature: bool) -> DataFrame:
     booking, crm = (
         load_requests(spark, data_dir, provider, require_signature).drop("document")
-        for provider in (BOOKING, CRM)
+        for provider in PROVIDERS
     )
     return booking.union(crm)
 

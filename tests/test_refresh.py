@@ -8,12 +8,14 @@ import pytest
 from pyarrow import parquet
 
 from funnel_analytics.cli import main
+from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.marts.rebuild import STANDARD_MARTS
 from funnel_analytics.plain_sql import statement
 from funnel_analytics.plans import refresh
 from funnel_analytics.sources.data_root import REBUILT_TABLES, DataRoot
 from funnel_analytics.sources.inputs import load_table
 from funnel_analytics.streaming.video import read_hourly_activity
+from funnel_analytics.webhooks.providers import PROVIDERS
 from funnel_analytics.webhooks.queries import SAMPLE_KEYS
 from tests import test_leads
 from tests.builders import (
@@ -28,6 +30,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stopping_before
+from tests.odd_tables import OddTables
 
 
 def run_job(root: DataRoot, job: str, *options: str | Path) -> None:
@@ -120,15 +123,60 @@ def test_scanning_a_folder_tree_quarantines_bad_files(root, tmp_path):
 
 
 def test_a_stream_job_takes_what_has_arrived_and_stops(root, tmp_path):
-    inbox = tmp_path / "video_feed.parquet"
-    inbox.mkdir()
+    feed = tmp_path / "video_feed.parquet"
+    feed.mkdir()
     for number, keys in enumerate(["ab", "bc"]):
         views = arrow_table("video_feed", [view(key, at()) for key in keys])
-        parquet.write_table(views, inbox / f"{number}.parquet")
+        parquet.write_table(views, feed / f"{number}.parquet")
         run_job(root, "stream-video-activity", "--input", tmp_path)
     assert_rows(read_hourly_activity(root), [("m", at(), 3, 0)])
 
 
+@pytest.fixture(scope="module")
+def inbox(tmp_path_factory) -> Path:
+    """Odd input tables as folders, which batch jobs and streams can both read, and the keys."""
+    folder = tmp_path_factory.mktemp("inbox")
+    for name, rows in OddTables(seed=4).all().items():
+        (folder / f"{name}.parquet").mkdir()
+        parquet.write_table(arrow_table(name, rows), folder / f"{name}.parquet/1.parquet")
+    for provider in PROVIDERS:
+        (folder / provider.name).write_text(SAMPLE_KEYS.of(provider))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("job", "key", "output"),
+    [
+        ("upsert-bookings", None, "processed/bookings"),
+        ("remap-channels", None, "processed/bookings"),
+        ("backfill-owners", None, "processed/current_leads"),
+        ("merge-lead-changes", None, "processed/current_leads"),
+        ("stream-bookings", "booking", "raw/booking_events"),
+        ("stream-daily-cost", "booking", "marts/live_daily_cost_per_booking"),
+        ("stream-trend", None, "state/trend_ledger"),
+        ("stream-spend", None, "processed/revised_spend"),
+        ("stream-lead-release", "crm", "queue/released_leads"),
+        ("stream-leads", "crm", "outbox/lead_alerts"),
+        ("stream-video-events", None, "raw/video_events"),
+        ("stream-video-sessions", None, "marts/live_sessions"),
+        ("stream-view-matches", None, "marts/live_view_matches"),
+    ],
+)
+def test_a_command_fills_its_table(spark, root, inbox, job, key, output):
+    LeadStore(root).import_history(load_table(spark, str(inbox), "leads"))
+    inputs = [] if job == "merge-lead-changes" else ["--input", inbox]
+    run_job(root, job, *inputs, *([f"--{key}-key-file", inbox / key] if key else []))
+    assert not spark.read.parquet(root.path(output)).isEmpty()
+
+
+def test_models_are_trained_once_and_then_score(spark, root, inbox, tmp_path):
+    run_job(root, "train-models", "--input", inbox, "--held-out-from", "2026-08-05")
+    for name in ("bookings", "leads"):
+        run_job(root, f"score-{name}", "--input", inbox, "--output", tmp_path / name)
+        scored = spark.read.parquet(str(tmp_path / name))
+        assert scored.count() == load_table(spark, str(inbox), name).count()
+
+
 def test_a_query_runs_by_name(spark, samples, tmp_path):
     data_dir, output = str(samples / "sf0.001"), str(tmp_path / "result")
     main(["query", "--name", "utm_quality", "--input", data_dir, "--output", output])

@@ -147,6 +147,12 @@ def test_compaction_reconciles_columns_and_types(root, drifted):
     assert len(list(drifted.rglob("*.parquet"))) == 3
 
 
+def test_large_files_are_told_apart_without_loading_them(spark, drifted, monkeypatch):
+    monkeypatch.setattr(drift, "_MAX_LOADED_BYTES", 0)
+    leads = drift.read_drifted(spark, str(drifted)).select("lead_id", "lead_owner")
+    assert_rows(leads, [("a", ""), ("b", None), ("c", None)])
+
+
 def test_a_folder_is_one_table_however_its_files_differ(spark, root, drifted):
     Catalog(root).register_folder("leads", str(drifted))
     assert [table.name for table in spark.catalog.listTables(root.database)] == ["leads"]
