@@ -13,6 +13,8 @@ from funnel_analytics.sources.scratch import materialize
 
 # Up to 2^14 hashes per audience: exact below that, and a standard error of 0.8% above.
 _SKETCH_BITS = 14
+# Every scan task makes a sketch per audience. They are merged in two steps, over this many tasks.
+_MERGE_TASKS = 256
 
 
 def contacts(owners: DataFrame, feed: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -61,8 +63,10 @@ def audience_overlap(bookings: DataFrame, feed: DataFrame) -> DataFrame:
     sketches = materialize(
         people.toDF("audience", "email")
         .dropna()
+        .groupBy("audience", F.spark_partition_id() % _MERGE_TASKS)
+        .agg(F.theta_sketch_agg("email", _SKETCH_BITS).alias("sketch"))
         .groupBy("audience")
-        .agg(F.theta_sketch_agg("email", _SKETCH_BITS).alias("sketch")),
+        .agg(F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch")),
         "audiences",
     )
     union_size = F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS))

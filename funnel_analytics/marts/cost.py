@@ -24,18 +24,16 @@ def cost_by_channel(bookings: DataFrame, spend: DataFrame, spend_once: bool = Fa
 
     With `spend_once` there is also `idle_spend`, that of days without any booking.
     """
-    # A booking's repeats collapse first, so the join meets at most one row per booking and day.
-    repeats = _dated(bookings).groupBy(*SPEND_KEY, "booking_id").agg(F.count("*").alias("rows"))
-    booked_days = repeats.groupBy(SPEND_KEY).agg(F.sum("rows").alias("rows"))
+    booked_days = _dated(bookings).groupBy(SPEND_KEY).agg(F.count("*").alias("rows"))
     charges = F.lit(1) if spend_once else F.coalesce("rows", F.lit(1))
     amounts = spend.join(booked_days, SPEND_KEY, "left").select(
         "channel",
         (F.col("spend") * charges).alias("charged"),
         F.when(F.isnull("rows"), F.col("spend")).alias("idle"),
     )
-    paid_for = look_up(repeats, spend, SPEND_KEY, "left_semi").select("channel", "booking_id")
+    paid_for = look_up(_dated(bookings), spend, SPEND_KEY, "left_semi")
     totals = (
-        amounts.unionByName(paid_for, allowMissingColumns=True)
+        amounts.unionByName(paid_for.select("channel", "booking_id"), allowMissingColumns=True)
         .groupBy("channel")
         .agg(
             F.sum("charged").alias("total_spend"),

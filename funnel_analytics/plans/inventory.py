@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.bookings.transform import judge_events
@@ -13,21 +12,20 @@ from funnel_analytics.functions.paths import is_json_file, path_day, path_media_
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.spend.transform import judge_reports
-from funnel_analytics.video.transform import NAME_PREFIXES, is_kind, judge_kind
+from funnel_analytics.video.transform import file_kind, judge_files
 
 
 def scan_raw_files(
     root: DataRoot, booking_files: DataFrame, spend_files: DataFrame, video_files: DataFrame
 ) -> DataFrame:
     """Store each file's kind, path values and verdict, and quarantine bad files with their body."""
-    is_video_kind = reduce(or_, map(is_kind, NAME_PREFIXES))
     parts = [
-        _labelled("booking_files", "booking", judge_events(booking_files)),
-        _labelled("spend_files", "spend", judge_reports(spend_files)),
-        *(_labelled("video_files", kind, judge_kind(video_files, kind)) for kind in NAME_PREFIXES),
+        _labelled("booking_files", judge_events(booking_files), F.lit("booking")),
+        _labelled("spend_files", judge_reports(spend_files), F.lit("spend")),
+        _labelled("video_files", judge_files(video_files), F.col("kind")),
         _ignored("booking_files", booking_files.where(~is_json_file())),
         _ignored("spend_files", spend_files.where(~is_json_file())),
-        _ignored("video_files", video_files.where(~is_video_kind)),
+        _ignored("video_files", video_files.where(file_kind().isNull())),
     ]
     verdict = F.col("verdict")
     judged = reduce(DataFrame.union, parts).select(
@@ -51,11 +49,11 @@ def scan_raw_files(
     return inventory.read()
 
 
-def _labelled(origin: str, kind: str, judged: DataFrame) -> DataFrame:
-    labels = F.lit(origin).alias("origin"), F.lit(kind).alias("kind")
+def _labelled(origin: str, judged: DataFrame, kind: Column) -> DataFrame:
+    labels = F.lit(origin).alias("origin"), kind.alias("kind")
     return judged.select(*labels, "source_file", "verdict", "body")
 
 
 def _ignored(origin: str, files: DataFrame) -> DataFrame:
     unread = files.withColumns({"verdict": F.lit("ignored"), "body": F.lit(None)})
-    return _labelled(origin, "other", unread)
+    return _labelled(origin, unread, F.lit("other"))

@@ -26,7 +26,7 @@ class Backfill:
         self._staged, self._inbox = self._folder / "staged", self._folder / "inbox"
 
         shares = [(batch + 1) / batches for batch in range(batches)]
-        count, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares, 1000)).first()
+        count, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
         passed = (F.when(position > end, 1).otherwise(0) for end in (ends or [])[:-1])
         parted = rows.withColumn("part", sum(passed, F.lit(0)))
         parted.write.partitionBy("part").parquet(self._staged.path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.operators.timeline import collapse_runs
 from funnel_analytics.sources.raw_files import readable
 from funnel_analytics.video.open_schema import distinct_fields, field, number_of
-from funnel_analytics.video.transform import NAME_PREFIXES, judge_kind, top_level_members
+from funnel_analytics.video.transform import judge_files, top_level_members
 
 _MEDIA_DAY = ["media_id", "dt"]
 _VERSIONED = ["name", "type", "duration", "status"]
@@ -63,13 +61,12 @@ def daily_plays(engagement: DataFrame) -> DataFrame:
 
 def field_inventory(files: DataFrame) -> DataFrame:
     """Which top-level fields and types each kind of video file holds, how often, and since when."""
-    by_kind = (judge_kind(files, kind).withColumn("kind", F.lit(kind)) for kind in NAME_PREFIXES)
     is_empty = F.when(F.col("type") == "string", F.col("text") == "").otherwise(
         F.col("text").isin("[]", "{}")
     )
     members = F.flatten(F.transform(top_level_members(), distinct_fields))
     return (
-        readable(reduce(DataFrame.union, by_kind))
+        readable(judge_files(files))
         .withColumn("dt", path_day())
         .select("kind", "dt", F.inline(members))
         .groupBy("kind", F.col("key").alias("field"), F.col("type").alias("json_type"))

@@ -10,6 +10,8 @@ from funnel_analytics.sources.data_root import DataRoot
 
 # 2^14 registers: at most 8 KB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
+# One task merges the summaries of all partitions, so their number must not grow with the feed.
+_MAX_SUMMARIES = 8192
 
 
 def store_viewer_sketches(root: DataRoot, feed: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def heavy_visitors(feed: DataFrame, share: float = 0.001) -> DataFrame:
     those are then counted, so the many light visitors never reach a shuffle.
     """
     visits = feed.select("visitor_key").where(F.isnotnull("visitor_key"))
-    summary = visits.freqItems(["visitor_key"], share / 2)
+    summary = visits.coalesce(_MAX_SUMMARIES).freqItems(["visitor_key"], share / 2)
     candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
     counts = (
         visits.join(F.broadcast(candidates), F.col("visitor_key") == F.col("candidate"), "left")

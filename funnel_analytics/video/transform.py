@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +38,18 @@ NAME_PREFIXES = {"metadata": "metadata", "engagement": "engagement", "events": "
 _FROM_PATH = ["media_id", "source_file"]
 
 
-def is_kind(kind: str) -> Column:
-    """Whether the file's name makes it one of that kind."""
-    return is_json_file(NAME_PREFIXES[kind])
+def file_kind(kinds: Iterable[str] = NAME_PREFIXES) -> Column:
+    """Which of the `kinds` a file's name makes it; null if none."""
+    return F.coalesce(*(F.when(is_json_file(NAME_PREFIXES[kind]), kind) for kind in kinds))
 
 
-def judge_kind(files: DataFrame, kind: str) -> DataFrame:
-    """The files of one kind, each with its `verdict`."""
+def judge_files(files: DataFrame, kinds: Collection[str] = NAME_PREFIXES) -> DataFrame:
+    """The files of the given `kinds`, each with its `kind` and `verdict`, from one scan."""
     one, many = is_object(), is_object_array()
-    well_shaped = {"metadata": one, "engagement": one | many, "events": many}[kind]
-    return with_verdict(with_json_type(files.where(is_kind(kind))), well_shaped)
+    shapes = {"metadata": one, "engagement": one | many, "events": many}
+    well_shaped = F.coalesce(*(F.when(F.col("kind") == kind, shapes[kind]) for kind in kinds))
+    named = files.withColumn("kind", file_kind(kinds)).where(F.isnotnull("kind"))
+    return with_verdict(with_json_type(named), well_shaped)
 
 
 def top_level_members() -> Column:
@@ -59,7 +61,7 @@ def top_level_members() -> Column:
 def parse_metadata(files: DataFrame) -> DataFrame:
     """One row per metadata file, that is per media and day, with its `verdict`."""
     return (
-        judge_kind(files, "metadata")
+        judge_files(files, ["metadata"])
         .withColumn("document", evaluated_once(parse("body", METADATA_DOCUMENT)))
         .select(
             path_media_id().alias("media_id"),
@@ -82,13 +84,14 @@ def parse_engagement(files: DataFrame) -> DataFrame:
     def flatten(members: Column) -> Column:
         return leaf_fields(F.filter(members, lambda member: ~member["key"].isin(_FROM_PATH)))
 
-    return _with_records(judge_kind(files, "engagement"), F.transform(top_level_members(), flatten))
+    records = F.transform(top_level_members(), flatten)
+    return _with_records(judge_files(files, ["engagement"]), records)
 
 
 def parse_events(files: DataFrame) -> DataFrame:
     """One row per events file, with its `verdict` and its `records`."""
     events = F.transform(top_level_members(), distinct_fields)
-    return _with_records(judge_kind(files, "events"), events)
+    return _with_records(judge_files(files, ["events"]), events)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:

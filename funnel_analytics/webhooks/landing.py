@@ -127,7 +127,7 @@ def read_raw_layer(root: DataRoot, provider: Provider) -> DataFrame:
     """The raw layer as its readers see it: the last body per entity and day, and its `writes`."""
     return latest_per_key(
         raw_bodies(root, provider).read(),
-        ["dt", "entity_id", "source_file"],
+        ["entity_id", "dt", "source_file"],
         ["received_at", "delivery_id"],
         writes=F.count("*"),
     )
