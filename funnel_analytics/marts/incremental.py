@@ -28,8 +28,9 @@ class TrendMart:
         self.table = root.mart("live_bookings_trend")
         self.ledger = root.batches("state/trend_ledger", _LEDGER)
         self._history = history
-        daily = daily_bookings(history).withColumn("added_bookings", F.lit(0).cast("long"))
-        self.table.replace(with_running_total(daily), label="history")
+        if not self.table.exists():
+            daily = daily_bookings(history).withColumn("added_bookings", F.lit(0).cast("long"))
+            self.table.replace(with_running_total(daily))
 
     def add(self, bookings: DataFrame, label: str | None = None) -> None:
         """Count the rows whose raw file is not counted yet. Late rows correct their own date."""

@@ -31,6 +31,9 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 # A lead is sometimes entered just after its call was booked.
 _ENTRY_LAG_MICROS = HOUR_MICROS
 _TRAINING_SHARE = 0.8
+_FEATURES = ["same_name", "name_and_gap"]
+# Shortening a text costs its length squared. Longer ones are no names, and only match if equal.
+_LONGEST_NAME = 200
 
 
 def match_leads(
@@ -40,11 +43,13 @@ def match_leads(
 
     The model is stored with its precision and recall on the newest fifth of the leads with one.
     """
-    found = materialize(_candidates(leads, owners, bookings), "name-candidates")
+    people = materialize(_named_leads(leads, owners), "named-leads")
+    booked = materialize(_named_bookings(bookings), "named-bookings")
+    found = materialize(_candidates(people, booked), "name-candidates")
     known = found.where(F.isnotnull("same_person"))
     (cutoff,) = known.agg(F.percentile("lead_day", _TRAINING_SHARE)).first()
     is_training = F.col("lead_day") <= F.lit(cutoff)
-    model = fit_classifier(known.where(is_training), ["same_name", "evidence"], "same_person")
+    model = fit_classifier(known.where(is_training), _FEATURES, "same_person")
 
     def best(candidates: DataFrame) -> DataFrame:
         order = ["match_probability", -F.abs("hours_to_book"), "booking_id"]
@@ -60,49 +65,58 @@ def match_leads(
     )
     ModelStore(root, MODEL_NAME).save(model, quality)
     matches = best(found.where("NOT has_email")).where(accepted)
-    evidence = ["same_name", "hours_to_book", "match_probability"]
+    evidence = ["lead_name", "invitee_name", "hours_to_book", "match_probability"]
     return matches.select("lead_id", "booking_id", "invitee_email", *evidence)
 
 
-def _candidates(leads: DataFrame, owners: DataFrame, bookings: DataFrame) -> DataFrame:
-    """For each lead, its next booking under the same name and under each shortening of it."""
+def _named_leads(leads: DataFrame, owners: DataFrame) -> DataFrame:
     documents = latest_owners(owners.select("lead_id", "available_at", "lead_email"))
     created = F.unix_micros(F.coalesce(parse_instant(F.col("date_created")), "processed_at"))
     email = F.coalesce(email_key("latest_email"), email_key("lead_email"))
-    people = leads.join(documents.toDF("lead_id", "latest_email"), "lead_id", "left").select(
+    return leads.join(documents.toDF("lead_id", "latest_email"), "lead_id", "left").select(
         _names_in("display_name"), "lead_id", created.alias("created"), email.alias("email")
     )
-    booked = current_bookings(
-        bookings, "invitee_name", "booked_at", email_key("invitee_email").alias("email")
-    ).select(_names_in("invitee_name"), F.struct("booked_at", "booking_id", "email").alias("next"))
-    people, booked = materialize(people, "named-leads"), materialize(booked, "named-bookings")
+
+
+def _named_bookings(bookings: DataFrame) -> DataFrame:
+    email = email_key("invitee_email").alias("email")
+    return (
+        current_bookings(bookings, "invitee_name", "booked_at", email)
+        .select("*", _names_in("invitee_name"))
+        .select("name", F.struct("booked_at", "booking_id", "email", "name").alias("next"))
+    )
+
+
+def _candidates(people: DataFrame, booked: DataFrame) -> DataFrame:
+    """For each lead, its next booking under the same name and under each shortening of it."""
     shared = materialize(_shared_keys(people, booked), "name-keys")
 
     def under_keys(rows: DataFrame, at: Column) -> DataFrame:
-        own = rows.withColumns({"name_key": F.xxhash64("name", "name"), "same_name": F.lit(True)})
-        alike = rows.join(shared, "name").withColumn("same_name", F.lit(False))
-        return own.unionByName(alike).withColumn("at", at).drop("name")
+        whole = rows.withColumn("name_key", F.xxhash64("name", F.lit("unshortened")))
+        return whole.unionByName(rows.join(shared, "name")).withColumn("at", at)
 
     # Times are negated, so that "at or before" on the timeline means from then on.
     probes = under_keys(people, _ENTRY_LAG_MICROS - F.col("created"))
     facts = under_keys(booked, -F.unix_micros("next.booked_at"))
     hours = (F.unix_micros("next.booked_at") - F.col("created")) / HOUR_MICROS
+    same_name = F.col("name") == F.col("next.name")
     return (
         join_as_of(probes, facts, ["name_key"], "at", {"next": F.min})
         .where(hours <= CONVERSION_DAYS * 24)
-        .groupBy("lead_id", "created", "email", "next")
-        .agg(F.max("same_name").alias("same_name"))
         .select(
             "lead_id",
             F.floor(F.col("created") / DAY_MICROS).alias("lead_day"),
             "next.booking_id",
+            F.col("name").alias("lead_name"),
+            F.col("next.name").alias("invitee_name"),
             F.col("next.email").alias("invitee_email"),
-            "same_name",
             hours.alias("hours_to_book"),
-            F.concat_ws(" ", "same_name", F.floor(F.log2(F.abs(hours) + 1))).alias("evidence"),
+            same_name.alias("same_name"),
+            F.concat_ws(" ", same_name, F.floor(F.log2(F.abs(hours) + 1))).alias("name_and_gap"),
             F.isnotnull("email").alias("has_email"),
             (F.col("email") == F.col("next.email")).alias("same_person"),
         )
+        .distinct()
     )
 
 
@@ -118,7 +132,7 @@ def _shared_keys(people: DataFrame, booked: DataFrame) -> DataFrame:
     # The position after the last letter drops nothing, which meets names with one letter more.
     shortenings = F.transform(F.sequence(F.lit(1), F.length("name") + 1), without_letter)
     names = people.select("name").union(booked.select("name")).distinct()
-    names = names.withColumn("name_id", F.xxhash64("name"))
+    names = names.where(F.length("name") <= _LONGEST_NAME).withColumn("name_id", F.xxhash64("name"))
     return (
         names.select("name_id", F.explode(F.array_distinct(shortenings)).alias("name_key"))
         .withColumn("names", F.count("*").over(Window.partitionBy("name_key")))

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,14 @@ class _PublishedTable:
         return bool(self._paths())
 
     def follow(self, source: BatchTable, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Write `derive(batch)` for every batch of `source` that this table has not yet seen.
+        """Write `derive(batch)` for each batch of `source` after the last that this table has seen.
 
         A stop between writing the source and writing this table heals on the next call.
         """
         seen = set(self.labels())
-        for label in source.labels():
-            if label not in seen:
-                self._publish(derive(source.read([label])), label)
+        unseen = list(takewhile(lambda label: label not in seen, reversed(source.labels())))
+        for label in reversed(unseen):
+            self._publish(derive(source.read([label])), label)
 
     def _paths(self) -> dict[str, str]:
         names = self.folder.names(self._prefix)
@@ -71,22 +72,23 @@ class _PublishedTable:
         rows.write.parquet(path)
 
     def _publish(self, rows: DataFrame, label: str | None, skip_empty: bool = False) -> bool:
-        spark, published = self.folder.spark, self._paths()
-        if label in published:
+        if label is not None and label in self.labels():
             return False
+        spark = self.folder.spark
         staging = TemporaryFolder(spark, f"{self.folder.path}/_staging", "write")
         try:
             self._write(rows, staging.path)
             if skip_empty and spark.read.schema(rows.schema).parquet(staging.path).isEmpty():
                 return False
-            staging.move_to(self.folder / self._next_name(list(published.values()), label))
+            staging.move_to(self.folder / self._next_name(label))
         finally:
             staging.discard()
         self.schema = rows.schema
         return True
 
-    def _next_name(self, paths: list[str], label: str | None) -> str:
-        last = int(paths[-1].rsplit(f"/{self._prefix}", 1)[1].split("-")[0]) if paths else 0
+    def _next_name(self, label: str | None) -> str:
+        names = self.folder.names(self._prefix)
+        last = int(names[-1].removeprefix(self._prefix).split("-")[0]) if names else 0
         return f"{self._prefix}{last + 1:09d}-{label or uuid.uuid4().hex[:12]}"
 
 

@@ -17,6 +17,8 @@ from funnel_analytics.functions.times import parse_instant
 MAX_COLUMNS = 1000
 OVERFLOW_COLUMN = "_other_fields"
 
+_PARSER_MAX_DEPTH = 1000
+
 
 def field(name: str) -> Column:
     """One of a record's `fields`, with its `type` and `text`; null if the record lacks it."""
@@ -63,7 +65,8 @@ def leaf_fields(members: Column) -> Column:
 
     # A record cannot nest deeper than it has opening braces.
     braces = F.regexp_count(F.concat_ws("", members["text"]), F.lit(r"\{"))
-    return F.aggregate(F.array_repeat(F.lit(0), braces), members, descend, distinct_fields)
+    levels = F.array_repeat(F.lit(0), F.least(braces, F.lit(_PARSER_MAX_DEPTH)))
+    return F.aggregate(levels, members, descend, distinct_fields)
 
 
 def widen(

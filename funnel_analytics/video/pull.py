@@ -90,6 +90,8 @@ def landed_event_files(root: DataRoot) -> DataFrame:
     name = F.format_string("events_%02d%02d%02d", *clock)
     path = F.format_string(VIDEO_PATH, "media_id", F.col("dt").cast("string"), name)
     event = F.struct(*schemas.VIDEO_FEED.names).dropFields("pulled_at", "http_status")
+    # JSON has no NaN, and as text it would turn the whole column into text.
+    event = event.withField("percent_viewed", F.nanvl("percent_viewed", F.lit(None)))
     body = F.to_json(F.array(event), JSON_TIME_FORMAT)
     return landed_events(root).read().select(path.alias("source_file"), body.alias("body"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -141,6 +142,16 @@ def test_weeks_can_keep_their_year_and_slots_can_follow_the_meeting(tables):
     assert_rows(unscheduled, [(None, None, 7)])
 
 
+def test_expiring_superseded_versions_counts_nothing_again(spark, root):
+    history = table(spark, "bookings", BOOKINGS[:2])
+    for rows in (BOOKINGS[2:4], BOOKINGS[4:6], BOOKINGS[6:]):
+        mart = TrendMart(root, history)
+        mart.add(table(spark, "bookings", rows))
+        for version in mart.table.superseded():
+            shutil.rmtree(version.removeprefix("file:"))
+    assert_rows(mart.table.read().drop("added_bookings"), EXPECTED["bookings_trend_over_time"])
+
+
 def test_the_incremental_trend_equals_a_full_rebuild(spark, root):
     history = table(spark, "bookings", BOOKINGS[4:6])
     with_history = TrendMart(root, history)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 import pytest
@@ -72,7 +73,10 @@ def test_separately_scheduled_jobs_hand_their_tables_on(spark, root, tmp_path):
             ("m", at(), "metadata", '{"name": "Demo"}'),
             ("m", at(), "engagement", '{"n": 2}'),
         ],
-        video_feed=[view("e1", at(microseconds=7), tags=[]), view("e2", None)],
+        video_feed=[
+            view("e1", at(microseconds=7), tags=[]),
+            view("e2", None, percent_viewed=math.nan),
+        ],
     )
     (tmp_path / "booking.key").write_text(SAMPLE_KEYS.booking + "\n")
     (tmp_path / "crm.key").write_text(SAMPLE_KEYS.crm)
@@ -95,6 +99,7 @@ def test_separately_scheduled_jobs_hand_their_tables_on(spark, root, tmp_path):
     assert_rows(stored("cost_per_booking_by_channel"), [(FACEBOOK, 80.0, 1, 80.0)])
     assert_rows(stored("leads").where("lead_id != 'known'"), test_leads.LEADS)
     assert_rows(stored("media_metadata").select("media_id", "name"), [("m", "Demo")])
+    assert "percent_viewed" not in stored("video_events").columns
     assert_rows(stored("media_engagement").select("n"), [(2,)])
     assert_rows(
         stored("video_events").select("media_id", "event_key", "received_at", "tags"),
