@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.bookings.channels import TRACKED_CHANNELS, channel_from_name
+from funnel_analytics.operators.joins import with_grand_total
 
 _OCTET = r"(25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _IP_ADDRESS = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
@@ -54,7 +55,8 @@ def campaign_field_quality(
         .otherwise("other")
     )
     kinds = bookings.groupBy(kind.alias("kind")).agg(F.count("*").alias("n_rows"))
-    return kinds.withColumn("share", F.col("n_rows") / kinds.agg(F.sum("n_rows")).scalar())
+    share = (F.col("n_rows") / F.col("total")).alias("share")
+    return with_grand_total(kinds, "n_rows", "total").select("kind", "n_rows", share)
 
 
 def rule_usage(attributed: DataFrame) -> DataFrame:

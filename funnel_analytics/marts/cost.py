@@ -14,7 +14,7 @@ from funnel_analytics.bookings.channels import source_of
 from funnel_analytics.bookings.transform import current_bookings
 from funnel_analytics.functions.times import month_start, utc_date
 from funnel_analytics.leads.events import lead_day
-from funnel_analytics.operators.calendar import all_days
+from funnel_analytics.operators.calendar import with_missing_days
 from funnel_analytics.operators.joins import look_up
 from funnel_analytics.spend.transform import SPEND_KEY
 
@@ -135,13 +135,11 @@ def daily_funnel(bookings: DataFrame, spend: DataFrame, leads: DataFrame) -> Dat
         spend.select(F.col("date").alias("day"), "spend")
         .unionByName(created, allowMissingColumns=True)
         .unionByName(booked, allowMissingColumns=True)
-        .where(F.isnotnull("day"))
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
     return (
-        all_days(active_days, "day")
-        .join(active_days, "day", "left")
+        with_missing_days(active_days, "day")
         .fillna(0)
         .withColumn("cost_per_lead", F.try_divide("spend", "leads"))
         .withColumn("cost_per_paid_booking", F.try_divide("spend", "paid_bookings"))

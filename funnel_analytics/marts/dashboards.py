@@ -10,7 +10,7 @@ from funnel_analytics.bookings.transform import current_bookings
 from funnel_analytics.functions.text import email_key, non_empty
 from funnel_analytics.functions.times import month_start, seconds_between, utc_date
 from funnel_analytics.marts.volume import daily_bookings
-from funnel_analytics.operators.calendar import all_days_per_key
+from funnel_analytics.operators.calendar import with_missing_days
 from funnel_analytics.operators.ranking import top_per_group
 
 
@@ -94,10 +94,8 @@ def source_calendar(bookings: DataFrame) -> DataFrame:
 
     `observed` tells a day with booking rows from one that was filled in with zero.
     """
-    daily = daily_bookings(bookings).where(F.isnotnull("booking_date"))
     return (
-        all_days_per_key(daily, "source", "booking_date")
-        .join(daily, ["source", "booking_date"], "left")
+        with_missing_days(daily_bookings(bookings), "booking_date", per="source")
         .withColumn("observed", F.isnotnull("bookings"))
         .fillna(0, "bookings")
     )

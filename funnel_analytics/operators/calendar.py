@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def all_days(rows: DataFrame, day: str) -> DataFrame:
-    """One row per date from the least to the greatest value of the column `day`."""
-    return _span(rows, day).select(F.explode("days").alias(day))
-
-
-def all_days_per_key(rows: DataFrame, key: str, day: str) -> DataFrame:
-    """Those dates once for each distinct value of `key`."""
-    keys = rows.select(key).distinct().withColumn("days", _span(rows, day).scalar())
-    return keys.select(key, F.explode("days").alias(day))
-
-
-def _span(rows: DataFrame, day: str) -> DataFrame:
-    return rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+from funnel_analytics.sources.scratch import materialize
+
+
+def with_missing_days(daily: DataFrame, day: str, per: str | None = None) -> DataFrame:
+    """Add a row of nulls for each date that is missing between the overall first and last `day`.
+
+    With `per`, every value of that column gets the whole calendar. Rows without a day are dropped.
+    """
+    # Stored, or each use below would scan again the large tables that these few rows sum up.
+    daily = materialize(daily.where(F.isnotnull(day)), "days")
+    span = daily.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    keys = [] if per is None else [per]
+    if keys:
+        span = daily.select(keys).distinct().withColumn("days", span.scalar())
+    calendar = span.select(*keys, F.explode("days").alias(day))
+    return calendar.join(daily, [*keys, day], "left")

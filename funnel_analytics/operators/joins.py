@@ -1,8 +1,9 @@
-"""Joins of many rows with one row per key, where one key may have most of the many."""
+"""Bringing aggregates back to the rows that they describe."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -15,3 +16,12 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str)
     forget that partitioning. If `per_key` turns out small, it is still broadcast instead.
     """
     return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+
+
+def with_grand_total(few_rows: DataFrame, column: str, total: str) -> DataFrame:
+    """Add the sum of `column` over all rows, of which there must be a bounded number.
+
+    A subquery would compute the rows, and so scan the table behind them, a second time.
+    """
+    packed = few_rows.agg(F.collect_list(F.struct("*")).alias("_rows"), F.sum(column).alias(total))
+    return packed.select(F.inline("_rows"), total)

@@ -16,8 +16,6 @@ RUNTIME_SETTINGS: dict[str, str | int] = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Rows here compress well and cost much to parse or write, so a megabyte is a lot of work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -37,17 +35,24 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session, leaving alone any that its owner has chosen."""
-    settings, cores = dict(RUNTIME_SETTINGS), spark.sparkContext.defaultParallelism
-    # Listing a table takes one task per core instead of one per day.
-    settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = 2 * cores
+    settings = RUNTIME_SETTINGS | (_single_machine_settings(spark) if is_local(spark) else {})
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _single_machine_settings(spark: SparkSession) -> dict[str, str | int]:
+    """Task counts that suit a few cores; Spark's defaults are meant for a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.shuffle.partitions": 2 * cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Rows here compress well and cost much to parse or write, so a megabyte is a lot of work.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+
+
 def derived_session(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
     """A session like `spark` but for `settings`, which other users of `spark` never notice."""
     derived = spark.newSession()

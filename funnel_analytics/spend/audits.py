@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnel_analytics.functions.paths import path_day
 from funnel_analytics.functions.times import month_start
-from funnel_analytics.operators.calendar import all_days
+from funnel_analytics.operators.calendar import with_missing_days
 from funnel_analytics.spend.transform import RECORD_ORDER, SPEND_KEY, spend_records
 
 
@@ -23,8 +23,7 @@ def report_gaps(reports: DataFrame) -> DataFrame:
     coverage = coverage.agg(F.min(path_day()).alias("covered_on"))
     problem = F.get(F.lit(["missing", "unreadable", "empty"]), F.coalesce("quality", F.lit(0)))
     return (
-        all_days(best, "day")
-        .join(best, "day", "left")
+        with_missing_days(best, "day")
         .select("day", problem.alias("problem"))
         .where(F.isnotnull("problem"))
         .join(coverage, "day", "left")

@@ -36,6 +36,7 @@ def lost_events(
     )
     chances = (
         listings.where(F.isnotnull("event_key"))
+        .distinct()
         .join(pulls, PULL_KEY)
         .select(*listings.columns, "failed", reason.alias("reason"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.times import utc_date, week_start
+from funnel_analytics.operators.joins import with_grand_total
 from funnel_analytics.sources.data_root import DataRoot
 
 # 2^14 registers: at most 8 KB per sketch, and a standard error of 0.8%.
@@ -56,6 +57,6 @@ def heavy_visitors(feed: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.col("candidate").alias("visitor_key"))
         .agg(F.count("*").alias("estimated_rows"))
     )
-    return counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar()).where(
+    return with_grand_total(counts, "estimated_rows", "total_rows").where(
         F.isnotnull("visitor_key") & (F.col("estimated_rows") / F.col("total_rows") >= share)
     )
