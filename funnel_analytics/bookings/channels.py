@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnel_analytics.functions.documents import objects_at
 from funnel_analytics.functions.text import strip_white_space
+from funnel_analytics.schemas import ANSWER
 
 # The paid channels that tracking fields may name, and the source of a booking without a channel.
 TRACKED_CHANNELS = ("facebook_paid_ads", "youtube_paid_ads", "tiktok_paid_ads")
@@ -44,7 +46,7 @@ def tracking_rules(tracked: Sequence[str] = TRACKED_CHANNELS) -> dict[str, Colum
         asked = entry["question"].rlike("(?i)channel|source")
         return F.when(asked, if_tracked(strip_white_space(entry["answer"])))
 
-    answers = F.col("document.payload.questions_and_answers")
+    answers = objects_at("payload.questions_and_answers", ANSWER)
     return {
         "utm_campaign": if_tracked(F.col("document.payload.tracking.utm_campaign")),
         "utm_source": if_tracked(F.col("document.payload.tracking.utm_source")),

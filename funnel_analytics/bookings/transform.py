@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
 from funnel_analytics.bookings.channels import TRACKED_CHANNELS, tracking_rules
-from funnel_analytics.functions.documents import is_object, is_object_or_null, with_document
+from funnel_analytics.functions.documents import (
+    is_object,
+    is_object_or_null,
+    objects_at,
+    with_document,
+)
 from funnel_analytics.functions.paths import is_json_file
 from funnel_analytics.functions.text import url_id
 from funnel_analytics.functions.times import parse_instant
@@ -40,7 +45,7 @@ def parse_events(files: DataFrame, tracked: Sequence[str] = TRACKED_CHANNELS) ->
     def meeting(field: str) -> Column:
         return invitee(f"scheduled_event.{field}")
 
-    host = F.get(meeting("event_memberships"), 0)
+    host = F.get(objects_at("payload.scheduled_event.event_memberships", schemas.HOST), 0)
     rules = tracking_rules(tracked)
     first_rule = F.coalesce(*(F.when(F.isnotnull(name), name) for name in rules))
     events = judge_events(files).withColumns(rules)

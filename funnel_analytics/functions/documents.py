@@ -16,6 +16,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 # The types of JSON value by the character that opens them; numbers have the remaining ones.
@@ -69,6 +70,19 @@ def is_object_or_null(path: str) -> Column:
     return F.isnotnull(f"document.{path}") | F.get_json_object("body", f"$.{path}").isNull()
 
 
+def objects_at(path: str, element: DataType) -> Column:
+    """A list of objects in `document`, in which an element that is no object is null.
+
+    Spark gives up the whole list over one such element, so only then is it read again one by one.
+    """
+    texts = parse(F.get_json_object("body", f"$.{path}"), "array<string>")
+
+    def read(text: Column) -> Column:
+        return F.when(text.startswith("{"), parse(text, element))
+
+    return F.coalesce(f"document.{path}", F.transform(texts, read))
+
+
 def has_key(path: str, key: str) -> Column:
     """Whether the body's object at `path` has the key, even if only with a JSON null."""
     return F.array_contains(F.json_object_keys(F.get_json_object("body", f"$.{path}")), key)

@@ -46,6 +46,8 @@ VIDEO_FEED = struct(
 )
 
 # The parts of the providers' JSON documents that the jobs read.
+ANSWER = struct(question=STRING, answer=STRING)
+HOST = struct(user_email=STRING, user_name=STRING)
 BOOKING_EVENT = struct(
     payload=struct(
         id=STRING,
@@ -58,13 +60,13 @@ BOOKING_EVENT = struct(
         rescheduled=BOOLEAN,
         old_invitee=STRING,
         tracking=struct(utm_campaign=STRING, utm_source=STRING),
-        questions_and_answers=T.ArrayType(struct(question=STRING, answer=STRING)),
+        questions_and_answers=T.ArrayType(ANSWER),
         scheduled_event=struct(
             name=STRING,
             event_type=STRING,
             start_time=STRING,
             end_time=STRING,
-            event_memberships=T.ArrayType(struct(user_email=STRING, user_name=STRING)),
+            event_memberships=T.ArrayType(HOST),
         ),
     )
 )

@@ -55,6 +55,17 @@ def test_a_mistyped_detail_does_not_cost_the_rest_of_a_booking(spark):
     )
 
 
+def test_a_stray_list_element_does_not_cost_the_other_elements(spark):
+    event = booking_event(
+        "b",
+        questions_and_answers=["text", [], {"question": "Channel?", "answer": TIKTOK}],
+        scheduled_event={"event_memberships": [{"user_name": "Host"}, 7]},
+    )
+    raw, channel_map = files(spark, {"1.json": event}), table(spark, "channel_map")
+    bookings = transform.flatten_bookings(raw, channel_map)
+    assert_rows(bookings.select("channel", "employee_name"), [(TIKTOK, "Host")])
+
+
 def test_bad_files_are_recorded_and_an_empty_result_keeps_the_table(spark, root):
     # Corrupted on purpose.
     bad = {"cut.json": '{"payload":', "list.json": [], "text.json": {"payload": {"tracking": "{}"}}}

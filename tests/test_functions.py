@@ -48,6 +48,28 @@ def test_only_one_strict_json_value_has_a_type(spark):
     assert dict(rows_of(documents.with_json_type(bodies))) == valid | dict.fromkeys(invalid)
 
 
+def test_strictness_agrees_with_the_standard_library_on_corrupted_text(spark):
+    random = Random(1)
+
+    def corrupted() -> str:
+        letters = list('{"a":[1,2.5e3,{"b":"x\\n\\u00e9"}],"c":null,"d":true}')
+        for _ in range(random.choice([1, 1, 2, 3])):
+            start = random.randrange(len(letters) + 1)
+            letters[start : start + random.randrange(2)] = random.choice('{}[],:"\\ \n0-.e\'x')
+        return "".join(letters)
+
+    def is_json(body: str) -> bool:
+        try:
+            json.loads(body)
+        except ValueError:
+            return False
+        return True
+
+    bodies = frame(spark, "body", [(corrupted(),) for _ in range(5000)])
+    for body, json_type in rows_of(documents.with_json_type(bodies)):
+        assert (json_type is not None) == is_json(body), body
+
+
 def test_members_tell_a_value_from_text_that_looks_like_it(spark):
     body = json.dumps([{"n": 1, "s": "1", "o": {}, "q": "{}", "é": "ü🌱", "z": None}])
     ((members,),) = evaluate(spark, documents.object_members(F.col("x")), [body]).values()
