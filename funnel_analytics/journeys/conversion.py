@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnel_analytics.bookings.channels import source_of
@@ -14,7 +14,6 @@ from funnel_analytics.functions.times import utc_date, week_start
 from funnel_analytics.leads.events import lead_day
 from funnel_analytics.leads.owners import with_latest_owner
 from funnel_analytics.operators.joins import look_up
-from funnel_analytics.operators.timeline import join_as_of
 
 CONVERSION_DAYS = 30
 
@@ -37,29 +36,38 @@ def first_bookings(
 
     `details` are passed through from the lead's row and its latest owner document.
     """
-    # Days are negated, so that "at or before" on the timeline means on or after the lead's day.
-    probes = with_latest_owner(leads, owners).select(
-        "lead_id",
-        lead_day().alias("lead_date"),
-        F.struct(*details).alias("details"),
-        email_key("lead_email").alias("email"),
-        (-F.unix_date(lead_day())).alias("at"),
+
+    def block(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (within_days + 1))
+
+    # An email's booking day answers the lead dates since its previous one, so no two overlap. The
+    # block in the join key keeps a lead from being compared with more than two months of them.
+    previous_day = F.lag("day").over(Window.partitionBy("invitee").orderBy("day"))
+    since = F.greatest(F.date_add(previous_day, 1), F.date_sub("day", within_days))
+    answers = (
+        invitee_bookings(bookings)
+        .groupBy(F.col("email").alias("invitee"), utc_date("booked_at").alias("day"))
+        .agg(F.min(F.struct("booked_at", "booking_id", "source")).alias("first"))
+        .withColumn("since", since)
+        .withColumn("block", F.explode(F.sequence(block("since"), block("day"))))
     )
-    booked = invitee_bookings(bookings).withColumns(
-        {
-            "at": -F.unix_date(utc_date("booked_at")),
-            "next": F.struct("booked_at", "booking_id", "source"),
-        }
+    answered = (
+        (email_key("lead_email") == F.col("invitee"))
+        & (block("lead_date") == F.col("block"))
+        & F.col("lead_date").between(F.col("since"), F.col("day"))
     )
-    wait = F.datediff(utc_date("next.booked_at"), "lead_date")
-    converted = wait <= within_days
-    return join_as_of(probes, booked, ["email"], "at", {"next": F.min}).select(
-        "lead_id",
-        "lead_date",
-        "details.*",
-        F.when(converted, F.col("next.booking_id")).alias("booking_id"),
-        F.when(converted, F.col("next.source")).alias("source"),
-        F.when(converted, wait).alias("days_to_book"),
+    return (
+        with_latest_owner(leads, owners)
+        .withColumn("lead_date", lead_day())
+        .join(answers, answered, "left")
+        .select(
+            "lead_id",
+            "lead_date",
+            *details,
+            "first.booking_id",
+            "first.source",
+            F.datediff("day", "lead_date").alias("days_to_book"),
+        )
     )
 
 
