@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+_SALTS = 64
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str) -> DataFrame:
@@ -18,6 +19,39 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str)
     return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def salts_in_use(spread_by: str) -> Column:
+    """An aggregate for `salted_look_up`: one bit for each salt that a key's rows have."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
+    return F.bit_or(bit).alias("_salts")
+
+
+def salted_look_up(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str, spread_by: str
+) -> DataFrame:
+    """Join so that a hot key's rows go to 64 tasks, however few bytes they take.
+
+    `per_key` carries `salts_in_use(spread_by)` of these rows, and is repeated only for those salts,
+    so a key with one row costs no more than in a plain join. Spark splits further where needed.
+    """
+    keys = [on] if isinstance(on, str) else on
+    in_use = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.bit_get("_salts", salt) == 1)
+    repeated = per_key.withColumn("_salt", F.explode(in_use)).drop("_salts")
+    salted = rows.withColumn("_salt", _salt(spread_by))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, others: DataFrame, on: str | list[str], how: str, spread_by: str
+) -> DataFrame:
+    """`salted_look_up` for any `others`, at the price of one more pass over the keys of `rows`."""
+    salts = rows.groupBy(on).agg(salts_in_use(spread_by))
+    return salted_look_up(rows, look_up(others, salts, on, "inner"), on, how, spread_by)
+
+
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int")
+
+
 def with_grand_total(few_rows: DataFrame, column: str, total: str) -> DataFrame:
     """Add the sum of `column` over all rows, of which there must be a bounded number.
 
