@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnel_analytics.llm import languages, licenses, mixing, quality_classifier, quality_rules
+from funnel_analytics.llm import (
+    decontamination,
+    html_extraction,
+    languages,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    toxicity,
+)
 from funnel_analytics.llm.frames import in_fold, read_table
 
 
@@ -16,6 +27,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score_quality(docs, model).select(*_verdict(0.5))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without its menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.fit_block_labeller(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document when sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
@@ -24,6 +42,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocated.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words lie in benchmark passages, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names, and how much they restrict its reuse."""
     scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -67,6 +98,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by its neighbours among two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, _training_labels(spark, data_dir))
+    evidence = F.to_json("evidence").alias("evidence")
+    return toxicity.score_toxicity(docs, model).select(*_verdict(0.7), evidence)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes that also occur elsewhere."""
+    found = repeats.find_repeats(read_table(spark, data_dir, "documents"))
+    nothing = F.lit(0).cast("long")
+    n_removed = F.aggregate("spans", nothing, lambda n, span: n + span["stop"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and whether it is the one of them that stays."""
+    classes = near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
 def _label_held_out() -> Column:
     return in_fold(3, 1)
 
