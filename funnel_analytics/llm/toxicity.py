@@ -1,8 +1,9 @@
 """Toxicity as the vote of the nearest labelled examples, which double as its evidence.
 
-Over all words, the nearest documents are those on the same topic, whatever their tone. So the
-TF-IDF vectors span only the words that set toxic examples apart, chosen by a likelihood-ratio test.
-Within that space, cosines and neighbours are exact.
+Over all words, the nearest documents are those on the same topic, whatever their tone. So only the
+words that set toxic examples apart, by a likelihood-ratio test, get a TF-IDF dimension that texts
+share. Every other word adds a unit dimension of its own, which matches nothing but makes a stray
+insult count for less in a long text. In that space, cosines and neighbours are exact.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from funnel_analytics.llm.block_max import BlockMaxIndex, SparseVectors
 from funnel_analytics.llm.frames import labelled_texts
 from funnel_analytics.llm.probminhash import Bags
 from funnel_analytics.llm.texts import Texts, map_texts, tally_texts
-from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.sources.scratch import materialize, tidy_scratch
 
 _FAMILY_SHINGLE_WORDS = 5
 _VERDICT = "score double, evidence array<struct<doc_id long, label int, cosine double>>"
@@ -28,7 +29,7 @@ _VERDICT = "score double, evidence array<struct<doc_id long, label int, cosine d
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """Unit TF-IDF vectors over a fixed set of words, with `1 + ln n` for a word found `n` times."""
+    """The shared dimensions of unit TF-IDF vectors, with `1 + ln n` for a word found `n` times."""
 
     words: arrays.HashSet
     idf: np.ndarray
@@ -39,7 +40,7 @@ class Vectorizer:
         cells, counts = np.unique(words.owner_at(at) << 32 | terms, return_counts=True)
         text, terms = cells >> 32, cells & 0xFFFFFFFF
         weights = (1 + np.log(counts)) * self.idf[terms]
-        norms = np.sqrt(np.bincount(text, weights**2))
+        norms = np.sqrt(words.counts + np.bincount(text, weights**2 - counts, len(texts)))
         return SparseVectors(terms, weights / norms[text], np.bincount(text, minlength=len(texts)))
 
 
@@ -60,7 +61,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    neighbours: int = 15,
+    neighbours: int = 25,
     max_examples: int = 30_000,
     max_words: int = 8192,
     min_lift: float = 8.0,
@@ -71,12 +72,13 @@ def fit_toxicity_model(
     others. Their document frequencies come from all of `docs`. Null labels are ignored. Without
     such words, or examples, every text scores the smoothed share of toxic examples.
     """
-    examples = _one_per_family(labelled_texts(docs, labels, label, max_examples))
-    examples = materialize(examples, "toxicity-examples")
-    words = arrays.HashSet(_telling_words(examples, max_words, min_lift))
-    vectorizer = Vectorizer(words, _inverse_document_frequencies(docs, words))
+    with tidy_scratch(docs.sparkSession):
+        examples = _one_per_family(labelled_texts(docs, labels, label, max_examples))
+        examples = materialize(examples, "toxicity-examples")
+        words = arrays.HashSet(_telling_words(examples, max_words, min_lift))
+        vectorizer = Vectorizer(words, _inverse_document_frequencies(docs, words))
+        doc_ids, outcomes, vectors = _fetch_vectors(examples, vectorizer)
 
-    doc_ids, outcomes, vectors = _fetch_vectors(examples, vectorizer)
     index = BlockMaxIndex(vectors, len(words))
     nearest, cosines = index.search(vectors, neighbours + 1)
     others = nearest != np.arange(len(vectors))[:, None]
@@ -111,9 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _votes(nearest: np.ndarray, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The toxic share of the neighbours' weight. One extra vote against keeps far ones modest."""
-    weights = cosines**2
-    return (weights * np.append(labels, 0)[nearest]).sum(1) / (weights.sum(1) + 1)
+    """The toxic share of the neighbours' cosines. One extra vote against keeps far ones modest."""
+    return (cosines * np.append(labels, 0)[nearest]).sum(1) / (cosines.sum(1) + 1)
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
