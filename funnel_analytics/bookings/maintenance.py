@@ -9,7 +9,7 @@ from funnel_analytics import schemas
 from funnel_analytics.bookings.transform import with_mapped_channel
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import latest_per_key
-from funnel_analytics.session import cached, run_concurrently
+from funnel_analytics.session import cached
 from funnel_analytics.sources.data_root import DataRoot
 
 _COLUMNS = schemas.BOOKINGS.names
@@ -29,11 +29,15 @@ def upsert_bookings(
     table = root.processed("bookings")
     set_aside = root.snapshot("processed/bookings_without_id", schemas.BOOKINGS)
     report = root.snapshot("audit/booking_upserts")
-    stored = table.read_or(history).select(_COLUMNS).union(set_aside.read())
+    stored, stored_aside = (
+        rows.select(*_COLUMNS, F.lit(False).alias("is_new"))
+        for rows in (table.read_or(history), set_aside.read())
+    )
 
     with cached(new_rows.select(*_COLUMNS, F.lit(True).alias("is_new"))) as incoming:
-        rows = stored.withColumn("is_new", F.lit(False)).union(incoming)
-        without_id = latest_per_key(rows.where(F.isnull("booking_id")), ["source_file"], ["is_new"])
+        rows = stored.union(incoming)
+        without_id = rows.where(F.isnull("booking_id")).union(stored_aside)
+        without_id = latest_per_key(without_id, ["source_file"], ["is_new"])
         merged = latest_per_key(
             rows.where(F.isnotnull("booking_id")),
             ["booking_id"],
@@ -42,14 +46,11 @@ def upsert_bookings(
             only_new=F.min("is_new"),
         )
         change = F.when(F.col("only_new"), "inserted").when(F.col("is_new"), "updated")
-        # First, so that rows leave the table only once they are safe in the other one.
-        set_aside.replace(without_id.select(_COLUMNS))
         with cached(merged.withColumn("change", change.otherwise("kept"))) as result:
-            run_concurrently(
-                root.spark,
-                lambda: table.replace(result.select(_COLUMNS)),
-                lambda: report.replace(result.select(*_REPORTED, "change", "versions")),
-            )
+            report.replace(result.select(*_REPORTED, "change", "versions"))
+            # In this order, so that rows leave the table only once they are safe in the other one.
+            set_aside.replace(without_id.select(_COLUMNS))
+            table.replace(result.select(_COLUMNS))
     return report.read()
 
 
@@ -61,15 +62,18 @@ def remap_channels(
     A page that is not in the map keeps its channel, since the tracking fields that may have given
     it are not stored. `history` stands in for the stored table until there is one.
     """
-    table = root.processed("bookings")
+    table, report = root.processed("bookings"), root.snapshot("audit/channel_remaps")
     mapped = with_mapped_channel(table.read_or(history), channel_map)
-    corrected = mapped.withColumn("channel", F.coalesce("mapped_channel", "channel"))
-    table.replace(corrected.select(_COLUMNS))
     changed = F.isnotnull("mapped_channel") & ~F.col("mapped_channel").eqNullSafe(F.col("channel"))
-    return mapped.where(changed).select(
-        "source_file",
-        "booking_id",
-        utc_date("booked_at").alias("booking_date"),
-        F.col("channel").alias("old_channel"),
-        F.col("mapped_channel").alias("new_channel"),
+    report.replace(
+        mapped.where(changed).select(
+            "source_file",
+            "booking_id",
+            utc_date("booked_at").alias("booking_date"),
+            F.col("channel").alias("old_channel"),
+            F.col("mapped_channel").alias("new_channel"),
+        )
     )
+    corrected = mapped.withColumn("channel", F.coalesce("mapped_channel", "channel"))
+    table.replace(corrected.select(_COLUMNS))
+    return report.read()

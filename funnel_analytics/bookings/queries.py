@@ -5,8 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnel_analytics.bookings import audits, maintenance, scheduling, transform
+from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
+from funnel_analytics.sources.raw_files import overlay
+from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.webhooks.providers import BOOKING
+from funnel_analytics.webhooks.queries import load_requests
+from funnel_analytics.webhooks.triage import accepted
+
+
+def load_bookings_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking's current channel and time, from the history, raw files and requests alike."""
+    history, files, channel_map = load_tables(
+        spark, data_dir, "bookings", "booking_files", "channel_map"
+    )
+    order = ["received_at", "delivery_id"]
+    requests = accepted(load_requests(spark, data_dir, BOOKING)).select(*files.columns, *order)
+    landed = materialize(latest_per_key(requests, ["source_file"], order), "booking-requests")
+    new_rows = transform.flatten_bookings(overlay(files, landed), channel_map)
+    return transform.current_of_both(history, new_rows, "channel", "booked_at")
 
 
 def booking_transform(spark: SparkSession, data_dir: str) -> DataFrame:

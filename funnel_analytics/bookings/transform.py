@@ -118,3 +118,13 @@ def current_bookings(bookings: DataFrame, *columns: str | Column) -> DataFrame:
         "booking_id", "source_file", *columns
     )
     return latest_per_key(versions, ["booking_id"], ["source_file"]).drop("source_file")
+
+
+def current_of_both(stored: DataFrame, new_rows: DataFrame, *columns: str) -> DataFrame:
+    """Like `current_bookings` over two tables, keeping `source_file`. On a tie the new row wins."""
+    older, newer = (
+        rows.select("booking_id", "source_file", *columns, F.lit(is_new).alias("is_new"))
+        for is_new, rows in enumerate((stored, new_rows))
+    )
+    versions = older.union(newer).where(F.isnotnull("booking_id"))
+    return latest_per_key(versions, ["booking_id"], ["source_file", "is_new"]).drop("is_new")

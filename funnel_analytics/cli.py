@@ -6,7 +6,6 @@ import argparse
 import importlib
 import inspect
 import logging
-import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -14,7 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-import funnel_analytics
 from funnel_analytics.commands import jobs, streams
 from funnel_analytics.commands.base import Commands, Run
 from funnel_analytics.session import create_session
@@ -22,6 +20,8 @@ from funnel_analytics.sources.scratch import tidy_scratch
 
 COMMANDS = Commands()
 
+_SUBJECTS = "bookings journeys leads marts models plans spend streaming video webhooks".split()
+
 
 @COMMANDS.add("name", "input", "output")
 def query(run: Run) -> DataFrame:
@@ -34,12 +34,10 @@ def query(run: Run) -> DataFrame:
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of a session and an input folder in every package's `queries` module."""
+    """The functions of a session and an input folder in every subject's `queries` module."""
     found = {}
-    for entry in pkgutil.walk_packages(funnel_analytics.__path__, "funnel_analytics."):
-        if not entry.name.endswith(".queries"):
-            continue
-        module = importlib.import_module(entry.name)
+    for subject in _SUBJECTS:
+        module = importlib.import_module(f"funnel_analytics.{subject}.queries")
         for name, member in inspect.getmembers(module, inspect.isfunction):
             if member.__module__ == module.__name__ and not name.startswith(("_", "load_")):
                 found[name] = member

@@ -12,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnel_analytics import schemas
 from funnel_analytics.functions import paths
+from funnel_analytics.leads import owner_documents
 from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.marts.rebuild import STANDARD_MARTS
 from funnel_analytics.sources.data_root import DEFAULT_DATABASE, DataRoot
-from funnel_analytics.sources.inputs import load_table, read_file_tree
+from funnel_analytics.sources.inputs import load_table
+from funnel_analytics.sources.trees import read_file_tree
 from funnel_analytics.streaming.runner import Trigger, read_inbox
+from funnel_analytics.video.combined_pull import PAGES_PER_PULL
 from funnel_analytics.video.pull import EVENTS_PER_PULL
 from funnel_analytics.webhooks.landing import LEAD_DELAY_SECONDS
 
@@ -46,7 +49,8 @@ _OPTIONS = {
     "delay": dict(type=int, default=LEAD_DELAY_SECONDS, help="seconds before a lead is due"),
     "no-alerts": dict(dest="alerts", action="store_false", help="store leads without alerts"),
     "as-of": dict(type=datetime.fromisoformat, help="make the tries due by then (default: now)"),
-    "from-pages": dict(action="store_true", help="read video_pages instead of video_feed"),
+    "owner-folder": dict(help="look owners up in this folder's LEAD_ID.json files"),
+    "pages": dict(type=int, default=PAGES_PER_PULL, help="pages of events per media and pull"),
     "limit": dict(type=int, default=EVENTS_PER_PULL, help="events per media and pull; 0 for all"),
     "marts": dict(nargs="+", choices=STANDARD_MARTS, default=list(STANDARD_MARTS), metavar="MART"),
     "held-out-from": dict(type=date.fromisoformat, required=True, help="first day to test on"),
@@ -98,6 +102,17 @@ class Run:
         folder = f"{self.options.input}/{name}.parquet"
         return read_inbox(self.spark, folder, schemas.INPUT_TABLES[name])
 
+    def owners(self) -> DataFrame:
+        """The owners for new leads, from the table or a folder; none if that cannot be opened."""
+
+        def read() -> DataFrame:
+            if not self.options.owner_folder:
+                return self.table("lead_owners")
+            documents = owner_documents.documents_in_folder(self.spark, self.options.owner_folder)
+            return owner_documents.owners_from_documents(documents)
+
+        return owner_documents.open_owners(self.spark, read)
+
     def lead_store(self) -> LeadStore:
         """The root's leads, which start out as those of the input table."""
         store = LeadStore(self.root, self.options.alerts)

@@ -8,21 +8,22 @@ from funnel_analytics import schemas
 from funnel_analytics.bookings import maintenance
 from funnel_analytics.bookings.transform import flatten_bookings
 from funnel_analytics.commands.base import RAW_FOLDERS, Commands, Run
-from funnel_analytics.functions.documents import with_document
-from funnel_analytics.leads import owners
-from funnel_analytics.leads.changes import merge_changes
-from funnel_analytics.leads.events import lead_events
+from funnel_analytics.leads import current, redrive
 from funnel_analytics.models import cancellation, lead_scoring
 from funnel_analytics.plans import refresh as steps
+from funnel_analytics.plans import scheduled
 from funnel_analytics.plans.inventory import scan_raw_files
+from funnel_analytics.plans.restore import restore_names
 from funnel_analytics.sources import drift
 from funnel_analytics.sources.raw_files import report_on
 from funnel_analytics.spend.pull import pull_reports
-from funnel_analytics.video.pages import feed_from_pages
-from funnel_analytics.video.pull import pull_events
+from funnel_analytics.video.combined_pull import pull_media
+from funnel_analytics.video.pull import EventStore, pull_events
+from funnel_analytics.video.recovery import recover_lost_events
 from funnel_analytics.video.snapshots import land_snapshots
 from funnel_analytics.webhooks import landing
-from funnel_analytics.webhooks.providers import CRM, SigningKeys
+from funnel_analytics.webhooks.providers import BOOKING, CRM, SigningKeys
+from funnel_analytics.webhooks.replay import replay_refused
 
 COMMANDS = Commands("root", "database")
 
@@ -43,14 +44,45 @@ def ingest_crm(run: Run) -> DataFrame:
     return log.groupBy("outcome").count()
 
 
-@COMMANDS.add("input", "as-of", "no-alerts")
+@COMMANDS.add("input", "booking-key-file")
+def replay_bookings(run: Run) -> DataFrame:
+    """Land the refused booking requests that were signed with this other key."""
+    deliveries, key = run.table("booking_deliveries"), run.options.booking_key
+    return replay_refused(run.root, BOOKING, deliveries, key).groupBy("outcome", "effect").count()
+
+
+@COMMANDS.add("input", "crm-key-file", "delay")
+def replay_crm(run: Run) -> DataFrame:
+    """Land and queue the refused CRM requests that were signed with this other key."""
+    deliveries, options = run.table("crm_deliveries"), run.options
+    replayed = replay_refused(run.root, CRM, deliveries, options.crm_key, options.delay)
+    return replayed.groupBy("outcome", "effect").count()
+
+
+@COMMANDS.add("input", "as-of", "no-alerts", "owner-folder")
 def enrich_leads(run: Run) -> DataFrame:
     """Turn the queued lead messages that are due into leads, alerts and dead letters."""
     store = run.lead_store()
-    steps.enrich_queued_leads(store, run.table("lead_owners"), run.clock)
+    steps.enrich_queued_leads(store, run.owners(), run.clock)
     return store.finished().groupBy("outcome").count()
 
 
+@COMMANDS.add("input", "as-of", "no-alerts", "owner-folder", "delay")
+def redrive_dead_letters(run: Run) -> DataFrame:
+    """Try the dead letters again on the repaired bodies that have landed since."""
+    store, refetches = run.lead_store(), run.table("crm_refetches")
+    redrive.redrive_dead_letters(store, refetches, run.owners(), run.clock, run.options.delay)
+    return store.redriven().groupBy("outcome").count()
+
+
+@COMMANDS.add("input", "crm-key-file", "as-of", "no-alerts", "owner-folder")
+def refresh_leads(run: Run) -> DataFrame:
+    """Take CRM requests through to the current leads: new ones, changes and late owners."""
+    store, deliveries, key = run.lead_store(), run.table("crm_deliveries"), run.options.crm_key
+    leads = steps.refresh_current_leads(store, deliveries, run.owners(), key, run.clock)
+    return leads.groupBy("status_label").count()
+
+
 @COMMANDS.add("input", "raw-tree")
 def pull_spend(run: Run) -> DataFrame:
     """Land the spend reports that the polls find listed."""
@@ -58,12 +90,34 @@ def pull_spend(run: Run) -> DataFrame:
     return polls.groupBy("status").count()
 
 
-@COMMANDS.add("input", "from-pages", "limit", "output")
+@COMMANDS.add("input", "pages")
+def pull_video(run: Run) -> DataFrame:
+    """Land each tracked media's metadata, engagement and new events from the provider's answers."""
+    tables = map(run.table, ["snapshot_answers", "video_pages", "tracked_media"])
+    return pull_media(run.root, *tables, run.options.pages).groupBy("failed_at").count()
+
+
+@COMMANDS.add("input", "pages")
+def pull_and_rebuild(run: Run) -> DataFrame:
+    """Run the spend and video pulls, and rebuild their tables from what has landed."""
+    tables = map(run.table, scheduled.INPUTS)
+    files = scheduled.pull_and_rebuild(run.root, *tables, run.options.pages)
+    return files.groupBy("table_name", "skipped").count()
+
+
+@COMMANDS.add("input", "limit", "output")
 def pull_video_events(run: Run) -> DataFrame:
-    """Land each tracked media's new view events and move its cursor."""
-    from_pages, limit = run.options.from_pages, run.options.limit or None
-    feed = feed_from_pages(run.table("video_pages")) if from_pages else run.table("video_feed")
-    return pull_events(run.root, feed, run.table("tracked_media"), limit)
+    """Land each tracked media's new view events from the feed, and move its cursor."""
+    feed, tracked = run.table("video_feed"), run.table("tracked_media")
+    return pull_events(run.root, feed, tracked, run.options.limit or None)
+
+
+@COMMANDS.add("input", "limit")
+def recover_video_events(run: Run) -> DataFrame:
+    """Land the feed's events that pull-video-events has lost, without moving a cursor."""
+    store = EventStore(run.root, run.table("tracked_media"), run.options.limit or None)
+    recover_lost_events(store, run.table("video_feed"))
+    return store.events.read().groupBy("recovered_for").count()
 
 
 @COMMANDS.add("input")
@@ -92,6 +146,12 @@ def refresh_catalog(run: Run) -> DataFrame:
     return steps.profile_processed_tables(run.root)
 
 
+@COMMANDS.add()
+def restore_catalog(run: Run) -> DataFrame:
+    """Register all stored tables and marts by name, without rebuilding any."""
+    return restore_names(run.filled_root)
+
+
 @COMMANDS.add("marts")
 def rebuild_marts(run: Run) -> DataFrame:
     """Rebuild and register the marts."""
@@ -140,16 +200,14 @@ def remap_channels(run: Run) -> DataFrame:
 def backfill_owners(run: Run) -> DataFrame:
     """Give the stored leads a second owner lookup."""
     stored = run.filled_root.leads().read()
-    filled = owners.backfill_owners(run.root, stored, run.table("lead_owners"))
+    filled = current.backfill_owners(run.root, stored, run.table("lead_owners"))
     return filled.groupBy("filled_fields").count()
 
 
 @COMMANDS.add()
 def merge_lead_changes(run: Run) -> DataFrame:
     """Apply all landed CRM events to the stored leads."""
-    events = lead_events(with_document(landing.raw_bodies(run.root, CRM).read(), CRM.schema))
-    merged = merge_changes(run.root, run.filled_root.leads().read(), events)
-    return merged.groupBy("change").count()
+    return steps.merge_landed_changes(run.filled_root).groupBy("change").count()
 
 
 @COMMANDS.add("folder")

@@ -52,13 +52,11 @@ def stream_lead_release(run: Run) -> StreamingQuery:
     return release.start(run.stream("crm_deliveries"), run.trigger, heartbeat=bool(options.every))
 
 
-@COMMANDS.add("crm-key-file", "no-signature-check", "delay", "no-alerts")
+@COMMANDS.add("crm-key-file", "no-signature-check", "delay", "no-alerts", "owner-folder")
 def stream_leads(run: Run) -> StreamingQuery:
     """Run CRM requests through to leads, alerts and alarms as they arrive."""
     options, store = run.options, run.lead_store()
-    flow = crm.LeadEnrichment(
-        store, options.crm_key, lambda: run.table("lead_owners"), options.check, options.delay
-    )
+    flow = crm.LeadEnrichment(store, options.crm_key, run.owners, options.check, options.delay)
     return flow.start(run.stream("crm_deliveries"), run.trigger, heartbeat=bool(options.every))
 
 

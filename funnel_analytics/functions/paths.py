@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.text import non_empty
-from funnel_analytics.functions.times import parse_date
+from funnel_analytics.functions.times import DAY_SECONDS, parse_date
 
 # Where each source's files lie in the raw layer, as patterns for `format_string`.
 BOOKING_FOLDER = "raw/calendly_webhook_events"
@@ -19,6 +19,14 @@ SPEND_PATH = SPEND_FOLDER + "/dt=%1$s/" + SPEND_NAME  # day
 VIDEO_PATH = VIDEO_FOLDER + "/media_id=%s/dt=%s/%s.json"  # media id, day, file name
 
 
+def events_path() -> Column:
+    """The path of the events that a `media_id` got at `pulled_at` on day `dt`."""
+    second = F.pmod(F.unix_seconds("pulled_at"), F.lit(DAY_SECONDS))
+    clock = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    name = F.format_string("events_%02d%02d%02d", *clock)
+    return F.format_string(VIDEO_PATH, "media_id", F.col("dt").cast("string"), name)
+
+
 def is_json_file(name_prefix: str = "", path: str = "source_file") -> Column:
     """Whether the file's name starts with `name_prefix` and ends with '.json'."""
     is_json = F.col(path).endswith(".json")

@@ -6,49 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.times import HOUR_SECONDS, seconds_between
-from funnel_analytics.leads.owners import OWNER_FIELDS, read_current_leads, replace_current_leads
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.operators.timeline import collapse_runs
-from funnel_analytics.sources.data_root import DataRoot
 
 _TIE_BREAK = ["event_id", "delivery_id"]
 
 
-def merge_changes(root: DataRoot, stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Bring names and statuses up to date from all lead `events`, and drop deleted leads.
-
-    Events count by when they happened, so a resent old one undoes nothing. Owner fields never come
-    from events. Returns the merged leads with `changed_at` and the kind of `change`.
-    """
-    fields = ["deleted", "display_name", "status_label", "date_created", "received_at"]
-    last_changes = (
-        events.where(F.col("deleted") | F.col("has_data"))
-        .groupBy("lead_id")
-        .agg(F.max(F.struct("changed_at", *_TIE_BREAK, *fields)).alias("last"))
-    )
-    changed, known = F.isnotnull("last"), F.isnotnull("known")
-    merged = (
-        read_current_leads(root, stored)
-        .withColumn("known", F.lit(True))
-        .join(last_changes, "lead_id", "full")
-        .where(~F.col("last.deleted").eqNullSafe(True))
-        .select(
-            "lead_id",
-            *(
-                F.when(changed, F.col(f"last.{name}")).otherwise(F.col(name)).alias(name)
-                for name in ("display_name", "status_label")
-            ),
-            F.coalesce("date_created", "last.date_created").alias("date_created"),
-            *OWNER_FIELDS,
-            F.coalesce("processed_at", "last.received_at").alias("processed_at"),
-            "last.changed_at",
-            F.when(~changed, "kept").when(known, "updated").otherwise("inserted").alias("change"),
-        )
-    )
-    reported = ["display_name", "status_label", "changed_at", "change"]
-    return replace_current_leads(root, merged, "lead_changes", reported)
-
-
 def status_periods(events: DataFrame) -> DataFrame:
     """Each lead's gapless periods of one status; a status that returns opens a new period."""
     statuses = events.where(F.isnotnull("status_label")).select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ from funnel_analytics import schemas
 from funnel_analytics.functions.times import epoch_micros
 from funnel_analytics.leads.alerts import lead_alerts, run_alarm
 from funnel_analytics.leads.messages import MESSAGE_COLUMNS, RetryPolicy, evaluate_tries, settle
-from funnel_analytics.operators.joins import look_up
+from funnel_analytics.leads.owner_documents import is_readable
+from funnel_analytics.operators.joins import salted_look_up, salts_in_use
+from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize, tidy_scratch
-from funnel_analytics.sources.tables import DayRange
+from funnel_analytics.sources.tables import BatchTable, DayRange, empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +44,16 @@ _JOURNAL = struct(
     finished_at=TIMESTAMP,
     reason=STRING,
     lead=schemas.LEADS,
+    lookup=STRING,
+    alert=BOOLEAN,
+)
+_DEAD_LETTERS = _JOURNAL[: _JOURNAL.names.index("lead")]
+_REDRIVES = struct(
+    delivery_id=LONG,
+    outcome=STRING,
+    redrives=INT,
+    last_try_at=TIMESTAMP,
+    lead=schemas.LEADS,
     alert=BOOLEAN,
 )
 _ALERTS = struct(lead_id=STRING, processed_at=TIMESTAMP, alert_text=STRING, payload=STRING)
@@ -56,9 +69,10 @@ class LeadStore:
         self.journal = root.batches("queue/lead_outcomes", _JOURNAL)
         self.leads = root.leads()
         self.outbox = root.batches("outbox/lead_alerts", _ALERTS)
-        self.dead_letters = root.batches("queue/dead_letters")
+        self.dead_letters = root.batches("queue/dead_letters", _DEAD_LETTERS)
+        self.redrives = root.batches("queue/redrives", _REDRIVES)
         self.alarms = root.batches("outbox/dead_letter_alarms")
-        self._alerts = alerts
+        self.alerts = alerts
         self._policy = policy
 
     def import_history(self, leads: DataFrame) -> None:
@@ -71,7 +85,37 @@ class LeadStore:
 
     def added_leads(self) -> DataFrame:
         """The stored leads, less the imported history."""
-        return self.leads.read(self.journal.labels())
+        return self.leads.read([*self.journal.labels(), *self.redrives.labels()])
+
+    def lookups(self) -> DataFrame:
+        """The leads that enrichment wrote, each with how its owner `lookup` went."""
+        return self.journal.read().where(F.col("outcome") == "written").select("lead.*", "lookup")
+
+    def redriven(self) -> DataFrame:
+        """Every message that ever was a dead letter, with its `outcome` and `redrives` since."""
+        latest = latest_per_key(self.redrives.read().drop("alert"), ["delivery_id"], ["redrives"])
+        return (
+            self.dead_letters.read()
+            .drop("outcome")
+            .join(latest, "delivery_id", "left")
+            .fillna({"outcome": "dead_letter", "redrives": 0})
+            .withColumn("finished_at", F.coalesce("last_try_at", "finished_at"))
+            .drop("last_try_at")
+        )
+
+    def open_dead_letters(self) -> DataFrame:
+        """The dead letters that no redrive has ended, with their `reason`."""
+        return self.redriven().where(F.col("outcome") == "dead_letter").drop("outcome", "lead")
+
+    def with_stored_flag(self, messages: DataFrame) -> DataFrame:
+        """Add whether each message's lead is `stored`, or written in either journal."""
+        self._store_leads()
+        concerned = messages.groupBy("lead_id").agg(salts_in_use("delivery_id"))
+        stored = self.leads.read().select("lead_id", F.lit(True).alias("stored"))
+        # Joining on this first lets Spark broadcast a small batch instead of shuffling all leads.
+        stored = stored.join(concerned, "lead_id")
+        flagged = salted_look_up(messages, stored, "lead_id", "left", "delivery_id")
+        return flagged.fillna(False, "stored")
 
     def waiting(self, new_messages: DataFrame | None = None) -> DataFrame:
         """The messages that the last run left pending, together with new ones."""
@@ -89,37 +133,49 @@ class LeadStore:
         clock: int | None,
         label: str | None = None,
     ) -> None:
-        """Make the tries due by `clock` (epoch microseconds; None for all), and journal them."""
-        self.leads.follow(self.journal, _written_leads)
-        # The semi join lets Spark broadcast a small batch instead of shuffling all stored leads.
-        concerned = waiting.select("lead_id").distinct()
-        stored = self.leads.read().join(concerned, "lead_id", "left_semi")
-        stored = stored.select("lead_id", F.lit(True).alias("stored"))
+        """Make the tries due by `clock` (epoch microseconds; None for all), and journal them.
+
+        If the `owners` cannot be read, new leads are stored without any.
+        """
+
+        def journal(known_owners: DataFrame) -> None:
+            settled = settle(messages, tries, known_owners, self._policy, clock)
+            self.journal.append(settled.withColumn("alert", F.lit(self.alerts)), label)
+
         with tidy_scratch(self.root.spark):
-            flagged = look_up(waiting, stored, "lead_id", "left").fillna(False, "stored")
-            messages = materialize(flagged, "messages")
+            messages = materialize(self.with_stored_flag(waiting), "messages")
             of_new_leads = messages.where("NOT stored")
             bodies = read_bodies(DayRange(of_new_leads))
             tries = materialize(evaluate_tries(of_new_leads, bodies, self._policy, clock), "tries")
-            settled = settle(messages, tries, owners, self._policy, clock)
-            self.journal.append(settled.withColumn("alert", F.lit(self._alerts)), label)
+            try:
+                journal(owners)
+            except Exception:
+                if is_readable(owners):
+                    raise
+                journal(empty_table(self.root.spark, schemas.LEAD_OWNERS))
 
     def publish(self) -> None:
         """Write the leads, alerts, dead letters and alarms that the journal holds and they lack."""
         run_concurrently(self.root.spark, self._store_and_alert, self._report_dead_letters)
 
+    def _store_leads(self) -> None:
+        for decisions in (self.journal, self.redrives):
+            self.leads.follow(decisions, _written_leads)
+
     def _store_and_alert(self) -> None:
-        self.leads.follow(self.journal, _written_leads)
+        def alerts(decided: DataFrame) -> DataFrame:
+            return lead_alerts(_written_leads(decided.where("alert")))
+
+        self._store_leads()
         try:
-            self.outbox.follow(
-                self.journal, lambda batch: lead_alerts(_written_leads(batch.where("alert")))
-            )
+            for decisions in (self.journal, self.redrives):
+                self.outbox.follow(decisions, alerts)
         except Exception:
             logger.exception("Could not write lead alerts; the next run writes them")
 
     def _report_dead_letters(self) -> None:
         def dead(batch: DataFrame) -> DataFrame:
-            return batch.where(F.col("outcome") == "dead_letter").drop("outcome", "lead", "alert")
+            return batch.where(F.col("outcome") == "dead_letter").select(_DEAD_LETTERS.names)
 
         self.dead_letters.follow(self.journal, dead)
         self.alarms.follow(self.dead_letters, run_alarm)
@@ -131,16 +187,35 @@ def enrich_leads(
     read_bodies: ReadBodies,
     owners: DataFrame,
     as_of: datetime | None = None,
+    label: str | None = None,
 ) -> None:
-    """Handle the queued `messages` up to the time `as_of`, or to their end if it is None.
+    """Handle `messages` up to the time `as_of`, or to their end if it is None.
 
-    Messages that an earlier run has seen are not taken again, so the whole queue may be passed.
+    Messages that an earlier run has seen are not taken again.
     """
-    unseen = messages.join(store.journal.read(), "delivery_id", "left_anti")
+    if store.journal.exists():
+        seen = DayRange(messages).select_from(store.journal.read())
+        messages = messages.join(seen, "delivery_id", "left_anti")
     clock = None if as_of is None else epoch_micros(as_of)
-    store.decide(store.waiting(unseen), read_bodies, owners, clock)
+    store.decide(store.waiting(messages), read_bodies, owners, clock, label)
     store.publish()
 
 
+def enrich_from_queue(
+    store: LeadStore,
+    queue: BatchTable,
+    read_bodies: ReadBodies,
+    owners: DataFrame,
+    as_of: datetime | None = None,
+) -> None:
+    """Like `enrich_leads`, reading only the batches that were queued since the last such run.
+
+    A run names its journal batch after the last queue batch that it took, so both are one write.
+    """
+    taken = set(store.journal.labels())
+    new = list(takewhile(lambda label: label not in taken, reversed(queue.labels())))
+    enrich_leads(store, queue.read(new), read_bodies, owners, as_of, new[0] if new else None)
+
+
 def _written_leads(journal: DataFrame) -> DataFrame:
     return journal.where(F.col("outcome") == "written").select("lead.*")

@@ -17,13 +17,13 @@ from funnel_analytics.functions.documents import has_key, is_object, with_docume
 from funnel_analytics.functions.times import plus_seconds
 from funnel_analytics.leads.events import event_field, is_lead_event
 from funnel_analytics.leads.owners import OWNER_FIELDS, owners_as_of
-from funnel_analytics.operators.joins import look_up
+from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.operators.timeline import join_as_of
 from funnel_analytics.schemas import CRM_EVENT
 
 MESSAGE_COLUMNS = ["delivery_id", "lead_id", "source_file", "dt", "due_at", "attempts"]
 
-_EVENT_FIELDS = ["display_name", "status_label", "date_created"]
+EVENT_FIELDS = ["display_name", "status_label", "date_created"]
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,17 @@ class RetryPolicy:
         return F.filter(F.sequence(F.lit(1), F.lit(self.max_attempts)), is_open)
 
 
+def with_lead_fields(bodies: DataFrame) -> DataFrame:
+    """Add the `EVENT_FIELDS` that a try reads from each CRM `body`, or the `failure` it meets."""
+    bad_data = event_field("data").isNull() & has_key("event", "data")
+    failure = F.when(~is_object(), "unreadable_body").when(
+        is_lead_event() & bad_data, "data_not_an_object"
+    )
+    lead = F.when(is_lead_event(), event_field("data"))
+    read = {"failure": failure} | {name: lead[name] for name in EVENT_FIELDS}
+    return with_document(bodies, CRM_EVENT).withColumns(read).drop("json_type", "document")
+
+
 def evaluate_tries(
     messages: DataFrame, bodies: DataFrame, policy: RetryPolicy, clock: int | None
 ) -> DataFrame:
@@ -57,18 +68,8 @@ def evaluate_tries(
     A try reads its raw path as it is at that moment, so it may see a later request's body.
     `clock` is in microseconds since the epoch; None means that every try has fallen due.
     """
-    bad_data = event_field("data").isNull() & has_key("event", "data")
-    failure = F.when(~is_object(), "unreadable_body").when(
-        is_lead_event() & bad_data, "data_not_an_object"
-    )
-    lead = F.when(is_lead_event(), event_field("data"))
-    content = F.struct(
-        "received_at",
-        "delivery_id",
-        failure.alias("failure"),
-        *(lead[name].alias(name) for name in _EVENT_FIELDS),
-    )
-    versions = with_document(bodies, CRM_EVENT).select(
+    content = F.struct("received_at", "delivery_id", "failure", *EVENT_FIELDS)
+    versions = with_lead_fields(bodies).select(
         "source_file", F.col("received_at").alias("tried_at"), content.alias("seen")
     )
     tries = (
@@ -82,7 +83,7 @@ def evaluate_tries(
         "attempt",
         "tried_at",
         F.when(F.isnull("seen"), "missing_body").otherwise(F.col("seen.failure")).alias("failure"),
-        *(f"seen.{name}" for name in _EVENT_FIELDS),
+        *(f"seen.{name}" for name in EVENT_FIELDS),
     )
 
 
@@ -92,14 +93,17 @@ def settle(
     """Give each message its `outcome`: 'written', 'skipped', 'dead_letter' or still 'pending'.
 
     `messages` tells in `stored` whether its lead was there before. `attempts` becomes the number
-    of tries made so far; a written message carries its `lead`, and a dead letter its `reason`.
+    of tries made so far; a dead letter carries its `reason`, and a written message its `lead` and
+    how its owner `lookup` went.
     """
     first_successes = (
         tries.where(F.isnull("failure"))
         .groupBy("lead_id")
-        .agg(F.min(F.struct("tried_at", "delivery_id", *_EVENT_FIELDS)).alias("winner"))
+        .agg(F.min(F.struct("tried_at", "delivery_id", *EVENT_FIELDS)).alias("winner"))
         .withColumn("processed_at", F.col("winner.tried_at"))
     )
+    if "lookup" not in owners.columns:
+        owners = owners.withColumn("lookup", F.lit("found"))
     winners = owners_as_of(first_successes, owners, "processed_at")
     last_failures = tries.where(
         (F.col("attempt") == policy.max_attempts) & F.isnotnull("failure")
@@ -119,14 +123,14 @@ def settle(
         .otherwise("pending")
     )
     settled = (
-        look_up(messages, winners, "lead_id", "left")
+        salted_join(messages, winners, "lead_id", "left", spread_by="delivery_id")
         .join(last_failures, "delivery_id", "left")
         .withColumn("open_attempts", policy.open_attempts(clock))
         .withColumn("closing_attempt", F.array_min(F.filter("open_attempts", finds_lead)))
         .withColumns({"attempts": made, "outcome": outcome})
     )
     outcome = F.col("outcome")
-    from_event = (f"winner.{name}" for name in _EVENT_FIELDS)
+    from_event = (f"winner.{name}" for name in EVENT_FIELDS)
     lead = F.struct("lead_id", *from_event, *OWNER_FIELDS, "processed_at")
     return settled.select(
         *MESSAGE_COLUMNS,
@@ -134,4 +138,5 @@ def settle(
         F.when(outcome != "pending", policy.time_of(F.col("attempts"))).alias("finished_at"),
         F.when(outcome == "dead_letter", F.col("failure")).alias("reason"),
         F.when(outcome == "written", lead).alias("lead"),
+        F.when(outcome == "written", F.coalesce("lookup", F.lit("missing"))).alias("lookup"),
     )

@@ -7,15 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics import schemas
 from funnel_analytics.functions.text import non_empty
 from funnel_analytics.functions.times import plus_seconds
-from funnel_analytics.operators.joins import look_up
+from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.operators.ranking import latest_per_key
-from funnel_analytics.session import cached, run_concurrently
-from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize
-from funnel_analytics.sources.tables import SnapshotTable
 
 OWNER_FIELDS = ["lead_owner", "lead_email", "funnel"]
 
@@ -23,31 +19,6 @@ OWNER_FIELDS = ["lead_owner", "lead_email", "funnel"]
 LOOKUP_DELAYS = (600, 3600, 21600, 86400, 172800, 604800)
 
 
-def current_leads(root: DataRoot) -> SnapshotTable:
-    """Leads as they are now, kept by the backfill and merge jobs beside the insert-only table."""
-    return root.snapshot("processed/current_leads", schemas.LEADS)
-
-
-def read_current_leads(root: DataRoot, stored: DataFrame) -> DataFrame:
-    """The current leads, plus those of `stored` that have arrived since they were last written."""
-    current = current_leads(root).read()
-    return current.unionByName(stored.join(current, "lead_id", "left_anti"))
-
-
-def replace_current_leads(
-    root: DataRoot, leads: DataFrame, job: str, reported: Sequence[str]
-) -> DataFrame:
-    """Store `leads` as the current ones, and their `reported` columns as the job's audit table."""
-    report = root.snapshot(f"audit/{job}")
-    with cached(leads):
-        run_concurrently(
-            root.spark,
-            lambda: current_leads(root).replace(leads.select(schemas.LEADS.names)),
-            lambda: report.replace(leads.select("lead_id", *reported)),
-        )
-    return report.read()
-
-
 def latest_owners(owners: DataFrame) -> DataFrame:
     """Each lead's newest owner document. A version replaces earlier ones whole."""
     return latest_per_key(owners, ["lead_id"], ["available_at"]).drop("available_at")
@@ -60,30 +31,12 @@ def with_latest_owner(leads: DataFrame, owners: DataFrame) -> DataFrame:
 
 def owners_as_of(leads: DataFrame, owners: DataFrame, at: str) -> DataFrame:
     """Add to `leads`, one row per lead, the owner fields readable at time `at`; null if none."""
-    versions = look_up(owners, leads.select("lead_id", at), "lead_id", "inner")
+    asked = leads.select("lead_id", at)
+    versions = salted_join(owners.distinct(), asked, "lead_id", "inner", spread_by="available_at")
     readable = versions.where(F.col("available_at") <= F.col(at))
     return leads.join(latest_owners(readable.drop(at)), "lead_id", "left")
 
 
-def backfill_owners(root: DataRoot, stored: DataFrame, owners: DataFrame) -> DataFrame:
-    """Fill the owner fields that the first lookup came too early for; no alert is raised.
-
-    A value that is already there always stays. Returns those fields and `filled_fields`.
-    """
-    documents = latest_owners(owners).select("lead_id", F.struct(*OWNER_FIELDS).alias("latest"))
-    fillers = {
-        name: F.when(non_empty(name).isNull(), non_empty(f"latest.{name}")) for name in OWNER_FIELDS
-    }
-    filled = (
-        read_current_leads(root, stored)
-        .join(documents, "lead_id", "left")
-        .withColumn("filled_fields", F.size(F.array_compact(F.array(*fillers.values()))))
-        .withColumns({name: F.coalesce(filler, name) for name, filler in fillers.items()})
-        .select(*schemas.LEADS.names, "filled_fields")
-    )
-    return replace_current_leads(root, filled, "owner_backfill", [*OWNER_FIELDS, "filled_fields"])
-
-
 def owner_coverage(leads: DataFrame) -> DataFrame:
     """One row: how many leads have neither owner nor email, which means the lookup missed them."""
     missed = non_empty("lead_owner").isNull() & non_empty("lead_email").isNull()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnel_analytics.leads import changes, owners
+from funnel_analytics.leads import changes, current, owners
 from funnel_analytics.leads.enrichment import LeadStore, enrich_leads
 from funnel_analytics.leads.events import lead_events
+from funnel_analytics.leads.redrive import redrive_dead_letters
 from funnel_analytics.schemas import LEAD_OWNERS
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
@@ -21,22 +22,31 @@ from funnel_analytics.webhooks.triage import accepted
 
 def lead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each new lead once, with the owner known at that moment; returns the leads added."""
-    return _enrich(spark, data_dir, load_table(spark, data_dir, "lead_owners")).added_leads()
+    return load_enriched(spark, data_dir, load_table(spark, data_dir, "lead_owners")).added_leads()
 
 
 def lead_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run enrichment and return the chat alerts that it leaves in the outbox."""
-    store = _enrich(spark, data_dir, load_table(spark, data_dir, "lead_owners"))
+    store = load_enriched(spark, data_dir, load_table(spark, data_dir, "lead_owners"))
     return store.outbox.read().drop("payload")
 
 
 def lead_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run enrichment and return how each message ended: written, skipped or dead letter."""
     # Owners have no bearing on how a message ends.
-    finished = _enrich(spark, data_dir, empty_table(spark, LEAD_OWNERS)).finished()
+    finished = load_enriched(spark, data_dir, empty_table(spark, LEAD_OWNERS)).finished()
     return finished.select("delivery_id", "lead_id", "outcome", "attempts", "finished_at")
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run enrichment, then retry its dead letters on repaired bodies; one row per dead letter."""
+    documents, refetches = load_tables(spark, data_dir, "lead_owners", "crm_refetches")
+    store = load_enriched(spark, data_dir, documents)
+    redrive_dead_letters(store, refetches, documents)
+    lead = ("lead.display_name", "lead.status_label", "lead.lead_owner", "lead.processed_at")
+    return store.redriven().select("delivery_id", "lead_id", "outcome", "redrives", *lead)
+
+
 def lead_owner_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of stored leads that the owner lookup missed."""
     return owners.owner_coverage(load_table(spark, data_dir, "leads"))
@@ -53,13 +63,13 @@ def owner_lookup_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_owner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stored leads a second owner lookup; one row per lead with what was filled."""
     leads, documents = load_tables(spark, data_dir, "leads", "lead_owners")
-    return owners.backfill_owners(DataRoot.scratch(spark, "owner-backfill"), leads, documents)
+    return current.backfill_owners(DataRoot.scratch(spark, "owner-backfill"), leads, documents)
 
 
 def leads_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the CRM's create, update and delete events to the stored leads."""
     stored, events = load_table(spark, data_dir, "leads"), _events(spark, data_dir)
-    return changes.merge_changes(DataRoot.scratch(spark, "lead-merge"), stored, events)
+    return current.merge_changes(DataRoot.scratch(spark, "lead-merge"), stored, events)
 
 
 def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +86,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_events(accepted(load_requests(spark, data_dir, CRM)))
 
 
-def _enrich(spark: SparkSession, data_dir: str, documents: DataFrame) -> LeadStore:
+def load_enriched(spark: SparkSession, data_dir: str, documents: DataFrame) -> LeadStore:
+    """A scratch store in which the folder's CRM requests have all been worked off."""
     deliveries, history = load_tables(spark, data_dir, "crm_deliveries", "leads")
     store = LeadStore(DataRoot.scratch(spark, "enrichment"))
     requests, _ = run_concurrently(

@@ -43,7 +43,7 @@ def rebuild_marts(
 ) -> DataFrame:
     """Rebuild and register `marts` from the processed `tables`; one status row per mart.
 
-    Each mart is written to a fresh folder and its name is then pointed there, so it never holds a
+    Each mart is written aside and then takes the place of its previous version, so it holds no
     stale file. One that fails keeps its previous content and does not hold up the others.
     """
     catalog = Catalog(root)
@@ -52,7 +52,7 @@ def rebuild_marts(
         table = root.mart(name)
         try:
             table.replace(mart.build(*(tables[needed] for needed in mart.reads)))
-            catalog.register(name, table.location(), table.schema)
+            catalog.register_snapshot(name, table)
             totals = table.read().agg(F.count("*"), F.coalesce(F.sum(mart.counted), F.lit(0)))
             return _status(name, totals, error=None)
         except Exception as error:

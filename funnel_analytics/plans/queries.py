@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnel_analytics.plans import inventory, refresh
+from funnel_analytics.leads.enrichment import LeadStore
+from funnel_analytics.leads.owners import OWNER_FIELDS
+from funnel_analytics.plans import inventory, refresh, restore, scheduled
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.sources.raw_files import report_on
@@ -26,8 +28,35 @@ def raw_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything; returns the written daily summary with each channel's cost per booking."""
+    root = _refreshed_root(spark, data_dir)
+    costs = root.mart("cost_per_booking_by_channel").read().select("channel", "cost_per_booking")
+    return root.mart("channel_performance_summary").read().join(costs, "channel", "left")
+
+
+def catalog_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a root, then register its tables in an empty database; one row per table."""
+    root = _refreshed_root(spark, data_dir)
+    reopened = DataRoot(spark, root.folder.path, f"{root.database}_restored")
+    return restore.restore_names(reopened).drop("status", "error")
+
+
+def scheduled_jobs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the spend and video pulls and rebuild their tables; one row per landed file."""
+    tables = load_tables(spark, data_dir, *scheduled.INPUTS)
+    return scheduled.pull_and_rebuild(DataRoot.scratch(spark, "scheduled"), *tables)
+
+
+def current_leads_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one table of leads through new leads, changes, deletions and late owners."""
+    deliveries, owners = load_tables(spark, data_dir, "crm_deliveries", "lead_owners")
+    store = LeadStore(DataRoot.scratch(spark, "current-leads"))
+    store.import_history(load_table(spark, data_dir, "leads"))
+    leads = refresh.refresh_current_leads(store, deliveries, owners, load_keys(spark).crm)
+    return leads.select("lead_id", "display_name", "status_label", "changed_at", *OWNER_FIELDS)
+
+
+def _refreshed_root(spark: SparkSession, data_dir: str) -> DataRoot:
     root = DataRoot.scratch(spark, "refresh")
     inputs = refresh.Inputs.load(lambda name: load_table(spark, data_dir, name))
     refresh.refresh_all(root, inputs, load_keys(spark))
-    costs = root.mart("cost_per_booking_by_channel").read().select("channel", "cost_per_booking")
-    return root.mart("channel_performance_summary").read().join(costs, "channel", "left")
+    return root

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
 from funnel_analytics.bookings.transform import rebuild_bookings
-from funnel_analytics.leads.enrichment import LeadStore, enrich_leads
+from funnel_analytics.functions.documents import with_document
+from funnel_analytics.leads import current
+from funnel_analytics.leads.enrichment import LeadStore, enrich_from_queue
+from funnel_analytics.leads.events import lead_events
 from funnel_analytics.marts.rebuild import STANDARD_MARTS, rebuild_marts
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.catalog import Catalog
 from funnel_analytics.sources.data_root import REBUILT_TABLES, DataRoot
-from funnel_analytics.sources.raw_files import Rebuild
+from funnel_analytics.sources.raw_files import Rebuild, overlay
 from funnel_analytics.spend.pull import landed_reports
 from funnel_analytics.spend.transform import rebuild_spend
+from funnel_analytics.video.combined_pull import pulled_event_files
 from funnel_analytics.video.pull import landed_event_files
 from funnel_analytics.video.snapshots import read_snapshots
 from funnel_analytics.video.transform import rebuild_video_tables
@@ -75,16 +79,16 @@ def refresh_all(
     run_concurrently(
         root.spark, bookings_and_spend, leads, lambda: rebuild_video(root, inputs.video_files)
     )
-    register_processed_tables(root)
-    return rebuild_stored_marts(root)
+    steps = (partial(step, root) for step in (rebuild_stored_marts, register_processed_tables))
+    return run_concurrently(root.spark, *steps)[0]
 
 
 def rebuild_bookings_and_spend(
     root: DataRoot, booking_files: DataFrame, spend_files: DataFrame, channel_map: DataFrame
 ) -> list[Rebuild]:
     """Rebuild both tables from the given raw files and from what the jobs have landed."""
-    booking_files = _overlay(booking_files, landing.read_raw_layer(root, BOOKING))
-    spend_files = _overlay(spend_files, landed_reports(root).read())
+    booking_files = overlay(booking_files, landing.read_raw_layer(root, BOOKING))
+    spend_files = overlay(spend_files, landed_reports(root).read())
     return run_concurrently(
         root.spark,
         lambda: rebuild_bookings(root, booking_files, channel_map),
@@ -94,26 +98,44 @@ def rebuild_bookings_and_spend(
 
 def rebuild_video(root: DataRoot, video_files: DataFrame) -> list[Rebuild]:
     """Rebuild the video tables from the given raw files and from what the pulls have landed."""
-    landed = read_snapshots(root).select(schemas.FILES.names).union(landed_event_files(root))
-    return rebuild_video_tables(root, _overlay(video_files, landed))
+    events = landed_event_files(root).union(pulled_event_files(root))
+    landed = read_snapshots(root).select(schemas.FILES.names).union(events)
+    return rebuild_video_tables(root, overlay(video_files, landed))
 
 
 def enrich_queued_leads(store: LeadStore, owners: DataFrame, as_of: datetime | None = None) -> None:
     """Work off the lead messages that the CRM job has queued under the store's root."""
     messages, bodies = landing.lead_messages(store.root), landing.raw_bodies(store.root, CRM)
-    enrich_leads(store, messages.read(), bodies.read_days, owners, as_of)
+    enrich_from_queue(store, messages, bodies.read_days, owners, as_of)
+
+
+def merge_landed_changes(root: DataRoot) -> DataFrame:
+    """Apply all CRM events that have landed to the current leads."""
+    bodies = with_document(landing.raw_bodies(root, CRM).read(), CRM.schema)
+    return current.merge_changes(root, root.leads().read(), lead_events(bodies))
+
+
+def refresh_current_leads(
+    store: LeadStore,
+    deliveries: DataFrame,
+    owners: DataFrame,
+    signing_key: str,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Store new leads, apply the CRM's changes and fill in late owners; returns the result."""
+    landing.ingest_crm(store.root, deliveries, signing_key)
+    enrich_queued_leads(store, owners, as_of)
+    merge_landed_changes(store.root)
+    current.backfill_owners(store.root, store.leads.read(), owners)
+    return current.current_leads(store.root).read()
 
 
 def register_processed_tables(root: DataRoot) -> None:
     """Give each processed folder its name in the catalog, with the columns that it has now."""
-    folders = {name: root.processed(name).location() for name in REBUILT_TABLES}
-    folders["leads"] = root.leads().folder.path
-    declared = REBUILT_TABLES | {"leads": schemas.LEADS}
-    register = Catalog(root).register_folder
-    run_concurrently(
-        root.spark,
-        *(partial(register, name, path, declared[name]) for name, path in folders.items() if path),
-    )
+    catalog = Catalog(root)
+    rebuilt = (partial(catalog.register_snapshot, n, root.processed(n)) for n in REBUILT_TABLES)
+    leads = partial(catalog.register_folder, "leads", root.leads().folder.path, schemas.LEADS)
+    run_concurrently(root.spark, leads, *rebuilt)
 
 
 def profile_processed_tables(root: DataRoot) -> DataFrame:
@@ -130,9 +152,3 @@ def rebuild_stored_marts(root: DataRoot, names: Iterable[str] = STANDARD_MARTS)
     tables = {name: root.processed(name).read() for name in ("bookings", "spend")}
     marts = {name: STANDARD_MARTS[name] for name in names}
     return rebuild_marts(root, {**tables, "leads": root.leads().read()}, marts)
-
-
-def _overlay(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """Both sets of raw files; where they share a path, the landed one counts."""
-    landed = landed.select(schemas.FILES.names)
-    return files.join(landed, "source_file", "left_anti").unionByName(landed)

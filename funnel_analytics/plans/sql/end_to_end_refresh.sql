@@ -1,10 +1,6 @@
--- uses: booking_documents, last_writes, spend_transform, lead_enrichment
+-- uses: landed_bookings, spend_transform, lead_enrichment
 WITH all_bookings AS (
-    SELECT booking_id, channel, booked_at::DATE AS date
-    FROM booking_documents
-    WHERE verdict = 'ok'
-      AND (delivery_id IN (SELECT delivery_id FROM last_writes WHERE provider = 'booking')
-           OR source_file NOT IN (SELECT source_file FROM last_writes))
+    SELECT booking_id, channel, booking_date AS date FROM landed_bookings
 ), all_leads AS (
     SELECT date_created FROM leads UNION ALL SELECT date_created FROM lead_enrichment
 ), costs AS (

@@ -8,6 +8,9 @@ STRING, BOOLEAN = T.StringType(), T.BooleanType()
 INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 DATE, TIMESTAMP = T.DateType(), T.TimestampType()
 
+# The `http_status` of a call that succeeded.
+HTTP_OK = 200
+
 
 def struct(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
@@ -28,8 +31,11 @@ LEAD_OWNERS = struct(
     lead_id=STRING, lead_owner=STRING, lead_email=STRING, funnel=STRING, available_at=TIMESTAMP
 )
 TRACKED_MEDIA = struct(media_id=STRING, cursor_at=TIMESTAMP)
-SNAPSHOT_ANSWERS = struct(media_id=STRING, pulled_at=TIMESTAMP, kind=STRING, body=STRING)
-VIDEO_PAGES = struct(media_id=STRING, pulled_at=TIMESTAMP, http_status=INT, body=STRING)
+CRM_REFETCHES = struct(refetch_id=LONG, source_file=STRING, landed_at=TIMESTAMP, body=STRING)
+SNAPSHOT_ANSWERS = struct(
+    media_id=STRING, pulled_at=TIMESTAMP, kind=STRING, http_status=INT, body=STRING
+)
+VIDEO_PAGES = struct(media_id=STRING, pulled_at=TIMESTAMP, page=INT, http_status=INT, body=STRING)
 VIDEO_FEED = struct(
     event_key=STRING,
     media_id=STRING,
@@ -81,19 +87,6 @@ CRM_EVENT = struct(
     )
 )
 SPEND_REPORT = T.ArrayType(struct(date=STRING, channel=STRING, spend=STRING))
-EVENTS_PAGE = T.ArrayType(
-    struct(
-        event_key=STRING,
-        received_at=STRING,
-        visitor_key=STRING,
-        email=STRING,
-        percent_viewed=DOUBLE,
-        country=STRING,
-        embed_url=STRING,
-        conversion_data=struct(clicked=BOOLEAN),
-        tags=T.ArrayType(STRING),
-    )
-)
 METADATA_DOCUMENT = struct(
     hashedId=STRING,
     hashed_id=STRING,
@@ -150,6 +143,7 @@ MEDIA_METADATA = struct(
 INPUT_TABLES = {
     "booking_deliveries": DELIVERIES,
     "crm_deliveries": DELIVERIES,
+    "crm_refetches": CRM_REFETCHES,
     "booking_files": FILES,
     "spend_files": FILES,
     "video_files": FILES,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -13,7 +14,8 @@ from funnel_analytics.functions.text import quoted
 from funnel_analytics.schemas import LONG, STRING, struct
 from funnel_analytics.sources import drift
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.tables import empty_table
+from funnel_analytics.sources.names import TableName
+from funnel_analytics.sources.tables import SnapshotTable, empty_table
 
 _PROFILE = struct(
     table_name=STRING, column_name=STRING, value_kind=STRING, row_count=LONG, null_count=LONG
@@ -27,63 +29,67 @@ _VALUE_KINDS = (
 
 
 class Catalog:
-    """A root's database of external tables. Changing an entry never touches the files behind it."""
+    """A root's database of external tables."""
 
     def __init__(self, root: DataRoot) -> None:
         self._root = root
         self._spark = root.spark
-        self._database = quoted(root.database)
         self._spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION :folder",
+            f"CREATE DATABASE IF NOT EXISTS {quoted(root.database)} LOCATION :folder",
             args={"folder": root.path("warehouse")},
         )
 
     def full_name(self, name: str) -> str:
         """The name to use in SQL."""
-        return f"{self._database}.{quoted(name)}"
+        return self._name(name).sql
 
     def has(self, name: str) -> bool:
         """Whether a table of that name is registered."""
-        return self._spark.catalog.tableExists(self.full_name(name))
+        return self._name(name).exists()
 
     def register(self, name: str, path: str, schema: T.StructType) -> None:
         """Point the name at a folder whose files can all be read with `schema`."""
-        table = self.full_name(name)
-        if self.has(name):
-            # Dropping a managed table would delete its data.
-            if self._spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            if self._spark.table(table).schema.simpleString() == schema.simpleString():
-                # In one step, so that readers never find the name missing.
-                self._spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
-                self._spark.catalog.refreshTable(table)
-                return
-            self._spark.sql(f"DROP TABLE {table}")
-        self._spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
-
-    def register_folder(self, name: str, path: str, declared: T.StructType | None = None) -> None:
+        self._name(name).point_at(path, schema)
+
+    def register_snapshot(self, name: str, table: SnapshotTable) -> bool:
+        """Register the table's current version, and tell whether it has one."""
+        if location := table.location():
+            self.register(name, location, table.schema or table.read().schema)
+        return location is not None
+
+    def register_folder(self, name: str, path: str, declared: T.StructType | None = None) -> bool:
         """Register a folder as exactly one table, with every column that its files have now.
 
         If the files disagree on a type, with each other or with `declared`, the name points to a
-        conformed copy. A folder without files leaves an earlier entry as it is.
+        conformed copy. A folder without files leaves an earlier entry as it is, and gives False.
         """
-        if not drift.has_files(self._spark, path):
-            return
-        merged = drift.read_mergeable(self._spark, path)
         kinds = {field.name: field.dataType for field in declared or []}
-        if merged is None or _conflicts(merged.schema, kinds):
-            copy = self._root.snapshot(f"state/conformed/{name}")
-            schema = drift.compact(path, copy, declared).schema
-            self.register(name, copy.location(), schema)
-        else:
-            added = [field for field in merged.schema if field.name not in kinds]
-            self.register(name, path, T.StructType([*(declared or []), *added]))
+        reader = self._spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        try:
+            found = reader.parquet(path).schema
+        except Exception as error:
+            # The exception's class depends on whether a task or the final merge meets a conflict.
+            if re.search("PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA", str(error)):
+                return False
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            found = None
+        if found is None or _conflicts(found, kinds):
+            copy = self._root.named_snapshot(f"state/conformed/{name}")
+            drift.compact(path, copy, declared)
+            return self.register_snapshot(name, copy)
+        added = [field for field in found if field.name not in kinds]
+        self.register(name, path, T.StructType([*(declared or []), *added]))
+        return True
 
     def profile(self, names: Iterable[str]) -> DataFrame:
         """Each column's kind of value and null count, from one scan of each non-empty table."""
         nothing = empty_table(self._spark, _PROFILE)
         return reduce(DataFrame.union, map(self._profile, names), nothing)
 
+    def _name(self, name: str) -> TableName:
+        return TableName(self._spark, self._root.database, name)
+
     def _profile(self, name: str) -> DataFrame:
         table = self._spark.table(self.full_name(name))
         columns = (

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from funnel_analytics import schemas
 from funnel_analytics.session import configure
 from funnel_analytics.sources.filesystem import Folder
+from funnel_analytics.sources.names import TableName
 from funnel_analytics.sources.scratch import scratch_folder
 from funnel_analytics.sources.tables import BatchTable, DailyTable, SnapshotTable
 
@@ -60,6 +61,11 @@ class DataRoot:
         """A table that is replaced as a whole."""
         return SnapshotTable(self.folder / name, schema)
 
+    def named_snapshot(self, name: str, schema: StructType | None = None) -> SnapshotTable:
+        """A `snapshot` that the catalog may know by the last part of its path."""
+        known_as = TableName(self.spark, self.database, name.rpartition("/")[2])
+        return SnapshotTable(self.folder / name, schema, known_as)
+
     def batches(
         self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
     ) -> BatchTable:
@@ -74,7 +80,7 @@ class DataRoot:
 
     def processed(self, name: str) -> SnapshotTable:
         """One of the five processed tables that are rebuilt from raw files."""
-        return self.snapshot(f"processed/{name}", REBUILT_TABLES[name])
+        return self.named_snapshot(f"processed/{name}", REBUILT_TABLES[name])
 
     def leads(self) -> BatchTable:
         """The sixth processed table: every lead as it was first stored."""
@@ -82,4 +88,4 @@ class DataRoot:
 
     def mart(self, name: str, schema: StructType | None = None) -> SnapshotTable:
         """A reporting table."""
-        return self.snapshot(f"marts/{name}", schema)
+        return self.named_snapshot(f"marts/{name}", schema)

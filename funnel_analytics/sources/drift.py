@@ -1,50 +1,27 @@
 """Reading a folder of Parquet files whose schemas have drifted apart as one table.
 
-A writer that infers types stores an all-null text column as integers. Spark can merge schemas
-that differ by columns, but not by types, so such files are read in groups and then cast.
+A writer that infers types stores an all-null text column as integers. Spark can merge schemas that
+differ by columns, but not by types. So tasks read such files themselves, into one column for each
+name and type that occurs, and Spark then casts and merges the columns of each name.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+import json
 from collections.abc import Iterator
-from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from funnel_analytics.functions.text import quoted
-from funnel_analytics.sources.filesystem import Folder
 from funnel_analytics.sources.tables import SnapshotTable, empty_table
+from funnel_analytics.sources.trees import Tree, list_files, tree_at
 
-_MAX_LOADED_BYTES = 256 << 20
-
-
-def parquet_files(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet files under a folder. They are only opened if their `content` is selected."""
-    listing = spark.read.format("binaryFile")
-    return listing.load(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-
-
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether there is any Parquet file under the folder."""
-    return Folder(spark, path).exists() and not parquet_files(spark, path).isEmpty()
-
-
-def read_mergeable(spark: SparkSession, path: str) -> DataFrame | None:
-    """The folder as one scan with every file's columns, or None if files disagree on a type."""
-    try:
-        return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
-    except Exception as error:
-        # The exception's class depends on whether a task or the final merge meets the conflict.
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        return None
+# Writers keep unfinished work under names that start with an underscore or a dot.
+_UNFINISHED = "(^|/)[_.]"
 
 
 def read_drifted(spark: SparkSession, path: str, declared: T.StructType | None = None) -> DataFrame:
@@ -53,17 +30,22 @@ def read_drifted(spark: SparkSession, path: str, declared: T.StructType | None =
     Declared columns come first and keep their declared types. Any other column gets the type its
     files agree on, else the widest number if all are numbers, else text.
     """
-    layouts = [spark.read.parquet(*paths) for paths in _files_by_layout(spark, path)]
-    found: dict[str, set[T.DataType]] = defaultdict(set)
-    for layout in layouts:
-        for field in layout.schema:
-            found[field.name].add(field.dataType)
+    tree, name = tree_at(spark, path), F.col("path")
+    files = list_files(spark, tree).where(name.endswith(".parquet") & ~name.rlike(_UNFINISHED))
+    variants = _variants(tree, files)
     schema = T.StructType(list(declared or []))
-    for name, kinds in found.items():
+    for name, _ in variants:
         if name not in schema.names:
-            schema.add(name, _common_type(kinds))
-    conformed = (_conform(layout, schema) for layout in layouts)
-    return reduce(DataFrame.union, conformed, empty_table(spark, schema))
+            schema.add(name, _common_type({kind for other, kind in variants if other == name}))
+    if not variants:
+        return empty_table(spark, schema)
+
+    def merged(field: T.StructField) -> Column:
+        own = ((n, kind) for n, (name, kind) in enumerate(variants) if name == field.name)
+        casts = (_cast(F.col(str(n)), kind, field.dataType) for n, kind in own)
+        return F.coalesce(*casts, F.lit(None).cast(field.dataType)).alias(field.name)
+
+    return _read_variants(tree, files, variants).select(*map(merged, schema))
 
 
 def compact(path: str, target: SnapshotTable, declared: T.StructType | None = None) -> DataFrame:
@@ -75,39 +57,45 @@ def compact(path: str, target: SnapshotTable, declared: T.StructType | None = No
     return target.read()
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
-    """Group file names by schema. Executors read the footers; only names come back."""
+def _variants(tree: Tree, files: DataFrame) -> list[tuple[str, T.DataType]]:
+    """The distinct names and types in the files' footers, leftmost columns first."""
 
-    # Nested and self-contained, so that executors need nothing installed beyond PyArrow.
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def layout(path: str, footer: bytes | None) -> str:
-            uri = re.sub("^s3[an]:", "s3:", quote(path, "/:@"))
-            schema = parquet.read_schema(uri if footer is None else pa.BufferReader(footer))
-            return repr([(field.name, field.type) for field in schema])
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, seen = tree.connect(), set()
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            schema = parquet.read_schema(path, filesystem=system)
+            seen.update((place, field.name, field.type) for place, field in enumerate(schema))
+        for place, name, kind in seen:
+            as_json = T.StructField(name, from_arrow_type(kind)).json()
+            yield pa.record_batch({"place": [place], "field": [as_json]})
 
-        for batch in batches:
-            layouts = pa.array([layout(**file) for file in batch.to_pylist()], pa.string())
-            yield pa.record_batch({"path": batch["path"], "layout": layouts})
+    found = files.mapInArrow(columns, "place long, field string").groupBy("field").min("place")
+    in_order = sorted((place, field) for field, place in found.collect())
+    fields = (T.StructField.fromJson(json.loads(field)) for _, field in in_order)
+    return [(field.name, field.dataType) for field in fields]
 
-    layouts = _footers(spark, path).mapInArrow(fingerprint, "path string, layout string")
-    groups: dict[int, list[str]] = defaultdict(list)
-    for file, layout in layouts.select("path", F.xxhash64("layout")).collect():
-        groups[layout].append(file)
-    return [groups[layout] for layout in sorted(groups)]
 
+def _read_variants(
+    tree: Tree, files: DataFrame, variants: list[tuple[str, T.DataType]]
+) -> DataFrame:
+    """All rows, with each variant in the column of its number and null where a file lacks it."""
+    numbered = T.StructType([T.StructField(str(n), kind) for n, (_, kind) in enumerate(variants)])
+    target = to_arrow_schema(numbered)
 
-def _footers(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's `footer`, or null for one too large to load, which PyArrow must open itself.
+    def spread(rows: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [pa.nulls(len(rows), kind) for kind in target.types]
+        for field, values in zip(rows.schema, rows.columns):
+            n = variants.index((field.name, from_arrow_type(field.type)))
+            columns[n] = values.cast(target.types[n], safe=False)
+        return pa.record_batch(columns, target)
 
-    Going through Spark works on every file system, and with the credentials, that Spark has.
-    """
-    files = parquet_files(spark, path)
-    # A file ends with its footer, the footer's length in four little-endian bytes, and four more.
-    backwards = F.hex(F.substring("content", -8, 4))
-    length = F.conv(F.regexp_replace(backwards, "(..)(..)(..)(..)", "$4$3$2$1"), 16, 10).cast("int")
-    is_small = F.col("length") <= _MAX_LOADED_BYTES
-    small = files.where(is_small).select("path", F.substr("content", -length - 8).alias("footer"))
-    return small.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = {"filesystem": tree.connect(), "coerce_int96_timestamp_unit": "us"}
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with parquet.ParquetFile(path, **options) as file:
+                yield from map(spread, file.iter_batches())
+
+    return files.mapInArrow(read, numbered)
 
 
 def _common_type(kinds: set[T.DataType]) -> T.DataType:
@@ -121,13 +109,9 @@ def _common_type(kinds: set[T.DataType]) -> T.DataType:
     return T.StringType()
 
 
-def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    columns = []
-    for field in schema:
-        value = F.col(quoted(field.name)) if field.name in rows.columns else F.lit(None)
-        if field.name in rows.columns and rows.schema[field.name].dataType != field.dataType:
-            # Text converts to every plain type, which integers, for one, do not.
-            nested = not isinstance(rows.schema[field.name].dataType, (T.AtomicType, T.NullType))
-            value = F.to_json(value) if nested else value.cast("string")
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(columns)
+def _cast(value: Column, kind: T.DataType, wanted: T.DataType) -> Column:
+    if kind == wanted:
+        return value
+    # Text converts to every plain type, which integers, for one, do not.
+    nested = not isinstance(kind, (T.AtomicType, T.NullType))
+    return (F.to_json(value) if nested else value.cast("string")).cast(wanted)

@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def beside(self, name: str) -> Folder:
+        """The folder of this one's name inside its sibling `name`."""
+        parent, _, own_name = self.path.rpartition("/")
+        return Folder(self.spark, f"{parent}/{name}/{own_name}")
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._system.exists(self._location)
@@ -36,15 +41,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def file_size(self) -> int | None:
-        """The size in bytes if this is a single file; None if it is a folder."""
-        status = self._system.getFileStatus(self._location)
-        return status.getLen() if status.isFile() else None
-
-    def depth(self) -> int:
-        """The number of segments in the absolute path."""
-        return self._location.depth()
-
     def move_to(self, target: Folder) -> None:
         """Rename the folder. The target must not exist, so nothing is ever overwritten."""
         if target.exists() or not self._system.rename(self._location, target._location):

@@ -18,6 +18,12 @@ from funnel_analytics.sources.tables import empty_table
 logger = logging.getLogger(__name__)
 
 
+def overlay(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Both sets of raw files; where they share a path, the landed one counts."""
+    landed = landed.select("source_file", "body")
+    return files.join(landed, "source_file", "left_anti").unionByName(landed)
+
+
 def with_verdict(files: DataFrame, well_shaped: Column) -> DataFrame:
     """Add to files that have a `json_type` their `verdict`: 'not_json', 'wrong_shape' or 'ok'."""
     verdict = F.when(F.isnull("json_type"), "not_json").when(well_shaped, "ok")

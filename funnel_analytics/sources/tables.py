@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from funnel_analytics.functions.text import quoted
 from funnel_analytics.sources.filesystem import Folder, TemporaryFolder
+from funnel_analytics.sources.names import TableName
+
+_ARCHIVE = "_superseded"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -50,10 +53,10 @@ class _PublishedTable:
 
         A stop between writing the source and writing this table heals on the next call.
         """
-        seen = set(self.labels())
-        unseen = list(takewhile(lambda label: label not in seen, reversed(source.labels())))
+        seen, batches = set(self.labels()), source._paths()
+        unseen = list(takewhile(lambda label: label not in seen, reversed(batches)))
         for label in reversed(unseen):
-            self._publish(derive(source.read([label])), label)
+            self._publish(derive(source._read([batches[label]])), label)
 
     def _paths(self) -> dict[str, str]:
         names = self.folder.names(self._prefix)
@@ -72,7 +75,8 @@ class _PublishedTable:
         rows.write.parquet(path)
 
     def _publish(self, rows: DataFrame, label: str | None, skip_empty: bool = False) -> bool:
-        if label is not None and label in self.labels():
+        written = self._paths()
+        if label in written:
             return False
         spark = self.folder.spark
         staging = TemporaryFolder(spark, f"{self.folder.path}/_staging", "write")
@@ -80,33 +84,44 @@ class _PublishedTable:
             self._write(rows, staging.path)
             if skip_empty and spark.read.schema(rows.schema).parquet(staging.path).isEmpty():
                 return False
-            staging.move_to(self.folder / self._next_name(label))
+            staging.move_to(self.folder / self._next_name(written, label))
         finally:
             staging.discard()
         self.schema = rows.schema
         return True
 
-    def _next_name(self, label: str | None) -> str:
-        names = self.folder.names(self._prefix)
-        last = int(names[-1].removeprefix(self._prefix).split("-")[0]) if names else 0
+    def _next_name(self, written: dict[str, str], label: str | None) -> str:
+        newest = next(reversed(written.values()), f"{self._prefix}0")
+        last = int(newest.rpartition(self._prefix)[2].split("-")[0])
         return f"{self._prefix}{last + 1:09d}-{label or uuid.uuid4().hex[:12]}"
 
 
 class SnapshotTable(_PublishedTable):
-    """A table that is replaced as a whole. Readers see the newest complete version, and only it."""
+    """A table that is replaced as a whole, and whose folder holds only its current version.
+
+    Earlier versions are kept under `_superseded` beside the folder. If the table's `name` is
+    registered, it is pointed at each new version before the old one moves there.
+    """
 
     _prefix = "version="
 
+    def __init__(
+        self, folder: Folder, schema: StructType | None = None, name: TableName | None = None
+    ) -> None:
+        super().__init__(folder, schema)
+        self._name = name
+
     def location(self) -> str | None:
         """The folder of the current version, if there is one."""
         return next(reversed(self._paths().values()), None)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions, which a retention policy may expire."""
-        return list(self._paths().values())[:-1]
+        """The folders of earlier versions, oldest first, which a retention policy may expire."""
+        archive = self.folder.beside(_ARCHIVE)
+        return [f"{archive.path}/{name}" for name in archive.names(self._prefix)]
 
     def read(self) -> DataFrame:
-        """The current version. It stays readable while, and after, the table is replaced."""
+        """The current version, which is readable until the table is next replaced."""
         return self._read(list(self._paths().values())[-1:])
 
     def read_or(self, initial: DataFrame | None) -> DataFrame:
@@ -116,10 +131,22 @@ class SnapshotTable(_PublishedTable):
     def replace(self, rows: DataFrame, label: str | None = None, skip_empty: bool = False) -> bool:
         """Make `rows` the table's content, and tell whether that happened.
 
-        It does not if `label` was written before, or if `skip_empty` is set and there are no rows.
+        It does not if `label` is the current one, or if `skip_empty` is set and there are no rows.
         """
         return self._publish(rows, label, skip_empty)
 
+    def _publish(self, rows: DataFrame, label: str | None, skip_empty: bool = False) -> bool:
+        published = super()._publish(rows, label, skip_empty)
+        # Also when nothing was written, in case an earlier run stopped at this point.
+        if earlier := self.folder.names(self._prefix)[:-1]:
+            if self._name is not None and self._name.exists():
+                self._name.point_at(self.location(), self.read().schema)
+            archive = self.folder.beside(_ARCHIVE)
+            archive.create()
+            for version in earlier:
+                (self.folder / version).move_to(archive / version)
+        return published
+
 
 class BatchTable(_PublishedTable):
     """A table that grows by whole batches, each of which is added at most once."""

@@ -32,17 +32,25 @@ def report_gaps(reports: DataFrame) -> DataFrame:
 
 
 def revision_impact(records: DataFrame) -> DataFrame:
-    """Each channel's monthly spend as first reported, which the marts use, and as last reported."""
+    """Each channel's monthly spend as first reported, which the marts use, and as last reported.
+
+    An unreadable amount revises nothing. Days whose newest record has one are `unreadable_days`.
+    """
     order = F.struct(*RECORD_ORDER)
     return (
         records.dropna(subset=SPEND_KEY)
         .groupBy(SPEND_KEY)
-        .agg(F.min_by("spend", order).alias("first"), F.max_by("spend", order).alias("last"))
+        .agg(
+            F.min_by("spend", order).alias("first"),
+            F.max_by("spend", F.when(F.isnotnull("spend"), order)).alias("last"),
+            F.max_by(F.isnull("spend"), order).alias("unreadable"),
+        )
         .withColumn("revised", ~F.col("first").eqNullSafe(F.col("last")))
         .fillna(0, ["first", "last"])
         .groupBy("channel", month_start("date").alias("month"))
         .agg(
             F.count_if("revised").alias("revised_days"),
+            F.count_if("unreadable").alias("unreadable_days"),
             F.sum("first").alias("first_spend"),
             F.sum("last").alias("latest_spend"),
             F.sum(F.col("last") - F.col("first")).alias("difference"),

@@ -10,41 +10,50 @@ from funnel_analytics.functions.paths import SPEND_NAME, SPEND_PATH
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import earliest_per_key
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
+from funnel_analytics.session import cached
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import DailyTable
 
 _POLL_ORDER = ["polled_at", "poll_id"]
-_LANDED = struct(
-    source_file=STRING, body=STRING, body_bytes=LONG, polled_at=TIMESTAMP, poll_id=LONG, dt=DATE
-)
+_LEDGER = struct(source_file=STRING, body_bytes=LONG, polled_at=TIMESTAMP, poll_id=LONG, dt=DATE)
+_LANDED = struct(source_file=STRING, body=STRING, dt=DATE)
 
 
 def landed_reports(root: DataRoot) -> DailyTable:
-    """At most one unchanged report per day, with the poll that fetched it."""
+    """At most one unchanged report per day."""
     return root.daily("raw/spend_reports", _LANDED, keys=[])
 
 
 def pull_reports(root: DataRoot, polls: DataFrame, published: DataFrame) -> DataFrame:
-    """Run `polls`, of any days, against the `published` files; one status row per poll.
+    """Run `polls`, of any days, against the `published` files; store and return each one's status.
 
     A poll is after the previous UTC day's report. Its status is 'ingested' if it lands the report,
     'already_ingested' if another poll did so first, 'not_yet_available' if its manifest does not
     list the report, and 'error' if the report is listed but cannot be fetched.
     """
-    looks = _read_manifests(polls)
-    first_sightings = earliest_per_key(looks.where("listed"), ["dt"], _POLL_ORDER)
-    fetched = (
-        first_sightings.withColumn(
-            "source_file", F.format_string(SPEND_PATH, F.col("dt").cast("string"))
-        )
+    # Which poll landed which day is kept apart, so that no run has to open the day folders.
+    ledger = root.daily("state/spend_landings", _LEDGER, keys=[], partitioned=False)
+    statuses = root.snapshot("audit/spend_polls")
+    with cached(_read_manifests(polls)) as looks:
+        with cached(_fetch(looks.join(ledger.read(), "dt", "left_anti"), published)) as fetched:
+            landed_reports(root).append_new(fetched)
+            ledger.append_new(fetched)
+        statuses.replace(_statuses(looks, ledger.read()))
+    return statuses.read()
+
+
+def _fetch(looks: DataFrame, published: DataFrame) -> DataFrame:
+    return (
+        earliest_per_key(looks.where("listed"), ["dt"], _POLL_ORDER)
+        .withColumn("source_file", F.format_string(SPEND_PATH, F.col("dt").cast("string")))
         .join(published, "source_file")
         .withColumn("body_bytes", F.octet_length("body").cast("long"))
     )
-    table = landed_reports(root)
-    table.append_new(fetched)
 
+
+def _statuses(looks: DataFrame, ledger: DataFrame) -> DataFrame:
     this_poll = F.struct(*_POLL_ORDER)
-    landed = table.read().select("dt", "source_file", "body_bytes", this_poll.alias("landed_by"))
+    landed = ledger.select("dt", "source_file", "body_bytes", this_poll.alias("landed_by"))
     ingested = this_poll == F.col("landed_by")
     status = (
         F.when(ingested, "ingested")

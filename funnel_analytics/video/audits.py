@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.operators.ranking import earliest_per_key
 from funnel_analytics.sources.scratch import materialize
 from funnel_analytics.video.pull import (
@@ -52,24 +53,33 @@ def cursor_health(
 ) -> DataFrame:
     """Each tracked media's `state`, the first of these that applies.
 
-    'never_listed': perhaps its id is wrong. 'cursor_ahead': the cursor it started with lay in the
-    future of some pulls, which therefore landed nothing. 'failing': its last pull failed.
-    'overflowing': a pull listed more than it may take, so pull more often. Else it is 'healthy'.
+    'never_listed': perhaps its id is wrong. 'failing': its last pull failed. 'cursor_ahead': its
+    cursor still lies in the future, so nothing lands. 'overflowing': a pull found more new events
+    than it may take, so pull more often. Else it is 'healthy'.
     """
+    pulls = materialize(advance_cursors(list_pulls(feed).join(tracked_media, "media_id")), "pulls")
+    listed = feed.groupBy(*PULL_KEY, "received_at").count()
+    new_events = (
+        salted_join(listed, pulls.where("NOT failed"), PULL_KEY, "inner", "received_at")
+        .where(is_new())
+        .groupBy(PULL_KEY)
+        .agg(F.sum("count").alias("new"))
+    )
     state = (
         F.when(F.col("pulls") == 0, "never_listed")
-        .when(F.col("blind_pulls") > 0, "cursor_ahead")
         .when(~F.col("last_pull_at").eqNullSafe(F.col("last_success_at")), "failing")
+        .when(F.col("blind_pulls") == F.col("pulls"), "cursor_ahead")
         .when(F.col("oversize_pulls") > 0, "overflowing")
         .otherwise("healthy")
     )
+    counted = pulls.drop("cursor_at").join(new_events, PULL_KEY, "left")
     return (
-        tracked_media.join(list_pulls(feed), "media_id", "left")
+        tracked_media.join(counted, "media_id", "left")
         .groupBy("media_id")
         .agg(
             F.count("pulled_at").alias("pulls"),
             F.count_if(F.col("cursor_at") > F.col("pulled_at")).alias("blind_pulls"),
-            F.count_if(F.col("listed") > limit).alias("oversize_pulls"),
+            F.count_if(F.col("new") > limit).alias("oversize_pulls"),
             F.max("pulled_at").alias("last_pull_at"),
             F.max(F.when(~F.col("failed"), F.col("pulled_at"))).alias("last_success_at"),
         )

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from funnel_analytics.functions.documents import object_members
 from funnel_analytics.functions.times import parse_instant
 
-MAX_COLUMNS = 1000
-OVERFLOW_COLUMN = "_other_fields"
+# More distinct fields than Spark can plan for mean that a source uses ids as keys; the job stops.
+MAX_FIELDS = 100_000
 
-_PARSER_MAX_DEPTH = 1000
+# Kinds of whole number, each with the narrowest type that holds it exactly.
+_WHOLE_NUMBERS = {"small": "bigint", "long": "bigint", "decimal": "decimal(38,0)", "huge": "string"}
+_EXACT_AS_DOUBLE = 2**53
 
 
 def field(name: str) -> Column:
@@ -65,57 +67,54 @@ def leaf_fields(members: Column) -> Column:
 
     # A record cannot nest deeper than it has opening braces.
     braces = F.regexp_count(F.concat_ws("", members["text"]), F.lit(r"\{"))
-    levels = F.array_repeat(F.lit(0), F.least(braces, F.lit(_PARSER_MAX_DEPTH)))
+    levels = F.array_repeat(F.lit(0), braces)
     return F.aggregate(levels, members, descend, distinct_fields)
 
 
-def widen(
-    records: DataFrame,
-    keep: Sequence[str],
-    times: Collection[str] = (),
-    max_columns: int = MAX_COLUMNS,
-) -> DataFrame:
+def widen(records: DataFrame, keep: Sequence[str], times: Collection[str] = ()) -> DataFrame:
     """A column per field found, followed by the columns in `keep`, which override such fields.
 
     Fields named in `times` become timestamps. Nested values, which Parquet cannot store when they
-    are empty, and fields of mixed types become text. Should there be more than `max_columns`
-    fields, as when keys are ids, the rarer ones share one map column, so none is lost.
+    are empty, and fields of mixed types become text. No whole number loses a digit.
     """
-    found = _field_types(records, keep).limit(max_columns + 1).collect()
-    taken = {name.lower() for name in (*keep, OVERFLOW_COLUMN)}
+    found = _field_types(records, keep).limit(MAX_FIELDS + 1).collect()
+    if len(found) > MAX_FIELDS:
+        raise ValueError(f"the records have more than {MAX_FIELDS:,} distinct fields")
+    taken = {name.lower() for name in keep}
     columns = []
-    for name, kinds in sorted(found[:max_columns]):
+    for name, kinds in sorted(found):
         text = F.try_element_at("texts", F.lit(name))
         typed = parse_instant(text) if name in times else text.try_cast(_column_type(set(kinds)))
         columns.append(typed.alias(_free_name(name, taken)))
-    if len(found) > max_columns:
-        placed = [name for name, _ in found[:max_columns]] + list(keep)
-        rest = F.map_filter("texts", lambda key, _: ~key.isin(placed))
-        columns.append(rest.alias(OVERFLOW_COLUMN))
     texts = F.map_from_arrays("fields.key", "fields.text")
     return records.withColumn("texts", texts).select(*columns, *keep)
 
 
 def _field_types(records: DataFrame, ignored: Sequence[str]) -> DataFrame:
-    """Each field's key and the kinds of value that it holds, the most frequent field first."""
-    whole = (F.col("type") == "number") & F.col("text").rlike(r"\A-?\d{1,18}\z")
+    """Each field's key and the kinds of value that it holds."""
+    text = F.col("text")
+    kind = (
+        F.when((F.col("type") != "number") | ~text.rlike(r"\A-?\d+\z"), F.col("type"))
+        .when(text.try_cast("bigint").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE), "small")
+        .when(text.try_cast("bigint").isNotNull(), "long")
+        .when(text.try_cast("decimal(38,0)").isNotNull(), "decimal")
+        .otherwise("huge")
+    )
     return (
         records.select(F.inline("fields"))
         .where(~F.col("key").isin(list(ignored)))
-        .groupBy("key", F.when(whole, "integer").otherwise(F.col("type")).alias("kind"))
-        .count()
+        .select("key", kind.alias("kind"))
+        .distinct()
         .groupBy("key")
-        .agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("records"))
-        .orderBy(F.desc("records"), "key")
-        .select("key", "kinds")
+        .agg(F.collect_set("kind").alias("kinds"))
     )
 
 
 def _column_type(kinds: set[str]) -> str:
     kinds = kinds - {"null"}
-    if kinds == {"integer"}:
-        return "bigint"
-    if kinds and kinds <= {"integer", "number"}:
+    if kinds and kinds <= _WHOLE_NUMBERS.keys():
+        return [exact for kind, exact in _WHOLE_NUMBERS.items() if kind in kinds][-1]
+    if kinds and kinds <= {"small", "number"}:
         return "double"
     return "boolean" if kinds == {"boolean"} else "string"
 

@@ -1,4 +1,4 @@
-"""From the pages that the video provider's API returns to the feed of view events."""
+"""Reading the pages of view events that the video provider's API returns."""
 
 from __future__ import annotations
 
@@ -8,31 +8,49 @@ from pyspark.sql import functions as F
 from funnel_analytics.functions.documents import is_object, parse, with_json_type
 from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.functions.times import parse_instant
-from funnel_analytics.schemas import EVENTS_PAGE, VIDEO_FEED, struct
+from funnel_analytics.schemas import HTTP_OK
 
-HTTP_OK = 200
-HTTP_BAD_GATEWAY = 502
+PAGE_KEY = ["media_id", "pulled_at", "page"]
+PAGE_SIZE = 100
 
 
-def feed_from_pages(pages: DataFrame) -> DataFrame:
-    """One feed row per event on `(media_id, pulled_at, http_status, body)` pages.
+def read_pages(pages: DataFrame) -> DataFrame:
+    """One row per distinct page: its `verdict`, and if that is 'ok' its `events`, in listed order.
 
-    A page is a list of events, bare or under `events`. A failed call gives one row without event
-    fields, and so does a page that cannot be read, as a bad gateway. Either fails its pull, which
-    keeps the cursor from moving past events that were never seen.
+    A page lists only objects, bare or under `events`; an object without that field lists none.
+    Else it is 'failed' (the call did), 'not_json' or 'wrong_shape'. Each event has its `body` as
+    JSON with every field that was sent, and `received_at` if that is readable.
     """
-    listed = F.when(F.col("json_type") == "array", parse("body", EVENTS_PAGE)).when(
-        is_object(), parse("body", struct(events=EVENTS_PAGE))["events"]
+    wrapped = F.when(is_object(), F.col("body")).when(
+        F.col("json_type") == "array", F.format_string('{"events":%s}', "body")
+    )
+    bodies = parse(wrapped, "events array<string>")["events"]
+    heads = parse(wrapped, "events array<struct<received_at string>>")["events"]
+    lists_nothing = is_object() & parse(wrapped, "events string")["events"].isNull()
+    listed = F.zip_with(
+        bodies,
+        heads,
+        lambda body, head: F.when(
+            head.isNotNull() & body.startswith("{"),
+            F.struct(body.alias("body"), parse_instant(head["received_at"]).alias("received_at")),
+        ),
+    )
+    verdict = (
+        F.when(F.col("http_status") != HTTP_OK, "failed")
+        .when(F.isnull("json_type"), "not_json")
+        .when(F.forall("events", lambda event: event.isNotNull()), "ok")
+        .otherwise("wrong_shape")
     )
-    answered = F.col("http_status") == HTTP_OK
-    lists_nothing = is_object() & F.get_json_object("body", "$.events").isNull()
-    events = F.when(answered, F.coalesce(listed, F.when(lists_nothing, F.array())))
-    status = F.when(answered & F.isnull("events"), HTTP_BAD_GATEWAY).otherwise(F.col("http_status"))
-    rows = F.inline(F.coalesce("events", F.array(F.lit(None))))
     return (
-        with_json_type(pages)
-        .withColumn("events", evaluated_once(events))
-        .select("media_id", "pulled_at", status.alias("http_status"), rows)
-        .withColumn("received_at", parse_instant(F.col("received_at")))
-        .select(VIDEO_FEED.names)
+        with_json_type(pages.dropDuplicates(PAGE_KEY))
+        .withColumn("events", evaluated_once(F.coalesce(listed, F.when(lists_nothing, F.array()))))
+        .withColumn("verdict", verdict)
+        .withColumn("events", F.when(F.col("verdict") == "ok", F.col("events")))
+        .select(*PAGE_KEY, "verdict", "events")
     )
+
+
+def listed_events(pages: DataFrame) -> DataFrame:
+    """One row per event with its page and `pos`, and one without an event for any other page."""
+    events = read_pages(pages).select("*", F.posexplode_outer("events").alias("pos", "event"))
+    return events.select(*PAGE_KEY, "verdict", "pos", "event.received_at", "event.body")

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnel_analytics import schemas
-from funnel_analytics.functions.paths import VIDEO_PATH
-from funnel_analytics.functions.times import DAY_SECONDS, JSON_TIME_FORMAT, utc_date
+from funnel_analytics.functions.paths import events_path
+from funnel_analytics.functions.times import JSON_TIME_FORMAT, utc_date
 from funnel_analytics.operators.ranking import contenders, first_rows
-from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
+from funnel_analytics.schemas import DATE, HTTP_OK, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import BatchTable
-from funnel_analytics.video.pages import HTTP_OK
 
 # The provider is asked for at most ten pages of 100 events per media and pull.
 EVENTS_PER_PULL = 1000
 
 PULL_KEY = ["media_id", "pulled_at"]
-_LANDED = StructType([*schemas.VIDEO_FEED, *struct(cursor_after=TIMESTAMP, dt=DATE)])
+_LANDED = StructType(
+    [*schemas.VIDEO_FEED, *struct(cursor_after=TIMESTAMP, recovered_for=STRING, dt=DATE)]
+)
 _CURSORS = struct(media_id=STRING, cursor_at=TIMESTAMP, last_landed_at=TIMESTAMP, events=LONG)
 
 
@@ -33,10 +34,9 @@ def newest_first() -> list[Column]:
 
 
 def list_pulls(feed: DataFrame) -> DataFrame:
-    """One row per media and pull: whether it `failed`, the rows `listed`, the `newest` view."""
+    """One row per media and pull: whether it `failed`, and the `newest` view that it lists."""
     return feed.groupBy(PULL_KEY).agg(
         F.max(F.col("http_status") != HTTP_OK).alias("failed"),
-        F.count("*").alias("listed"),
         F.max("received_at").alias("newest"),
     )
 
@@ -85,15 +85,11 @@ def landed_event_files(root: DataRoot) -> DataFrame:
 
     Each event is a list of one under its pull's path, so no pull is ever gathered in one row.
     """
-    pulled = F.pmod(F.unix_seconds("pulled_at"), F.lit(DAY_SECONDS))
-    clock = (F.floor(pulled / 3600), F.floor(pulled / 60) % 60, pulled % 60)
-    name = F.format_string("events_%02d%02d%02d", *clock)
-    path = F.format_string(VIDEO_PATH, "media_id", F.col("dt").cast("string"), name)
     event = F.struct(*schemas.VIDEO_FEED.names).dropFields("pulled_at", "http_status")
     # JSON has no NaN, and as text it would turn the whole column into text.
     event = event.withField("percent_viewed", F.nanvl("percent_viewed", F.lit(None)))
     body = F.to_json(F.array(event), JSON_TIME_FORMAT)
-    return landed_events(root).read().select(path.alias("source_file"), body.alias("body"))
+    return landed_events(root).read().select(events_path(), body).toDF(*schemas.FILES.names)
 
 
 class EventStore:
@@ -111,14 +107,14 @@ class EventStore:
         self.root = root
         self.events = landed_events(root)
         self.stored_cursors = root.snapshot("state/video_cursors", _CURSORS)
-        self._tracked_media = tracked_media
-        self._limit = limit
+        self.tracked_media = tracked_media
+        self.limit = limit
 
     def cursors(self) -> DataFrame:
         """Each tracked media's cursor, the last pull that landed anything, and its `events`."""
         stored = self.stored_cursors.read().withColumnRenamed("cursor_at", "stored_at")
         return (
-            self._tracked_media.join(stored, "media_id", "left")
+            self.tracked_media.join(stored, "media_id", "left")
             .withColumn("cursor_at", F.greatest("cursor_at", "stored_at"))
             .select(_CURSORS.names)
         )
@@ -128,18 +124,18 @@ class EventStore:
         self._catch_up()
         applied = F.coalesce(F.col("pulled_at") <= F.col("last_landed_at"), F.lit(False))
         pulls = advance_cursors(list_pulls(feed).join(self.cursors(), "media_id").where(~applied))
-        landing = (
-            landing_events(feed, pulls, self._limit)
-            .withColumn("dt", utc_date("pulled_at"))
-            .hint("rebalance", "dt")
-            .sortWithinPartitions("dt", "media_id")
-        )
-        self.events.append(landing, label, skip_empty=True)
+        self.append(landing_events(feed, pulls, self.limit), label)
         self._catch_up()
 
+    def append(self, events: DataFrame, label: str | None = None) -> None:
+        """Store feed rows as one batch, unless there are none."""
+        by_day = events.withColumn("dt", utc_date("pulled_at")).to(_LANDED).hint("rebalance", "dt")
+        self.events.append(by_day.sortWithinPartitions("dt", "media_id"), label, skip_empty=True)
+
     def _catch_up(self) -> None:
         def moved_by(events: DataFrame) -> DataFrame:
-            moves = events.select("media_id", "cursor_after", "pulled_at", F.lit(1))
+            pulled = events.where(F.isnull("recovered_for"))
+            moves = pulled.select("media_id", "cursor_after", "pulled_at", F.lit(1))
             return (
                 self.stored_cursors.read()
                 .union(moves)

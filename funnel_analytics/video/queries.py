@@ -9,7 +9,8 @@ from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.sources.raw_files import readable, report_on
 from funnel_analytics.sources.scratch import materialize
-from funnel_analytics.video import audits, media, pull, reach, transform, viewing
+from funnel_analytics.video import audits, media, pages, pull, reach, recovery, transform, viewing
+from funnel_analytics.video.combined_pull import pull_media
 
 
 def video_incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,26 @@ def video_incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull.pull_events(DataRoot.scratch(spark, "video-pull"), feed, tracked)
 
 
+def video_combined_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull each tracked media's metadata, engagement and new events in turn; one row per pull."""
+    tables = load_tables(spark, data_dir, "snapshot_answers", "video_pages", "tracked_media")
+    return pull_media(DataRoot.scratch(spark, "combined-pull"), *tables)
+
+
+def video_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event on the provider's pages as it was sent, and every page that gave none."""
+    return pages.listed_events(load_table(spark, data_dir, "video_pages"))
+
+
+def video_loss_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the event pull, then land what it lost; one row per landed event with its origin."""
+    feed, tracked = load_tables(spark, data_dir, "video_feed", "tracked_media")
+    store = pull.EventStore(DataRoot.scratch(spark, "recovery"), tracked)
+    store.land(feed)
+    recovery.recover_lost_events(store, feed)
+    return recovery.landed_origins(store)
+
+
 def video_pull_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view events that pulling behind a cursor never lands, and why."""
     return audits.lost_events(*load_tables(spark, data_dir, "video_feed", "tracked_media"))

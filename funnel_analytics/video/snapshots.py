@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.documents import with_json_type
 from funnel_analytics.functions.paths import VIDEO_PATH
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import latest_per_key
-from funnel_analytics.schemas import DATE, STRING, TIMESTAMP, struct
+from funnel_analytics.schemas import DATE, HTTP_OK, STRING, TIMESTAMP, struct
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import DailyTable
@@ -32,32 +32,44 @@ def failed_snapshot_pulls(root: DataRoot) -> DailyTable:
     return root.daily("audit/failed_snapshots", _FAILURES, keys, partitioned=False)
 
 
-def land_snapshots(root: DataRoot, answers: DataFrame, tracked_media: DataFrame) -> None:
-    """Land the provider's `answers` (media_id, pulled_at, kind, body) for the tracked media.
-
-    A pull takes metadata, then engagement. An answer that is missing or not JSON ends that pull
-    alone, and what it has landed stays.
-    """
-    usable = F.when(F.isnotnull("json_type"), F.col("body"))
-    pulls = (
-        with_json_type(answers.join(tracked_media, "media_id", "left_semi"))
+def judge_answers(answers: DataFrame) -> DataFrame:
+    """One row per pull with its `metadata` and `engagement`; null if missing, failed or broken."""
+    usable = F.when((F.col("http_status") == HTTP_OK) & F.isnotnull("json_type"), F.col("body"))
+    return (
+        with_json_type(answers)
         .groupBy("media_id", "pulled_at")
         .agg(*(F.max(F.when(F.col("kind") == kind, usable)).alias(kind) for kind in _KINDS))
-        .withColumn("dt", utc_date("pulled_at"))
     )
-    failed_kind = F.coalesce(*(F.when(F.isnull(kind), kind) for kind in _KINDS))
-    with cached(pulls):
-        landed = (
-            pulls.where(F.isnotnull("metadata"))
-            .unpivot(["media_id", "pulled_at", "dt"], _KINDS, "kind", "body")
-            .where(F.isnotnull("body"))
-        )
-        failed = pulls.withColumn("failed_kind", failed_kind).where(F.isnotnull("failed_kind"))
-        run_concurrently(
-            root.spark,
-            lambda: landed_snapshots(root).append_new(landed),
-            lambda: failed_snapshot_pulls(root).append_new(failed),
-        )
+
+
+def failed_snapshot() -> Column:
+    """The kind of answer at which a judged pull ends; null if both are good."""
+    return F.coalesce(*(F.when(F.isnull(kind), kind) for kind in _KINDS))
+
+
+def land_judged(root: DataRoot, pulls: DataFrame) -> None:
+    """Land what each judged pull got before it ended, and record those that ended early."""
+    pulls = pulls.withColumns({"dt": utc_date("pulled_at"), "failed_kind": failed_snapshot()})
+    landed = (
+        pulls.where(F.isnotnull("metadata"))
+        .unpivot(["media_id", "pulled_at", "dt"], _KINDS, "kind", "body")
+        .where(F.isnotnull("body"))
+    )
+    run_concurrently(
+        root.spark,
+        lambda: landed_snapshots(root).append_new(landed),
+        lambda: failed_snapshot_pulls(root).append_new(pulls.where(F.isnotnull("failed_kind"))),
+    )
+
+
+def land_snapshots(root: DataRoot, answers: DataFrame, tracked_media: DataFrame) -> None:
+    """Land the provider's `answers` for the tracked media.
+
+    A pull takes metadata, then engagement. A bad answer ends that pull alone, and what it has
+    landed stays.
+    """
+    with cached(judge_answers(answers.join(tracked_media, "media_id", "left_semi"))) as pulls:
+        land_judged(root, pulls)
 
 
 def read_snapshots(root: DataRoot) -> DataFrame:

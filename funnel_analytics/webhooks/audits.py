@@ -40,7 +40,7 @@ def signature_failures(unchecked: DataFrame) -> DataFrame:
     """Why signatures fail, per provider and day, from requests triaged with checking off.
 
     Many wrong digests on bodies that are otherwise `usable` mean that a key was changed on one
-    side only. Those requests land if the job is run again with the other key.
+    side only. A replay under the other key lands those requests.
     """
     causes = unchecked.groupBy("provider", "dt", F.col("signature_fault").alias("cause")).agg(
         F.count("*").alias("requests"),

@@ -13,7 +13,7 @@ from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.tables import DailyTable, DayRange
+from funnel_analytics.sources.tables import BatchTable, DailyTable, DayRange
 from funnel_analytics.webhooks.providers import BOOKING, CRM, Provider
 from funnel_analytics.webhooks.triage import accepted, triage
 
@@ -39,9 +39,9 @@ def raw_bodies(root: DataRoot, provider: Provider) -> DailyTable:
     return root.daily(f"raw/{provider.name}_events", _BODIES, ["delivery_id"])
 
 
-def lead_messages(root: DataRoot) -> DailyTable:
+def lead_messages(root: DataRoot) -> BatchTable:
     """One message per accepted CRM request, pointing at its raw path."""
-    return root.daily("queue/lead_messages", _MESSAGES, ["delivery_id"], partitioned=False)
+    return root.batches("queue/lead_messages", _MESSAGES)
 
 
 def request_log(root: DataRoot, provider: Provider) -> DailyTable:
@@ -95,7 +95,10 @@ def land_requests(root: DataRoot, provider: Provider, requests: DataFrame) -> No
         raw_bodies(root, provider).append_new(accepted(requests), days)
         if provider is CRM:
             # Only now, so that no message ever points at a body that is not there.
-            lead_messages(root).append_new(messages_of(requests), days)
+            queue, messages = lead_messages(root), messages_of(requests)
+            if queue.exists():
+                messages = messages.join(days.select_from(queue.read()), "delivery_id", "left_anti")
+            queue.append(messages)
 
     log = request_log(root, provider)
     run_concurrently(root.spark, land, lambda: log.append_new(requests, days))

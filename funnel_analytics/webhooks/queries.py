@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,22 @@ from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.webhooks import audits, landing
 from funnel_analytics.webhooks.providers import PROVIDERS, Provider, SigningKeys
+from funnel_analytics.webhooks.replay import replay_refused
 from funnel_analytics.webhooks.triage import triage
 
 # The made-up keys that the sample tables are signed with.
 SAMPLE_KEYS = SigningKeys(booking="example-booking-key", crm="00112233445566778899aabbccddeeff")
+# What their senders signed with for a few hours: an old key, and the key's text without decoding.
+SAMPLE_OTHER_KEYS = SigningKeys(booking="example-retired-key", crm=SAMPLE_KEYS.crm.encode().hex())
 
 
-def load_keys(spark: SparkSession) -> SigningKeys:
+def load_keys(
+    spark: SparkSession, setting: str = "secret", default: SigningKeys = SAMPLE_KEYS
+) -> SigningKeys:
     """The keys that the session names, under settings that Spark redacts; else the samples'."""
     return SigningKeys(
-        booking=spark.conf.get("spark.funnel.booking.secret", SAMPLE_KEYS.booking),
-        crm=spark.conf.get("spark.funnel.crm.secret", SAMPLE_KEYS.crm),
+        booking=spark.conf.get(f"spark.funnel.booking.{setting}", default.booking),
+        crm=spark.conf.get(f"spark.funnel.crm.{setting}", default.crm),
     )
 
 
@@ -76,6 +83,20 @@ def raw_landing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return booking.union(crm).select("provider", "dt", "entity_id", "delivery_id", "writes", "body")
 
 
+def refused_webhook_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both webhook jobs, then replay what they refused under each sender's other key."""
+    root = DataRoot.scratch(spark, "replay")
+    _ingest_both(root, data_dir, require_signature=True)
+    other_keys = load_keys(spark, "other.secret", SAMPLE_OTHER_KEYS)
+
+    def replay(provider: Provider) -> DataFrame:
+        deliveries = load_table(spark, data_dir, f"{provider.name}_deliveries")
+        return replay_refused(root, provider, deliveries, other_keys.of(provider))
+
+    booking, crm = run_concurrently(spark, *(partial(replay, provider) for provider in PROVIDERS))
+    return booking.union(crm)
+
+
 def webhook_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how late, each provider resends a request, per day."""
     return audits.redeliveries(_triage_both(spark, data_dir, require_signature=True))

@@ -78,6 +78,9 @@ class OddTables:
             ],
             "bookings": [self._booking(number) for number in range(700)],
             "leads": [self._lead(number) for number in range(0, 150, 3)],
+            "crm_refetches": [self._refetch(number) for number in range(400)],
+            "snapshot_answers": self._answers(["metadata", "engagement"], self._snapshot),
+            "video_pages": self._answers([1, 2, 3], self._page),
         }
 
     def _pick(self, *choices: object) -> object:
@@ -320,6 +323,36 @@ class OddTables:
             files[f"raw/wistia_stats/{folder}/dt={day}/{name}"] = self._body(value)
         return list(files.items())
 
+    def _refetch(self, number: int) -> tuple:
+        day, lead = at(days=self._random.randrange(2)).date(), self._random.randrange(150)
+        step = self._pick(timedelta(minutes=2), timedelta(days=1))
+        landed_at = self._moment(step, 30, at(days=1))
+        body = self._pick(*[self._body(self._crm_event())] * 9, None)
+        return number, f"raw/crm_events/dt={day}/crm_event_lead_{lead}.json", landed_at, body
+
+    def _answers(self, calls: list, draw_body) -> list[tuple]:
+        rows = [
+            (media_id, pulled_at, call, self._pick(*[200] * 30, 503), draw_body(pulled_at))
+            for media_id in ("m1", "m2", "007", "untracked")
+            for pulled_at in (at(hours=hour) for hour in range(0, 240, 6))
+            for call in calls
+            if self._random.random() < 0.97
+        ]
+        return rows + rows[::9]
+
+    def _snapshot(self, _: datetime) -> str:
+        return self._body(self._object(duration=[60, None], play_count=[3, 4.5, ABSENT]))
+
+    def _page(self, pulled_at: datetime) -> str | None:
+        def event() -> dict:
+            seen = self._moment(timedelta(hours=1), 12, pulled_at - timedelta(hours=12)).isoformat()
+            times = [seen, f"{seen}+02:00", *[ABSENT, None, "soon"] * 6]
+            return self._object(received_at=times, Ip=[None, *[ABSENT] * 50], tags=[["é"], ABSENT])
+
+        events = [event() for _ in range(self._pick(0, 30, 99, 100, 100, 100))]
+        odd = self._pick([*events, None], *({"events": x} for x in (None, "[]", [7, *events])))
+        return self._body(self._pick(*[events, {"events": events}] * 5, odd))
+
     def _video_feed(self) -> list[dict]:
         listings = {}
         for _ in range(900):

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from funnel_analytics.leads import changes, owners
+from funnel_analytics.leads import current, owner_documents
 from funnel_analytics.leads.enrichment import LeadStore, enrich_leads
 from funnel_analytics.leads.events import lead_events
-from funnel_analytics.webhooks.landing import messages_of, triage_crm
+from funnel_analytics.plans import refresh
+from funnel_analytics.schemas import LEAD_OWNERS
+from funnel_analytics.webhooks.landing import ingest_crm, lead_messages, messages_of, triage_crm
 from funnel_analytics.webhooks.providers import CRM
 from funnel_analytics.webhooks.queries import SAMPLE_KEYS
 from funnel_analytics.webhooks.triage import accepted, triage
@@ -65,10 +68,10 @@ def assert_all_handled_once(store: LeadStore) -> None:
     assert_rows(store.alarms.read(), [(at(seconds=840), 1)])
 
 
-def enrich(store: LeadStore, as_of=None, alter_bodies=lambda bodies: bodies) -> LeadStore:
+def enrich(store: LeadStore, as_of=None, alter_bodies=lambda bodies: bodies, documents=None):
     spark = store.root.spark
     requests = accepted(triage_crm(table(spark, "crm_deliveries", REQUESTS), SAMPLE_KEYS.crm))
-    documents = table(spark, "lead_owners", OWNERS)
+    documents = documents or table(spark, "lead_owners", OWNERS)
     store.import_history(table(spark, "leads", STORED))
     enrich_leads(store, messages_of(requests), lambda _: alter_bodies(requests), documents, as_of)
     return store
@@ -125,13 +128,56 @@ def test_a_missing_or_unreadable_body_fails_its_messages_alone(root):
     )
 
 
+def test_a_broken_owner_document_means_no_owner(spark, root, tmp_path):
+    folder = tmp_path / "owners"
+    folder.mkdir()
+    (folder / "renamed.json").write_text('{"lead_owner": "Found", "display_name": "stale"}')
+    # This document is cut short on purpose.
+    (folder / "repaired.json").write_text('{"lead_owner": "Cut"')
+    documents = owner_documents.documents_in_folder(spark, str(folder))
+    store = enrich(LeadStore(root), documents=owner_documents.owners_from_documents(documents))
+    assert_rows(
+        store.lookups().select("display_name", "lookup", "lead_owner"),
+        [
+            ("Name at the try", "found", "Found"),
+            ("Repaired", "unreadable", None),
+            (None, "missing", None),
+        ],
+    )
+    assert store.outbox.read().count() == 3
+
+
+def test_an_unreadable_owner_source_fails_no_lead(spark, root, tmp_path):
+    missing = owner_documents.open_owners(spark, lambda: spark.read.parquet(str(tmp_path / "none")))
+    assert missing.isEmpty()
+    # Made-up bytes that only fail once they are read.
+    (tmp_path / "owners.parquet").write_text("not a Parquet file")
+    damaged = spark.read.schema(LEAD_OWNERS).parquet(str(tmp_path / "owners.parquet"))
+    added = enrich(LeadStore(root), documents=damaged).added_leads()
+    assert_rows(added.select("lead_id", "lead_owner"), [(lead[0], None) for lead in LEADS])
+
+
+def test_a_run_does_not_read_the_queue_batches_that_an_earlier_one_took(spark, root):
+    store, documents = LeadStore(root), table(spark, "lead_owners", OWNERS)
+    store.import_history(table(spark, "leads", STORED))
+    ingest_crm(root, table(spark, "crm_deliveries", REQUESTS[:4]), SAMPLE_KEYS.crm)
+    refresh.enrich_queued_leads(store, documents, at(seconds=600))
+    taken = lead_messages(root).read().inputFiles()
+
+    ingest_crm(root, table(spark, "crm_deliveries", REQUESTS), SAMPLE_KEYS.crm)
+    for file in taken:
+        Path(file.removeprefix("file://")).write_text("damaged on purpose")
+    refresh.enrich_queued_leads(store, documents)
+    assert_all_handled_once(store)
+
+
 def test_backfill_fills_gaps_once_and_raises_no_alert(spark, root):
     stored = table(spark, "leads", [("renamed", "Ada", None, None, "Kept", "", None, at())])
     documents = table(spark, "lead_owners", OWNERS)
-    assert rows_of(owners.backfill_owners(root, stored, documents), "filled_fields") == [(2,)]
-    assert rows_of(owners.backfill_owners(root, stored, documents), "filled_fields") == [(0,)]
+    assert rows_of(current.backfill_owners(root, stored, documents), "filled_fields") == [(2,)]
+    assert rows_of(current.backfill_owners(root, stored, documents), "filled_fields") == [(0,)]
     assert_rows(
-        owners.current_leads(root).read(),
+        current.current_leads(root).read().drop("changed_at"),
         [("renamed", "Ada", None, None, "Kept", "b@x.example", "Quiz", at())],
     )
     assert not (root.folder / "outbox").exists()
@@ -151,11 +197,55 @@ def test_merging_the_same_events_again_changes_nothing(spark, root):
         accepted(triage(table(spark, "crm_deliveries", requests), CRM, SAMPLE_KEYS.crm))
     )
     for _ in range(2):
-        changes.merge_changes(root, stored, events)
+        current.merge_changes(root, stored, events)
         assert_rows(
-            owners.current_leads(root).read(),
+            current.current_leads(root).read().drop("changed_at"),
             [
                 ("a", "Newest", "Fresh", None, "Owner", None, None, at()),
                 ("b", "New", "Fresh", None, None, None, None, at()),
             ],
         )
+
+
+@pytest.mark.parametrize("order", ["backfill merge", "merge backfill", "merge backfill " * 2])
+def test_merge_and_backfill_give_the_same_leads_in_any_order(spark, root, order):
+    stored = table(spark, "leads", [("gone",), ("kept", "Kept")])
+    actions = {"gone": "deleted", "new": "created"}
+    happened = {"date_created": "2026-08-02T00:00:00"}
+    bodies = [lead_event(x, "New", action=action, **happened) for x, action in actions.items()]
+    signed = [crm_request(n, at(), body) for n, body in enumerate(bodies)]
+    requests = table(spark, "crm_deliveries", signed)
+    events = lead_events(accepted(triage(requests, CRM, SAMPLE_KEYS.crm)))
+    documents = [(lead_id, "Owner", None, None, at()) for lead_id in ("gone", "new", "stranger")]
+    for job in order.split():
+        if job == "merge":
+            current.merge_changes(root, stored, events)
+        else:
+            current.backfill_owners(root, stored, table(spark, "lead_owners", documents))
+    leads = spark.sql(f"SELECT display_name, lead_owner FROM {root.database}.current_leads")
+    assert_rows(leads, [("Kept", None), ("New", "Owner")])
+
+
+def test_a_deleted_lead_comes_back_only_through_a_later_change(spark, root):
+    store = LeadStore(root)
+    store.import_history(table(spark, "leads", [("a", "Old", None, None, "Stored owner")]))
+
+    def refreshed(number: int, *changes: tuple[str, str, int]) -> list[tuple]:
+        requests = [
+            crm_request(
+                10 * number + n,
+                at(days=number),
+                lead_event(lead_id, action, action=action, date_created=f"2026-08-0{day}T00:00:00"),
+            )
+            for n, (lead_id, action, day) in enumerate(changes)
+        ]
+        deliveries = table(spark, "crm_deliveries", requests)
+        documents = table(spark, "lead_owners", [(x, "Late", None, None, at(days=9)) for x in "ab"])
+        leads = refresh.refresh_current_leads(store, deliveries, documents, SAMPLE_KEYS.crm)
+        return rows_of(leads, "lead_id", "display_name", "lead_owner")
+
+    assert refreshed(1, ("a", "deleted", 2)) == []
+    assert refreshed(2, ("a", "resent", 1), ("b", "created", 1)) == [("b", "created", "Late")]
+    assert refreshed(3, ("a", "updated", 3))[0] == ("a", "updated", "Stored owner")
+    assert_rows(store.leads.read().select("display_name"), [("Old",), ("created",)])
+    assert_rows(store.outbox.read().select("lead_id"), [("b",)])

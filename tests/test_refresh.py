@@ -13,6 +13,7 @@ from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.marts.rebuild import STANDARD_MARTS
 from funnel_analytics.plain_sql import statement
 from funnel_analytics.plans import refresh
+from funnel_analytics.plans.restore import restore_names
 from funnel_analytics.sources.data_root import REBUILT_TABLES, DataRoot
 from funnel_analytics.sources.inputs import load_table
 from funnel_analytics.streaming.video import read_hourly_activity
@@ -29,7 +30,7 @@ from tests.builders import (
     view,
     write_tables,
 )
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.faults import stopping_before
 from tests.odd_tables import OddTables
 
@@ -56,6 +57,26 @@ def test_a_refresh_that_stopped_ends_with_the_same_tables(spark, root, samples):
     alerts = root.batches("outbox/lead_alerts").read().drop("payload")
     assert_matches_sql(alerts, statement("lead_alert_outbox"), data_dir)
 
+    reopened = DataRoot(spark, root.folder.path, f"{root.database}_later")
+    restored = rows_of(restore_names(reopened), "table_name", "layer", "row_count", "status")
+    assert {name for name, *_ in restored} == names
+    for name, layer, row_count, status in restored:
+        before, after = (spark.table(f"{each.database}.{name}") for each in (root, reopened))
+        folder = spark.read.parquet(root.path(f"{'marts' if layer == 'mart' else layer}/{name}"))
+        assert (status, after.schema) == ("registered", before.schema)
+        assert row_count == before.count() == folder.count()
+
+
+def test_restoring_reports_a_damaged_table_and_registers_the_rest(spark, root):
+    for name in ("daily_calls_booked_by_source", "channel_attribution"):
+        root.mart(name).replace(spark.range(5, numPartitions=1).toDF("bookings"))
+    (file,) = root.mart("channel_attribution").read().inputFiles()
+    Path(file.removeprefix("file://")).write_text("damaged on purpose")
+    report = {name: rest for name, *rest in rows_of(restore_names(root).drop("layer", "error"))}
+    assert report["daily_calls_booked_by_source"] == [5, 10, "registered"]
+    assert report["channel_attribution"] == [0, 0, "error"]
+    assert report["leads"] == report["spend"] == [0, None, "missing"]
+
 
 def test_separately_scheduled_jobs_hand_their_tables_on(spark, root, tmp_path):
     report = as_text([{"date": "2026-08-03", "channel": FACEBOOK, "spend": 80}])
@@ -70,8 +91,8 @@ def test_separately_scheduled_jobs_hand_their_tables_on(spark, root, tmp_path):
         spend_polls=[(1, at(hours=34), '["spend_data_2026-08-03.json"]')],
         tracked_media=[("m", None)],
         snapshot_answers=[
-            ("m", at(), "metadata", '{"name": "Demo"}'),
-            ("m", at(), "engagement", '{"n": 2}'),
+            ("m", at(), "metadata", 200, '{"name": "Demo"}'),
+            ("m", at(), "engagement", 200, '{"n": 2}'),
         ],
         video_feed=[
             view("e1", at(microseconds=7), tags=[]),
@@ -86,11 +107,14 @@ def test_separately_scheduled_jobs_hand_their_tables_on(spark, root, tmp_path):
     )
     run_job(root, "ingest-crm", "--input", data_dir, "--crm-key-file", tmp_path / "crm.key")
     run_job(root, "enrich-leads", "--input", data_dir, "--as-of", "2026-08-04")
-    for job in ("pull-spend", "pull-video-events", "land-video-snapshots"):
+    for provider, job in [("booking", "replay-bookings"), ("crm", "replay-crm")]:
+        key = [f"--{provider}-key-file", tmp_path / f"{provider}.key"]
+        run_job(root, job, "--input", data_dir, *key)
+    for job in ("redrive-dead-letters", "pull-spend", "pull-video-events", "land-video-snapshots"):
         run_job(root, job, "--input", data_dir)
     for job in ("rebuild-bookings-and-spend", "rebuild-video-tables"):
         run_job(root, job, "--input", data_dir, "--raw-tree", tmp_path / "no other raw files")
-    for job in ("refresh-catalog", "rebuild-marts"):
+    for job in ("refresh-catalog", "rebuild-marts", "restore-catalog"):
         run_job(root, job)
 
     def stored(name: str):
@@ -156,6 +180,10 @@ def inbox(tmp_path_factory) -> Path:
         ("remap-channels", None, "processed/bookings"),
         ("backfill-owners", None, "processed/current_leads"),
         ("merge-lead-changes", None, "processed/current_leads"),
+        ("refresh-leads", "crm", "processed/current_leads"),
+        ("pull-video", None, "raw/video_event_lists"),
+        ("pull-and-rebuild", None, "processed/video_events"),
+        ("recover-video-events", None, "raw/video_events"),
         ("stream-bookings", "booking", "raw/booking_events"),
         ("stream-daily-cost", "booking", "marts/live_daily_cost_per_booking"),
         ("stream-trend", None, "state/trend_ledger"),

@@ -16,9 +16,9 @@ from funnel_analytics.sources import drift
 from funnel_analytics.sources.catalog import Catalog
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.filesystem import Folder
-from funnel_analytics.sources.inputs import read_file_tree
 from funnel_analytics.sources.scratch import materialize, scratch_folder, tidy_scratch
-from tests.builders import frame
+from funnel_analytics.sources.trees import read_file_tree
+from tests.builders import at, frame
 from tests.comparison import assert_rows, rows_of
 from tests.faults import stopping_before
 
@@ -66,6 +66,9 @@ def test_a_tree_gives_one_row_per_file_with_relative_paths(spark, tmp_path):
         "raw/a b+c%20.json": b"[]",
         "raw/empty %2B+.json": b"",
         "raw/latin.json": b'"\xe9"',
+        "raw/_b.json": b"1",
+        "raw/.c.json": b"2",
+        "raw/_old/d.json.gz": b"3",
         "elsewhere/x.json": b"1",
     }
     for name, content in contents.items():
@@ -76,6 +79,9 @@ def test_a_tree_gives_one_row_per_file_with_relative_paths(spark, tmp_path):
         "raw/a b+c%20.json": "[]",
         "raw/empty %2B+.json": "",
         "raw/latin.json": "",
+        "raw/_b.json": "1",
+        "raw/.c.json": "2",
+        "raw/_old/d.json.gz": "3",
     }
 
 
@@ -87,7 +93,6 @@ def test_an_empty_or_missing_tree_gives_no_rows(spark, tmp_path):
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, root):
     table = root.snapshot("numbers")
     table.replace(spark.range(3))
-    before = table.read()
 
     half_written = spark.range(100).select(
         F.when(F.col("id") > 90, F.raise_error("lost")).cast("long")
@@ -99,8 +104,21 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, root):
 
     table.replace(table.read().where("id = 1"))
     assert_rows(table.read(), [(1,)])
-    assert before.count() == 3
-    assert len(table.superseded()) == 1
+    assert_rows(spark.read.parquet(table.folder.path).select("id"), [(1,)])
+    assert spark.read.parquet(*table.superseded()).count() == 3
+
+
+def test_a_registered_name_follows_its_snapshot_even_through_a_stop(spark, root, monkeypatch):
+    table, name = root.mart("numbers"), f"{root.database}.numbers"
+    table.replace(spark.range(3))
+    Catalog(root).register_snapshot("numbers", table)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Folder, "create", lambda _: 1 / 0)
+        table.replace(spark.range(5), "second")
+    assert spark.table(name).count() == table.read().count() == 5
+
+    assert not table.replace(spark.range(5), "second")
+    assert spark.table(name).count() == spark.read.parquet(table.folder.path).count() == 5
 
 
 def test_a_follower_catches_up_on_each_batch_once(spark, root):
@@ -147,10 +165,15 @@ def test_compaction_reconciles_columns_and_types(root, drifted):
     assert len(list(drifted.rglob("*.parquet"))) == 3
 
 
-def test_large_files_are_told_apart_without_loading_them(spark, drifted, monkeypatch):
-    monkeypatch.setattr(drift, "_MAX_LOADED_BYTES", 0)
-    leads = drift.read_drifted(spark, str(drifted)).select("lead_id", "lead_owner")
-    assert_rows(leads, [("a", ""), ("b", None), ("c", None)])
+def test_drifted_files_keep_their_values_and_unfinished_ones_are_left_out(spark, tmp_path):
+    nanoseconds = pa.array([at(microseconds=7)], pa.timestamp("ns", "UTC"))
+    write_file(tmp_path / "a.parquet", seen=nanoseconds, extra=[{"n": [1]}], nothing=pa.nulls(1))
+    write_file(tmp_path / "b.parquet", seen=[at()], extra=pa.array(["text"]).dictionary_encode())
+    write_file(tmp_path / "_staging/c.parquet", seen=[at()])
+    assert_rows(
+        drift.read_drifted(spark, str(tmp_path)),
+        [(at(microseconds=7), '{"n":[1]}', None), (at(), "text", None)],
+    )
 
 
 def test_a_folder_is_one_table_however_its_files_differ(spark, root, drifted):

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 from functools import reduce
 
-from funnel_analytics.video import audits, pull, snapshots, transform
-from funnel_analytics.video.open_schema import OVERFLOW_COLUMN, widen
-from funnel_analytics.video.pages import feed_from_pages
-from tests.builders import as_text, at, files, table, view
+from funnel_analytics.video import audits, pull, recovery, snapshots, transform
+from tests.builders import at, files, table, view
 from tests.comparison import assert_rows, rows_of
 from tests.faults import stopping_before
 
@@ -68,28 +67,35 @@ def test_every_lost_event_has_its_reason(spark):
     )
 
 
-def test_pages_of_either_shape_become_feed_rows_and_a_bad_one_fails_its_pull(spark):
-    def listed(*keys: str) -> list[dict]:
-        return [{"event_key": key, "received_at": "2026-08-03T02:00:00+02:00"} for key in keys]
-
-    # The last four bodies are corrupted on purpose.
-    bodies = [listed("a", "b"), {"events": listed("c")}, [], {}, "<html>", 7, [7], {"events": 7}]
-    pages = [("m", at(), 200, as_text(body)) for body in bodies] + [("m", at(), 429, "[{}]")]
-    feed = feed_from_pages(table(spark, "video_pages", pages))
+def test_lost_events_are_recovered_once_and_move_no_cursor(spark, root):
+    feed = table(spark, "video_feed", FEED + FEED[:2])
+    store = pull.EventStore(root, table(spark, "tracked_media", TRACKED), limit=2)
+    store.land(feed)
+    cursors = rows_of(store.cursors())
+    for _ in range(2):
+        recovery.recover_lost_events(store, feed)
+        store.land(feed)
+    assert rows_of(store.cursors()) == cursors
     assert_rows(
-        feed.select("event_key", "received_at", "http_status"),
-        [*((key, at(), 200) for key in "abc"), *[(None, None, 502)] * 4, (None, None, 429)],
+        recovery.landed_origins(store).select("event_key", "origin", "copies"),
+        [
+            *((key, "pulled", 1) for (key,) in LANDED),
+            ("at the cursor", "before_start", 1),
+            ("over the limit", "over_limit", 1),
+            ("in a failed pull", "failed_pull", 1),
+            ("late", "late", 1),
+        ],
     )
 
 
 def test_a_bad_answer_ends_its_own_pull_only(spark, root):
     answers = [
-        ("m", at(hours=6), "metadata", "1"),
-        ("m", at(hours=6), "engagement", "[]"),
-        ("m", at(hours=12), "metadata", "2"),
-        ("m", at(hours=12), "engagement", "<html>"),
-        ("other", at(hours=6), "engagement", "{}"),
-        ("stranger", at(hours=6), "metadata", "{}"),
+        ("m", at(hours=6), "metadata", 200, "1"),
+        ("m", at(hours=6), "engagement", 200, "[]"),
+        ("m", at(hours=12), "metadata", 200, "2"),
+        ("m", at(hours=12), "engagement", 200, "<html>"),
+        ("other", at(hours=6), "engagement", 200, "{}"),
+        ("stranger", at(hours=6), "metadata", 200, "{}"),
     ]
     for _ in range(2):
         snapshots.land_snapshots(
@@ -159,8 +165,33 @@ def test_events_keep_nested_values_as_json_text(spark, root):
     )
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark):
-    raw = files(spark, {"events_1.json": [{"common": 1, "id1": "a"}, {"common": 2, "id2": "b"}]})
-    wide = widen(transform.records_of(transform.parse_events(raw)), ["pos"], max_columns=1)
-    assert wide.columns == ["common", OVERFLOW_COLUMN, "pos"]
-    assert_rows(wide, [(1, [("id1", "a")], 0), (2, [("id2", "b")], 1)])
+def test_the_written_tables_have_a_typed_column_for_each_of_1500_fields(spark, root):
+    many = {f"field{n}": n for n in range(1500)}
+    raw = {
+        f"{FOLDER}/events_1.json": [many, many, {"received_at": "2026-08-03T00:00:00Z"}],
+        f"{FOLDER}/engagement.json": {"stats": many},
+    }
+    transform.rebuild_video_tables(root, files(spark, raw))
+    events = spark.read.parquet(root.path("processed/video_events"))
+    typed = dict.fromkeys(many, "bigint") | {"received_at": "timestamp"}
+    assert dict(events.dtypes).items() >= typed.items()
+    values = events.select("field1499", "received_at")
+    assert_rows(values, [(1499, None), (1499, None), (None, at())])
+    engagement = spark.read.parquet(root.path("processed/media_engagement"))
+    assert set(engagement.dtypes) >= {(f"stats.{name}", "bigint") for name in many}
+
+
+def test_no_whole_number_loses_a_digit(spark, root):
+    long = 1234567890123456789
+    events = [
+        {"id": long, "longer": 10**37 + 1, "longest": 10**40 + 1, "mixed": long, "share": 1},
+        {"id": long - 1, "longer": 1, "longest": 1, "mixed": 0.5, "share": 0.5},
+    ]
+    parsed = transform.parse_events(files(spark, {"events_1.json": events}))
+    assert_rows(
+        transform.store_events(root, parsed).rows.drop("media_id", "source_file"),
+        [
+            (long, Decimal(10**37 + 1), str(10**40 + 1), str(long), 1.0),
+            (long - 1, Decimal(1), "1", "0.5", 0.5),
+        ],
+    )

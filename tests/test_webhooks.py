@@ -8,6 +8,7 @@ from pathlib import Path
 from funnel_analytics.webhooks import landing
 from funnel_analytics.webhooks.providers import BOOKING, BOOKING_SIGNATURE_HEADER, CRM
 from funnel_analytics.webhooks.queries import SAMPLE_KEYS
+from funnel_analytics.webhooks.replay import replay_refused
 from funnel_analytics.webhooks.triage import triage
 from tests.builders import (
     TIKTOK,
@@ -131,3 +132,37 @@ def test_a_message_is_queued_once_and_only_after_its_body(spark, root):
     path = "raw/crm_events/dt=2026-08-03/crm_event_a.json"
     assert_rows(landing.lead_messages(root).read(), [(1, "a", path, at().date(), at(seconds=60))])
     assert landing.raw_bodies(root, CRM).read().count() == 1
+
+
+def test_a_replay_under_the_other_key_lands_what_was_lost_but_never_over_a_later_body(spark, root):
+    def signed_otherwise(delivery_id: int, hour: int, event: object) -> dict:
+        body = as_text(event)
+        signature = ("Close-Sig-Hash", digest(b"made-up other key", f"17{body}"))
+        return request(delivery_id, at(hours=hour), body, signature, ("Close-Sig-Timestamp", "17"))
+
+    rows = [
+        *(crm_request(n, at(hours=2), lead_event(lead_id)) for n, lead_id in enumerate("ab")),
+        signed_otherwise(2, 1, lead_event("a")),
+        signed_otherwise(3, 2, lead_event("b")),
+        signed_otherwise(4, 1, lead_event("c")),
+        signed_otherwise(5, 2, lead_event("c")),
+        signed_otherwise(6, 1, []),
+        request(7, at(), as_text(lead_event("d"))),
+    ]
+    deliveries = table(spark, "crm_deliveries", rows)
+    landing.ingest_crm(root, deliveries, SAMPLE_KEYS.crm)
+    for _ in range(2):
+        replayed = replay_refused(root, CRM, deliveries, b"made-up other key".hex())
+        assert_rows(
+            replayed.select("delivery_id", "outcome", "effect"),
+            [
+                (2, "accepted", "superseded"),
+                (3, "accepted", "replaced"),
+                (4, "accepted", "superseded"),
+                (5, "accepted", "added"),
+                (6, "invalid_json", None),
+                (7, "invalid_signature", None),
+            ],
+        )
+    assert_rows(landing.read_raw_layer(root, CRM).select("delivery_id"), [(0,), (3,), (5,)])
+    assert_rows(landing.lead_messages(root).read().select("delivery_id"), [(n,) for n in range(6)])
