@@ -51,9 +51,12 @@ def first_bookings(
         .withColumn("since", since)
         .withColumn("block", F.explode(F.sequence(block("since"), block("day"))))
     )
+    # Leads that can match nothing get blocks of their own, or they would all go to a few tasks.
+    matchable = email_key("lead_email").isNotNull() & F.isnotnull("lead_date")
+    lead_block = F.when(matchable, block("lead_date")).otherwise(F.xxhash64("lead_id"))
     answered = (
         (email_key("lead_email") == F.col("invitee"))
-        & (block("lead_date") == F.col("block"))
+        & (lead_block == F.col("block"))
         & F.col("lead_date").between(F.col("since"), F.col("day"))
     )
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnel_analytics.bookings.channels import source_of
 from funnel_analytics.functions.text import email_key
 from funnel_analytics.operators.graph import connected_components
-from funnel_analytics.operators.joins import look_up
+from funnel_analytics.operators.joins import look_up, salted_join
 from funnel_analytics.sources.scratch import materialize
 
 # Up to 2^14 hashes per audience: exact below that, and a standard error of 0.8% above.
@@ -36,16 +36,15 @@ def contacts(owners: DataFrame, feed: DataFrame, bookings: DataFrame) -> DataFra
     shared = look_up(linked, anchors, "node", "inner").select("email", "anchor")
     merged = connected_components(shared.toDF("a", "b"))
 
-    def with_contact(rows: DataFrame) -> DataFrame:
+    def with_contact(rows: DataFrame, own_id: str) -> DataFrame:
         # 'email:' sorts before the other kinds, so a contact's least node is its least email.
-        return rows.join(merged.withColumnRenamed("node", "email"), "email", "left").withColumn(
-            "contact_id", F.coalesce("component", "email")
-        )
+        joined = salted_join(rows, merged.toDF("email", "component"), "email", "left", own_id)
+        return joined.select(own_id, F.coalesce("component", "email").alias("contact_id"))
 
     emails = linked.select(F.col("email").alias("node"), "email").distinct()
-    nodes = with_contact(emails.union(anchors)).select("node", "contact_id")
-    booked = with_contact(bookings.select(_email_node("invitee_email"), "booking_id").dropna())
-    booked = booked.select("contact_id", "booking_id")
+    nodes = with_contact(emails.union(anchors), "node")
+    invitees = bookings.select(_email_node("invitee_email"), "booking_id").dropna()
+    booked = with_contact(invitees, "booking_id")
     sizes = nodes.groupBy("contact_id").agg(F.count("*").alias("contact_nodes"))
     calls = booked.distinct().groupBy("contact_id").agg(F.count("*").alias("contact_bookings"))
     totals = sizes.join(calls, "contact_id", "left").fillna(0)

@@ -24,21 +24,25 @@ def cost_by_channel(bookings: DataFrame, spend: DataFrame, spend_once: bool = Fa
 
     With `spend_once` there is also `idle_spend`, that of days without any booking.
     """
-    booked_days = _dated(bookings).groupBy(SPEND_KEY).agg(F.count("*").alias("rows"))
-    charges = F.lit(1) if spend_once else F.coalesce("rows", F.lit(1))
-    amounts = spend.join(booked_days, SPEND_KEY, "left").select(
-        "channel",
-        (F.col("spend") * charges).alias("charged"),
-        F.when(F.isnull("rows"), F.col("spend")).alias("idle"),
+    # One scan counts the rows of each day and lists the distinct ids, which have no date.
+    per_day = F.isnotnull("date")
+    counts = (
+        look_up(_dated(bookings), spend, SPEND_KEY, "left_semi")
+        .groupingSets([SPEND_KEY, ["channel", "booking_id"]], *SPEND_KEY, "booking_id")
+        .count()
+        .select(*SPEND_KEY, "booking_id", F.when(per_day, F.col("count")).alias("rows"))
     )
-    paid_for = look_up(_dated(bookings), spend, SPEND_KEY, "left_semi")
+    charges = F.lit(1) if spend_once else F.coalesce("rows", F.lit(1))
     totals = (
-        amounts.unionByName(paid_for.select("channel", "booking_id"), allowMissingColumns=True)
+        counts.unionByName(spend.select(*SPEND_KEY, "spend"), allowMissingColumns=True)
+        .groupBy(SPEND_KEY)
+        .agg(F.sum("spend"), F.sum("rows"), F.count("booking_id"))
+        .toDF(*SPEND_KEY, "spend", "rows", "ids")
         .groupBy("channel")
         .agg(
-            F.sum("charged").alias("total_spend"),
-            F.count_distinct("booking_id").alias("bookings"),
-            _total("idle").alias("idle_spend"),
+            F.sum(F.col("spend") * charges).alias("total_spend"),
+            F.sum("ids").alias("bookings"),
+            _total(F.when(F.isnull("rows"), F.col("spend"))).alias("idle_spend"),
         )
     )
     idle = ["idle_spend"] if spend_once else []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnel_analytics.bookings.queries import load_bookings_to_date
 from funnel_analytics.marts import cost, dashboards, rebuild, volume
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
@@ -49,12 +50,12 @@ def channel_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cost_per_booking_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per booking by channel, with a day's spend counted once per booking row."""
-    return cost.cost_by_channel(*_bookings_and_spend(spark, data_dir))
+    return cost.cost_by_channel(*_bookings_and_stored_spend(spark, data_dir))
 
 
 def cost_per_booking_spend_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per booking by channel with each amount counted once, and the spend that booked none."""
-    return cost.cost_by_channel(*_bookings_and_spend(spark, data_dir), spend_once=True)
+    return cost.cost_by_channel(*_bookings_and_stored_spend(spark, data_dir), spend_once=True)
 
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def cost_per_kept_call(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's trailing cost per booking, and how long it has gone without one."""
-    return cost.rolling_cost(*_bookings_and_spend(spark, data_dir))
+    return cost.rolling_cost(load_bookings_to_date(spark, data_dir), load_spend(spark, data_dir))
 
 
 def marketing_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +113,16 @@ def approx_booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and register the seven standard marts; one status row per mart."""
-    bookings, leads = load_tables(spark, data_dir, "bookings", "leads")
-    spend = materialize(load_spend(spark, data_dir), "spend")
-    tables = {"bookings": bookings, "spend": spend, "leads": leads}
+    bookings, spend = _bookings_and_stored_spend(spark, data_dir)
+    tables = {"bookings": bookings, "spend": spend, "leads": load_table(spark, data_dir, "leads")}
     return rebuild.rebuild_marts(DataRoot.scratch(spark, "marts"), tables)
 
 
 def _bookings_and_spend(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "bookings"), load_spend(spark, data_dir)
+
+
+def _bookings_and_stored_spend(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """For plans that read spend more than once, and would parse the reports each time."""
+    bookings, spend = _bookings_and_spend(spark, data_dir)
+    return bookings, materialize(spend, "spend")

@@ -1,4 +1,4 @@
--- uses: spend_transform, current_bookings
+-- uses: spend_transform, bookings_to_date
 WITH calendar AS (
     SELECT channel, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
     FROM spend_transform
@@ -6,7 +6,7 @@ WITH calendar AS (
     GROUP BY channel
 ), days AS (
     SELECT c.channel, day, coalesce(spend, 0) AS spend,
-           (SELECT count(*) FROM current_bookings b
+           (SELECT count(*) FROM bookings_to_date b
             WHERE b.channel = c.channel AND booking_date = day) AS bookings
     FROM calendar c
     LEFT JOIN spend_transform s ON s.channel = c.channel AND s.date = day

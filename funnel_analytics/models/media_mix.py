@@ -2,7 +2,7 @@
 
     bookings = demand * (base + ceiling * stock / (stock + half_saturation_spend))
 
-`stock` is spend averaged over recent days with weights that fall by `carry_over` per day. `demand`
+`stock` is all spend so far, averaged with weights that fall by `carry_over` per day. `demand`
 is the market's weekly rhythm, read from when leads come in. The two curve parameters are searched
 on a grid, and all channels and grid points are fitted by least squares in one aggregation.
 """
@@ -18,11 +18,11 @@ from funnel_analytics.leads.events import lead_day
 from funnel_analytics.marts.cost import channel_calendar
 from funnel_analytics.operators.ranking import earliest_per_key
 from funnel_analytics.sources.data_root import DataRoot
+from funnel_analytics.sources.scratch import materialize
 
 _CARRY_OVERS = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8]
 # The spend at which a channel gives half of all it can, as multiples of its mean daily spend.
 _HALF_SATURATIONS = [0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0]
-_CARRY_DAYS = 21
 _RECENT_DAYS = 28
 _MIN_SPEND_DAYS = 30
 _BUDGET_STEPS = 200
@@ -35,10 +35,16 @@ def plan_media_mix(
     leads: DataFrame,
     daily_budget: float | None = None,
 ) -> DataFrame:
-    """Fit and store each channel's response curve, then split the budget between them."""
+    """Fit and store each channel's response curve, then split the budget between them.
+
+    A channel with too few spend days for a curve has the `status` 'too_little_history'. It keeps
+    what it has spent per day in the last four weeks, and that counts against the budget.
+    """
     curves = root.snapshot("models/media_mix/curves")
     curves.replace(fit_response_curves(bookings, spend, leads))
-    return split_budget(curves.read(), daily_budget)
+    unfitted = _recent_spend(spend).join(curves.read(), "channel", "left_anti")
+    channels = curves.read().unionByName(unfitted, allowMissingColumns=True)
+    return split_budget(materialize(channels, "channels"), daily_budget)
 
 
 def fit_response_curves(bookings: DataFrame, spend: DataFrame, leads: DataFrame) -> DataFrame:
@@ -47,11 +53,8 @@ def fit_response_curves(bookings: DataFrame, spend: DataFrame, leads: DataFrame)
     Those weeks are left out of the fit. `held_out_error` is the root mean squared error on them,
     and `baseline_error` that of ignoring spend.
     """
-    stock = _carried_over(F.col("recent_spend"), F.col("carry_over"))
     trials = (
-        _channel_days(bookings, spend, leads)
-        .withColumn("carry_over", F.explode(F.lit(_CARRY_OVERS)))
-        .withColumn("stock", stock)
+        _with_stocks(_channel_days(bookings, spend, leads))
         .withColumn("multiple", F.explode(F.lit(_HALF_SATURATIONS)))
         .withColumn("half_saturation_spend", F.col("multiple") * F.col("mean_spend"))
     )
@@ -91,11 +94,12 @@ def split_budget(curves: DataFrame, daily_budget: float | None = None) -> DataFr
     optimal. No channel gets more than it has ever spent in a day, where its curve is a guess, and
     money that would gain nothing stays unspent.
     """
-    current_total = curves.agg(F.sum("current_daily_spend")).scalar()
-    total = current_total if daily_budget is None else F.lit(daily_budget)
+    fitted, current = F.isnotnull("carry_over"), F.col("current_daily_spend")
+    budget = F.sum(current) if daily_budget is None else F.lit(daily_budget)
+    total = curves.agg(F.greatest(budget - F.sum(F.when(fitted, 0).otherwise(current)), F.lit(0)))
     reached = F.col("step") * F.col("slice")
     proposed = (
-        curves.withColumn("slice", total / _BUDGET_STEPS)
+        curves.withColumn("slice", total.scalar() / _BUDGET_STEPS)
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_BUDGET_STEPS))))
         .withColumn("gain", _expected(reached) - _expected(reached - F.col("slice")))
         .where((reached <= F.col("max_daily_spend")) & (F.col("gain") > 0))
@@ -107,8 +111,12 @@ def split_budget(curves: DataFrame, daily_budget: float | None = None) -> DataFr
     return (
         curves.join(proposed, "channel", "left")
         .fillna(0, "proposed_daily_spend")
+        .withColumn(
+            "proposed_daily_spend", F.when(fitted, F.col("proposed_daily_spend")).otherwise(current)
+        )
         .select(
             "channel",
+            F.when(fitted, "fitted").otherwise("too_little_history").alias("status"),
             "carry_over",
             "half_saturation_spend",
             "current_daily_spend",
@@ -132,7 +140,6 @@ def _channel_days(bookings: DataFrame, spend: DataFrame, leads: DataFrame) -> Da
     demand = (F.col("count") + 10) / (weekdays.agg(F.avg("count")).scalar() + 10)
 
     channel = Window.partitionBy("channel")
-    carried = channel.orderBy("day").rowsBetween(1 - _CARRY_DAYS, Window.currentRow)
     return (
         channel_calendar(attributed, spend)
         .withColumns({"covered": covered.scalar(), "spend": F.greatest("spend", F.lit(0.0))})
@@ -143,7 +150,6 @@ def _channel_days(bookings: DataFrame, spend: DataFrame, leads: DataFrame) -> Da
         .withColumn("recent", F.datediff(F.max("day").over(channel), "day") < _RECENT_DAYS)
         .withColumns(
             {
-                "recent_spend": F.collect_list("spend").over(carried),
                 "mean_spend": F.avg("spend").over(channel),
                 "spend_days": F.count_if((F.col("spend") > 0) & ~F.col("recent")).over(channel),
             }
@@ -152,10 +158,37 @@ def _channel_days(bookings: DataFrame, spend: DataFrame, leads: DataFrame) -> Da
     )
 
 
-def _carried_over(amounts: Column, carry_over: Column) -> Column:
-    """The mean of daily amounts, oldest first, each weighing `carry_over` of the next."""
-    total = F.aggregate(amounts, F.lit(0.0), lambda stock, amount: stock * carry_over + amount)
-    return total * (1 - carry_over) / (1 - F.pow(carry_over, F.size(amounts)))
+def _with_stocks(days: DataFrame) -> DataFrame:
+    """Each day with its `stock` under every `carry_over`. The calendar bounds a channel's list."""
+    carry_over = F.col("carry_over")
+
+    def add_day(totals: Column, amount: Column) -> Column:
+        carried = F.coalesce(F.try_element_at(totals, F.lit(-1)), F.lit(0.0)) * carry_over
+        return F.array_append(totals, carried + amount)
+
+    day = F.struct("day", *(name for name in days.columns if name not in ("channel", "day")))
+    weight = (1 - F.pow(carry_over, F.col("nth") + 1)) / (1 - carry_over)
+    return (
+        days.groupBy("channel")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .withColumn("carry_over", F.explode(F.lit(_CARRY_OVERS)))
+        .withColumn("totals", F.aggregate("days.spend", F.array().cast("array<double>"), add_day))
+        .select("*", F.posexplode(F.arrays_zip("days", "totals")).alias("nth", "each"))
+        .withColumn("stock", F.col("each.totals") / weight)
+        .select("channel", "carry_over", "each.days.*", "stock")
+    )
+
+
+def _recent_spend(spend: DataFrame) -> DataFrame:
+    """Each channel's mean daily spend in the last four weeks of reports, or since it began."""
+    dated = spend.dropna(subset=["channel", "date"])
+    age = F.col("age")
+    recent = F.sum(F.when(age < _RECENT_DAYS, F.greatest("spend", F.lit(0.0))).otherwise(0.0))
+    return (
+        dated.withColumn("age", F.datediff(dated.agg(F.max("date")).scalar(), "date"))
+        .groupBy("channel")
+        .agg((recent / F.least(F.max(age) + 1, F.lit(_RECENT_DAYS))).alias("current_daily_spend"))
+    )
 
 
 def _saturation(stock: Column) -> Column:

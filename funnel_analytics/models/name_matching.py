@@ -2,12 +2,16 @@
 
 Two names are alike if dropping at most one letter from each makes them equal, which covers a
 missing, extra, wrong or swapped letter. Every name is filed under each such shortening, and a lead
-looks up the next booking under each of its own: an as-of join, so names are never compared in
-pairs. How far to trust a find is learned from the leads whose email tells whether it is right.
+looks up the nearest booking on either side of it under each of its own: as-of joins, so names are
+never compared in pairs. How far to trust a find is learned from the leads whose email tells whether
+it is right.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from funnel_analytics.functions.times import DAY_MICROS, HOUR_MICROS, parse_inst
 from funnel_analytics.journeys.conversion import CONVERSION_DAYS
 from funnel_analytics.leads.owners import latest_owners
 from funnel_analytics.models.classifier import ModelStore, fit_classifier, with_probability
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.operators.timeline import join_as_of
 from funnel_analytics.sources.data_root import DataRoot
@@ -24,16 +29,15 @@ from funnel_analytics.sources.scratch import materialize
 
 MODEL_NAME = "lead_invitee_match"
 
-# Accented Latin letters and their plain forms.
-_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-_PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
+# Letters that plain spelling writes as two.
+_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe", "þ": "th"}
+# Latin, Greek and Cyrillic letters with accents all lie below this code point.
+_END_OF_ALPHABETS = 0x2000
 
 # A lead is sometimes entered just after its call was booked.
-_ENTRY_LAG_MICROS = HOUR_MICROS
+_ENTRY_LAG_HOURS = 1
 _TRAINING_SHARE = 0.8
 _FEATURES = ["same_name", "name_and_gap"]
-# Shortening a text costs its length squared. Longer ones are no names, and only match if equal.
-_LONGEST_NAME = 200
 
 
 def match_leads(
@@ -41,14 +45,16 @@ def match_leads(
 ) -> DataFrame:
     """The likeliest booking of each lead without an email, if its probability reaches `threshold`.
 
-    The model is stored with its precision and recall on the newest fifth of the leads with one.
+    The model is stored with its quality on the newest fifth of the leads with an email. `recall` is
+    over all of those whose email booked in time, and `missed_by_blocking` counts the ones among
+    them whose booking was never even a candidate.
     """
-    people = materialize(_named_leads(leads, owners), "named-leads")
-    booked = materialize(_named_bookings(bookings), "named-bookings")
+    people = materialize(_people(leads, owners), "named-leads")
+    booked = materialize(_invitees(bookings), "named-bookings")
     found = materialize(_candidates(people, booked), "name-candidates")
-    known = found.where(F.isnotnull("same_person"))
-    (cutoff,) = known.agg(F.percentile("lead_day", _TRAINING_SHARE)).first()
-    is_training = F.col("lead_day") <= F.lit(cutoff)
+    with_email = people.where(F.isnotnull("email"))
+    (cutoff,) = with_email.agg(F.percentile("lead_day", _TRAINING_SHARE)).first()
+    is_training, known = F.col("lead_day") <= F.lit(cutoff), found.where(F.isnotnull("same_person"))
     model = fit_classifier(known.where(is_training), _FEATURES, "same_person")
 
     def best(candidates: DataFrame) -> DataFrame:
@@ -57,99 +63,164 @@ def match_leads(
         return latest_per_key(scored, ["lead_id"], order, findable=F.max("same_person"))
 
     accepted = F.col("match_probability") >= threshold
-    correct = F.count_if(accepted & F.col("same_person"))
-    quality = best(known.where(~is_training)).agg(
-        F.count("*").alias("held_out_leads"),
-        F.try_divide(correct, F.count_if(accepted)).alias("precision"),
-        F.try_divide(correct, F.count_if("findable")).alias("recall_of_candidates"),
-    )
+    pairs = _nearest(with_email.where(~is_training), booked, "email")
+    quality = _quality(best(known.where(~is_training)), pairs, accepted)
     ModelStore(root, MODEL_NAME).save(model, quality)
     matches = best(found.where("NOT has_email")).where(accepted)
     evidence = ["lead_name", "invitee_name", "hours_to_book", "match_probability"]
     return matches.select("lead_id", "booking_id", "invitee_email", *evidence)
 
 
-def _named_leads(leads: DataFrame, owners: DataFrame) -> DataFrame:
+def _quality(best: DataFrame, known_pairs: DataFrame, accepted: Column) -> DataFrame:
+    paired = known_pairs.select("lead_id", F.lit(True).alias("paired")).distinct()
+    correct = F.count_if(accepted & F.col("same_person"))
+    return best.join(paired, "lead_id", "full").agg(
+        F.count("paired").alias("known_pairs"),
+        F.try_divide(correct, F.count_if(accepted)).alias("precision"),
+        F.try_divide(correct, F.count("paired")).alias("recall"),
+        (F.count("paired") - F.count_if("findable")).alias("missed_by_blocking"),
+    )
+
+
+def _people(leads: DataFrame, owners: DataFrame) -> DataFrame:
     documents = latest_owners(owners.select("lead_id", "available_at", "lead_email"))
     created = F.unix_micros(F.coalesce(parse_instant(F.col("date_created")), "processed_at"))
-    email = F.coalesce(email_key("latest_email"), email_key("lead_email"))
     return leads.join(documents.toDF("lead_id", "latest_email"), "lead_id", "left").select(
-        _names_in("display_name"), "lead_id", created.alias("created"), email.alias("email")
+        "lead_id",
+        _lines_of("display_name"),
+        created.alias("created"),
+        F.floor(created / DAY_MICROS).alias("lead_day"),
+        F.coalesce(email_key("latest_email"), email_key("lead_email")).alias("email"),
     )
 
 
-def _named_bookings(bookings: DataFrame) -> DataFrame:
+def _invitees(bookings: DataFrame) -> DataFrame:
     email = email_key("invitee_email").alias("email")
-    return (
-        current_bookings(bookings, "invitee_name", "booked_at", email)
-        .select("*", _names_in("invitee_name"))
-        .select("name", F.struct("booked_at", "booking_id", "email", "name").alias("next"))
+    return current_bookings(bookings, "invitee_name", "booked_at", email).select(
+        "booking_id",
+        _lines_of("invitee_name"),
+        F.unix_micros("booked_at").alias("booked"),
+        "email",
+        F.lit(None).cast("string").alias("name"),
     )
 
 
 def _candidates(people: DataFrame, booked: DataFrame) -> DataFrame:
-    """For each lead, its next booking under the same name and under each shortening of it."""
-    shared = materialize(_shared_keys(people, booked), "name-keys")
-
-    def under_keys(rows: DataFrame, at: Column) -> DataFrame:
-        whole = rows.withColumn("name_key", F.xxhash64("name", F.lit("unshortened")))
-        return whole.unionByName(rows.join(shared, "name")).withColumn("at", at)
-
-    # Times are negated, so that "at or before" on the timeline means from then on.
-    probes = under_keys(people, _ENTRY_LAG_MICROS - F.col("created"))
-    facts = under_keys(booked, -F.unix_micros("next.booked_at"))
-    hours = (F.unix_micros("next.booked_at") - F.col("created")) / HOUR_MICROS
-    same_name = F.col("name") == F.col("next.name")
+    """For each lead, its nearest bookings under the same name and under each shortening of it."""
+    texts = people.select("lines").union(booked.select("lines"))
+    notes = _recurring_notes(texts)
+
+    def named(rows: DataFrame) -> DataFrame:
+        first = rows.withColumn("name", F.get("lines", 0)).where(F.isnotnull("name"))
+        later = rows.withColumn("name", F.explode(_later_lines()))
+        return first.unionByName(look_up(later, notes, "name", "left_anti")).drop("lines")
+
+    shared = materialize(_shared_keys(named(texts).distinct()), "name-keys")
+
+    def under_keys(rows: DataFrame) -> DataFrame:
+        whole = rows.withColumn("name_key", F.xxhash64("name"))
+        return whole.unionByName(rows.join(shared, "name"))
+
+    hours, same_name = F.col("hours_to_book"), F.col("name") == F.col("booking.name")
+    gap = F.concat_ws(" ", same_name, hours < 0, F.floor(F.log2(F.abs(hours) + 1)))
     return (
-        join_as_of(probes, facts, ["name_key"], "at", {"next": F.min})
-        .where(hours <= CONVERSION_DAYS * 24)
+        _nearest(under_keys(named(people)), under_keys(named(booked)), "name_key")
         .select(
             "lead_id",
-            F.floor(F.col("created") / DAY_MICROS).alias("lead_day"),
-            "next.booking_id",
+            "lead_day",
+            "booking.booking_id",
             F.col("name").alias("lead_name"),
-            F.col("next.name").alias("invitee_name"),
-            F.col("next.email").alias("invitee_email"),
-            hours.alias("hours_to_book"),
+            F.col("booking.name").alias("invitee_name"),
+            F.col("booking.email").alias("invitee_email"),
+            hours,
             same_name.alias("same_name"),
-            F.concat_ws(" ", same_name, F.floor(F.log2(F.abs(hours) + 1))).alias("name_and_gap"),
+            gap.alias("name_and_gap"),
             F.isnotnull("email").alias("has_email"),
-            (F.col("email") == F.col("next.email")).alias("same_person"),
+            (F.col("email") == F.col("booking.email")).alias("same_person"),
         )
         .distinct()
     )
 
 
-def _shared_keys(people: DataFrame, booked: DataFrame) -> DataFrame:
-    """`(name, name_key)` for each shortening that several names share.
+def _nearest(people: DataFrame, booked: DataFrame, key: str) -> DataFrame:
+    """Each lead with its key's last `booking` before it and first after it, if close enough."""
 
-    Only names one letter longer can share a shortening, so the window's groups are small.
-    """
+    def both_ways(rows: DataFrame, time: str) -> DataFrame:
+        # With times negated, "at or before" on the timeline means from then on.
+        directed = rows.withColumn("direction", F.explode(F.lit([1, -1])))
+        return directed.withColumn("at", F.col("direction") * F.col(time))
+
+    booking = F.struct((-F.col("at")).alias("order"), "booking_id", "booked", "email", "name")
+    probes = both_ways(people, "created")
+    facts = both_ways(booked, "booked").withColumn("booking", booking)
+    hours = (F.col("booking.booked") - F.col("created")) / HOUR_MICROS
+    return (
+        join_as_of(probes, facts, [key, "direction"], "at", {"booking": F.min})
+        .withColumn("hours_to_book", hours)
+        .where(hours.between(-_ENTRY_LAG_HOURS, CONVERSION_DAYS * 24))
+    )
+
+
+def _recurring_notes(texts: DataFrame) -> DataFrame:
+    """Lines that follow several different first lines. Unlike a rare one, they name nobody."""
+    later = texts.select(F.get("lines", 0).alias("first"), F.explode(_later_lines()).alias("name"))
+    counted = later.groupBy("name").agg((F.min("first") < F.max("first")).alias("recurs"))
+    return counted.where("recurs").select("name")
 
-    def without_letter(position: Column) -> Column:
-        return F.xxhash64(F.overlay("name", F.lit(""), position, F.lit(1)))
 
-    # The position after the last letter drops nothing, which meets names with one letter more.
-    shortenings = F.transform(F.sequence(F.lit(1), F.length("name") + 1), without_letter)
-    names = people.select("name").union(booked.select("name")).distinct()
-    names = names.where(F.length("name") <= _LONGEST_NAME).withColumn("name_id", F.xxhash64("name"))
+def _shared_keys(names: DataFrame) -> DataFrame:
+    """`(name, name_key)` for each shortening that several names share.
+
+    A key is the XOR of a hash of each letter and its place. Dropping a letter moves the later ones
+    up a place, so two running XORs give all of a name's keys in time linear in its length. Only
+    names one letter longer can share a shortening, so the groups of a key are small.
+    """
+    names = names.withColumn("name_id", F.xxhash64("name"))
+    # Dropping the empty letter at the end drops nothing, which meets names with one letter more.
+    letters = F.posexplode(F.regexp_extract_all("name", F.lit(r".|\z"), 0)).alias("place", "letter")
+    in_order = Window.partitionBy("name_id").orderBy("place")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def hashed(shift: int) -> Column:
+        value = F.xxhash64("letter", F.col("place") - shift)
+        return F.when(F.col("letter") != "", value).otherwise(0)
+
+    before = F.bit_xor(hashed(0)).over(in_order).bitwiseXOR(hashed(0))
+    after = F.bit_xor(hashed(1)).over(whole).bitwiseXOR(F.bit_xor(hashed(1)).over(in_order))
     return (
-        names.select("name_id", F.explode(F.array_distinct(shortenings)).alias("name_key"))
-        .withColumn("names", F.count("*").over(Window.partitionBy("name_key")))
-        .where(F.col("names") > 1)
+        names.select("name_id", letters)
+        .select("name_id", before.bitwiseXOR(after).alias("name_key"))
+        .groupBy("name_key")
+        .agg(F.collect_set("name_id").alias("name_ids"))
+        .where(F.size("name_ids") > 1)
+        .select("name_key", F.explode("name_ids").alias("name_id"))
         .join(names, "name_id")
         .select("name", "name_key")
     )
 
 
-def _names_in(column: str) -> Column:
-    """A `name` for each line of the text, since people paste notes into name fields."""
-    lines = F.transform(F.split(column, r"\R"), _plain_name)
-    return F.explode(F.array_remove(lines, "")).alias("name")
+def _lines_of(column: str) -> Column:
+    """Each line of the text as a plain name, since people paste notes into name fields."""
+    return F.array_remove(F.transform(F.split(column, r"\R"), _plain_name), "").alias("lines")
+
+
+def _later_lines() -> Column:
+    return F.slice("lines", 2, F.size("lines"))
 
 
 def _plain_name(text: Column) -> Column:
     """A name's words in lower case and alphabetical order, without accents or punctuation."""
-    letters = F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _PLAIN), r"['’\p{M}]", "")
+    accented = _accented_letters()
+    letters = F.translate(F.lower(text), "".join(accented), "".join(accented.values()))
+    for ligature, spelled in _LIGATURES.items():
+        letters = F.replace(letters, F.lit(ligature), F.lit(spelled))
+    letters = F.regexp_replace(letters, r"['’\p{M}]", "")
     words = F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.array_join(F.sort_array(words), " ")
+
+
+def _accented_letters() -> dict[str, str]:
+    """The letters that Unicode names as another letter with a mark, each with that other."""
+    letters = {unicodedata.name(chr(code), ""): chr(code) for code in range(_END_OF_ALPHABETS)}
+    plain = {name: re.sub(" WITH .*|DOTLESS ", "", name) for name in letters if "SMALL" in name}
+    return {letters[name]: letters[base] for name, base in plain.items() if name != base in letters}

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnel_analytics.bookings.queries import load_bookings_to_date
 from funnel_analytics.models.cancellation import train_cancellation_model
 from funnel_analytics.models.forecast import backtest_forecast
 from funnel_analytics.models.lead_scoring import train_lead_model
@@ -20,7 +21,7 @@ from funnel_analytics.spend.queries import load_spend
 
 def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that go with an extra 1,000 of daily spend, per channel."""
-    return fit_spend_response(load_table(spark, data_dir, "bookings"), load_spend(spark, data_dir))
+    return fit_spend_response(load_bookings_to_date(spark, data_dir), load_spend(spark, data_dir))
 
 
 def daily_bookings_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

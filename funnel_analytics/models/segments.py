@@ -16,7 +16,7 @@ from funnel_analytics.video.viewing import clicked, current_events
 
 FEATURES = ["depth", "click_share", "activity"]
 
-_GRID_DIGITS = 2
+_CELLS_PER_FEATURE = 100
 _SEEDS = (1, 2, 3)
 _TRAINING_PARTITIONS = 4
 
@@ -45,10 +45,7 @@ def segment_viewers(root: DataRoot, feed: DataFrame, segments: int = 4) -> DataF
     cells' weighted means. Iterating then costs the same for a thousand visitors or a billion.
     """
     visitors = materialize(visitor_features(feed), "visitor-features")
-    centers = _fit_centers(visitors, [F.round(name, _GRID_DIGITS) for name in FEATURES], segments)
-    if len(centers) < segments:
-        # The visitors are so alike that the grid cannot tell them apart.
-        centers = _fit_centers(visitors, [F.col(name) for name in FEATURES], segments)
+    centers = _fit_centers(visitors, _grid(visitors, segments), segments)
     assigned = visitors.withColumn("segment", _nearest(centers))
     root.snapshot("models/viewer_segments/centers").replace(
         assigned.groupBy("segment").agg(
@@ -58,6 +55,23 @@ def segment_viewers(root: DataRoot, feed: DataFrame, segments: int = 4) -> DataF
     return assigned
 
 
+def _grid(visitors: DataFrame, segments: int) -> list[Column]:
+    """A visitor's cell, in a grid laid over the range that the features really have.
+
+    As many distinct points as there are segments get a cell to themselves, so that even visitors
+    who are nearly all alike fill every segment.
+    """
+    point = F.array(*FEATURES)
+    ends = (end(name) for name in FEATURES for end in (F.min, F.max))
+    lows_and_highs = visitors.agg(*ends).fillna(0).first()
+    cell = [
+        F.round((F.col(name) - low) / ((high - low) or 1) * _CELLS_PER_FEATURE)
+        for name, low, high in zip(FEATURES, lows_and_highs[::2], lows_and_highs[1::2])
+    ]
+    apart = visitors.select(FEATURES).distinct().orderBy(FEATURES).limit(segments).collect()
+    return [*cell, *(point == F.lit(list(row)) for row in apart)]
+
+
 def _fit_centers(visitors: DataFrame, cell: list[Column], segments: int) -> list[list[float]]:
     """The best centers of a few seeded starts, sorted so that segments keep their numbers."""
     means = F.array(*(F.round(F.avg(name), 12) for name in FEATURES))

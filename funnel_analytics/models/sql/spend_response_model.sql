@@ -1,7 +1,7 @@
--- uses: spend_transform, current_bookings
+-- uses: spend_transform, bookings_to_date
 WITH observations AS (
     SELECT channel, spend / 1000 AS x, (isodow(date) >= 6)::INT AS w,
-           (SELECT count(*) FROM current_bookings b
+           (SELECT count(*) FROM bookings_to_date b
             WHERE b.channel = s.channel AND booking_date = date) AS y
     FROM spend_transform s
     WHERE channel IS NOT NULL AND date IS NOT NULL AND spend >= 0

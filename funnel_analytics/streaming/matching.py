@@ -2,12 +2,12 @@
 
 Either side may come first, however long before, so nothing can ever be forgotten. A stream-stream
 join would hold all of that in the state store and could not split a placeholder email over tasks.
-Here both sides are kept in a table, and each batch joins only the stretch of time that it touches.
+Here both sides are kept in a table, and each batch reads only the days that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,9 @@ from funnel_analytics.functions.times import (
     period_number,
     seconds_between,
 )
+from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.schemas import LONG, STRING, TIMESTAMP, struct
+from funnel_analytics.session import cached
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.tables import BatchTable
 from funnel_analytics.streaming.runner import Trigger, start_query
@@ -32,6 +34,7 @@ _ARRIVALS = struct(
     viewed_at=TIMESTAMP,
     booking_id=STRING,
     booked_at=TIMESTAMP,
+    period=LONG,
 )
 _MATCHES = struct(
     booking_id=STRING,
@@ -41,6 +44,8 @@ _MATCHES = struct(
     viewed_at=TIMESTAMP,
     seconds_to_book=LONG,
 )
+# Arrivals get a folder per so many days: few files, yet a stray time adds just one to a batch.
+_DAYS_PER_FOLDER = 64
 
 
 def view_matches(root: DataRoot) -> BatchTable:
@@ -52,23 +57,27 @@ def start_view_matching(
     feed: DataFrame, bookings: DataFrame, root: DataRoot, trigger: Trigger = None
 ) -> StreamingQuery:
     """Append the matches that each batch of either stream completes."""
-    arrivals, matches = root.batches("state/views_and_calls", _ARRIVALS), view_matches(root)
+    arrivals = root.batches("state/views_and_calls", _ARRIVALS, partition_by=["period"])
+    matches = view_matches(root)
 
-    def completed_by(new: DataFrame) -> DataFrame:
-        moment = F.unix_micros(F.coalesce("viewed_at", "booked_at"))
-        reach = new.agg(F.min(moment) - DAY_MICROS, F.max(moment) + DAY_MICROS).first()
-
-        def nearby(table: BatchTable, time: str) -> DataFrame:
-            first, last = (F.timestamp_micros(F.lit(micros)) for micros in reach)
-            return table.read().where(F.col(time).between(first, last))
+    def around(rows: DataFrame, reach: int) -> DataFrame:
+        """The stored arrivals within `reach` days of a day of the rows."""
+        touched = [day for (day,) in rows.select(_day()).distinct().collect()]
+        days = {day + shift for day in touched for shift in range(-reach, reach + 1)}
+        periods = F.col("period").isin({day // _DAYS_PER_FOLDER for day in days})
+        return arrivals.read().where(periods & _day().isin(days))
 
-        found = _pair(new, nearby(arrivals, "booked_at")).union(
-            _pair(nearby(arrivals, "viewed_at"), new)
-        )
-        return found.distinct().join(nearby(matches, "booked_at"), _MATCHES.names, "left_anti")
+    def completed_by(new: DataFrame) -> DataFrame:
+        nearby = around(new, 1)
+        return _pair(new, nearby).union(_pair(nearby, new)).distinct()
 
     def match(batch: DataFrame, label: str) -> None:
-        arrivals.append(batch.distinct(), label)
+        # Only first arrivals are stored, so every match that a stored batch completes is new.
+        matches.follow(arrivals, completed_by)
+        with cached(batch):
+            unseen = batch.subtract(around(batch, 0).select(batch.columns))
+            in_periods = unseen.withColumn("period", F.floor(_day() / _DAYS_PER_FOLDER))
+            arrivals.append(in_periods.hint("rebalance", "period"), label)
         matches.follow(arrivals, completed_by)
 
     views = feed.select(email_key("email"), "media_id", "event_key", "received_at").toDF(*_VIEW)
@@ -77,6 +86,10 @@ def start_view_matching(
     return start_query(both, root, "view_matching", match, trigger)
 
 
+def _day() -> Column:
+    return period_number(F.coalesce("viewed_at", "booked_at"), DAY_SECONDS)
+
+
 def _pair(views: DataFrame, calls: DataFrame) -> DataFrame:
     """The key includes the view's day, so a booking only meets two days of its email's views."""
     views = views.select(_VIEW).dropna().withColumn("day", period_number("viewed_at", DAY_SECONDS))
@@ -84,7 +97,7 @@ def _pair(views: DataFrame, calls: DataFrame) -> DataFrame:
     calls = calls.select(_CALL).dropna().withColumn("day", F.explode(F.array(booked - 1, booked)))
     wait = F.unix_micros("booked_at") - F.unix_micros("viewed_at")
     return (
-        views.join(calls, ["email", "day"])
+        salted_join(views, calls, ["email", "day"], "inner", spread_by="event_key")
         .where(wait.between(0, DAY_MICROS))
         .withColumn("seconds_to_book", seconds_between("viewed_at", "booked_at"))
         .select(_MATCHES.names)

@@ -96,15 +96,17 @@ def test_media_mix_recovers_known_curves_and_their_best_split(spark, root):
             stock = carry_over * stock + (1 - carry_over) * amount
             days.append((channel, day, amount, round(curves[channel](stock))))
     days += [(TIKTOK, day, 100.0, 0) for day in range(200)] + [("one-off", 5, None, 0)]
+    days += [("20 days old", day, 300.0, 1) for day in range(180, 200)]
 
     bookings, spend = daily_tables(spark, days)
-    plan = media_mix.plan_media_mix(root, bookings, spend, table(spark, "leads"), daily_budget=2000)
+    plan = media_mix.plan_media_mix(root, bookings, spend, table(spark, "leads"), daily_budget=2300)
     plan = plan.toPandas().set_index("channel")
     best = max(range(2001), key=lambda s: curves[FACEBOOK](s) + curves[YOUTUBE](2000 - s))
     assert plan.carry_over[[FACEBOOK, YOUTUBE]].tolist() == [0.5, 0.0]
     assert plan.proposed_daily_spend.to_dict() == pytest.approx(
-        {FACEBOOK: best, YOUTUBE: 2000 - best, TIKTOK: 0}, abs=20
+        {FACEBOOK: best, YOUTUBE: 2000 - best, TIKTOK: 0, "one-off": 0, "20 days old": 300}, abs=20
     )
+    assert plan.status[[TIKTOK, "20 days old"]].tolist() == ["fitted", "too_little_history"]
     assert plan.held_out_error[FACEBOOK] < 0.1 * plan.baseline_error[FACEBOOK]
 
 
@@ -167,12 +169,31 @@ def test_leads_are_matched_despite_typos_but_not_to_strangers(spark, root):
         if books and not is_known:
             expected.append((f"l{n}", f"b{n}", email))
 
+    def case(lead_name: str, *invitees: tuple[str, float], email: str = "") -> None:
+        """A lead, and bookings by name and minutes after it; the last is its own."""
+        lead = {"lead_id": lead_name, "display_name": lead_name, "processed_at": at(days=200)}
+        leads.append(lead | {"lead_email": email})
+        for n, (name, minutes) in enumerate(invitees):
+            invitee = {"invitee_name": name, "invitee_email": email}
+            booking = {"booking_id": f"{lead_name}{n}", **invitee}
+            bookings.append(booking | {"booked_at": at(days=200, minutes=minutes)})
+
+    long_name = "".join(random.choices("aeiklnorstu", k=5000))
+    case(long_name, (long_name[:99] + long_name[100:], 30))
+    case("Łukasz Żółć-Weiß", ("Lukasz Zolc Weiss", 30))
+    case("Ann Lee", ("Ann Lee", -54), ("Ann Lee", 1))
+    case("Bob Ray\ncall after six", ("Zoe Quill\ncall after six", 30))
+    case("Maiden Name", ("Married Other", 30), email="renamed@x.example")
+    own_bookings = {long_name: 0, "Łukasz Żółć-Weiß": 0, "Ann Lee": 1}
+    expected += [(name, f"{name}{n}", None) for name, n in own_bookings.items()]
+
     inputs = {"leads": leads, "lead_owners": [], "bookings": bookings}
     tables = [table(spark, name, rows) for name, rows in inputs.items()]
     matches = name_matching.match_leads(root, *tables)
     assert_rows(matches.select("lead_id", "booking_id", "invitee_email"), expected)
     report = ModelStore(root, name_matching.MODEL_NAME).report.read().first()
-    assert (report.precision, report.recall_of_candidates) == (1.0, 1.0)
+    assert (report.precision, report.missed_by_blocking) == (1.0, 1)
+    assert report.recall == pytest.approx(1 - 1 / report.known_pairs)
 
 
 def test_segments_are_tight_and_the_same_on_a_rerun(spark, root, data_dir):
@@ -191,7 +212,9 @@ def test_segments_are_tight_and_the_same_on_a_rerun(spark, root, data_dir):
     assert rows_of(segment_viewers(root, feed.repartition(5))) == rows_of(segmented)
 
 
-@pytest.mark.parametrize("depths", [[0.5, 0.5, 0.5001, 0.5002, 0.5003], [0.2, 0.2, 0.9], [0.0]])
+@pytest.mark.parametrize(
+    "depths", [[0.5, 0.5, 0.5001, 0.5002, 0.5003], [0, 0.9, 0.9001, 0.9002], [0.2, 0.2, 0.9], [0.0]]
+)
 def test_few_or_nearly_equal_visitors_use_as_many_segments_as_they_can(spark, root, depths):
     views = [
         view(str(n), at(), visitor_key=str(n), percent_viewed=depth)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from funnel_analytics.bookings.transform import flatten_bookings
 from funnel_analytics.cli import named_queries
 from funnel_analytics.journeys.touches import assisted_bookings
+from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.session import configure
 from funnel_analytics.sources.inputs import load_tables
 from funnel_analytics.video.viewing import viewer_sessions
+from tests.comparison import rows_of
 
 QUERIES = named_queries()
 
@@ -104,3 +106,15 @@ def test_a_burst_of_one_visitor_is_split_over_tasks(large, plan_of):
     sessions = viewer_sessions(one_persons_views(large, 200_000, micros_apart=1))
     assert [(row.views, row.media) for row in sessions.collect()] == [(200_000, 5)]
     assert "skew=true" in plan_of(sessions)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_that_is_too_small_for_spark_to_notice(large, how):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    large.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = large.range(9000).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
+    others = large.range(0, 12000).selectExpr("id div 2 AS key", "id AS other")
+    joined = salted_join(rows, others, "key", how, "id").withColumn("task", F.spark_partition_id())
+    result = joined.toArrow()
+    assert rows_of(result, "key", "id", "other") == rows_of(rows.join(others, "key", how))
+    assert result["task"].to_pandas().value_counts(normalize=True).max() < 0.1
