@@ -6,13 +6,15 @@ pair. A cell is verified in blocks of bounded size that each get a copy of the l
 a small cell outright and a flood of near copies in linear time.
 
 In a cell of several blocks, two members may still be alike without having met. An exact prefix
-filter keeps only those that could be, and their blocks are then compared pairwise. Tasks return a
-spanning forest, never all pairs.
+filter keeps only those that could be. Each of their blocks then meets a few others, which is enough
+for a member with many partners, and only what is left after that meets more and finally all. Tasks
+return a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ from funnel_analytics.sources.scratch import materialize
 BLOCK_BYTES = 4 << 20
 BLOCK_TEXTS = 400
 
+# The blocks that a block meets in the first further pass, and the factor to each next pass.
+REACH = 16
+
 _DIGEST = ["digest_high", "digest_low"]
 _FREQUENCY_BITS = 20
 
@@ -115,8 +120,8 @@ def _components(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     candidates = materialize(candidates, "duplicate-candidates")
 
     members = _members(candidates).withColumn("class_id", F.col("doc_id"))
-    n_blocks = _blocks_for(F.sum("load")).alias("n_blocks")
-    sizes = members.groupBy("leader").agg(n_blocks, salts_in_use("doc_id"))
+    n_blocks = F.least(_blocks_for(F.sum("load")), F.count("*").cast("int") - 1).alias("n_blocks")
+    sizes = members.groupBy("leader").agg(n_blocks, salts_in_use("doc_id")).where("n_blocks > 0")
     blocked = salted_look_up(members.drop("text"), sizes, "leader", "inner", "doc_id")
     everywhere = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own = F.array(_block_among(F.col("n_blocks")))
@@ -127,15 +132,26 @@ def _components(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         return components
     crowded = blocked.where("n_blocks > 1").groupBy("doc_id")
     crowded = crowded.agg(F.collect_set("leader").alias("leaders"))
-    crowded = _with_class(candidates.drop("leaders").join(crowded, "doc_id"), components)
-    further = _links_across_blocks(materialize(crowded, "crowded-cells"), similarity)
-    return connected_components(components.toDF("a", "b").union(further))
-
-
-def _links_across_blocks(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each cell's strays, those outside its largest class, with all of the cell."""
-    contenders = crowded.drop("text").join(_contenders(crowded, similarity), "doc_id", "left_semi")
-    members = materialize(_members(contenders), "contenders")
+    crowded = materialize(candidates.drop("leaders").join(crowded, "doc_id"), "crowded-cells")
+    contenders = _contenders(_with_class(crowded, components), similarity)
+    contenders = materialize(crowded.drop("text").join(contenders, "doc_id"), "contenders")
+    for passes in count(1):
+        members = _members(_with_class(contenders, components))
+        layout = materialize(_layout(members, REACH**passes), "cell-layout")
+        (stride,) = layout.agg(F.max("stride")).first()
+        if stride:
+            placed = salted_look_up(members, layout, "leader", "inner", "doc_id")
+            further = _verify(placed, _pairings(), crowded, similarity)
+            components = connected_components(components.toDF("a", "b").union(further))
+        if stride in (None, 1):
+            return components
+
+
+def _layout(members: DataFrame, reach: int) -> DataFrame:
+    """For each cell with strays, which are members outside its largest class: its blocks.
+
+    Blocks meet if their numbers are a multiple of `stride` apart, so a stride of 1 means all.
+    """
     per_class = members.groupBy("leader", "class_id").agg(
         F.sum("load").alias("load"), salts_in_use("doc_id")
     )
@@ -145,22 +161,26 @@ def _links_across_blocks(crowded: DataFrame, similarity: Similarity) -> DataFram
         _blocks_for(F.sum("load") - F.max("load")).alias("n_stray"),
         F.bit_or("_salts").alias("_salts"),
     )
-    placed = salted_look_up(members, layout.where("n_stray > 0"), "leader", "inner", "doc_id")
+    stride = F.ceil((F.col("n_main") + F.col("n_stray")) / reach).cast("int")
+    return layout.where("n_stray > 0").withColumn("stride", stride)
+
 
-    n_main, n_stray = F.col("n_main"), F.col("n_stray")
+def _pairings() -> Column:
+    """The pairs of blocks that a member is sent to. Strays' blocks are numbered first."""
+    n_main, n_stray, stride = F.col("n_main"), F.col("n_stray"), F.col("stride")
     stray = F.col("class_id") != F.col("main_class")
     own = F.when(stray, _block_among(n_stray)).otherwise(n_stray + _block_among(n_main))
-    partners = F.sequence(F.lit(0), F.when(stray, n_stray + n_main).otherwise(n_stray) - 1)
-    pairings = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
-    return _verify(placed, pairings, crowded, similarity)
+    last = F.when(stray, n_stray + n_main).otherwise(n_stray) - 1
+    partners = F.when(own % stride <= last, F.sequence(own % stride, last, stride))
+    return F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
 
 
 def _contenders(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     """The ids of those texts that may be like one in another class.
 
     In any fixed order of shingles, all that two texts share lies at or after their first shared
-    one, so the weight remaining there bounds their similarity. With rare shingles first, a text
-    that has only boilerplate in common with others is ruled out before it reaches any.
+    one, so the weight and number of shingles `remaining` there bound their similarity. With rare
+    shingles first, a text that has only boilerplate in common with others never gets that far.
     """
 
     def slot(shingles: np.ndarray) -> np.ndarray:
@@ -179,20 +199,28 @@ def _contenders(crowded: DataFrame, similarity: Similarity) -> DataFrame:
         weights = bags.weights[order]
         remaining = text + 1 - (weights.cumsum() - weights) + ROUNDING
         within = remaining >= similarity.threshold - ROUNDING
-        shingles = bags.shingles[order][within].view(np.int64)
-        entries = arrays.struct_array(shingle=shingles, remaining=remaining[within])
-        return arrays.list_array(entries, arrays.group_sums(within, bags.offsets))
-
-    prefix = map_texts(prefixes, "text", "array<struct<shingle long, remaining double>>")
+        entries = arrays.struct_array(
+            shingle=bags.shingles[order].view(np.int64),
+            remaining=remaining,
+            n_remaining=bags.sizes[text] - arrays.ranges(0, bags.sizes),
+            unit=bags.unit[text],
+            surplus=(1 - bags.sizes * bags.unit)[text],
+        )
+        return arrays.list_array(entries.filter(within), arrays.group_sums(within, bags.offsets))
+
+    entry = "shingle long, remaining double, n_remaining long, unit double, surplus double"
+    prefix = map_texts(prefixes, "text", f"array<struct<{entry}>>")
     entries = crowded.select("doc_id", "class_id", prefix.alias("prefix"))
     entries = entries.select("doc_id", "class_id", F.inline("prefix"))
     shingles = entries.groupBy("shingle").agg(
         (F.min("class_id") < F.max("class_id")).alias("contested"),
-        F.max("remaining").alias("most"),
+        *(F.max(name).alias(f"most_{name}") for name in ("remaining", "unit", "surplus")),
         salts_in_use("doc_id"),
     )
     met = salted_look_up(entries, shingles.where("contested"), "shingle", "inner", "doc_id")
-    hopeful = could_reach(F.col("remaining"), F.col("most"), similarity.threshold)
+    # So many shingles weigh that many units to a partner, plus at most all that its repeats add.
+    theirs = F.expr("least(n_remaining * most_unit + most_surplus, most_remaining)")
+    hopeful = could_reach(F.col("remaining"), theirs, similarity.threshold)
     return met.where(hopeful).select("doc_id").distinct()
 
 

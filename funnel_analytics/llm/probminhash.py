@@ -19,16 +19,21 @@ from funnel_analytics.llm.texts import NON_SPACE, PIECE_ROWS, Texts, shingle_has
 ROUNDING = 1e-9
 
 _ROW_BITS = np.uint64((PIECE_ROWS - 1).bit_length())
+_SHINGLES_AT_ONCE = 2048
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
 class Bags:
-    """The distinct shingles of each text, with weights that add up to 1 per text."""
+    """The distinct shingles of each text, with weights that add up to 1 per text.
+
+    A text's `unit` is what a shingle weighs that occurs once in it; none weighs less.
+    """
 
     shingles: np.ndarray
     weights: np.ndarray
     sizes: np.ndarray
+    unit: np.ndarray
 
     @staticmethod
     def of(texts: Texts, width: int) -> Bags:
@@ -41,13 +46,25 @@ class Bags:
         shingles, counts, sizes = map(np.concatenate, zip(*parts))
         weights = 1 + np.log(counts)
         totals = arrays.group_sums(weights, arrays.offsets_of(sizes))
-        return Bags(shingles, weights / np.repeat(totals, sizes), sizes)
+        return Bags(shingles, weights / np.repeat(totals, sizes), sizes, 1 / totals)
 
     @property
     def offsets(self) -> np.ndarray:
         """Where each text's shingles begin."""
         return arrays.offsets_of(self.sizes)
 
+    def similarity(self, a: int, b: int) -> float:
+        """The probability Jaccard index of two of the texts."""
+        first, second = (slice(*self.offsets[text : text + 2]) for text in (a, b))
+        _, in_first, in_second = np.intersect1d(
+            self.shingles[first], self.shingles[second], assume_unique=True, return_indices=True
+        )
+        x, y = self.weights[first][in_first], self.weights[second][in_second]
+        order = np.argsort(y / x)
+        x, y = x[order], y[order]
+        x_up_to_here, y_beyond = 1 - x.sum() + x.cumsum(), 1 - y.cumsum()
+        return float((1 / (x_up_to_here / x + y_beyond / y)).sum())
+
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
         """Two halves of a 128-bit hash of each bag."""
         first = arrays.scramble(self.shingles ^ arrays.scramble(self.weights.view(np.uint64)))
@@ -90,14 +107,6 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
-    """The similarity of two bags, given their weights on just the shingles that both have."""
-    order = np.argsort(y / x)
-    x, y = x[order], y[order]
-    x_up_to_here, y_beyond = 1 - x.sum() + x.cumsum(), 1 - y.cumsum()
-    return float((1 / (x_up_to_here / x + y_beyond / y)).sum())
-
-
 def could_reach(shared_x, shared_y, threshold: float):
     """Whether bags that share at most these parts of their weight can be that alike.
 
@@ -113,36 +122,33 @@ def spanning_links(bags: Bags, classes: np.ndarray, threshold: float) -> Iterato
 
     Texts with the same value in `classes` are known to be connected, and are not compared.
     """
-    codes = arrays.dense_codes(bags.shingles)
-    shared = np.bincount(codes)[codes] > 1
-    codes, weights = codes[shared], bags.weights[shared]
-    sizes = arrays.group_sums(shared, bags.offsets)
-    offsets = arrays.offsets_of(sizes)
-    hopeful = np.flatnonzero(arrays.group_sums(weights, offsets) >= threshold - ROUNDING)
-
-    classes, own_weight = classes.copy(), np.zeros(len(shared))
-    for position, text in enumerate(hopeful):
-        later = hopeful[position + 1 :]
-        others = later[classes[later] != classes[text]]
-        if not len(others):
-            continue
-        own = slice(offsets[text], offsets[text + 1])
-        theirs = arrays.ranges(offsets[others], sizes[others])
-        ends = arrays.offsets_of(sizes[others])
-        own_weight[codes[own]] = weights[own]
-        x = own_weight[codes[theirs]]
-        y = weights[theirs] * (x > 0)
-        own_weight[codes[own]] = 0
-        close = could_reach(arrays.group_sums(x, ends), arrays.group_sums(y, ends), threshold)
-        for n in np.flatnonzero(close):
-            other, both = others[n], ends[n] + np.flatnonzero(x[ends[n] : ends[n + 1]])
-            if classes[other] == classes[text]:
-                continue
-            if probability_jaccard(x[both], y[both]) >= threshold - ROUNDING:
+    shared, classes = _shared_weights(bags), classes.copy()
+    close = np.triu(could_reach(shared, shared.T, threshold), 1)
+    for text in np.flatnonzero(close.any(1)):
+        for other in np.flatnonzero(close[text] & (classes != classes[text])):
+            apart = classes[other] != classes[text]
+            if apart and bags.similarity(text, other) >= threshold - ROUNDING:
                 classes[classes == classes[other]] = classes[text]
                 yield text, other
 
 
+def _shared_weights(bags: Bags) -> np.ndarray:
+    """For each two texts, the first one's weight on shingles that the second has as well."""
+    codes, texts = arrays.dense_codes(bags.shingles), arrays.owners_of(bags.sizes)
+    recurs = np.bincount(codes) > 1
+    entries = np.flatnonzero(recurs[codes])
+    entries = entries[np.argsort(codes[entries])]
+    part, column = np.divmod(recurs.cumsum()[codes[entries]] - 1, _SHINGLES_AT_ONCE)
+
+    shared, cuts = np.zeros((len(bags.sizes),) * 2), arrays.run_starts(part)
+    for some, columns in zip(np.split(entries, cuts)[1:], np.split(column, cuts)[1:]):
+        present, rows = np.unique(texts[some], return_inverse=True)
+        weights = np.zeros((len(present), columns[-1] + 1))
+        weights[rows, columns] = bags.weights[some]
+        shared[np.ix_(present, present)] += weights @ np.sign(weights).T
+    return shared
+
+
 def _counted_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = texts.lower().split(NON_SPACE)
     lacking = np.maximum(width - words.counts, 0)

@@ -10,7 +10,7 @@ import pytest
 
 from funnel_analytics.llm import near_duplicates
 from funnel_analytics.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from funnel_analytics.llm.probminhash import Bags, probability_jaccard, sketch
+from funnel_analytics.llm.probminhash import Bags, sketch
 from funnel_analytics.llm.texts import Texts
 from tests.llm.corpora import CLASHING, by_id, documents, odd_documents, prose, words
 
@@ -51,10 +51,7 @@ def test_sketches_agree_as_often_as_weighted_texts_are_alike():
     bags, expected = Bags.of(Texts.of(texts), 5), similarity(*map(bag, texts))
     first, second = sketch(bags, 8192)
     assert (first == second).mean() == pytest.approx(expected, abs=0.02)
-
-    split = bags.sizes[0]
-    _, a, b = np.intersect1d(bags.shingles[:split], bags.shingles[split:], return_indices=True)
-    assert probability_jaccard(bags.weights[a], bags.weights[split + b]) == pytest.approx(expected)
+    assert bags.similarity(0, 1) == pytest.approx(expected)
 
 
 def test_a_sketch_does_not_depend_on_the_texts_beside_it():
@@ -79,10 +76,13 @@ def test_classes_are_those_of_all_pairs(spark):
 
 def test_crowded_cells_lose_no_link_between_their_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(near_duplicates, "REACH", 6)
     rng, template = random.Random(1), words(150, 0)
     distant = [edited(template, 6, rng) for _ in range(25)]
     texts = [*distant, *(edited(tokens, rng.randint(1, 4), rng) for tokens in distant)]
     texts += [edited(template, rng.randint(1, 4), rng) for _ in range(60)]
+    texts += [tokens[10:] for tokens in distant[:3]]
+    texts += [tokens + tokens[:20] for tokens in distant[3:6]]
     texts = [" ".join(tokens) for tokens in texts]
     # Bands of one register put nearly everything into a few large cells.
     coarse = near_duplicates.Similarity(bands=7, registers_per_band=1)
