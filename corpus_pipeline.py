@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnel_analytics.llm import decontamination, mixing, near_duplicates, quality_rules, repeats
 from funnel_analytics.llm.frames import read_table
 from funnel_analytics.session import create_session
-from funnel_analytics.sources.scratch import Iteration, tidy_scratch
+from funnel_analytics.sources.scratch import scratch_folder, tidy_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is freed once the next is written."""
-    docs, results = read_table(spark, sf_dir, "documents"), Iteration("corpus-stage")
-    for _, stage in STAGES:
-        docs = results.advance(stage(spark, docs, sf_dir))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with tidy_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        if previous is not None:
+            previous.discard()
+        docs, previous = spark.read.parquet(folder.path), folder
     return docs
 
 
