@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize, tidy_scratch
-from funnel_analytics.sources.tables import BatchTable, DayRange, empty_table
+from funnel_analytics.sources.tables import BatchTable, DayRange, Summary, empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -74,14 +73,16 @@ class LeadStore:
         self.alarms = root.batches("outbox/dead_letter_alarms")
         self.alerts = alerts
         self._policy = policy
+        known_ids = root.snapshot("state/lead_ids", struct(lead_id=STRING))
+        self._lead_ids = Summary(self.leads, known_ids, lambda ids: ids)
 
     def import_history(self, leads: DataFrame) -> None:
         """Store leads from before this installation, once and without alerts."""
         self.leads.append(leads.select(schemas.LEADS.names), label="history")
 
-    def finished(self) -> DataFrame:
-        """Every message that has come to an end, with its outcome."""
-        return self.journal.read().where(F.col("outcome") != "pending")
+    def finished(self, labels: list[str] | None = None) -> DataFrame:
+        """Every message that came to an end in these journal batches, or in any."""
+        return self.journal.read(labels).where(F.col("outcome") != "pending")
 
     def added_leads(self) -> DataFrame:
         """The stored leads, less the imported history."""
@@ -110,8 +111,9 @@ class LeadStore:
     def with_stored_flag(self, messages: DataFrame) -> DataFrame:
         """Add whether each message's lead is `stored`, or written in either journal."""
         self._store_leads()
+        self._lead_ids.maintain()
         concerned = messages.groupBy("lead_id").agg(salts_in_use("delivery_id"))
-        stored = self.leads.read().select("lead_id", F.lit(True).alias("stored"))
+        stored = self._lead_ids.read().withColumn("stored", F.lit(True))
         # Joining on this first lets Spark broadcast a small batch instead of shuffling all leads.
         stored = stored.join(concerned, "lead_id")
         flagged = salted_look_up(messages, stored, "lead_id", "left", "delivery_id")
@@ -212,9 +214,8 @@ def enrich_from_queue(
 
     A run names its journal batch after the last queue batch that it took, so both are one write.
     """
-    taken = set(store.journal.labels())
-    new = list(takewhile(lambda label: label not in taken, reversed(queue.labels())))
-    enrich_leads(store, queue.read(new), read_bodies, owners, as_of, new[0] if new else None)
+    new = queue.labels_after(store.journal.labels())
+    enrich_leads(store, queue.read(new), read_bodies, owners, as_of, new[-1] if new else None)
 
 
 def _written_leads(journal: DataFrame) -> DataFrame:

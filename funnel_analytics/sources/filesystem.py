@@ -38,7 +38,11 @@ class Folder:
         """The sorted names of the entries that start with `prefix`; none if there is no folder."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        # Joined in the JVM, since a call for each entry would cost more than the listing.
+        jvm, entries = self.spark._jvm, self._system.listStatus(self._location)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
     def move_to(self, target: Folder) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property
 from itertools import takewhile
@@ -22,6 +22,8 @@ from funnel_analytics.functions.text import quoted
 from funnel_analytics.sources.filesystem import Folder, TemporaryFolder
 from funnel_analytics.sources.names import TableName
 
+BATCHES_PER_FOLD = 16
+
 _ARCHIVE = "_superseded"
 
 
@@ -53,10 +55,8 @@ class _PublishedTable:
 
         A stop between writing the source and writing this table heals on the next call.
         """
-        seen, batches = set(self.labels()), source._paths()
-        unseen = list(takewhile(lambda label: label not in seen, reversed(batches)))
-        for label in reversed(unseen):
-            self._publish(derive(source._read([batches[label]])), label)
+        for label in source.labels_after(self.labels()):
+            self._publish(derive(source.read([label])), label)
 
     def _paths(self) -> dict[str, str]:
         names = self.folder.names(self._prefix)
@@ -166,6 +166,11 @@ class BatchTable(_PublishedTable):
             return self._read([self.folder.path] if paths else []).drop("batch")
         return self._read([paths[label] for label in labels])
 
+    def labels_after(self, seen: Iterable[str]) -> list[str]:
+        """The labels of the batches that came after the last one in `seen`, oldest first."""
+        seen = set(seen)
+        return list(takewhile(lambda label: label not in seen, reversed(self.labels())))[::-1]
+
     def read_last(self) -> DataFrame:
         """The newest batch; no rows if there is none."""
         return self._read(list(self._paths().values())[-1:])
@@ -181,6 +186,34 @@ class BatchTable(_PublishedTable):
         rows.write.partitionBy(self._partition_by).parquet(path)
 
 
+class Summary:
+    """A running summary of a batch table, which is read without opening every batch ever added.
+
+    `summarize` must give the same result whether or not some of its rows are already summaries.
+    """
+
+    def __init__(
+        self, source: BatchTable, stored: SnapshotTable, summarize: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._source = source
+        self._stored = stored
+        self._summarize = summarize
+
+    def read(self) -> DataFrame:
+        """The summary of all batches: the stored one, and the batches since."""
+        return self._with(self._source.labels_after(self._stored.labels()))
+
+    def maintain(self) -> None:
+        """Fold the newer batches into the stored summary, once there are enough of them."""
+        newer = self._source.labels_after(self._stored.labels())
+        if len(newer) >= BATCHES_PER_FOLD:
+            self._stored.replace(self._with(newer).hint("rebalance"), label=newer[-1])
+
+    def _with(self, labels: list[str]) -> DataFrame:
+        stored = self._stored.read()
+        return self._summarize(stored.union(self._source.read(labels).select(stored.columns)))
+
+
 class DayRange:
     """The days from the first to the last `dt` of some rows, found once and only if needed."""
 
@@ -202,8 +235,8 @@ class DailyTable:
     """An insert-only table of rows that are unique by `keys` within their day `dt`.
 
     Appending skips rows that are already there, however the input was cut into runs, and looks
-    only at the days it touches. `partitioned` gives each day a folder; without it, files cover
-    short runs of days and their statistics do the pruning.
+    only at the days it touches. `partitioned` gives each day a folder; without it, each append goes
+    whole into a folder named after its last day.
     """
 
     def __init__(
@@ -222,25 +255,29 @@ class DailyTable:
         """The rows of a range of days. The folders of other days are not even listed."""
         if not self.folder.exists() or days.bounds is None:
             return self._read([])
-        if not self._partitioned:
-            return days.select_from(self.read())
-        first, last = (f"dt={day}" for day in days.bounds)
-        names = (name for name in self.folder.names("dt=") if first <= name <= last)
-        return self._read([f"{self.folder.path}/{name}" for name in names])
+        first, last = days.bounds
+        if self._partitioned:
+            names = (n for n in self.folder.names("dt=") if f"dt={first}" <= n <= f"dt={last}")
+        else:
+            names = (n for n in self.folder.names("until=") if f"until={first}" <= n)
+        return days.select_from(self._read([f"{self.folder.path}/{name}" for name in names]))
 
     def append_new(self, rows: DataFrame, days: DayRange | None = None) -> None:
         """Add the rows whose key is not stored yet. `days`, if given, must cover theirs."""
+        days, path = days or DayRange(rows), self.folder.path
         if self.folder.exists():
-            rows = rows.join(self.read_days(days or DayRange(rows)), self._keys, "left_anti")
+            rows = rows.join(self.read_days(days), self._keys, "left_anti")
         rows = rows.select(self.schema.names)
         if self._partitioned:
             # Unlike repartition, rebalance splits a heavy day over as many tasks as it needs.
             writer = rows.hint("rebalance", "dt").write.partitionBy("dt")
+        elif days.bounds is None:
+            return
         else:
-            writer = rows.write
+            writer, path = rows.write, f"{path}/until={days.bounds[1]}"
         # Hadoop would otherwise also commit the finished tasks of an earlier job that was killed.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-        writer.mode("append").parquet(self.folder.path)
+        writer.mode("append").parquet(path)
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:

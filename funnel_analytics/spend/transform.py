@@ -36,7 +36,9 @@ def judge_reports(files: DataFrame) -> DataFrame:
 
 def parse_reports(files: DataFrame) -> DataFrame:
     """One row per JSON file, with its `verdict` and its `records` as text."""
-    return judge_reports(files).select("source_file", "verdict", F.col("document").alias("records"))
+    # Reports are few and compress to almost nothing, so a scan would hand them all to one task.
+    judged = judge_reports(files.repartition("source_file"))
+    return judged.select("source_file", "verdict", F.col("document").alias("records"))
 
 
 def spend_records(reports: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnel_analytics.functions.times import SECOND_MICROS, utc_date
 from funnel_analytics.leads.alerts import ALARM_PERIOD_SECONDS, period_alarms
 from funnel_analytics.leads.enrichment import LeadStore
+from funnel_analytics.leads.owner_documents import open_owners
 from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
@@ -122,8 +123,9 @@ class DelayedRelease(_CrmStream):
 class LeadEnrichment(_CrmStream):
     """Runs requests, which must arrive in `received_at` order, through to leads and alerts.
 
-    `read_owners` is called for each batch, so that new owner documents are seen. Each five-minute
-    period with a dead letter gets one row in `alarms` as soon as it is over.
+    `read_owners` is called for each batch, so that new owner documents are seen; if it fails, that
+    batch's leads get none. Each five-minute period with a dead letter gets one row in `alarms` as
+    soon as it is over.
     """
 
     _name = "crm_enrichment"
@@ -143,22 +145,24 @@ class LeadEnrichment(_CrmStream):
         )
         self._read_owners = read_owners
         self._alarmed_until: int | None = None
+        self._alarmed_batches = 0
 
     def _advance(self, messages: DataFrame | None, clock: int | None, label: str | None) -> None:
         waiting = self.store.waiting(messages)
         if messages is not None or not waiting.isEmpty():
             read_bodies = landing.raw_bodies(self.root, CRM).read_days
+            owners = open_owners(self.root.spark, self._read_owners)
             # The next batch may bring more requests of this very instant, so its tries must wait.
             settled_until = None if clock is None else clock - 1
-            self.store.decide(waiting, read_bodies, self._read_owners(), settled_until, label)
+            self.store.decide(waiting, read_bodies, owners, settled_until, label)
         run_concurrently(self.root.spark, self.store.publish, lambda: self._raise_alarms(clock))
 
     def _raise_alarms(self, clock: int | None) -> None:
         """Look at the periods that have ended since the last look; after a restart, at all."""
-        closed, finished_at = self.store.finished(), F.col("finished_at")
+        batches, finished_at = self.store.journal.labels(), F.col("finished_at")
+        closed = self.store.finished(batches[self._alarmed_batches :])
         if self._alarmed_until is not None:
             closed = closed.where(finished_at >= F.timestamp_micros(F.lit(self._alarmed_until)))
-        until = self._alarmed_until
         if clock is not None:
             until = clock - clock % (ALARM_PERIOD_SECONDS * SECOND_MICROS)
             if until == self._alarmed_until:
@@ -168,4 +172,6 @@ class LeadEnrichment(_CrmStream):
             days = DayRange(alarms)
             if days.bounds is not None:
                 self.alarms.append_new(alarms, days)
-        self._alarmed_until = until
+        if clock is not None:
+            # Only the batch that crossed into the open period can hold messages that ended in it.
+            self._alarmed_until, self._alarmed_batches = until, max(len(batches) - 1, 0)

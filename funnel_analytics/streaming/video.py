@@ -14,7 +14,7 @@ from funnel_analytics.functions.times import HOUR_SECONDS, period_start
 from funnel_analytics.operators.timeline import with_session_start
 from funnel_analytics.schemas import INT, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.sources.data_root import DataRoot
-from funnel_analytics.sources.tables import BatchTable
+from funnel_analytics.sources.tables import BatchTable, Summary
 from funnel_analytics.streaming.runner import Trigger, first_occurrences, start_query
 from funnel_analytics.video.pull import EventStore
 from funnel_analytics.video.viewing import SESSION_GAP_MICROS, clicked, session_period
@@ -45,11 +45,12 @@ def start_hourly_activity(
     keys = ["media_id", "hour_start", "event_key", "is_click"]
     table = _hourly_additions(root)
 
-    def store(new: DataFrame, label: str) -> bool:
+    def store(new: DataFrame, label: str) -> None:
         added = new.groupBy("media_id", "hour_start").agg(
             F.count_if(~F.col("is_click")).alias("views"), F.count_if("is_click").alias("clicks")
         )
-        return table.append(added, label)
+        table.append(added, label)
+        _hourly_totals(root).maintain()
 
     new_marks = first_occurrences(marks, keys, "hour_start", lateness)
     return start_query(new_marks, root, "hourly_activity", store, trigger)
@@ -57,8 +58,7 @@ def start_hourly_activity(
 
 def read_hourly_activity(root: DataRoot) -> DataFrame:
     """The current views and clicks per media and hour."""
-    hours = _hourly_additions(root).read().groupBy("media_id", "hour_start")
-    return hours.agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
+    return _hourly_totals(root).read()
 
 
 def start_sessions(
@@ -113,3 +113,12 @@ def _net(changes: DataFrame) -> DataFrame:
     """The changes that are left once additions and retractions of one session cancel out."""
     sessions = changes.groupBy(_SESSIONS.names[:-1])
     return sessions.agg(F.sum("sign").cast("int").alias("sign")).where(F.col("sign") != 0)
+
+
+def _hourly_totals(root: DataRoot) -> Summary:
+    def add_up(rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy("media_id", "hour_start")
+        return hours.agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
+
+    additions = _hourly_additions(root)
+    return Summary(additions, root.snapshot("state/hourly_totals", additions.schema), add_up)

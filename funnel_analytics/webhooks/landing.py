@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,10 +96,7 @@ def land_requests(root: DataRoot, provider: Provider, requests: DataFrame) -> No
         raw_bodies(root, provider).append_new(accepted(requests), days)
         if provider is CRM:
             # Only now, so that no message ever points at a body that is not there.
-            queue, messages = lead_messages(root), messages_of(requests)
-            if queue.exists():
-                messages = messages.join(days.select_from(queue.read()), "delivery_id", "left_anti")
-            queue.append(messages)
+            _enqueue(lead_messages(root), messages_of(requests), days)
 
     log = request_log(root, provider)
     run_concurrently(root.spark, land, lambda: log.append_new(requests, days))
@@ -136,6 +134,16 @@ def read_raw_layer(root: DataRoot, provider: Provider) -> DataFrame:
     )
 
 
+def _enqueue(queue: BatchTable, messages: DataFrame, days: DayRange) -> None:
+    """Add the messages that are not queued yet. A batch's label begins with its last day."""
+    if days.bounds is None:
+        return
+    first, last = days.bounds
+    recent = queue.read([label for label in queue.labels() if label >= str(first)])
+    new = messages.join(days.select_from(recent), "delivery_id", "left_anti")
+    queue.append(new, f"{last}-{uuid.uuid4().hex[:12]}")
+
+
 def _triage_for_landing(
     deliveries: DataFrame, provider: Provider, signing_key: str, require_signature: bool
 ) -> DataFrame:

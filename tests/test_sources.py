@@ -12,7 +12,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from funnel_analytics import schemas
-from funnel_analytics.sources import drift
+from funnel_analytics.sources import drift, tables
 from funnel_analytics.sources.catalog import Catalog
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.filesystem import Folder
@@ -131,6 +131,18 @@ def test_a_follower_catches_up_on_each_batch_once(spark, root):
     assert_rows(doubled.read(), [(2,), (4,)])
 
 
+def test_a_summary_counts_every_batch_once_but_opens_only_recent_ones(spark, root, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_FOLD", 3)
+    schema = schemas.struct(id=schemas.LONG)
+    source, stored = root.batches("source", schema), root.snapshot("total", schema)
+    total = tables.Summary(source, stored, lambda rows: rows.agg(F.sum("id").alias("id")))
+    for number in range(1, 8):
+        source.append(spark.range(number, number + 1, numPartitions=1))
+        total.maintain()
+    assert_rows(total.read(), [(28,)])
+    assert len(total.read().inputFiles()) == 2
+
+
 @pytest.mark.parametrize("partitioned", [True, False])
 def test_a_daily_table_skips_rows_that_it_has(spark, root, partitioned):
     rows = [(1, date(2026, 1, 1)), (2, date(2026, 1, 2)), (2, date(2026, 1, 3))]
@@ -140,11 +152,14 @@ def test_a_daily_table_skips_rows_that_it_has(spark, root, partitioned):
     for batch in (rows[:2], rows[1:], rows):
         table.append_new(frame(spark, "id dt", batch))
     assert_rows(table.read(), rows)
+    last_day = table.read_days(tables.DayRange(frame(spark, "id dt", rows[2:])))
+    assert all("=2026-01-03/" in file for file in last_day.inputFiles())
 
 
 def test_what_a_killed_append_left_behind_never_shows(spark, root, tmp_path):
     row = {"id": [1], "dt": [date(2026, 1, 1)]}
-    write_file(tmp_path / "root/days/_temporary/0/task_2026_0001_m_000000/part.parquet", **row)
+    left_behind = "_temporary/0/task_2026_0001_m_000000/part.parquet"
+    write_file(tmp_path / "root/days/until=2026-01-01" / left_behind, **row)
     table = root.daily("days", schemas.struct(id=schemas.LONG, dt=schemas.DATE), ["id"], False)
     table.append_new(spark.createDataFrame(pa.table(row)))
     assert table.read().count() == 1
