@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from funnel_analytics.llm.texts import (
     total_counts,
     utf8,
 )
-from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.sources.scratch import materialize, tidy_scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -36,6 +37,7 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _FIBONACCI = np.uint32(0x9E3779B1)
 _TEXTS_AT_ONCE = 64
+_BYTES_AT_ONCE = 1 << 19
 # The share of every language's n-gram distribution that is spread evenly over all features.
 _SMOOTHING = 0.01
 
@@ -93,12 +95,12 @@ def fit_language_model(docs: DataFrame, examples_per_language: int = 5000) -> La
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([examples_per_language / size for _, size in sizes]), number)
     chosen = known.where(F.col("text").isNotNull() & (uniform("doc_id") < share))
-    examples = materialize(
-        chosen.select(number.alias("language"), utf8("text").alias("text")), "language-examples"
-    )
-    weights = _bit_classifiers(_count_by_language(examples, len(languages)), code)
-    model = LanguageModel(languages, code, weights, np.ones(code.shape))
-    return replace(model, reliability=_reliability(examples, model))
+    with tidy_scratch(docs.sparkSession):
+        examples = chosen.select(number.alias("language"), utf8("text").alias("text"))
+        examples = materialize(examples, "language-examples")
+        weights = _bit_classifiers(_count_by_language(examples, len(languages)), code)
+        model = LanguageModel(languages, code, weights, np.ones(code.shape))
+        return replace(model, reliability=_reliability(examples, model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
@@ -139,13 +141,20 @@ def _gram_counts(texts: Texts, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """
     padding = _LONGEST_GRAM - 1
     data = np.insert(texts.lower().data, np.repeat(texts.offsets, padding), ord(" "))
-    rows = np.repeat(groups * _FEATURES, texts.sizes + padding)
-    grams = data[padding:].astype(np.uint32)
-    cells = np.empty((padding, len(grams)), np.int64)
-    for back in range(1, _LONGEST_GRAM):
-        grams = grams << np.uint32(8) | data[padding - back : -back]
-        np.add(rows, grams * _FIBONACCI >> np.uint32(32 - _FEATURE_BITS), out=cells[back - 1])
-    return np.bincount(cells.ravel(), minlength=n_groups * _FEATURES).reshape(n_groups, _FEATURES)
+    rows = np.repeat((groups * _FEATURES).astype(np.uint32), texts.sizes + padding)
+
+    def count_from(start: int) -> np.ndarray:
+        piece = data[start : start + _BYTES_AT_ONCE + padding]
+        grams = piece[padding:].astype(np.uint32)
+        cells = np.empty((padding, len(grams)), np.int64)
+        for back in range(1, _LONGEST_GRAM):
+            grams = grams << np.uint32(8) | piece[padding - back : -back]
+            cells[back - 1] = grams * _FIBONACCI >> np.uint32(32 - _FEATURE_BITS)
+        cells += rows[start : start + _BYTES_AT_ONCE]
+        return np.bincount(cells.ravel(), minlength=n_groups * _FEATURES)
+
+    counts = reduce(np.add, map(count_from, range(0, len(rows), _BYTES_AT_ONCE)))
+    return counts.reshape(n_groups, _FEATURES)
 
 
 def _count_by_language(examples: DataFrame, n_languages: int) -> np.ndarray:
