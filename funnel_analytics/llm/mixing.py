@@ -6,7 +6,8 @@ proportion to its importance, is ranked by random odds over inclusion odds, and
 taken until the words are there.
 
 No source is ever sorted or gathered. The rank at which its sample ends is found by narrowing down
-histograms, so a plan is one row per source and applying it needs no shuffle.
+histograms, so a plan is one row per source and applying it needs no shuffle. Only the sharing out
+of targets runs in one task, on that one row per source.
 """
 
 from __future__ import annotations
