@@ -27,8 +27,11 @@ from funnel_analytics.llm.html_blocks import (
 )
 from funnel_analytics.llm.texts import Texts, map_texts
 
+# The zone of an unmarked block on a page that says where its article is.
+_OUTSIDE = 3
+
 # A block's vector: its zone, one-hot, and five measures, then its hashed tag path and words.
-_ZONES = 3
+_ZONES = 4
 _LINK_SHARE, _LOG_WORDS, _ENDS_SENTENCE, _DEPTH_CHANGE, _SAME_PATH = range(_ZONES, _ZONES + 5)
 _TAG_SLOTS = 32
 _WORD_SLOTS = 32
@@ -66,7 +69,7 @@ def fit_block_labeller(
     examples.sort(key=np.ndarray.tobytes)
 
     random, direct = np.random.default_rng(seed), np.zeros(_WIDTH)
-    direct[[UNMARKED, ARTICLE, FURNITURE]] = 1, _TRUST, -_TRUST
+    direct[[UNMARKED, ARTICLE, FURNITURE, _OUTSIDE]] = 1, _TRUST, -_TRUST, -_TRUST
     network = BiLstm.initial(direct, hidden, random)
     return network.trained(_batches(examples, steps if examples else 0, random))
 
@@ -103,7 +106,7 @@ def _block_vectors(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     rows, paths, follows = np.arange(len(texts)), np.array(paths), arrays.ranges(0, sizes) > 0
     words = Texts.of(list(texts)).words()
 
-    vectors[rows, zones] = 1
+    vectors[:, :_ZONES] = _one_hot(np.array(zones), sizes)
     vectors[:, _LINK_SHARE] = link_shares
     vectors[:, _LOG_WORDS] = _log_scale(words.counts)
     vectors[:, _ENDS_SENTENCE] = [text[-1] in ".!?" for text in texts]
@@ -119,6 +122,11 @@ def _block_vectors(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     return vectors, sizes
 
 
+def _one_hot(zones: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    has_article = arrays.group_sums(zones == ARTICLE, arrays.offsets_of(sizes)).repeat(sizes) > 0
+    return np.eye(_ZONES)[np.where(has_article & (zones == UNMARKED), _OUTSIDE, zones)]
+
+
 def _log_scale(n_words: np.ndarray | int) -> np.ndarray:
     return np.float32(np.log1p(n_words) / 3)
 
@@ -135,15 +143,18 @@ def _weak_labels(page: np.ndarray) -> np.ndarray:
 def _disguised(page: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """A page as another site might have marked it up, and its labels."""
     page, zones, draw = page.copy(), page[:, :_ZONES].argmax(1), random.random()
+    zones[zones == _OUTSIDE] = UNMARKED
+    size = np.array([len(page)])
     if draw < 0.3:
         # Any kind of block may turn up in any zone: lists in articles, prose in comments.
         moved = random.random(len(page)) < 0.3
-        page[moved, :_ZONES] = np.eye(_ZONES)[random.integers(_ZONES, size=moved.sum())]
+        zones[moved] = random.choice([UNMARKED, ARTICLE, FURNITURE], moved.sum())
+        page[:, :_ZONES] = _one_hot(zones, size)
         return page, _weak_labels(page)
     labels = _weak_labels(page)
     if draw < 0.85:
-        unmarked = (zones == ARTICLE) | (draw < 0.6)
-        page[:, :_ZONES] = np.eye(_ZONES)[np.where(unmarked, UNMARKED, zones)]
+        zones[(zones == ARTICLE) | (draw < 0.6)] = UNMARKED
+        page[:, :_ZONES] = _one_hot(zones, size)
     return page, labels
 
 

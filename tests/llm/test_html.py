@@ -113,7 +113,8 @@ def test_layouts_unseen_in_training_follow_their_marks(spark, network):
         <main><article><header><h2>Title</h2></header><ul><li><a href=x>one</a><li>two</ul>
         <p>Before <span class=ad>Buy</span></p><table><tr><td>cell<td>next</table>
         <form><label>Name</label></form><p hidden>{long}<blockquote>Quote</blockquote>
-        <section id=comments><article><p>{long}</p></article></section></article></main>"""
+        <section id=comments><article><p>{long}</p></article></section></article></main>
+        <div>{f"<p>{long}" * 50}</div>"""
     assert extracted(spark, network, [html]) == ["Title\none\ntwo\nBefore\ncell\nnext\nQuote"]
 
 
