@@ -77,11 +77,13 @@ def read_file_tree(spark: SparkSession, root: str, subfolder: str = "") -> DataF
     """Read every file under `root/subfolder` as one `(source_file, body)` row.
 
     Paths are relative to `root`. A file that is empty or not UTF-8 gets an empty body, and so is
-    reported as unreadable further on. A missing or empty tree gives no rows.
+    reported as unreadable further on. A missing or empty tree gives no rows. Filters on the path
+    apply before a file is opened.
     """
     tree = tree_at(configure(spark), root)
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system = tree.connect()
 
         def read(path: str) -> bytes:
@@ -89,11 +91,10 @@ def read_file_tree(spark: SparkSession, root: str, subfolder: str = "") -> DataF
                 return file.read()
 
         with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
-            for batch in batches:
-                for some in pa.table(batch).to_batches(_CONCURRENT_READS):
-                    bodies = list(pool.map(read, some["path"].to_pylist()))
-                    yield some.append_column("content", pa.array(bodies, pa.binary()))
-
-    files = list_files(spark, tree, subfolder).mapInArrow(contents, "path string, content binary")
-    body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))
-    return files.select(F.col("path").alias("source_file"), body.alias("body"))
+            for paths in batches:
+                for start in range(0, len(paths), _CONCURRENT_READS):
+                    some = paths[start : start + _CONCURRENT_READS].to_pylist()
+                    yield pa.array(list(pool.map(read, some)), pa.binary())
+
+    body = F.coalesce(F.try_validate_utf8(contents("path").cast("string")), F.lit(""))
+    return list_files(spark, tree, subfolder).select("path", body).toDF("source_file", "body")

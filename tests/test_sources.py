@@ -85,6 +85,14 @@ def test_a_tree_gives_one_row_per_file_with_relative_paths(spark, tmp_path):
     }
 
 
+def test_files_that_a_filter_on_the_path_rules_out_are_never_opened(spark, tmp_path):
+    for name in ("a.json", "b.tmp"):
+        (tmp_path / name).write_text("{}")
+    files = read_file_tree(spark, str(tmp_path))
+    (tmp_path / "b.tmp").unlink()
+    assert_rows(files.where("source_file LIKE '%.json'"), [("a.json", "{}")])
+
+
 def test_an_empty_or_missing_tree_gives_no_rows(spark, tmp_path):
     assert read_file_tree(spark, str(tmp_path)).isEmpty()
     assert read_file_tree(spark, str(tmp_path), "missing").isEmpty()
