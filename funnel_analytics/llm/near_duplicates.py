@@ -23,15 +23,9 @@ from pyspark.sql import functions as F
 
 from funnel_analytics.llm import arrays
 from funnel_analytics.llm.frames import spare_name
-from funnel_analytics.llm.probminhash import (
-    ROUNDING,
-    Bags,
-    band_keys,
-    could_reach,
-    sketch,
-    spanning_links,
-)
-from funnel_analytics.llm.texts import Texts, map_texts, tally_texts, utf8
+from funnel_analytics.llm.prefix_filter import contenders
+from funnel_analytics.llm.probminhash import Bags, band_keys, sketch, spanning_links
+from funnel_analytics.llm.texts import Texts, map_texts, utf8
 from funnel_analytics.operators.graph import connected_components
 from funnel_analytics.operators.joins import salted_look_up, salts_in_use
 from funnel_analytics.sources.scratch import materialize
@@ -44,7 +38,6 @@ BLOCK_TEXTS = 400
 REACH = 16
 
 _DIGEST = ["digest_high", "digest_low"]
-_FREQUENCY_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -115,33 +108,43 @@ def _components(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """`(node, component)` for each text that is connected to a lesser one."""
     # A text is in at most one cell per band, which bounds this list.
     leaders = cells.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
-    load = F.greatest(F.length("text"), F.lit(BLOCK_BYTES // BLOCK_TEXTS)).alias("load")
-    candidates = texts.join(leaders, "doc_id").select("doc_id", "text", "leaders", load)
+    load = F.greatest(F.length("text"), F.lit(BLOCK_BYTES // BLOCK_TEXTS))
+    candidates = texts.join(leaders, "doc_id").distinct().withColumn("load", load)
     candidates = materialize(candidates, "duplicate-candidates")
 
     members = _members(candidates).withColumn("class_id", F.col("doc_id"))
     n_blocks = F.least(_blocks_for(F.sum("load")), F.count("*").cast("int") - 1).alias("n_blocks")
     sizes = members.groupBy("leader").agg(n_blocks, salts_in_use("doc_id")).where("n_blocks > 0")
-    blocked = salted_look_up(members.drop("text"), sizes, "leader", "inner", "doc_id")
+    members = salted_look_up(members, sizes, "leader", "inner", "doc_id")
     everywhere = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own = F.array(_block_among(F.col("n_blocks")))
     blocks = F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(own)
-    components = connected_components(_verify(blocked, blocks, candidates, similarity))
-
+    components = connected_components(_verify(members, blocks, candidates, similarity))
     if sizes.where("n_blocks > 1").isEmpty():
         return components
-    crowded = blocked.where("n_blocks > 1").groupBy("doc_id")
-    crowded = crowded.agg(F.collect_set("leader").alias("leaders"))
-    crowded = materialize(candidates.drop("leaders").join(crowded, "doc_id"), "crowded-cells")
-    contenders = _contenders(_with_class(crowded, components), similarity)
-    contenders = materialize(crowded.drop("text").join(contenders, "doc_id"), "contenders")
+    return _across_blocks(_in_crowded_cells(members, candidates), components, similarity)
+
+
+def _in_crowded_cells(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The texts in cells of several blocks, stored with the others of their largest cell."""
+    home = F.struct("n_blocks", "leader", _block_among(F.col("n_blocks")))
+    crowded = members.where("n_blocks > 1").groupBy("doc_id")
+    crowded = crowded.agg(F.collect_set("leader").alias("leaders"), F.max(home).alias("home"))
+    texts = candidates.drop("leaders").join(crowded, "doc_id")
+    return materialize(texts.repartition("home").sortWithinPartitions("home"), "crowded-cells")
+
+
+def _across_blocks(texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components once all texts that share a cell, and could be alike, have been compared."""
+    ids = contenders(_with_class(texts, components), similarity.shingle_words, similarity.threshold)
+    hopeful = materialize(texts.drop("text", "home").join(ids, "doc_id"), "contenders")
     for passes in count(1):
-        members = _members(_with_class(contenders, components))
+        members = _members(_with_class(hopeful, components))
         layout = materialize(_layout(members, REACH**passes), "cell-layout")
         (stride,) = layout.agg(F.max("stride")).first()
         if stride:
             placed = salted_look_up(members, layout, "leader", "inner", "doc_id")
-            further = _verify(placed, _pairings(), crowded, similarity)
+            further = _verify(placed, _pairings(), texts, similarity)
             components = connected_components(components.toDF("a", "b").union(further))
         if stride in (None, 1):
             return components
@@ -175,55 +178,6 @@ def _pairings() -> Column:
     return F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
 
 
-def _contenders(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of those texts that may be like one in another class.
-
-    In any fixed order of shingles, all that two texts share lies at or after their first shared
-    one, so the weight and number of shingles `remaining` there bound their similarity. With rare
-    shingles first, a text that has only boilerplate in common with others never gets that far.
-    """
-
-    def slot(shingles: np.ndarray) -> np.ndarray:
-        return (shingles >> np.uint64(64 - _FREQUENCY_BITS)).view(np.int64)
-
-    def recurring(texts: Texts) -> np.ndarray:
-        shingles = np.sort(Bags.of(texts, similarity.shingle_words).shingles)
-        return slot(shingles[1:][shingles[1:] == shingles[:-1]])
-
-    frequency = tally_texts(crowded, recurring, 1 << _FREQUENCY_BITS).astype(np.float32)
-
-    def prefixes(texts: Texts) -> pa.Array:
-        bags = Bags.of(texts, similarity.shingle_words)
-        text = arrays.owners_of(bags.sizes)
-        order = np.lexsort((bags.shingles, frequency[slot(bags.shingles)], text))
-        weights = bags.weights[order]
-        remaining = text + 1 - (weights.cumsum() - weights) + ROUNDING
-        within = remaining >= similarity.threshold - ROUNDING
-        entries = arrays.struct_array(
-            shingle=bags.shingles[order].view(np.int64),
-            remaining=remaining,
-            n_remaining=bags.sizes[text] - arrays.ranges(0, bags.sizes),
-            unit=bags.unit[text],
-            surplus=(1 - bags.sizes * bags.unit)[text],
-        )
-        return arrays.list_array(entries.filter(within), arrays.group_sums(within, bags.offsets))
-
-    entry = "shingle long, remaining double, n_remaining long, unit double, surplus double"
-    prefix = map_texts(prefixes, "text", f"array<struct<{entry}>>")
-    entries = crowded.select("doc_id", "class_id", prefix.alias("prefix"))
-    entries = entries.select("doc_id", "class_id", F.inline("prefix"))
-    shingles = entries.groupBy("shingle").agg(
-        (F.min("class_id") < F.max("class_id")).alias("contested"),
-        *(F.max(name).alias(f"most_{name}") for name in ("remaining", "unit", "surplus")),
-        salts_in_use("doc_id"),
-    )
-    met = salted_look_up(entries, shingles.where("contested"), "shingle", "inner", "doc_id")
-    # So many shingles weigh that many units to a partner, plus at most all that its repeats add.
-    theirs = F.expr("least(n_remaining * most_unit + most_surplus, most_remaining)")
-    hopeful = could_reach(F.col("remaining"), theirs, similarity.threshold)
-    return met.where(hopeful).select("doc_id").distinct()
-
-
 def _verify(
     members: DataFrame, blocks: Column, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from funnel_analytics.llm import near_duplicates
 from funnel_analytics.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from funnel_analytics.llm.prefix_filter import contenders
 from funnel_analytics.llm.probminhash import Bags, sketch
 from funnel_analytics.llm.texts import Texts
 from tests.llm.corpora import CLASHING, by_id, documents, odd_documents, prose, words
@@ -99,5 +100,19 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert all(rows[0][name] == name for name in CLASHING)
 
 
+def test_a_row_that_is_repeated_many_times_is_one_document(spark):
+    texts = [prose(100, 1)] * 3000 + [prose(100, 1) + "more", prose(100, 2)]
+    docs = documents(spark, texts, doc_id=[5] * 3000 + [6, 7])
+    assert [row["class_id"] for row in by_id(duplicate_classes(docs))] == [5, 5, 7]
+
+
+def test_shared_boilerplate_alone_makes_no_contender(spark):
+    template = prose(100, 0)
+    texts = [template + " ".join(f"own{doc}-{n}" for n in range(15)) for doc in range(59)]
+    texts.append(texts[0].rpartition(" ")[0])
+    docs = documents(spark, texts).selectExpr("doc_id", "doc_id AS class_id", "text")
+    assert [row["doc_id"] for row in by_id(contenders(docs, 5, 0.8))] == [0, 59]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert by_id(duplicate_classes(documents(spark, []))) == []
