@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+from collections.abc import Sequence
 
 from funnel_analytics.llm import queries
 from funnel_analytics.session import create_session
 from funnel_analytics.sources.scratch import tidy_scratch
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the query that it names."""
     parser = argparse.ArgumentParser(prog="funnel_analytics.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
@@ -18,7 +19,7 @@ def main() -> None:
             command.add_argument("input", help="folder of input tables, each as NAME.parquet")
             command.add_argument("output", help="a new folder for the result")
             command.set_defaults(query=query)
-    options, spark = parser.parse_args(), create_session()
+    options, spark = parser.parse_args(arguments), create_session()
     with tidy_scratch(spark):
         options.query(spark, options.input).write.parquet(options.output)
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from funnel_analytics.llm import queries
+from funnel_analytics.llm.__main__ import main
 from funnel_analytics.llm.licenses import BASE_NOTICES
 from tests.llm.test_decontamination import split
 from tests.llm.test_near_duplicates import classes_by_all_pairs
@@ -128,3 +129,8 @@ def test_classes_equal_comparing_all_pairs(result):
     rows = result(queries.near_duplicate_classes)
     assert list(rows.class_id) == classes_by_all_pairs(list(rows.text))
     assert rows.groupby("class_id").kept.sum().eq(1).all()
+
+
+def test_a_query_runs_by_name(spark, samples, tmp_path):
+    main(["quality_verdicts", str(samples / "sf0.001"), str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == 200
