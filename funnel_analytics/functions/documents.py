@@ -17,6 +17,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "_unread",
 }
 
 # The types of JSON value by the character that opens them; numbers have the remaining ones.
@@ -25,17 +27,20 @@ _TYPES = ["number", "object", "array", "string", "boolean", "boolean", "null"]
 
 # The rest of a JSON string after its opening quote.
 _STRING_END = r'((?:[^"\\]++|\\.)*+")'
+# JSON text up to and including the next bracket that is not inside a string.
+_UP_TO_BRACKET = r'(?:[^"\[\]{}]++|"' + _STRING_END + r")*+[\[\]{}]"
 
 
 def with_json_type(rows: DataFrame) -> DataFrame:
     """Add the `json_type` of `body`, which is null unless the body is exactly one JSON value.
 
-    Spark's parser ignores whatever follows the first value. So the body is parsed as the first
-    element of a list that ends with its own hash, which only comes second if nothing else does.
+    Spark's parser ignores whatever follows the first value. But only a single value fits both in a
+    list and after a key, so the parser has to skip the body in both places to get to its hash.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
-    is_json = F.get(parse(sealed, "array<string>"), 1) == seal
+    twice = F.lit('{"a":['), "body", F.lit('],"b":'), "body"
+    sealed = F.concat(*twice, F.lit(',"seal":"'), seal, F.lit('"}'))
+    is_json = parse(sealed, "seal string")["seal"] == seal
     opening = F.regexp_extract("body", r"\S", 0)
     return rows.withColumn("_opening", evaluated_once(F.when(is_json, opening))).select(
         *rows.columns, _type_opened_by(F.col("_opening")).alias("json_type")
@@ -53,6 +58,33 @@ def parse(text: Column | str, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def parse_outer(text: Column, schema: str, levels: int) -> Column:
+    """`parse` for valid JSON of any depth, by a schema that has strings below its first `levels`.
+
+    Spark fails to give a value as text if it nests over 1,000 deep. Such a document is read again
+    with those values turned into strings beforehand.
+    """
+
+    def completed(attempt: Column) -> Column:
+        again = parse(_quoted_below(text, levels), schema)
+        return F.when(attempt["_unread"].isNull(), attempt["value"]).otherwise(again)
+
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.transform(F.array(parse(wrapped, f"value {schema}, _unread string")), completed)[0]
+
+
+def json_string(text: Column) -> Column:
+    """The text as a JSON string, in quotes and escaped."""
+    listed = F.to_json(F.array(text))
+    return F.substr(listed, F.lit(2), F.length(listed) - 2)
+
+
+def keys_of(text: Column) -> Column:
+    """The keys of a valid JSON object, however deep its values nest."""
+    members = parse_outer(text, "map<string,string>", levels=1)
+    return F.coalesce(F.json_object_keys(text), F.map_keys(members))
+
+
 def is_object() -> Column:
     """Whether the body is a JSON object; never null."""
     return F.col("json_type").eqNullSafe("object")
@@ -111,9 +143,37 @@ def object_members(objects: Column) -> Column:
         )
 
     marked = F.regexp_replace(objects, '"' + _STRING_END, r'"\\"$1')
-    parsed = parse(marked, "array<map<string,string>>")
+    parsed = parse_outer(marked, "array<map<string,string>>", levels=2)
     return F.transform(parsed, lambda members: F.transform(F.map_entries(members), member))
 
 
+def _quoted_below(text: Column, levels: int) -> Column:
+    """Valid JSON text in which each list or object inside `levels` others has become a string."""
+
+    def read(state: Column, run: Column) -> Column:
+        opens = F.right(run, F.lit(1)).isin("[", "{").cast("int")
+        depth, end = state["depth"] + 2 * opens - 1, state["end"] + F.octet_length(run)
+        crosses = F.least(depth, state["depth"]) == levels
+        cuts = F.when(crosses, F.array_append(state["cuts"], end - opens)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def quoted(whole: Column) -> Column:
+        def between(start: Column, stop: Column) -> Column:
+            return F.substring(whole.cast("binary"), start + 1, stop - start).cast("string")
+
+        def in_turn(piece: Column, number: Column) -> Column:
+            return F.when(number % 2 == 1, json_string(piece)).otherwise(piece)
+
+        def rejoined(state: Column) -> Column:
+            edges = F.array_prepend(state["cuts"], 0), F.array_append(state["cuts"], state["end"])
+            return F.array_join(F.transform(F.zip_with(*edges, between), in_turn), "")
+
+        start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS array<int>))")
+        runs = F.regexp_extract_all(whole, F.lit(_UP_TO_BRACKET), 0)
+        return F.aggregate(runs, start, read, rejoined)
+
+    return F.transform(F.array(text), quoted)[0]
+
+
 def _type_opened_by(opening: Column) -> Column:
     return F.get(F.lit(_TYPES), F.position(opening, F.lit(_OPENINGS)))

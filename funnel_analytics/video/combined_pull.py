@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnel_analytics.functions.documents import keys_of
 from funnel_analytics.functions.paths import events_path
 from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.functions.times import utc_date
@@ -179,7 +180,7 @@ def _take_new_events(pulls: DataFrame, replayed: DataFrame) -> DataFrame:
     is_old = F.transform("events", lambda event: event["received_at"] <= F.col("cursor_before"))
     n_new = F.coalesce(F.nullifzero(F.array_position(is_old, True)) - 1, F.size("events"))
     new = F.when(F.col("succeeds"), F.slice("events.body", 1, n_new.cast("int")))
-    fields = F.array_distinct(F.flatten(F.transform("new", lambda body: F.json_object_keys(body))))
+    fields = F.array_distinct(F.flatten(F.transform("new", keys_of)))
     return (
         pulls.join(replayed, PULL_KEY)
         .withColumn("new", evaluated_once(F.coalesce(new, F.array())))

@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import object_members
+from funnel_analytics.functions.documents import json_string, object_members
 from funnel_analytics.functions.times import parse_instant
 
 # More distinct fields than Spark can plan for mean that a source uses ids as keys; the job stops.
@@ -34,9 +34,7 @@ def number_of(member: Column) -> Column:
 
 def json_of(member: Column) -> Column:
     """A field's value as JSON text; null for a JSON null."""
-    listed = F.to_json(F.array(member["text"]))
-    in_quotes = F.substr(listed, F.lit(2), F.length(listed) - 2)
-    return F.when(member["type"] == "string", in_quotes).otherwise(member["text"])
+    return F.when(member["type"] == "string", json_string(member["text"])).otherwise(member["text"])
 
 
 def distinct_fields(members: Column) -> Column:
@@ -51,7 +49,10 @@ def distinct_fields(members: Column) -> Column:
 
 
 def leaf_fields(members: Column) -> Column:
-    """The members flattened to any depth, with dotted keys. Arrays stay whole; `{}` leaves none."""
+    """The members flattened to any depth, with dotted keys. Arrays stay whole; `{}` leaves none.
+
+    Objects are opened level by level, so a record costs its length times its depth.
+    """
 
     def children(member: Column) -> Column:
         def dotted(child: Column) -> Column:

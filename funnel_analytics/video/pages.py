@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnel_analytics.functions.documents import is_object, parse, with_json_type
+from funnel_analytics.functions.documents import is_object, parse, parse_outer, with_json_type
 from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.functions.times import parse_instant
 from funnel_analytics.schemas import HTTP_OK
@@ -24,9 +24,10 @@ def read_pages(pages: DataFrame) -> DataFrame:
     wrapped = F.when(is_object(), F.col("body")).when(
         F.col("json_type") == "array", F.format_string('{"events":%s}', "body")
     )
-    bodies = parse(wrapped, "events array<string>")["events"]
+    bodies = parse_outer(wrapped, "struct<events array<string>>", levels=2)["events"]
     heads = parse(wrapped, "events array<struct<received_at string>>")["events"]
-    lists_nothing = is_object() & parse(wrapped, "events string")["events"].isNull()
+    unparsed = parse_outer(wrapped, "struct<events string>", levels=1)["events"]
+    lists_nothing = is_object() & unparsed.isNull()
     listed = F.zip_with(
         bodies,
         heads,

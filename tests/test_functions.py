@@ -37,6 +37,9 @@ def test_only_one_strict_json_value_has_a_type(spark):
         "{}]",
         "{},0]",
         "1,2",
+        '1,"x":2',
+        '1],"x":[2',
+        '"x',
         "{'a':1}",
         '{"a":NaN}',
         "[1,]",
