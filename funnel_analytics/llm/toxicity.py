@@ -1,26 +1,26 @@
 """Toxicity as the vote of the nearest labelled examples, which double as its evidence.
 
 Over all words, the nearest documents are those on the same topic, whatever their tone. So only the
-words that set toxic examples apart, by a likelihood-ratio test, get a TF-IDF dimension that texts
+words and stems that set toxic examples apart (see `lexicon`) get a TF-IDF dimension that texts
 share. Every other word adds a unit dimension of its own, which matches nothing but makes a stray
 insult count for less in a long text. In that space, cosines and neighbours are exact.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.llm import arrays
 from funnel_analytics.llm.block_max import BlockMaxIndex, SparseVectors
 from funnel_analytics.llm.frames import labelled_texts
+from funnel_analytics.llm.lexicon import Lexicon, document_frequencies, fit_lexicon, term_counts
 from funnel_analytics.llm.probminhash import Bags
-from funnel_analytics.llm.texts import Texts, map_texts, tally_texts
+from funnel_analytics.llm.texts import Texts, map_texts
 from funnel_analytics.sources.scratch import materialize, tidy_scratch
 
 _FAMILY_SHINGLE_WORDS = 5
@@ -29,16 +29,14 @@ _VERDICT = "score double, evidence array<struct<doc_id long, label int, cosine d
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """The shared dimensions of unit TF-IDF vectors, with `1 + ln n` for a word found `n` times."""
+    """The shared dimensions of unit TF-IDF vectors, with `1 + ln n` for a term found `n` times."""
 
-    words: arrays.HashSet
+    lexicon: Lexicon
     idf: np.ndarray
 
     def __call__(self, texts: Texts) -> SparseVectors:
         words = texts.words()
-        at, terms = self.words.find(words.hashes())
-        cells, counts = np.unique(words.owner_at(at) << 32 | terms, return_counts=True)
-        text, terms = cells >> 32, cells & 0xFFFFFFFF
+        text, terms, counts = term_counts(words, self.lexicon.best_terms)
         weights = (1 + np.log(counts)) * self.idf[terms]
         norms = np.sqrt(words.counts + np.bincount(text, weights**2 - counts, len(texts)))
         return SparseVectors(terms, weights / norms[text], np.bincount(text, minlength=len(texts)))
@@ -63,23 +61,24 @@ def fit_toxicity_model(
     label: str = "toxic",
     neighbours: int = 25,
     max_examples: int = 30_000,
-    max_words: int = 8192,
-    min_lift: float = 8.0,
+    max_terms: int = 8192,
+    word_lift: float = 8.0,
+    stem_lift: float = 128.0,
 ) -> ToxicityModel:
     """Index at most `max_examples` labelled documents, and calibrate by leaving each out in turn.
 
-    Up to `max_words` words count, each at least `min_lift` times as common in toxic examples as in
-    others. Their document frequencies come from all of `docs`. Null labels are ignored. Without
-    such words, or examples, every text scores the smoothed share of toxic examples.
+    Up to `max_terms` terms count, each `word_lift` or `stem_lift` times as common in toxic examples
+    as in others. Their document frequencies come from all of `docs`. Null labels are ignored.
+    Without such terms, or examples, every text scores the smoothed share of toxic examples.
     """
     with tidy_scratch(docs.sparkSession):
         examples = _one_per_family(labelled_texts(docs, labels, label, max_examples))
         examples = materialize(examples, "toxicity-examples")
-        words = arrays.HashSet(_telling_words(examples, max_words, min_lift))
-        vectorizer = Vectorizer(words, _inverse_document_frequencies(docs, words))
+        lexicon = fit_lexicon(examples, max_terms, word_lift, stem_lift)
+        vectorizer = Vectorizer(lexicon, _inverse_document_frequencies(docs, lexicon))
         doc_ids, outcomes, vectors = _fetch_vectors(examples, vectorizer)
 
-    index = BlockMaxIndex(vectors, len(words))
+    index = BlockMaxIndex(vectors, len(lexicon))
     nearest, cosines = index.search(vectors, neighbours + 1)
     others = nearest != np.arange(len(vectors))[:, None]
     cosines *= others & (others.cumsum(1) <= neighbours)
@@ -91,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`(doc_id, score, evidence)` for every row, from its whole text, with no shuffle.
 
     `evidence` lists the neighbours, nearest first and in ties by `doc_id`. A text with none of the
-    model's words, such as a null or empty one, has no neighbours and the lowest vote. Repeated rows
+    model's terms, such as a null or empty one, has no neighbours and the lowest vote. Repeated rows
     and null ids each get their row, and other columns are ignored.
     """
 
@@ -129,39 +128,8 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return first.select("label", "row.*")
 
 
-def _telling_words(examples: DataFrame, max_words: int, min_lift: float) -> np.ndarray:
-    def distinct_words(texts: Texts) -> pa.Array:
-        words = texts.words()
-        hashes = words.hashes().view(np.int64)
-        within_text = arrays.dense_codes(hashes + arrays.owners_of(words.counts))
-        first = arrays.first_appearances(within_text)
-        return arrays.list_array(hashes[first], arrays.group_sums(first, words.offsets))
-
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if toxic in (0, total):
-        return np.zeros(0, np.uint64)
-    counts = (
-        examples.select("label", map_texts(distinct_words, "text", "array<long>").alias("words"))
-        .select("label", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    )
-    in_toxic, in_clean, clean = F.col("toxic"), F.col("clean"), total - toxic
-    apart = _log_likelihood(in_toxic, toxic) + _log_likelihood(in_clean, clean)
-    gain = apart - _log_likelihood(in_toxic + in_clean, total)
-    # The bar rises with the number of examples, as does the number of words that get a try.
-    telling = (gain >= math.log(10 * total)) & (in_toxic / toxic >= min_lift * in_clean / clean)
-    chosen = counts.where(telling).orderBy(gain.desc(), "word").limit(max_words).toArrow()
-    return chosen["word"].to_numpy().view(np.uint64)
-
-
-def _log_likelihood(hits: Column, trials: int) -> Column:
-    return sum(F.coalesce(n * F.log(n / trials), F.lit(0.0)) for n in (hits, trials - hits))
-
-
-def _inverse_document_frequencies(docs: DataFrame, words: arrays.HashSet) -> np.ndarray:
-    plain = Vectorizer(words, np.ones(len(words)))
-    frequencies = tally_texts(docs, lambda texts: plain(texts).terms, len(words))
+def _inverse_document_frequencies(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    frequencies = document_frequencies(docs, lexicon.best_terms, len(lexicon))
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))
 
 

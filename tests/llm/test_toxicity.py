@@ -7,7 +7,7 @@ import pytest
 
 from funnel_analytics.llm.block_max import BlockMaxIndex, SparseVectors
 from funnel_analytics.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.corpora import by_id, documents, labels, odd_documents, prose
+from tests.llm.corpora import by_id, documents, labels, odd_documents, prose, words
 
 INSULTS = ["grobnik", "Snarfle", "wumpish", "zorblat", "quagmit"]
 
@@ -51,6 +51,27 @@ def test_held_out_insults_are_caught_with_toxic_neighbours_as_evidence(spark):
     assert len(odd) == 11 and all(row["score"] < 0.1 and not row["evidence"] for row in odd)
 
 
+def flagged(spark, examples, toxic, texts):
+    model = fit_toxicity_model(documents(spark, examples), labels(spark, "toxic", toxic))
+    return [row["score"] >= 0.7 for row in by_id(score_toxicity(documents(spark, texts), model))]
+
+
+def test_an_insult_is_caught_in_forms_that_no_example_has(spark):
+    toxic = [int(n % 6 == 0) for n in range(240)]
+    insults = [" ".join(f"größ{ending}" for ending in words(3 * t, n)) for n, t in enumerate(toxic)]
+    examples = [prose(80, n) + insult for n, insult in enumerate(insults)]
+    texts = [prose(80, 1000) + ending for ending in ("Größwy größxa größ", "yagröß gyößwy", "")]
+    assert flagged(spark, examples, toxic, texts) == [True, False, False]
+
+
+def test_a_harmless_word_is_not_blamed_for_beginning_like_an_insult(spark):
+    endings = ["grobnik " * 3, "grobniketry " * 3, "", "", "", ""]
+    examples = [prose(80, n) + endings[n % 6] for n in range(240)]
+    toxic = [int(n % 6 == 0) for n in range(240)]
+    texts = [prose(80, 1000) + ending for ending in endings[:3]]
+    assert flagged(spark, examples, toxic, texts) == [True, False, False]
+
+
 @pytest.mark.parametrize(("known", "share"), [([], 0.5), ([0, 0, 0], 0.2)])
 def test_without_both_classes_the_score_is_the_smoothed_share(spark, known, share):
     docs = documents(spark, [prose(60, n) for n in range(3)])
