@@ -1,13 +1,18 @@
-"""Checks on the event pull: which events it loses, and which media need attention."""
+"""Checks on the event pulls: which events they lose, and which media need attention."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnel_analytics.functions.documents import parse
+from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.operators.ranking import earliest_per_key
+from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize
+from funnel_analytics.video.combined_pull import PAGES_PER_PULL, pull_log, pulled_events
+from funnel_analytics.video.pages import PAGE_SIZE, listed_events
 from funnel_analytics.video.pull import (
     EVENTS_PER_PULL,
     PULL_KEY,
@@ -48,6 +53,39 @@ def lost_events(
     )
 
 
+def lost_page_events(
+    root: DataRoot, pages: DataFrame, tracked_media: DataFrame, page_limit: int = PAGES_PER_PULL
+) -> DataFrame:
+    """The keyed events on the readable pages of the root's pulls that none of them has landed.
+
+    Each is shown where a successful pull first lists it, with a `reason` as in `lost_events`, or
+    'not_reached' if that pull stopped earlier: at an old event listed out of order or a short page.
+    """
+    event, keyed = ["media_id", "event_key"], "struct<event_key string>"
+    previous = F.lag("cursor_after").over(Window.partitionBy("media_id").orderBy("pulled_at"))
+    pulls = pull_log(root).read().join(tracked_media, "media_id")
+    pulls = pulls.withColumns({"cursor_before": previous, "failed": F.isnotnull("failed_at")})
+    keys = F.inline(parse("body", f"array<{keyed}>"))
+    landed = pulled_events(root).read().select("media_id", keys).distinct()
+    reason = (
+        F.when(F.col("failed"), "failed_pull")
+        .when(F.col("received_at") <= F.col("cursor_at"), "before_start")
+        .when(F.col("received_at") <= F.col("cursor_before"), "late")
+        .when(F.col("new_event_count") >= page_limit * PAGE_SIZE, "over_limit")
+        .otherwise("not_reached")
+    )
+    place = ["pulled_at", "page", "pos"]
+    chances = (
+        listed_events(pages)
+        .withColumn("event_key", evaluated_once(parse("body", keyed)["event_key"]))
+        .where(F.isnotnull("event_key"))
+        .join(pulls, PULL_KEY)
+        .select(*event, *place, "received_at", "failed", reason.alias("reason"))
+    )
+    first_chances = earliest_per_key(chances, event, ["failed", *place])
+    return first_chances.join(landed, event, "left_anti").drop("failed")
+
+
 def cursor_health(
     feed: DataFrame, tracked_media: DataFrame, limit: int = EVENTS_PER_PULL
 ) -> DataFrame:

@@ -44,6 +44,14 @@ def video_pull_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lost_events(*load_tables(spark, data_dir, "video_feed", "tracked_media"))
 
 
+def video_page_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the combined pull, and list the events on the provider's pages that it never lands."""
+    answers, listed = load_tables(spark, data_dir, "snapshot_answers", "video_pages")
+    root, tracked = DataRoot.scratch(spark, "losses"), load_table(spark, data_dir, "tracked_media")
+    pull_media(root, answers, listed, tracked)
+    return audits.lost_page_events(root, listed, tracked)
+
+
 def video_cursor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked media are never listed, failing, overflowing or behind a future cursor."""
     return audits.cursor_health(*load_tables(spark, data_dir, "video_feed", "tracked_media"))

@@ -12,7 +12,7 @@ from pyarrow import parquet
 
 from funnel_analytics.plans import scheduled
 from funnel_analytics.sources.inputs import load_tables
-from funnel_analytics.video import combined_pull, snapshots
+from funnel_analytics.video import audits, combined_pull, queries, snapshots
 from funnel_analytics.video.pages import listed_events
 from tests.builders import FACEBOOK, as_text, at, table, write_tables
 from tests.comparison import assert_rows, rows_of
@@ -99,6 +99,48 @@ def test_replaying_all_pulls_at_once_equals_making_them_in_turn(
     assert {(media_id, time): json.loads(body) for media_id, time, body, _ in lists} == landed
 
 
+def test_each_event_that_no_pull_lands_is_listed_once_with_the_reason(spark, root):
+    def page(media_id: str, day: int, number: int, **hours: int) -> tuple:
+        views = [{"event_key": k, "received_at": at(hours=h).isoformat()} for k, h in hours.items()]
+        return media_id, at(days=day), number, 200, as_text(views)
+
+    listed = [
+        page("m", 1, 1, landed=5, ancient=0, hidden=4, second_chance=6),
+        page("m", 2, 1, second_chance=6, landed=5, hidden=4, tardy=3, tardier=5),
+        page("m", 3, 1, unlucky=50, excess=49),
+        page("m", 4, 1, **{f"flood{n}": 80 for n in range(100)}),
+        page("m", 4, 2, excess=49),
+        page("untracked", 1, 1, ignored=1),
+    ]
+    kinds = ("metadata", "engagement")
+    answers = [("m", at(days=day), kind, 200, "{}") for day in (1, 2, 4) for kind in kinds]
+    pages = table(spark, "video_pages", listed * 2)
+    tracked = table(spark, "tracked_media", [("m", at())])
+    combined_pull.pull_media(root, table(spark, "snapshot_answers", answers), pages, tracked, 1)
+    assert_rows(
+        audits.lost_page_events(root, pages, tracked, page_limit=1).drop("media_id"),
+        [
+            ("ancient", at(days=1), 1, 1, at(), "before_start"),
+            ("hidden", at(days=1), 1, 2, at(hours=4), "not_reached"),
+            ("tardy", at(days=2), 1, 3, at(hours=3), "late"),
+            ("tardier", at(days=2), 1, 4, at(hours=5), "late"),
+            ("unlucky", at(days=3), 1, 0, at(hours=50), "failed_pull"),
+            ("excess", at(days=4), 2, 0, at(hours=49), "over_limit"),
+        ],
+    )
+
+
+def test_the_lost_events_are_those_that_making_the_pulls_in_turn_leaves(spark, samples):
+    data_dir = str(samples / "sf0.01")
+    _, landed = pull_one_by_one(data_dir, page_limit=10)
+    _, pages, tracked = load_tables(spark, data_dir, *INPUTS)
+    events = listed_events(pages).join(tracked, "media_id").select("media_id", "body").dropna()
+    lost = {(media_id, json.loads(body).get("event_key")) for media_id, body in rows_of(events)}
+    lost -= {(pull[0], event.get("event_key")) for pull in landed for event in landed[pull]}
+    audited = queries.video_page_loss_audit(spark, data_dir).select("media_id", "event_key")
+    assert_rows(audited, [(media_id, key) for media_id, key in lost if key is not None])
+
+
 def test_every_page_gives_its_events_whole_or_one_row_that_says_why_not(spark):
     event = {"received_at": "2026-08-03T02:00:00+02:00", "percent_viewed": "0.5", "id": 10**19 + 1}
     bodies = [[event] * 100, {"events": [{}]}, [], {}, "<html>", 7, [{}, "{}"], {"events": "[]"}]
