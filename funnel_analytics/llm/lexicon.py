@@ -23,8 +23,10 @@ STEM_BYTES = range(3, 9)
 # For each term that may be chosen, this many of the positive examples' commonest forms are tested.
 CANDIDATES_PER_TERM = 64
 
-# The bit of a form's hash that is set for a stem and clear for a whole word.
-_STEM_BIT = np.uint64(1)
+# A form's hash ends in the code of its opening bytes, which all forms of a word share. The bit
+# above that is set for a stem and clear for a whole word.
+_OPENING_BITS = 16
+_STEM_BIT = np.uint64(1 << _OPENING_BITS)
 
 _Finder = Callable[[Tokens], tuple[np.ndarray, np.ndarray]]
 
@@ -35,13 +37,15 @@ class Lexicon:
     def __init__(self, forms: np.ndarray) -> None:
         self.forms = forms
         self._set, self._terms = arrays.HashSet(forms), np.argsort(forms)
+        self._has_opening = np.zeros(1 << _OPENING_BITS, bool)
+        self._has_opening[forms % _STEM_BIT] = True
 
     def __len__(self) -> int:
         return len(self.forms)
 
     def all_terms(self, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """A word's number and a term, for each form of each word that is in the lexicon."""
-        numbers, forms = _forms(words)
+        numbers, forms = _forms(words, self._has_opening)
         known, members = self._set.find(forms)
         return numbers[known], self._terms[members]
 
@@ -60,8 +64,9 @@ def fit_lexicon(examples: DataFrame, max_terms: int, word_lift: float, stem_lift
     stem also speaks for words never seen, and needs `stem_lift`; if it begins harmless words too,
     its words are judged one by one. Without examples of both labels the lexicon is empty.
     """
-    sizes = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    if not all(sizes):
+    counted = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    sizes = np.array(counted)[:, None]
+    if not sizes.all():
         return Lexicon(np.zeros(0, np.uint64))
     classes = [examples.where(F.col("label") == label) for label in (0, 1)]
 
@@ -69,9 +74,10 @@ def fit_lexicon(examples: DataFrame, max_terms: int, word_lift: float, stem_lift
         steps = (lambda c=c: document_frequencies(c, find, len(lexicon)) for c in classes)
         counts = np.array(run_concurrently(examples.sparkSession, *steps))
         min_lift = np.where(lexicon.forms & _STEM_BIT, stem_lift, word_lift)
-        return Lexicon(lexicon.forms[_telling(counts, np.array(sizes)[:, None], min_lift)])
+        return Lexicon(lexicon.forms[_telling(counts, sizes, min_lift)])
 
-    candidates = Lexicon(_commonest_forms(classes[1], max_terms * CANDIDATES_PER_TERM))
+    limit = max_terms * CANDIDATES_PER_TERM
+    candidates = Lexicon(_commonest_forms(classes[1], _least_telling_count(sizes), limit))
     telling = tested(candidates, candidates.all_terms)
     # Counting each word once removes the forms that only stood out thanks to a better one.
     return Lexicon(tested(telling, telling.best_terms).forms[:max_terms])
@@ -89,17 +95,25 @@ def document_frequencies(docs: DataFrame, find: _Finder, n_terms: int) -> np.nda
     return tally_texts(docs, lambda texts: term_counts(texts.words(), find)[1], n_terms)
 
 
-def _forms(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """A word's number and a hash, for each whole word and each of its stems."""
+def _forms(words: Tokens, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A word's number and a hash, for each word with a `wanted` opening and each of its stems."""
     heads, lengths = octets_of(words.data)[words.starts], words.stops - words.starts
-    numbers, forms = [np.arange(len(words))], [words.hashes() & ~_STEM_BIT]
+    openings = _leading_hash(heads, np.minimum(lengths, STEM_BYTES[0])) >> 64 - _OPENING_BITS
+    chosen = np.arange(len(words)) if wanted is None else np.flatnonzero(wanted[openings])
+
+    numbers, hashes = [chosen], [words.take(chosen).hashes() << _OPENING_BITS + 1]
     for size in STEM_BYTES:
-        numbers.append(np.flatnonzero(lengths >= size))
-        forms.append(arrays.scramble(heads[numbers[-1]] << np.uint64(64 - 8 * size)) | _STEM_BIT)
-    return np.concatenate(numbers), np.concatenate(forms)
+        numbers.append(chosen[lengths[chosen] >= size])
+        hashes.append(_leading_hash(heads[numbers[-1]], size) << _OPENING_BITS + 1 | _STEM_BIT)
+    numbers = np.concatenate(numbers)
+    return numbers, np.concatenate(hashes) | openings[numbers]
+
+
+def _leading_hash(octets: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:
+    return arrays.scramble(octets << np.uint64(64 - 8 * n_bytes))
 
 
-def _commonest_forms(docs: DataFrame, limit: int) -> np.ndarray:
+def _commonest_forms(docs: DataFrame, min_count: int, limit: int) -> np.ndarray:
     def distinct_forms(texts: Texts) -> pa.Array:
         words = texts.words()
         present = Lexicon(np.unique(_forms(words)[1]))
@@ -109,11 +123,18 @@ def _commonest_forms(docs: DataFrame, limit: int) -> np.ndarray:
 
     listed = docs.select(map_texts(distinct_forms, "text", "array<long>").alias("forms"))
     counted = listed.select(F.explode("forms").alias("form")).groupBy("form").count()
-    commonest = counted.where("count > 1").orderBy(F.desc("count"), "form").limit(limit)
-    return commonest.toArrow()["form"].to_numpy().view(np.uint64)
+    commonest = counted.where(F.col("count") >= min_count).orderBy(F.desc("count"), "form")
+    return commonest.limit(limit).toArrow()["form"].to_numpy().view(np.uint64)
+
+
+def _least_telling_count(sizes: np.ndarray) -> int:
+    """The positive examples that a form needs to pass the test, even if no other example has it."""
+    possible = np.arange(sizes[1, 0] + 1)
+    passing = _telling(np.array([0 * possible, possible]), sizes, min_lift=0.0)
+    return int(passing.min(initial=len(possible)))
 
 
-def _telling(counts: np.ndarray, sizes: np.ndarray, min_lift: np.ndarray) -> np.ndarray:
+def _telling(counts: np.ndarray, sizes: np.ndarray, min_lift: np.ndarray | float) -> np.ndarray:
     """The terms that pass the test, best first. Both arrays have a row per label."""
     gain = _log_likelihood(counts, sizes).sum(0) - _log_likelihood(counts.sum(0), sizes.sum())
     negative, positive = counts / sizes

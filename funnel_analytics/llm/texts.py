@@ -113,6 +113,11 @@ class Tokens:
         """The text that holds each of the numbered tokens."""
         return np.searchsorted(self.offsets, numbers, "right") - 1
 
+    def take(self, numbers: np.ndarray) -> Tokens:
+        """Only the tokens with these ascending numbers, each still in its text."""
+        offsets = np.searchsorted(numbers, self.offsets)
+        return Tokens(self.data, self.starts[numbers], self.stops[numbers], offsets)
+
     def strings(self, numbers: np.ndarray | None = None) -> pa.Array:
         """The numbered tokens, or all, as a binary column."""
         edges = np.append(np.column_stack([self.starts, self.stops]), len(self.data))
