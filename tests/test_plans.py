@@ -70,7 +70,7 @@ def test_a_mart_reads_only_its_columns(spark, samples, plan_of):
 def test_a_body_is_checked_once_and_parsed_once(spark, samples, plan_of):
     tables = load_tables(spark, str(samples / "sf0.001"), "booking_files", "channel_map")
     plan = plan_of(flatten_bookings(*tables).where("booked_at IS NOT NULL AND status = 'active'"))
-    assert len(re.findall(r"concat\(\[, body", plan)) == 1
+    assert len(re.findall(r'concat\(\{"a":\[, body', plan)) == 1
     assert plan.count("from_json(StructField(payload") == 1
 
 
