@@ -12,6 +12,7 @@ from funnel_analytics.leads import current, redrive
 from funnel_analytics.models import cancellation, lead_scoring
 from funnel_analytics.plans import refresh as steps
 from funnel_analytics.plans import scheduled
+from funnel_analytics.plans.erasure import deleted_lead_traces
 from funnel_analytics.plans.inventory import scan_raw_files
 from funnel_analytics.plans.restore import restore_names
 from funnel_analytics.sources import drift
@@ -210,6 +211,14 @@ def merge_lead_changes(run: Run) -> DataFrame:
     return steps.merge_landed_changes(run.filled_root).groupBy("change").count()
 
 
+@COMMANDS.add()
+def trace_deleted_leads(run: Run) -> DataFrame:
+    """List in audit/deleted_lead_traces the files that still hold rows about deleted leads."""
+    report = run.filled_root.snapshot("audit/deleted_lead_traces")
+    report.replace(deleted_lead_traces(run.filled_root))
+    return report.read().groupBy("table_path").sum("row_count")
+
+
 @COMMANDS.add("folder")
 def compact_leads(run: Run) -> None:
     """Rewrite a folder of small lead files with drifting schemas as processed/compacted_leads."""

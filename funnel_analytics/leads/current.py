@@ -48,7 +48,7 @@ def merge_changes(root: DataRoot, stored: DataFrame, events: DataFrame) -> DataF
     Events count by when they happened, so a resent old one undoes nothing, and a run may be given
     only the new ones. Returns the current leads with `changed_at` and the kind of `change`.
     """
-    ledger = _last_changes(root)
+    ledger = last_changes(root)
     changes = events.where("deleted OR has_data").select("lead_id", F.struct(*_CHANGE.names))
     ledger.replace(ledger.read().union(changes).groupBy("lead_id").agg(F.max("last").alias("last")))
 
@@ -63,7 +63,7 @@ def backfill_owners(root: DataRoot, stored: DataFrame, owners: DataFrame) -> Dat
     A value that is already there always stays. Returns the current leads' owner fields, and how
     many of them this run filled as `filled_fields`.
     """
-    ledger = _second_lookups(root)
+    ledger = second_lookups(root)
     found = (F.coalesce(f"before.{name}", non_empty(name)).alias(name) for name in OWNER_FIELDS)
     ledger.replace(
         ledger.read()
@@ -74,11 +74,12 @@ def backfill_owners(root: DataRoot, stored: DataFrame, owners: DataFrame) -> Dat
     return _publish(root, stored, "owner_backfill", [*OWNER_FIELDS, "filled_fields"])
 
 
-def _last_changes(root: DataRoot) -> SnapshotTable:
+def last_changes(root: DataRoot) -> SnapshotTable:
+    """Each lead's `last` change, which may be its deletion."""
     return root.snapshot("state/last_lead_changes", struct(lead_id=STRING, last=_CHANGE))
 
 
-def _second_lookups(root: DataRoot) -> SnapshotTable:
+def second_lookups(root: DataRoot) -> SnapshotTable:
     """The first value `found` for each owner field, and what was known `before` the last run."""
     schema = struct(lead_id=STRING, before=_OWNER, found=_OWNER)
     return root.snapshot("state/second_owner_lookups", schema)
@@ -107,9 +108,9 @@ def _derive(root: DataRoot, stored: DataFrame) -> DataFrame:
     just_filled = (F.when(F.isnull(f"before.{name}"), fill) for name, fill in fills.items())
     return (
         stored.withColumn("stored", F.lit(True))
-        .join(_last_changes(root).read(), "lead_id", "full")
+        .join(last_changes(root).read(), "lead_id", "full")
         .where(~F.col("last.deleted").eqNullSafe(True))
-        .join(_second_lookups(root).read(), "lead_id", "left")
+        .join(second_lookups(root).read(), "lead_id", "left")
         .withColumns(
             {
                 "display_name": latest("display_name"),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnel_analytics.leads.enrichment import LeadStore
 from funnel_analytics.leads.owners import OWNER_FIELDS
-from funnel_analytics.plans import inventory, refresh, restore, scheduled
+from funnel_analytics.plans import erasure, inventory, refresh, restore, scheduled
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_table, load_tables
 from funnel_analytics.sources.raw_files import report_on
@@ -48,13 +49,25 @@ def scheduled_jobs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_leads_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one table of leads through new leads, changes, deletions and late owners."""
-    deliveries, owners = load_tables(spark, data_dir, "crm_deliveries", "lead_owners")
-    store = LeadStore(DataRoot.scratch(spark, "current-leads"))
-    store.import_history(load_table(spark, data_dir, "leads"))
-    leads = refresh.refresh_current_leads(store, deliveries, owners, load_keys(spark).crm)
+    leads = _refresh_leads(DataRoot.scratch(spark, "current-leads"), data_dir)
     return leads.select("lead_id", "display_name", "status_label", "changed_at", *OWNER_FIELDS)
 
 
+def lead_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lead jobs, and count the rows that each table still holds about each deleted lead."""
+    root = DataRoot.scratch(spark, "erasure")
+    _refresh_leads(root, data_dir)
+    per_table = erasure.deleted_lead_traces(root).groupBy("lead_id", "deleted_at", "table_path")
+    return per_table.agg(F.sum("row_count").alias("row_count"))
+
+
+def _refresh_leads(root: DataRoot, data_dir: str) -> DataFrame:
+    deliveries, owners = load_tables(root.spark, data_dir, "crm_deliveries", "lead_owners")
+    store = LeadStore(root)
+    store.import_history(load_table(root.spark, data_dir, "leads"))
+    return refresh.refresh_current_leads(store, deliveries, owners, load_keys(root.spark).crm)
+
+
 def _refreshed_root(spark: SparkSession, data_dir: str) -> DataRoot:
     root = DataRoot.scratch(spark, "refresh")
     inputs = refresh.Inputs.load(lambda name: load_table(spark, data_dir, name))
