@@ -27,8 +27,9 @@ _TYPES = ["number", "object", "array", "string", "boolean", "boolean", "null"]
 
 # The rest of a JSON string after its opening quote.
 _STRING_END = r'((?:[^"\\]++|\\.)*+")'
-# JSON text up to and including the next bracket that is not inside a string.
-_UP_TO_BRACKET = r'(?:[^"\[\]{}]++|"' + _STRING_END + r")*+[\[\]{}]"
+# JSON text up to and including the next bracket that is not inside a string. The anchor keeps what
+# follows the last bracket from being scanned again and again.
+_UP_TO_BRACKET = r'\G(?:[^"\[\]{}]++|"' + _STRING_END + r")*+[\[\]{}]"
 
 
 def with_json_type(rows: DataFrame) -> DataFrame:

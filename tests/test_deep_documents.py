@@ -48,7 +48,7 @@ def test_engagement_flattens_to_the_bottom_and_keeps_the_fields_around(spark):
 
 
 def test_the_written_events_table_keeps_a_deep_value_whole(spark, root):
-    raw = files(spark, "events_1.json", f'[{DEEP_EVENT},{{"event_key":"next"}}]')
+    raw = files(spark, "events_1.json", f'[{DEEP_EVENT},{{"event_key":"next"}}]' + " " * 1_000_000)
     transform.store_events(root, transform.parse_events(raw))
     events = spark.read.parquet(root.path("processed/video_events"))
     assert_rows(
