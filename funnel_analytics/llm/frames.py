@@ -42,9 +42,9 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(checksum % folds == fold, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most `limit` rows, chosen by a hash of `key` and so whatever the partitioning."""
-    draw = uniform(key)
+def bounded_sample(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """At most `limit` rows, chosen by a hash of the `keys` and so whatever the partitioning."""
+    draw = uniform(*keys)
     # Thinning first keeps the final cut from receiving `limit` rows of every partition.
     share = (1.2 * limit + 100) / max(rows.count(), 1)
     return rows.where(draw < share).orderBy(draw, *rows.columns).limit(limit)
@@ -60,6 +60,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
         .groupBy("doc_id")
         .agg((F.max(F.col(label).cast("int")) > 0).cast("int").alias("label"))
     )
-    chosen = F.broadcast(bounded_sample(known, "doc_id", limit))
+    chosen = F.broadcast(bounded_sample(known, ["doc_id"], limit))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

@@ -5,22 +5,29 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 # What a page's own markup says about a block: nothing, that it is the article, or that it is not.
 UNMARKED, ARTICLE, FURNITURE = range(3)
+# Zones known only while reading: an article that may be a teaser, and text that is never shown.
+_DOUBTFUL, _UNSEEN = 3, 4
+# How strongly the marks on and around an element speak against its being the page's article.
+_NO_DOUBT, _SOME_DOUBT, _RULED_OUT = range(3)
 PATH_LENGTH = 4
 
-# Tag names by what they mean for the text inside them.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
-    "rb rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+# Tag names by what they mean for the text inside them. As in a browser, any other tag is inline.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS | frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form head header hgroup hr html legend li main menu nav ol "
+    "optgroup option p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = "iframe noembed noframes noscript script style svg template textarea title".split()
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
-_LANDMARKS = _FURNITURE_TAGS | {"article", "main", "section"}
+_NOT_TEXT = "iframe noembed noframes noscript script style textarea title".split()
+_EMBEDDED = frozenset("audio canvas datalist object svg template video".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav search select".split())
+_LANDMARKS = _FURNITURE_TAGS | {"article", "form", "header", "main", "section"}
 # Tags that end an open element of the listed kinds, when that is the innermost block.
 _ENDS = {
     "li": {"li"},
@@ -52,6 +59,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _NOT_TEXT}
+# The end of a tag's attributes in <svg/>, but not in <script src=/folder/>.
+_SELF_CLOSING = re.compile(r"""[\s"']?/""")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(?:[0-9]{8,}+;?)|(?<=&#)0+(?=[0-9])")
 
 
@@ -68,14 +77,18 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     zone: int
+    doubt: int
     path: tuple[int, ...]
     block_at: int
-    linked: bool
-    sidelined: bool
+    # The pieces and linked length of the block that goes on once this element ends.
+    interrupted: tuple[list[str], int] | None
 
 
 def leaf_blocks(page: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to one space."""
+    """The blocks in page order, with references decoded and white space reduced to one space.
+
+    Furniture inside a sentence, such as a button, comes as a block ahead of the unbroken sentence.
+    """
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -87,106 +100,138 @@ def leaf_blocks(page: str) -> list[Block]:
         tag = tag.lower()
         if closing:
             reader.close(tag)
-        elif tag not in _CLOSING:
-            reader.open(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif tag not in _BLOCKS and _SELF_CLOSING.fullmatch(attributes[-2:]):
+            continue
+        elif tag in _CLOSING:
             position = _CLOSING[tag].search(page, position).end()
+        else:
+            reader.open(tag, attributes)
     reader.text(page[position:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 class _Reader:
     """The stack of open elements and the text of the block being read."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._stack = [_Element("", UNMARKED, (0,) * PATH_LENGTH, 0, False, False)]
-        self._open: Counter[str] = Counter()
+        self._blocks: list[Block] = []
+        self._stack = [_Element("", UNMARKED, _NO_DOUBT, (0,) * PATH_LENGTH, 0, None)]
+        self._open_at: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = 0
+        self._n_articles = 0
 
     def text(self, raw: str) -> None:
         self._pieces.append(_decoded(raw))
-        if self._stack[-1].linked:
+        if self._open_at["a"]:
             self._linked += len(self._pieces[-1])
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag not in _INLINE:
-            self.end_block()
+        is_block = tag in _BLOCKS
+        if is_block:
+            self._end_block()
         if tag in _VOID:
             return
-        while tag not in _INLINE and self._is_ended_by(tag):
+        while is_block and self._innermost_block() in ("p", *_ENDS.get(tag, ())):
             self._pop_to(self._stack[-1].block_at)
         parent = self._stack[-1]
-        marked = _marked_zone(tag, attributes, parent)
-        zone = marked or parent.zone
-        path, block_at = parent.path, parent.block_at
-        if tag not in _INLINE or zone != parent.zone:
-            self.end_block()
+        in_heading = tag in _HEADINGS or self._innermost_block() in _HEADINGS
+        zone, doubt = _zone_and_doubt(tag, _names(attributes, in_heading), parent)
+        self._n_articles += tag == "article" and zone in (ARTICLE, _DOUBTFUL)
+
+        path, block_at, interrupted = parent.path, parent.block_at, None
+        if is_block or zone != parent.zone or tag in _EMBEDDED:
+            if not is_block and zone in (FURNITURE, _UNSEEN):
+                interrupted, self._pieces, self._linked = (self._pieces, self._linked), [], 0
+            self._end_block()
             # The zone has what a landmark means; in the path it is a container like any other.
             name = "div" if tag in _LANDMARKS else tag
             path, block_at = (zlib.crc32(name.encode()), *path[:-1]), len(self._stack)
-        linked = tag == "a" or parent.linked
-        # Some sites wrap the whole page in a form, so a form alone does not rule out an article.
-        sidelined = parent.sidelined if not marked or tag == "form" else marked == FURNITURE
-        self._stack.append(_Element(tag, zone, path, block_at, linked, sidelined))
-        self._open[tag] += 1
+        self._open_at[tag].append(len(self._stack))
+        self._stack.append(_Element(tag, zone, doubt, path, block_at, interrupted))
 
     def close(self, tag: str) -> None:
-        if tag not in _INLINE:
-            self.end_block()
-        if self._open[tag]:
-            at = len(self._stack) - 1
-            while self._stack[at].tag != tag:
-                at -= 1
-            if at <= self._stack[-1].block_at:
-                self.end_block()
-            self._pop_to(at)
-
-    def end_block(self) -> None:
+        if tag in _BLOCKS:
+            self._end_block()
+        if self._open_at[tag]:
+            at = self._open_at[tag].pop()
+            # Mere formatting does not take along the blocks that were opened inside it.
+            if self._stack[at].block_at in (at, self._stack[-1].block_at):
+                self._pop_to(at)
+
+    def finish(self) -> list[Block]:
+        """All blocks. A doubtful article counts if it is the only one and outweighs the rest."""
+        self._pop_to(1)
+        self._end_block()
+        lengths: Counter[int] = Counter()
+        for block in self._blocks:
+            lengths[block.zone] += len(block.text)
+        outweighs = lengths[_DOUBTFUL] > lengths[ARTICLE] + lengths[UNMARKED]
+        zone = ARTICLE if outweighs and self._n_articles <= 1 else FURNITURE
+        return [b._replace(zone=zone) if b.zone == _DOUBTFUL else b for b in self._blocks]
+
+    def _end_block(self) -> None:
         if not self._pieces:
             return
         raw, element = "".join(self._pieces), self._stack[-1]
-        if text := " ".join(raw.split()):
+        if element.zone != _UNSEEN and (text := " ".join(raw.split())):
             share = self._linked / len(raw)
-            self.blocks.append(Block(text, element.zone, element.path, element.block_at, share))
+            self._blocks.append(Block(text, element.zone, element.path, element.block_at, share))
         self._pieces, self._linked = [], 0
 
-    def _is_ended_by(self, tag: str) -> bool:
-        innermost = self._stack[self._stack[-1].block_at].tag
-        return innermost == "p" or innermost in _ENDS.get(tag, ())
+    def _innermost_block(self) -> str:
+        return self._stack[self._stack[-1].block_at].tag
 
     def _pop_to(self, size: int) -> None:
-        while len(self._stack) > size:
-            self._open[self._stack.pop().tag] -= 1
-
-
-def _marked_zone(tag: str, attributes: str, parent: _Element) -> int:
-    if not attributes and tag not in _LANDMARKS:
-        return UNMARKED
-    names = _names(attributes.lower()) if tag not in ("html", "body") else []
+        for at in reversed(range(size, len(self._stack))):
+            if self._stack[at].block_at == at:
+                self._end_block()
+            element = self._stack.pop()
+            if self._open_at[element.tag][-1:] == [at]:
+                self._open_at[element.tag].pop()
+            if element.interrupted:
+                self._pieces, self._linked = element.interrupted
+
+
+def _zone_and_doubt(tag: str, names: list[str], parent: _Element) -> tuple[int, int]:
+    """What an element's tag and names, and those around it, say about its text.
+
+    The name "sidebar" rules out an article inside. "sidebar-right" only casts doubt on it, as it
+    may name a layout; so does "comments-open". A form does neither, for some wrap a whole page.
+    """
+    if tag in _EMBEDDED or parent.zone == _UNSEEN:
+        return _UNSEEN, _RULED_OUT
     if tag == "main":
-        return ARTICLE
-    words = (word for name in names for word in name.split("-"))
-    if "hidden" in names or not _FURNITURE_WORDS.isdisjoint(words):
-        return FURNITURE
-    if tag == "header" or any(name.endswith("header") for name in names):
-        return ARTICLE if parent.zone == ARTICLE else FURNITURE
-    if tag in _FURNITURE_TAGS:
-        return FURNITURE
+        return ARTICLE, _NO_DOUBT
+    if tag in ("html", "body") or not (names or tag in _LANDMARKS):
+        return parent.zone, parent.doubt
+    if tag in _FURNITURE_TAGS or "hidden" in names or not _FURNITURE_WORDS.isdisjoint(names):
+        return FURNITURE, _RULED_OUT
+    outside = parent.zone not in (ARTICLE, _DOUBTFUL)
+    if outside and "header" in (tag, *names):
+        return FURNITURE, _RULED_OUT
+    suspect = any(
+        (outside and name.endswith("header")) or not _FURNITURE_WORDS.isdisjoint(name.split("-"))
+        for name in names
+    )
+    doubt = max(parent.doubt, _SOME_DOUBT if suspect else _NO_DOUBT)
     if tag == "article" or not _ARTICLE_NAMES.isdisjoint(names):
-        return FURNITURE if parent.sidelined else ARTICLE
-    return UNMARKED
+        return (ARTICLE, _DOUBTFUL, FURNITURE)[doubt], doubt
+    return (FURNITURE if suspect or tag == "form" else parent.zone), doubt
 
 
-def _names(attributes: str) -> list[str]:
-    """An element's classes, id and roles, and "hidden" if it is not shown."""
+def _names(attributes: str, in_heading: bool) -> list[str]:
+    """An element's classes, id and roles, and "hidden" if it is not shown.
+
+    In a heading, an id of several words, like "related-work", only repeats the heading's text.
+    """
     names = []
-    for key, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values)
+    for key, *values in _ATTRIBUTE.findall(attributes.lower()):
+        value = "".join(values).replace("_", "-")
+        if key == "id" and in_heading and "-" in value:
+            continue
         if key in ("class", "id", "itemprop", "role"):
-            names += value.replace("_", "-").split()
+            names += value.split()
         elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
             names.append("hidden")
     return [name for name in names if not name.startswith(_DESCRIPTIVE)]

@@ -53,8 +53,8 @@ def fit_block_labeller(
 ) -> BiLstm:
     """Train on at most `max_pages` pages, and `max_blocks` blocks from the two ends of each.
 
-    Spark parses the sample, and only its block vectors are fetched. Without any text to learn from,
-    the network keeps whatever is not marked as furniture.
+    Spark parses the sample, and only its block vectors are fetched. Ids may be null or shared.
+    Without any text to learn from, the network keeps whatever is not marked as furniture.
     """
 
     def example(batch: Texts) -> pa.Array:
@@ -63,7 +63,7 @@ def fit_block_labeller(
         vectors, sizes = _block_vectors(parsed)
         return arrays.list_array(vectors.ravel(), sizes * _WIDTH)
 
-    sample = bounded_sample(pages.select("page_id", "html"), "page_id", max_pages)
+    sample = bounded_sample(pages.select("page_id", "html"), ["page_id", "html"], max_pages)
     fetched = sample.select(map_texts(example, "html", "array<float>")).toArrow().column(0)
     examples = [page.values.to_numpy().reshape(-1, _WIDTH) for page in fetched if len(page)]
     examples.sort(key=np.ndarray.tobytes)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnel_analytics.llm.bilstm import BiLstm
-from funnel_analytics.llm.html_blocks import ARTICLE, leaf_blocks
+from funnel_analytics.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, leaf_blocks
 from funnel_analytics.llm.html_extraction import extract_main_text, fit_block_labeller
 from tests.llm.corpora import by_id, with_clashing_columns, words
 
@@ -57,6 +57,12 @@ def network(spark):
         ("a<script>never closed", ["a"]),
         ("a<!-- never closed", ["a"]),
         ('a<p class="never closed', ["a"]),
+        ("<p>Hel<x-term>lo</x-term> <math><mi>y</mi></math><o:p>!</o:p>", ["Hello y!"]),
+        ("<b><p>one</b> two</p>three", ["one two", "three"]),
+        ('a<script src=/x/>code</script>b<script src="y"/>c<svg/>d<br/>e', ["abcd", "e"]),
+        ("<p>a<video><p>No player</video>b<svg><svg></svg><text>x</text></svg>c", ["abc"]),
+        ("<div>a<svg><text>never closed</div>b", ["a", "b"]),
+        pytest.param("<b>" * 9000 + "<div>" * 9000 + "x</b>" * 9000, ["x" * 9000], id="crossed"),
         pytest.param("&#" + "0" * 9000 + "65;&#" + "9" * 9000 + ";", ["A�"], id="long numbers"),
         pytest.param("<div><b>" * 50_000 + "deep" + "</u>" * 50_000, ["deep"], id="deep"),
     ],
@@ -77,6 +83,37 @@ def test_wrappers_and_descriptive_classes_do_not_hide_the_article():
     assert [block.text for block in leaf_blocks(html) if block.zone == ARTICLE] == ["a", "b"]
 
 
+@pytest.mark.parametrize(
+    ("html", "article"),
+    [
+        ("<div class=sidebar-right><article>story</article><p class=sidebar>links", ["story"]),
+        ('<main><article class="post comments-open"><header>A</header>story', ["A", "story"]),
+        ("<div class=sidebar-right><article>long teaser</article></div><article>story", ["story"]),
+        ("<p>an unmarked story<div class=related-posts><article>teaser", []),
+        ("<div class=comment-list><article>first</article><article>second</article>", []),
+        ("<div class=comments><article>the only comment", []),
+        ("<article><h2 id=related-work>A</h2><h2><i id=Social_life>B</h2><h2 id=ads>C", ["A", "B"]),
+        ("<article><p>One <span class=ad>Buy</span> two<button><p>Copy</button>.", ["One two."]),
+        ("<article><p>One <span class=ad>never closed</p><p>two<label>cut off", ["One", "two"]),
+        ("<article><b><nav>menu</b> more menu</nav>story", ["story"]),
+    ],
+)
+def test_misleading_names_and_inline_furniture_leave_the_article_whole(html, article):
+    assert [block.text for block in leaf_blocks(html) if block.zone == ARTICLE] == article
+
+
+TAGS = ["p", "li", "div", "b", "a", "button", "article", "span class=ad", "div class=ad-free"]
+
+
+@given(st.lists(st.sampled_from(["x", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))])))
+@settings(deadline=None, max_examples=500)
+def test_no_nesting_of_tags_loses_or_doubles_text(pieces):
+    blocks = leaf_blocks("".join(pieces))
+    assert "".join(block.text for block in blocks) == "x" * pieces.count("x")
+    assert all(block.zone in (UNMARKED, ARTICLE, FURNITURE) for block in blocks)
+    assert all(0 <= block.link_share <= 1 for block in blocks)
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     network, sizes = BiLstm.initial(rng.normal(size=3), 2, rng), np.array([2, 0, 5, 1])
@@ -107,6 +144,13 @@ def test_held_out_pages_give_their_article_even_without_marks(spark, network, ma
     assert extracted(spark, network, list(htmls)) == list(articles)
 
 
+def test_pages_that_share_an_id_are_sampled_one_by_one(spark):
+    examples = pages(spark, [page(seed)[0] for seed in range(2000)], ids=[7] * 2000)
+    htmls, articles = zip(*(page(seed, marked=False) for seed in range(3000, 3020)))
+    network = fit_block_labeller(examples, max_pages=200)
+    assert extracted(spark, network, list(htmls)) == list(articles)
+
+
 def test_layouts_unseen_in_training_follow_their_marks(spark, network):
     long = sentence(40, 1)
     html = f"""<header><h1>Site</h1></header><div class="cookie-notice"><p>{long}</div>
