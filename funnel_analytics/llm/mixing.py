@@ -67,13 +67,16 @@ def allocate_copies(docs: DataFrame, mix: Mix) -> DataFrame:
     """`(doc_id, source, size, source_size, target, copies)` for every row.
 
     Each source's words miss its target by at most half of one document. Null is a source like any
-    other. A document without words gets no copies. Rows equal in id, source and size tie, and are
-    taken or left together. Other columns are ignored, and reruns agree whatever the partitioning.
+    other. A document without words gets no copies. A row's random odds depend on its id and text,
+    so ids may be null or shared. Repeated rows tie, and where the sample ends among them, only as
+    many are taken as fit. Other columns are ignored, and reruns agree whatever the partitioning.
     """
-    sizes = _sizes(docs)
-    planned = _Plan.fit(sizes, mix).beside(sizes, "plan")
-    copies = _copies(F.col("plan"), F.col("size"), mix).alias("copies")
-    return planned.select("doc_id", "source", "size", "plan.source_size", "plan.target", copies)
+    tickets, ticket = _tickets(docs, mix), F.col("ticket")
+    planned = _Plan.fit(tickets, mix).apply(tickets, ticket, "plan", mix)
+    copies = _copies(F.col("plan"), ticket, mix).alias("copies")
+    return planned.select(
+        "doc_id", "source", "ticket.size", "plan.source_size", "plan.target", copies
+    )
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -81,11 +84,12 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
 
     If the documents have a column of that name, the new one gets an underscore in front.
     """
-    plan, size, copy = (spare_name(docs, name) for name in ("plan", "size", "copy"))
-    planned = _Plan.fit(_sizes(docs), mix).beside(docs.withColumn(size, word_count()), plan)
+    plan, ticket, copy = (spare_name(docs, name) for name in ("plan", "ticket", "copy"))
+    fitted = _Plan.fit(_tickets(docs, mix), mix)
+    planned = fitted.apply(docs.withColumn(ticket, _ticket(mix)), F.col(ticket), plan, mix)
     numbers = F.lit(list(range(1, mix.max_copies + 1)))
-    taken = F.slice(numbers, 1, _copies(F.col(plan), F.col(size), mix))
-    return planned.withColumn(copy, F.explode(taken)).drop(plan, size)
+    taken = F.slice(numbers, 1, _copies(F.col(plan), F.col(ticket), mix))
+    return planned.withColumn(copy, F.explode(taken)).drop(plan, ticket)
 
 
 @dataclass(frozen=True)
@@ -96,22 +100,31 @@ class _Plan:
     few: bool
 
     @staticmethod
-    def fit(sizes: DataFrame, mix: Mix) -> _Plan:
-        size = F.col("size")
+    def fit(tickets: DataFrame, mix: Mix) -> _Plan:
+        size = F.col("ticket.size")
         # A decimal sum does not depend on the order of its terms.
         mass = F.sum((size * _importance(size, mix)).cast("decimal(28,6)")).cast("double")
-        totals = sizes.groupBy("source").agg(F.sum(size).alias("source_size"), mass.alias("mass"))
+        totals = tickets.groupBy("source").agg(F.sum(size).alias("source_size"), mass.alias("mass"))
         few = totals.count() <= MAX_BROADCAST_SOURCES
         quotas = materialize(_quotas(totals, mix), "mix-quotas")
 
-        rank = _log_rank(F.col("plan"), size, mix)
+        rank = _log_rank(F.col("plan"), F.col("ticket"), mix)
         search, inside = quotas.withColumn("missing", F.col("remainder")), F.lit(True)
         for cell in (*(F.floor(rank * cells) for cells in _RESOLUTIONS), rank):
-            rows = _Plan(search, few).beside(sizes.where(size > 0), "plan").where(inside)
+            rows = _Plan(search, few).beside(tickets.where(size > 0), "plan").where(inside)
             search = _cell_that_fills_the_sample(rows, cell, quotas.columns)
             inside = cell.eqNullSafe(F.col("plan.cell"))
-        wordless = quotas.where("source_size = 0")
-        return _Plan(search.unionByName(wordless, allowMissingColumns=True), few)
+        sources = search.unionByName(quotas.where("source_size = 0"), allowMissingColumns=True)
+        return _Plan(materialize(sources, "mix-plan"), few)
+
+    def apply(self, rows: DataFrame, ticket: Column, name: str, mix: Mix) -> DataFrame:
+        """Like `beside`, but rows that tie where a sample ends take turns at the words missing."""
+        planned, plan = self.beside(rows, name), F.col(name)
+        if self.sources.where("n_rows > 1 AND cell IS NOT NULL").isEmpty():
+            return planned
+        on_edge = _log_rank(plan, ticket, mix) == plan["cell"]
+        tied = (on_edge & (plan["n_rows"] > 1)).eqNullSafe(True)
+        return planned.where(~tied).union(_in_turn(planned.where(tied), ticket["size"], name))
 
     def beside(self, rows: DataFrame, name: str) -> DataFrame:
         """Give each row its source's row of the plan, as a struct."""
@@ -125,8 +138,29 @@ class _Plan:
         return rows.join(salted, same_source & same_salt).drop(salt)
 
 
-def _sizes(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select("doc_id", "source", word_count().alias("size")), "mix-sizes")
+def _ticket(mix: Mix) -> Column:
+    """All that the sampling needs to know of a row: its size, and its random number."""
+    draw = uniform(F.lit(mix.seed), "doc_id", "text")
+    return F.struct(word_count().alias("size"), draw.alias("draw"))
+
+
+def _tickets(docs: DataFrame, mix: Mix) -> DataFrame:
+    return materialize(docs.select("doc_id", "source", _ticket(mix).alias("ticket")), "mix-tickets")
+
+
+def _in_turn(tied: DataFrame, size: Column, plan: str) -> DataFrame:
+    """Take the words of the source's earlier rows off each row's `missing`, shard by shard."""
+    shard, start = spare_name(tied, "shard"), spare_name(tied, "start")
+    # Storing the shards keeps a task that is run again from dealing the rows differently.
+    own_shard = F.struct("source", F.spark_partition_id().alias("number"))
+    tied = materialize(tied.withColumn(shard, own_shard), "mix-ties")
+    in_source = Window.partitionBy(F.col(shard)["source"]).orderBy(shard)
+    in_shard = Window.partitionBy(shard).orderBy(size).rowsBetween(Window.unboundedPreceding, 0)
+    totals = tied.groupBy(shard).agg(F.sum(size).alias(start))
+    starts = totals.withColumn(start, F.sum(start).over(in_source) - F.col(start))
+    before = F.col(start) + F.sum(size).over(in_shard) - size
+    lowered = F.col(plan).withField("missing", F.col(plan)["missing"] - before)
+    return tied.join(starts, shard).withColumn(plan, lowered).drop(shard, start)
 
 
 def _quotas(totals: DataFrame, mix: Mix) -> DataFrame:
@@ -158,9 +192,11 @@ def _quotas(totals: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _cell_that_fills_the_sample(rows: DataFrame, cell: Column, quota: list[str]) -> DataFrame:
-    """Per source, the cell in which the sample ends, its words, and the words wanted from it."""
+    """Per source, the cell in which the sample ends, its size, and the words wanted from it."""
     per_source = (F.col("plan")[name].alias(name) for name in [*quota, "missing"])
-    histogram = rows.groupBy(*per_source, cell.alias("cell")).agg(F.sum("size").alias("words"))
+    histogram = rows.groupBy(*per_source, cell.alias("cell")).agg(
+        F.sum("ticket.size").alias("words"), F.count("*").alias("n_rows")
+    )
     before = F.sum("words").over(Window.partitionBy("source").orderBy("cell")) - F.col("words")
     counted = histogram.withColumn("missing", F.greatest("missing", F.lit(0.0)) - before)
     return counted.where("0 <= missing AND missing < words")
@@ -170,17 +206,17 @@ def _importance(size: Column, mix: Mix) -> Column:
     return F.pow(F.greatest(size, F.lit(1)), mix.size_exponent)
 
 
-def _log_rank(plan: Column, size: Column, mix: Mix) -> Column:
+def _log_rank(plan: Column, ticket: Column, mix: Mix) -> Column:
     """The log of random odds over inclusion odds; null where nothing is left to sample."""
-    inclusion = F.try_divide(plan["remainder"] * _importance(size, mix), plan["mass"])
-    draw = uniform(F.lit(mix.seed), "doc_id")
+    inclusion = F.try_divide(plan["remainder"] * _importance(ticket["size"], mix), plan["mass"])
+    draw = ticket["draw"]
     odds_ratio = F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
     return F.when(inclusion >= 1, _CERTAIN).otherwise(F.log(odds_ratio))
 
 
-def _copies(plan: Column, size: Column, mix: Mix) -> Column:
-    rank, last = _log_rank(plan, size, mix), plan["cell"]
+def _copies(plan: Column, ticket: Column, mix: Mix) -> Column:
+    rank, last, size = _log_rank(plan, ticket, mix), plan["cell"], ticket["size"]
     # The document on the edge is taken if that brings the source nearer to its target.
-    sampled = F.when(2 * plan["missing"] >= plan["words"], rank <= last).otherwise(rank < last)
+    sampled = F.when(2 * plan["missing"] >= size, rank <= last).otherwise(rank < last)
     copies = plan["whole"] + F.coalesce(sampled.cast("int"), F.lit(0))
     return F.when(size > 0, copies).otherwise(0).cast("int")

@@ -14,8 +14,8 @@ ODD_TEXTS = [None, "", " \n\t ", "a", "!!! ???", "\x00\x00 \x00", "日本語 
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
-    "bucket bytes class_id copy counts doc key label more overlap plan rest salt score size spans "
-    "turn variant words a.b".split()
+    "bucket bytes class_id copy counts doc key label more overlap plan rest salt score shard size "
+    "spans start ticket turn variant words a.b".split()
 )
 _DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string"})
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnel_analytics.llm import mixing
 from funnel_analytics.llm.frames import uniform
 from funnel_analytics.llm.mixing import Mix, allocate_copies, cyclic_weights, named_weights
-from tests.llm.corpora import CLASHING, by_id, documents, odd_documents
+from tests.llm.corpora import CLASHING, by_id, documents, odd_documents, with_clashing_columns
 
 
 def sized(spark, sizes, sources):
@@ -34,7 +34,7 @@ def test_the_sample_is_the_lowest_ranks_that_come_nearest_the_target(
     sources = np.array(list("hhhhab") * 1000)
     docs = sized(spark, sizes, sources.tolist())
     rows = by_id(allocate_copies(docs, Mix(named_weights({"h": 1, "a": 0.7}), size_exponent=1)))
-    draws = by_id(docs.select("doc_id", uniform(F.lit(0), "doc_id").alias("draw")))
+    draws = by_id(docs.select("doc_id", uniform(F.lit(0), "doc_id", "text").alias("draw")))
     draw, copies = np.array([r["draw"] for r in draws]), np.array([r["copies"] for r in rows])
 
     for source, share in {"h": 1 / 1.7, "a": 0.7 / 1.7}.items():
@@ -47,6 +47,30 @@ def test_the_sample_is_the_lowest_ranks_that_come_nearest_the_target(
     assert not copies[sources == "b"].any()
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_without_ids_of_their_own_are_still_sampled_one_by_one(spark, shared_id):
+    texts = [f"{number} " * (1 + number % 2) for number in range(600)]
+    docs = documents(spark, texts, doc_id=[shared_id] * 600)
+    rows = by_id(allocate_copies(docs, Mix(F.lit(1), budget=0.5, size_exponent=0)))
+    taken = Counter(row["size"] for row in rows if row["copies"])
+    assert abs(taken[1] + 2 * taken[2] - 450) <= 1 and abs(taken[1] - 150) < 40
+
+
+def test_only_as_many_repeated_rows_are_taken_as_fit(spark):
+    sources = ["a", None] * 500
+    docs = documents(spark, ["three more words"] * 1000, doc_id=[1] * 1000, source=sources)
+    docs, mix = with_clashing_columns(docs), Mix(named_weights({"a": 0.3133}, default=0.6867))
+    rows = by_id(allocate_copies(docs, mix))
+    allocated = Counter((row["source"], row["copies"]) for row in rows)
+    assert allocated == {("a", 0): 187, ("a", 1): 313, (None, 1): 313, (None, 2): 187}
+
+    mixed = mixing.mix_sources(docs.repartition(7), mix)
+    rows = by_id(mixed)
+    assert mixed.columns == [*docs.columns, "_copy"]
+    assert Counter(row["source"] for row in rows) == {"a": 313, None: 687}
+    assert all(row[name] == name for row in rows for name in CLASHING)
+
+
 def test_the_mix_repeats_rows_with_their_columns(spark):
     docs = odd_documents(spark)
     mixed = mixing.mix_sources(docs, Mix(F.lit(1), budget=2))
