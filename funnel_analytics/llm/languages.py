@@ -80,8 +80,8 @@ def codewords(count: int) -> np.ndarray:
 def fit_language_model(docs: DataFrame, examples_per_language: int = 5000) -> LanguageModel:
     """Learn from the `text` and `lang` of about `examples_per_language` documents, at most.
 
-    Rows with a null in either are ignored. Spark counts the n-grams, and only the counts are
-    fetched. With no examples, the model calls every text undetermined.
+    Rows with a null in either are ignored; ids may be null or shared. Spark counts the n-grams, and
+    only the counts are fetched. With no examples, the model calls every text undetermined.
     """
     known = docs.where(F.col("lang").isNotNull())
     sizes = sorted(known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -94,7 +94,7 @@ def fit_language_model(docs: DataFrame, examples_per_language: int = 5000) -> La
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([examples_per_language / size for _, size in sizes]), number)
-    chosen = known.where(F.col("text").isNotNull() & (uniform("doc_id") < share))
+    chosen = known.where(F.col("text").isNotNull() & (uniform("doc_id", "text") < share))
     with tidy_scratch(docs.sparkSession):
         examples = chosen.select(number.alias("language"), utf8("text").alias("text"))
         examples = materialize(examples, "language-examples")

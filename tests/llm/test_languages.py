@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from funnel_analytics.llm.languages import codewords, fit_language_model, identify_languages
 from tests.llm.corpora import by_id, documents, odd_documents, prose
@@ -39,6 +40,14 @@ def test_held_out_texts_get_their_language(spark, model):
     assert all(row["score"] > 0.9 and not row["ambiguous"] for row in rows)
 
 
+def test_examples_without_ids_are_sampled_like_any_others(spark):
+    docs, names = corpus(spark, range(200), 30)
+    unnumbered = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    model = fit_language_model(unnumbered, examples_per_language=15)
+    assert [row["lang_pred"] for row in by_id(identify_languages(docs, model))] == names
+    assert not np.array_equal(model.weights, fit_language_model(unnumbered).weights)
+
+
 def test_decoding_corrects_wrong_bits(model):
     margins = 3.0 * model.code
     margins[:, :4] *= -1
