@@ -99,6 +99,8 @@ def _with_overlap(
 
 def _indexes(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Iterator[WindowIndex]:
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    # The copies of a row would all fall into one part, however many parts there are.
+    items = items.distinct()
     n_parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // matching.index_bytes + 1
     for number in range(n_parts):
         chosen = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == number

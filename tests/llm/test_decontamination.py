@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from funnel_analytics.llm import decontamination
 from funnel_analytics.llm.decontamination import Matching, benchmark_overlap, drop_contaminated
 from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, documents, odd_documents, prose, words
 
@@ -67,6 +68,19 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert row["hit_words"] == list(range(200_000, 200_013)) and not row["contaminated"]
 
 
+def test_a_flood_of_repeated_items_is_fetched_and_indexed_once(spark, monkeypatch):
+    index, fetched = decontamination._index, []
+
+    def counted(docs, items, matching):
+        fetched.append(len(items))
+        return index(docs, items, matching)
+
+    monkeypatch.setattr(decontamination, "_index", counted)
+    items = benchmark(spark, ["a b"] * 1000, ids=[5] * 1000)
+    (row,) = by_id(benchmark_overlap(documents(spark, ["a b"]), items, Matching(index_bytes=1000)))
+    assert (row["item_ids"], fetched) == (["5"], [1])
+
+
 def test_either_table_may_be_empty(spark):
     assert by_id(benchmark_overlap(documents(spark, []), benchmark(spark, ["a b"]))) == []
     (row,) = by_id(benchmark_overlap(documents(spark, ["a b"]), benchmark(spark, [])))
