@@ -30,7 +30,8 @@ FAMILY_RESTRICTION = {
     "all-rights-reserved": 1.0,
 }
 UNKNOWN_RESTRICTION = 0.8
-# An exception waives some of a license's conditions.
+# An exception waives some of a license's conditions. These words in an identifier mark one.
+_EXCEPTION_WORDS = frozenset({"exception", "note"})
 _EXCEPTION_FACTOR = 0.75
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -55,8 +56,9 @@ def restriction_of(license_id: str) -> float:
 def evaluate(text: bytes | memoryview, start: int = 0) -> Terms | None:
     """The terms of the expression at `start` of lower-case text, or None if it is malformed.
 
-    `or` is a choice and counts as its more lenient side, `and` as its stricter side, and `with`
-    eases the license before it. The expression ends with its line or where prose takes over.
+    `or` is a choice and counts as its more lenient side, and `and` as its stricter side. `with`
+    eases a license only by an exception: any other addition, such as a ban on selling, is as strict
+    as an unknown license. The expression ends with its line or where prose takes over.
     """
     try:
         postfix = list(_postfix(_tokens(text, start)))
@@ -74,10 +76,16 @@ def evaluate(text: bytes | memoryview, start: int = 0) -> Terms | None:
             return None
         else:
             del licenses[-1], stack[-1]
-            stack[-1] *= _EXCEPTION_FACTOR
+            stack[-1] = _amended(stack[-1], previous)
     return Terms(frozenset(licenses), stack[0])
 
 
+def _amended(restriction: float, addition: str) -> float:
+    if _EXCEPTION_WORDS.isdisjoint(addition.split("-")):
+        return max(restriction, UNKNOWN_RESTRICTION)
+    return restriction * _EXCEPTION_FACTOR
+
+
 def _tokens(text: bytes | memoryview, position: int) -> Iterator[str]:
     while token := _TOKEN.match(text, position):
         yield token[1].decode()

@@ -36,14 +36,25 @@ NOTICES = BASE_NOTICES | {
     "eclipse public license": "epl",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "gnu free documentation license": "gfdl",
+    "cc by 2 0": "cc-by",
+    "cc by 3 0": "cc-by",
     "cc by 4 0": "cc-by",
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
+    "creative commons attribution 3 0": "cc-by",
     "creative commons attribution 4 0": "cc-by",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creativecommons org licenses by sa": "cc-by-sa",
+    "creativecommons org licenses by nc": "cc-by-nc",
+    "creativecommons org licenses by nd": "cc-by-nd",
     "cc0 1 0": "cc0",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",

@@ -15,6 +15,8 @@ from tests.llm.corpora import by_id, documents, odd_documents, prose
         ("mit or gpl-2.0 and cc-by-nc-sa-4.0", "cc-by-nc-sa-4.0 gpl-2.0 mit", 0.1),
         ("(mit or gpl-2.0) and cc-by-nc-sa-4.0", "cc-by-nc-sa-4.0 gpl-2.0 mit", 0.9),
         ("mit and gpl-2.0-or-later with classpath-exception-2.0", "gpl-2.0-or-later mit", 0.45),
+        ("gpl-2.0 with linux-syscall-note", "gpl-2.0", 0.45),
+        ("apache-2.0 with commons-clause", "apache-2.0", 0.8),
         ("licenseref-own */", "licenseref-own", 0.8),
         ("mit\nand gpl-3.0", "mit", 0.1),
         ("mit) see the file", "mit", 0.1),
@@ -51,6 +53,16 @@ def test_phrases_match_whole_words_of_one_text(spark):
     ]
 
 
+def test_restrictive_notices_are_found_when_spelled_out_or_linked(spark):
+    texts = [
+        "Creative Commons Attribution-NoDerivatives 4.0",
+        "Creative Commons Attribution Non-Commercial",
+        "see creativecommons.org/licenses/by-sa/4.0/",
+    ]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [row["labels"] for row in rows] == [["cc-by-nd"], ["cc-by-nc"], ["cc-by-sa"]]
+
+
 def test_places_may_overlap(spark):
     (row,) = by_id(scan_licenses(documents(spark, ["no no no"]), {"No, no": "own"}))
     assert [finding["word"] for finding in row["findings"]] == [0, 1]
