@@ -116,9 +116,11 @@ def objects_at(path: str, element: DataType) -> Column:
     return F.coalesce(f"document.{path}", F.transform(texts, read))
 
 
-def has_key(path: str, key: str) -> Column:
-    """Whether the body's object at `path` has the key, even if only with a JSON null."""
-    return F.array_contains(F.json_object_keys(F.get_json_object("body", f"$.{path}")), key)
+def has_key(field: str, key: str) -> Column:
+    """Whether the object in a top-level field of the body has the key, even with a JSON null."""
+    body = F.when(is_object(), F.col("body"))
+    members = parse_outer(body, f"struct<{field} map<string,string>>", levels=2)[field]
+    return F.map_contains_key(members, key)
 
 
 def object_members(objects: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.documents import keys_of, with_json_type
+from funnel_analytics.leads.messages import with_lead_fields
 from funnel_analytics.video import transform
 from funnel_analytics.video.pages import listed_events
 from tests.builders import frame
@@ -57,6 +58,14 @@ def test_the_written_events_table_keeps_a_deep_value_whole(spark, root):
     )
 
 
+def test_a_deep_value_does_not_hide_that_a_leads_data_is_no_object(spark):
+    endings = ["", ',"data":{}', ',"data":null', ',"data":"text"', f',"data":{DEEP_LIST}']
+    bodies = [f'{{"event":{{"object_type":"lead","d":{DEEP_OBJECT}{end}}}}}' for end in endings]
+    read = with_lead_fields(spark.createDataFrame(enumerate(bodies), "number int, body string"))
+    failures = [None, None, *["data_not_an_object"] * 3]
+    assert_rows(read.select("number", "failure"), list(enumerate(failures)))
+
+
 def test_a_page_lists_a_deep_event_as_it_was_sent(spark):
     bodies = [f"[{DEEP_EVENT}]", f'{{"events":[{DEEP_EVENT}]}}', f'{{"events":{DEEP_OBJECT}}}']
     pages = spark.createDataFrame(enumerate(bodies, 1), "page int, body string").selectExpr(
