@@ -20,7 +20,7 @@ from funnel_analytics.sources.raw_files import report_on
 from funnel_analytics.spend.pull import pull_reports
 from funnel_analytics.video.combined_pull import pull_media
 from funnel_analytics.video.pull import EventStore, pull_events
-from funnel_analytics.video.recovery import recover_lost_events
+from funnel_analytics.video.recovery import recover_lost_events, recover_page_events
 from funnel_analytics.video.snapshots import land_snapshots
 from funnel_analytics.webhooks import landing
 from funnel_analytics.webhooks.providers import BOOKING, CRM, SigningKeys
@@ -121,6 +121,13 @@ def recover_video_events(run: Run) -> DataFrame:
     return store.events.read().groupBy("recovered_for").count()
 
 
+@COMMANDS.add("input", "pages")
+def recover_video_pages(run: Run) -> DataFrame:
+    """Land the events on the provider's pages that pull-video has lost, without moving a cursor."""
+    tables = map(run.table, ["video_pages", "tracked_media"])
+    return recover_page_events(run.root, *tables, run.options.pages).groupBy("reason").count()
+
+
 @COMMANDS.add("input")
 def land_video_snapshots(run: Run) -> None:
     """Land each tracked media's metadata and engagement."""

@@ -19,11 +19,14 @@ SPEND_PATH = SPEND_FOLDER + "/dt=%1$s/" + SPEND_NAME  # day
 VIDEO_PATH = VIDEO_FOLDER + "/media_id=%s/dt=%s/%s.json"  # media id, day, file name
 
 
-def events_path() -> Column:
-    """The path of the events that a `media_id` got at `pulled_at` on day `dt`."""
+def events_path(*parts: Column) -> Column:
+    """The path of the events that a `media_id` got at `pulled_at` on day `dt`.
+
+    Any `parts` that are not null go into the name, to tell several files of one pull apart.
+    """
     second = F.pmod(F.unix_seconds("pulled_at"), F.lit(DAY_SECONDS))
     clock = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
-    name = F.format_string("events_%02d%02d%02d", *clock)
+    name = F.concat_ws("_", F.format_string("events_%02d%02d%02d", *clock), *parts)
     return F.format_string(VIDEO_PATH, "media_id", F.col("dt").cast("string"), name)
 
 

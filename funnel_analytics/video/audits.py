@@ -11,7 +11,12 @@ from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.operators.ranking import earliest_per_key
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize
-from funnel_analytics.video.combined_pull import PAGES_PER_PULL, pull_log, pulled_events
+from funnel_analytics.video.combined_pull import (
+    PAGES_PER_PULL,
+    pull_log,
+    pulled_events,
+    recovered_events,
+)
 from funnel_analytics.video.pages import PAGE_SIZE, listed_events
 from funnel_analytics.video.pull import (
     EVENTS_PER_PULL,
@@ -56,7 +61,7 @@ def lost_events(
 def lost_page_events(
     root: DataRoot, pages: DataFrame, tracked_media: DataFrame, page_limit: int = PAGES_PER_PULL
 ) -> DataFrame:
-    """The keyed events on the readable pages of the root's pulls that none of them has landed.
+    """The keyed events on the readable pages of the root's pulls that have not been landed.
 
     Each is shown where a successful pull first lists it, with a `reason` as in `lost_events`, or
     'not_reached' if that pull stopped earlier: at an old event listed out of order or a short page.
@@ -66,7 +71,8 @@ def lost_page_events(
     pulls = pull_log(root).read().join(tracked_media, "media_id")
     pulls = pulls.withColumns({"cursor_before": previous, "failed": F.isnotnull("failed_at")})
     keys = F.inline(parse("body", f"array<{keyed}>"))
-    landed = pulled_events(root).read().select("media_id", keys).distinct()
+    pulled = pulled_events(root).read().select("media_id", keys)
+    landed = pulled.union(recovered_events(root).read().select(event)).distinct()
     reason = (
         F.when(F.col("failed"), "failed_pull")
         .when(F.col("received_at") <= F.col("cursor_at"), "before_start")

@@ -18,18 +18,29 @@ from funnel_analytics.functions.paths import events_path
 from funnel_analytics.functions.planning import evaluated_once
 from funnel_analytics.functions.times import utc_date
 from funnel_analytics.operators.ranking import latest_per_key
-from funnel_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, struct
+from funnel_analytics.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct
 from funnel_analytics.session import run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize, tidy_scratch
 from funnel_analytics.sources.tables import BatchTable, DailyTable, SnapshotTable
-from funnel_analytics.video.pages import PAGE_SIZE, read_pages
+from funnel_analytics.video.pages import PAGE_KEY, PAGE_SIZE, read_pages
 from funnel_analytics.video.pull import PULL_KEY
 from funnel_analytics.video.snapshots import failed_snapshot, judge_answers, land_judged
 
 PAGES_PER_PULL = 10
 
 _EVENT_FILES = struct(media_id=STRING, pulled_at=TIMESTAMP, body=STRING, dt=DATE)
+_RECOVERED = struct(
+    media_id=STRING,
+    event_key=STRING,
+    pulled_at=TIMESTAMP,
+    page=INT,
+    pos=INT,
+    received_at=TIMESTAMP,
+    reason=STRING,
+    body=STRING,
+    dt=DATE,
+)
 _LOG = struct(
     media_id=STRING,
     pulled_at=TIMESTAMP,
@@ -46,9 +57,18 @@ def pulled_events(root: DataRoot) -> DailyTable:
     return root.daily("raw/video_event_lists", _EVENT_FILES, PULL_KEY)
 
 
+def recovered_events(root: DataRoot) -> DailyTable:
+    """The events that pulls lost and recovery landed, each with its place and the `reason`."""
+    return root.daily("raw/video_recovered_events", _RECOVERED, ["media_id", "event_key"])
+
+
 def pulled_event_files(root: DataRoot) -> DataFrame:
-    """The `pulled_events` under their raw paths, for the events transform."""
-    files = pulled_events(root).read().withColumn("source_file", events_path())
+    """Raw files for the events transform: one per pull, and one per page with recovered events."""
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "body")))["body"]
+    pages = recovered_events(root).read().groupBy(*PAGE_KEY, "dt")
+    pages = pages.agg(F.format_string("[%s]", F.array_join(in_order, ",")).alias("body"))
+    files = pulled_events(root).read().unionByName(pages, allowMissingColumns=True)
+    files = files.withColumn("source_file", events_path(F.col("page")))
     return latest_per_key(files, ["source_file"], ["pulled_at"]).select("source_file", "body")
 
 

@@ -52,6 +52,15 @@ def video_page_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lost_page_events(root, listed, tracked)
 
 
+def video_page_loss_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the combined pull, then land what no later pull can; one row per recovered event."""
+    answers, listed = load_tables(spark, data_dir, "snapshot_answers", "video_pages")
+    tracked = load_table(spark, data_dir, "tracked_media")
+    root = DataRoot.scratch(spark, "page-recovery")
+    pull_media(root, answers, listed, tracked)
+    return recovery.recover_page_events(root, listed, tracked)
+
+
 def video_cursor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked media are never listed, failing, overflowing or behind a future cursor."""
     return audits.cursor_health(*load_tables(spark, data_dir, "video_feed", "tracked_media"))

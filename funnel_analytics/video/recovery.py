@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnel_analytics.functions.times import utc_date
+from funnel_analytics.operators.joins import look_up
 from funnel_analytics.operators.ranking import earliest_per_key
-from funnel_analytics.video.audits import lost_events
+from funnel_analytics.sources.data_root import DataRoot
+from funnel_analytics.sources.scratch import materialize, tidy_scratch
+from funnel_analytics.sources.tables import DayRange
+from funnel_analytics.video.audits import lost_events, lost_page_events
+from funnel_analytics.video.combined_pull import PAGES_PER_PULL, pull_log, recovered_events
+from funnel_analytics.video.pages import PAGE_KEY, listed_events
 from funnel_analytics.video.pull import EventStore
 
 _EVENT = ["media_id", "event_key"]
@@ -24,6 +31,27 @@ def recover_lost_events(store: EventStore, feed: DataFrame) -> None:
     store.append(feed.dropDuplicates(listing).join(reasons, listing))
 
 
+def recover_page_events(
+    root: DataRoot, pages: DataFrame, tracked_media: DataFrame, page_limit: int = PAGES_PER_PULL
+) -> DataFrame:
+    """Land the `lost_page_events` once, as they were sent, and return all `recovered_events`.
+
+    No cursor moves. An event that the next pull may yet take is left to it: one that is newer than
+    its media's cursor, or has no time and was only listed in failed pulls.
+    """
+    cursors = pull_log(root).read().groupBy("media_id").agg(F.max("cursor_after").alias("cursor"))
+    time = F.col("received_at")
+    passed_by = (time <= F.col("cursor")) | (time.isNull() & (F.col("reason") != "failed_pull"))
+    lost = lost_page_events(root, pages, tracked_media, page_limit)
+    lost = look_up(lost, cursors, "media_id", "inner").where(passed_by).drop("cursor")
+    with tidy_scratch(root.spark):
+        lost = materialize(lost.withColumn("dt", utc_date("pulled_at")), "lost-page-events")
+        # The audit shuffles keys alone; only the pages that it names are parsed again for bodies.
+        listed = listed_events(pages.join(lost, PAGE_KEY, "left_semi")).drop("received_at")
+        recovered_events(root).append_new(lost.join(listed, [*PAGE_KEY, "pos"]), DayRange(lost))
+    return recovered_events(root).read()
+
+
 def landed_origins(store: EventStore) -> DataFrame:
     """Each landed event as first listed, with its `origin`, its `copies` and its media's cursor."""
     origin = F.coalesce("recovered_for", F.lit("pulled")).alias("origin")

@@ -12,7 +12,7 @@ from pyarrow import parquet
 
 from funnel_analytics.plans import scheduled
 from funnel_analytics.sources.inputs import load_tables
-from funnel_analytics.video import audits, combined_pull, queries, snapshots
+from funnel_analytics.video import audits, combined_pull, queries, recovery, snapshots
 from funnel_analytics.video.pages import listed_events
 from tests.builders import FACEBOOK, as_text, at, table, write_tables
 from tests.comparison import assert_rows, rows_of
@@ -130,6 +130,39 @@ def test_each_event_that_no_pull_lands_is_listed_once_with_the_reason(spark, roo
     )
 
 
+def test_recovery_lands_lost_events_once_and_leaves_to_the_next_pull_what_it_takes(spark, root):
+    def view(key: str, hours: int | None) -> dict:
+        time = None if hours is None else at(hours=hours).isoformat()
+        return {"event_key": key, "received_at": time, "org": {"id": 10**19 + 1}}
+
+    first, old, untimed, new = view("first", 5), view("old", 0), view("x", None), view("new", 30)
+    late, unlucky = view("late", 4), view("y", None)
+    listings = {1: [first, old, untimed], 2: [unlucky, new, late], 3: [unlucky, new, first, late]}
+    tracked = table(spark, "tracked_media", [("m", at())])
+
+    def pull_and_recover(*days: int) -> list[tuple]:
+        listed = [("m", at(days=day), 1, 200, as_text(listings[day])) for day in days]
+        answers = [
+            ("m", at(days=day), kind, 503 if day == 2 else 200, "{}")
+            for day in days
+            for kind in ("metadata", "engagement")
+        ]
+        pages = table(spark, "video_pages", listed * 2)
+        combined_pull.pull_media(root, table(spark, "snapshot_answers", answers), pages, tracked)
+        recovered = recovery.recover_page_events(root, pages, tracked)
+        return sorted(rows_of(recovered.select("event_key", "reason")))
+
+    reasons = [("late", "failed_pull"), ("old", "before_start"), ("x", "not_reached")]
+    assert pull_and_recover(1, 2) == pull_and_recover(1, 2, 3) == reasons
+    files = sorted(rows_of(combined_pull.pulled_event_files(root)))
+    assert [(path.split("/")[-1], json.loads(body)) for path, body in files] == [
+        ("events_000000.json", [first]),
+        ("events_000000_1.json", [old, untimed]),
+        ("events_000000_1.json", [late]),
+        ("events_000000.json", [unlucky, new]),
+    ]
+
+
 def test_the_lost_events_are_those_that_making_the_pulls_in_turn_leaves(spark, samples):
     data_dir = str(samples / "sf0.01")
     _, landed = pull_one_by_one(data_dir, page_limit=10)

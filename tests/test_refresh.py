@@ -202,6 +202,13 @@ def test_a_command_fills_its_table(spark, root, inbox, job, key, output):
     assert not spark.read.parquet(root.path(output)).isEmpty()
 
 
+def test_recovering_video_pages_twice_lands_each_lost_event_once(spark, root, samples):
+    for job in ("pull-video", "recover-video-pages", "recover-video-pages"):
+        run_job(root, job, "--input", samples / "sf0.01")
+    recovered = spark.read.parquet(root.path("raw/video_recovered_events"))
+    assert recovered.count() == recovered.select("media_id", "event_key").distinct().count() > 0
+
+
 def test_models_are_trained_once_and_then_score(spark, root, inbox, tmp_path):
     run_job(root, "train-models", "--input", inbox, "--held-out-from", "2026-08-05")
     for name in ("bookings", "leads"):
