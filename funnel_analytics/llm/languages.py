@@ -38,10 +38,45 @@ _FEATURES = 1 << _FEATURE_BITS
 _FIBONACCI = np.uint32(0x9E3779B1)
 _TEXTS_AT_ONCE = 64
 _BYTES_AT_ONCE = 1 << 19
+_BYTES_PER_WORD = 6
 # The share of every language's n-gram distribution that is spread evenly over all features.
 _SMOOTHING = 0.01
 
 
+@dataclass(frozen=True)
+class Blends:
+    """Where texts in two languages lie among the bits' log odds.
+
+    Log odds add up, so per n-gram such a text lies on the line between the `typical` values of its
+    languages, as far along as the second one's share. For each two languages, `whole_way` is that
+    line's squared length, and `spread` how far along it one n-gram of the first strays by chance.
+    """
+
+    typical: np.ndarray
+    whole_way: np.ndarray
+    spread: np.ndarray
+
+    @staticmethod
+    def of(frequencies: np.ndarray, weights: np.ndarray) -> Blends:
+        """Measure the lines from each language's n-gram frequencies and the bits' weights."""
+        typical = frequencies @ weights
+        projections = typical @ weights.T
+        means, squares = frequencies @ projections.T, frequencies @ projections.T**2
+        products = (frequencies * projections) @ projections.T
+        own_mean, own_square = means.diagonal()[:, None], squares.diagonal()[:, None]
+        variance = squares - 2 * products + own_square - (means - own_mean) ** 2
+        whole_way = np.maximum(own_mean + own_mean.T - 2 * means, 1e-6)
+        return Blends(typical, whole_way, np.sqrt(variance.clip(0)) / whole_way)
+
+    def purity(self, texts: Texts, margins: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """1 less the greatest share, beyond its standard error, of a language other than `best`."""
+        along = (margins / _tempering(texts) - self.typical[best]) @ self.typical.T
+        shares = (along - np.take_along_axis(along, best[:, None], 1)) / self.whole_way[best]
+        # The n-grams of a word go together, so it is words that count as observations.
+        errors = self.spread[best] / np.sqrt(1 + texts.sizes[:, None] / _BYTES_PER_WORD)
+        return 1 - (shares - errors).max(1).clip(0, 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """`code` and `reliability` are by language and bit; `weights` are by feature and bit."""
@@ -50,6 +85,7 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
+    blends: Blends
 
     def margins(self, texts: Texts) -> np.ndarray:
         """Each bit classifier's verdict on each text.
@@ -58,7 +94,7 @@ class LanguageModel:
         root of their number.
         """
         counts = _gram_counts(texts, np.arange(len(texts)), len(texts)).astype(float)
-        return counts @ self.weights / np.sqrt((_LONGEST_GRAM - 1) * (texts.sizes[:, None] + 1))
+        return counts @ self.weights / _tempering(texts)
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """The reliability-weighted logistic loss of each codeword, for each row of margins."""
@@ -90,7 +126,7 @@ def fit_language_model(docs: DataFrame, examples_per_language: int = 5000) -> La
     languages = [language for language, _ in sizes]
     code = codewords(len(languages))
     if len(languages) < 2:
-        return LanguageModel(languages, code, np.zeros((_FEATURES, 0)), np.ones(code.shape))
+        return _model_of(languages, code, np.zeros((len(languages), _FEATURES)))
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([examples_per_language / size for _, size in sizes]), number)
@@ -98,42 +134,52 @@ def fit_language_model(docs: DataFrame, examples_per_language: int = 5000) -> La
     with tidy_scratch(docs.sparkSession):
         examples = chosen.select(number.alias("language"), utf8("text").alias("text"))
         examples = materialize(examples, "language-examples")
-        weights = _bit_classifiers(_count_by_language(examples, len(languages)), code)
-        model = LanguageModel(languages, code, weights, np.ones(code.shape))
+        model = _model_of(languages, code, _count_by_language(examples, len(languages)))
         return replace(model, reliability=_reliability(examples, model))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
-    """`(doc_id, lang_pred, score, ambiguous)` for every row, from its whole text, with no shuffle.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_lead: float = 0.5, min_purity: float = 0.75
+) -> DataFrame:
+    """`(doc_id, lang_pred, score, purity, ambiguous)` for every whole text, with no shuffle.
 
-    `score` is the best codeword's share of the likelihood, and a text is `ambiguous` if that leads
-    the next by less than `min_lead`. Ties go to the first language in code point order. A null text
-    or one without a letter is `und`, with score 0, and ambiguous. Repeated rows and null ids each
-    get their row, and other columns are ignored.
+    `score` is the best codeword's share of the likelihood. A text is `ambiguous` if that leads the
+    next by less than `min_lead`, or if less than `min_purity` of it is in that language, as when it
+    mixes two or is like none of them. Ties go to the first language in code point order. A null
+    text or one without a letter is `und`, with score and purity 0, and ambiguous. Repeated rows and
+    null ids each get their row, and other columns are ignored.
     """
 
     def decode(texts: Texts) -> pa.Array:
-        losses = model.losses(model.margins(texts))
+        margins = model.margins(texts)
+        losses = model.losses(margins)
         likelihood = np.exp(losses.min(1, keepdims=True) - losses)
         shares = np.sort(np.pad(likelihood / likelihood.sum(1, keepdims=True), ((0, 0), (1, 0))))
         return arrays.struct_array(
             language=pa.array(model.languages).take(losses.argmin(1)),
             score=shares[:, -1].round(9),
             lead=(shares[:, -1] - shares[:, -2]).round(9),
+            purity=model.blends.purity(texts, margins, losses.argmin(1)).round(6),
         )
 
-    fields = "struct<language string, score double, lead double>"
+    fields = "struct<language string, score double, lead double, purity double>"
     decoded = map_texts(decode, "text", fields, _TEXTS_AT_ONCE)
     best = decoded if model.languages else F.lit(None).cast(fields)
     readable = F.when(F.col("text").rlike(r"\p{L}"), best)
+    unclear = (F.col("best.lead") < min_lead) | (F.col("best.purity") < min_purity)
     return docs.select("doc_id", readable.alias("best")).select(
         "doc_id",
         F.coalesce("best.language", F.lit(UNDETERMINED)).alias("lang_pred"),
         F.coalesce("best.score", F.lit(0.0)).alias("score"),
-        F.coalesce(F.col("best.lead") < min_lead, F.lit(True)).alias("ambiguous"),
+        F.coalesce("best.purity", F.lit(0.0)).alias("purity"),
+        F.coalesce(unclear, F.lit(True)).alias("ambiguous"),
     )
 
 
+def _tempering(texts: Texts) -> np.ndarray:
+    return np.sqrt((_LONGEST_GRAM - 1) * (texts.sizes[:, None] + 1))
+
+
 def _gram_counts(texts: Texts, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """Count the hashed n-grams of two to four bytes per group of texts.
 
@@ -171,14 +217,16 @@ def _count_by_language(examples: DataFrame, n_languages: int) -> np.ndarray:
     return total_counts(partial, n_languages * _FEATURES).reshape(n_languages, _FEATURES)
 
 
-def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """Per feature and bit, the log ratio of its frequency on the two sides of the split."""
-    frequencies = counts / np.maximum(counts.sum(1, keepdims=True), 1) + _SMOOTHING / _FEATURES
+def _model_of(languages: list[str], code: np.ndarray, counts: np.ndarray) -> LanguageModel:
+    """Equally reliable bits that weigh a feature by the log ratio of its frequency on each side."""
+    frequencies = counts / np.maximum(counts.sum(1, keepdims=True), 1)
 
     def side(members: np.ndarray) -> np.ndarray:
-        return np.log(frequencies.T @ (members / members.sum(0)))
+        return np.log(frequencies.T @ (members / members.sum(0)) + _SMOOTHING / _FEATURES)
 
-    return side(code > 0) - side(code < 0)
+    weights = side(code > 0) - side(code < 0)
+    blends = Blends.of(frequencies, weights)
+    return LanguageModel(languages, code, weights, np.ones(code.shape), blends)
 
 
 def _reliability(examples: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
     model = languages.fit_language_model(docs.where(~held_out))
     return languages.identify_languages(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous", "purity"
     )
 
 

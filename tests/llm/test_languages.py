@@ -60,6 +60,20 @@ def test_a_tie_is_ambiguous_and_goes_to_the_first_language(spark):
     assert (row["lang_pred"], row["score"], row["ambiguous"]) == ("a", 0.5, True)
 
 
+def test_mixed_and_unknown_languages_are_ambiguous_however_long_the_text(spark, model):
+    shares = [0.6, 0.7, 0.9, 1]
+    texts = [
+        prose(round(3000 * share), 500, LANGUAGES["l1"])
+        + prose(round(3000 * (1 - share)), 501, LANGUAGES["l2"])
+        for share in shares
+    ]
+    unknown = prose(3000, 502, "ра ди ко ну ше".split())
+    *rows, stranger = by_id(identify_languages(documents(spark, [*texts, unknown]), model))
+    assert [row["lang_pred"] for row in rows] == ["l1"] * 4
+    assert [row["purity"] for row in rows] == pytest.approx(shares, abs=0.06)
+    assert [row["ambiguous"] for row in [*rows, stranger]] == [True, True, False, False, True]
+
+
 def test_the_whole_text_counts(spark, model):
     text = prose(2000, 1, LANGUAGES["l1"]) + prose(100_000, 2, LANGUAGES["l2"])
     assert by_id(identify_languages(documents(spark, [text]), model))[0]["lang_pred"] == "l2"
