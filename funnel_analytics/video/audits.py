@@ -29,16 +29,29 @@ from funnel_analytics.video.pull import (
 
 
 def lost_events(
-    feed: DataFrame, tracked_media: DataFrame, limit: int | None = EVENTS_PER_PULL
+    feed: DataFrame,
+    tracked_media: DataFrame,
+    limit: int | None = EVENTS_PER_PULL,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """The listed events of tracked media that no pull lands, each with its `reason`.
 
     In the first successful pull to list it, the event was 'over_limit', older than the first cursor
     ('before_start') or behind the cursor ('late'). If there is none, the reason is 'failed_pull'.
+
+    If `among` holds all feed rows of some events, only these are judged, and keep all its columns.
     """
-    event = ["event_key", "media_id"]
-    pulls = materialize(advance_cursors(list_pulls(feed).join(tracked_media, "media_id")), "pulls")
+    event = ["media_id", "event_key"]
     listings = feed.select(*event, "pulled_at", "received_at")
+    among = listings if among is None else among
+    listed = F.sum("listed").over(Window.partitionBy(PULL_KEY))
+    crowded = F.lit(False) if limit is None else listed > limit
+    pulls = advance_cursors(list_pulls(feed).join(tracked_media, "media_id"))
+    pulls = materialize(pulls.withColumn("crowded", crowded).drop("newest", "listed"), "pulls")
+    # A pull that lists no more than the limit lands all that is new, so only the others are ranked.
+    crowded_pulls = materialize(pulls.where("crowded"), "crowded-pulls")
+    rivals = listings.join(crowded_pulls, PULL_KEY, "left_semi")
+    lands_unranked = ~F.col("failed") & ~F.col("crowded") & is_new()
     reason = (
         F.when(F.col("failed"), "failed_pull")
         .when(is_new(), "over_limit")
@@ -46,15 +59,15 @@ def lost_events(
         .otherwise("late")
     )
     chances = (
-        listings.where(F.isnotnull("event_key"))
-        .distinct()
+        among.where(F.isnotnull("event_key"))
         .join(pulls, PULL_KEY)
-        .select(*listings.columns, "failed", reason.alias("reason"))
+        .select(*among.columns, "failed", reason.alias("reason"), lands_unranked.alias("lands"))
     )
     return (
-        earliest_per_key(chances, event, ["failed", "pulled_at"])
-        .join(landing_events(listings, pulls, limit), event, "left_anti")
-        .select("media_id", "event_key", "pulled_at", "received_at", "reason")
+        earliest_per_key(chances, event, ["failed", "pulled_at"], landings=F.count_if("lands"))
+        .where(F.col("landings") == 0)
+        .join(landing_events(rivals, crowded_pulls, limit), event, "left_anti")
+        .select(*among.columns, "reason")
     )
 
 

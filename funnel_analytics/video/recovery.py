@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_analytics.functions.times import utc_date
-from funnel_analytics.operators.joins import look_up
+from funnel_analytics.operators.joins import look_up, sharded
 from funnel_analytics.operators.ranking import earliest_per_key
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize, tidy_scratch
@@ -24,11 +24,10 @@ def recover_lost_events(store: EventStore, feed: DataFrame) -> None:
 
     No cursor moves, and events that are already there are passed over.
     """
-    listing = [*_EVENT, "pulled_at"]
-    lost = lost_events(feed, store.tracked_media, store.limit)
-    lost = lost.join(store.events.read().select(_EVENT).distinct(), _EVENT, "left_anti")
-    reasons = lost.select(*listing, F.col("reason").alias("recovered_for"))
-    store.append(feed.dropDuplicates(listing).join(reasons, listing))
+    missing = feed.join(store.events.read().select(_EVENT), _EVENT, "left_anti")
+    with tidy_scratch(store.root.spark):
+        lost = lost_events(feed, store.tracked_media, store.limit, among=missing)
+        store.append(lost.withColumnRenamed("reason", "recovered_for"))
 
 
 def recover_page_events(
@@ -57,8 +56,10 @@ def landed_origins(store: EventStore) -> DataFrame:
     origin = F.coalesce("recovered_for", F.lit("pulled")).alias("origin")
     details = ["pulled_at", "received_at", "visitor_key", "percent_viewed"]
     keyed = store.events.read().where(F.isnotnull("event_key")).select(*_EVENT, origin, *details)
+    keyed, cursors = sharded(keyed, store.cursors(), ["media_id"], spread_by="event_key")
+    shard = ["media_id", "shard"]
     return (
-        earliest_per_key(keyed, _EVENT, ["pulled_at"], copies=F.count("*"))
-        .join(store.cursors(), "media_id")
+        earliest_per_key(keyed, [*shard, "event_key"], ["pulled_at"], copies=F.count("*"))
+        .join(cursors, shard)
         .select(*_EVENT, "origin", "copies", *details, "cursor_at")
     )

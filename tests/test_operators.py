@@ -8,10 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from funnel_analytics.operators import graph, ranking, slicing, timeline
+from funnel_analytics.operators import graph, joins, ranking, slicing, timeline
 from funnel_analytics.session import derived_session
 from tests.builders import frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 
 def skewed(seed: int, count: int) -> list[tuple[str, int, int]]:
@@ -115,3 +115,18 @@ def test_roots_of_long_chains_but_not_of_cycles(spark):
     assert_rows(
         traced, [*((n, 0, n) for n in range(70)), (100, 0, 41), (200, 200, 0), (201, 200, 1)]
     )
+
+
+def test_an_ordered_join_is_an_inner_join_despite_repeated_and_null_keys(spark):
+    rows = frame(spark, "key at n", [*skewed(5, 200), (None, 0, 0)])
+    others = frame(spark, "key value", [("a", 1), ("a", 1), ("b", None), ("z", 2), (None, 3)])
+    assert_rows(joins.ordered_join(rows, others, ["key"]), rows_of(rows.join(others, "key")))
+
+
+def test_only_hot_keys_are_sharded_and_every_row_keeps_its_matches(spark):
+    rows = spark.range(24_000).selectExpr("if(id % 2 = 0, 0, id % 10) AS key", "id")
+    others = frame(spark, "key value", [(0, "hot"), (0, "hot again"), (1, "cold"), (2, "unused")])
+    cut, repeated = joins.sharded(rows, others, ["key"], "id")
+    assert_rows(cut.where("shard > 0").select("key").distinct(), [(0,)])
+    joined = cut.join(repeated, ["key", "shard"]).drop("shard")
+    assert_rows(joined, rows_of(rows.join(others, "key")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,9 +14,13 @@ from funnel_analytics.cli import named_queries
 from funnel_analytics.journeys.touches import assisted_bookings
 from funnel_analytics.operators.joins import salted_join
 from funnel_analytics.session import configure
+from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.inputs import load_tables
+from funnel_analytics.video.pull import EventStore
+from funnel_analytics.video.recovery import recover_lost_events
 from funnel_analytics.video.viewing import viewer_sessions
-from tests.comparison import rows_of
+from tests.builders import at, table, view
+from tests.comparison import assert_rows, rows_of
 
 QUERIES = named_queries()
 
@@ -118,3 +123,33 @@ def test_a_salted_join_spreads_a_hot_key_that_is_too_small_for_spark_to_notice(l
     result = joined.toArrow()
     assert rows_of(result, "key", "id", "other") == rows_of(rows.join(others, "key", how))
     assert result["task"].to_pandas().value_counts(normalize=True).max() < 0.1
+
+
+def shuffled_bytes(plan: str) -> float:
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20, "GiB": 2**30}
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", plan)
+    return sum(float(size) * units[unit] for size, unit in sizes)
+
+
+def test_pulling_and_recovering_each_shuffle_whole_events_once(large, tmp_path, plan_of):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    count, url = 2000, "https://school.example/" + "x" * 4000
+    views = [view(str(n), at(seconds=n), media_id=str(n // 2), embed_url=url) for n in range(count)]
+    tracked = [(str(n), at(days=1) if n < 10 else None) for n in range(count // 2)]
+    feed = table(large, "video_feed", views)
+    store = EventStore(DataRoot(large, str(tmp_path)), table(large, "tracked_media", tracked))
+    append, passes = store.events.append, []
+
+    def measured(rows: DataFrame, label: str | None, skip_empty: bool) -> bool:
+        rows.collect()
+        passes.append(shuffled_bytes(plan_of(rows)) / (count * len(url)))
+        return append(rows, label, skip_empty)
+
+    with patch.object(store.events, "append", measured):
+        store.land(feed)
+        recover_lost_events(store, feed)
+    assert_rows(
+        store.events.read().groupBy("recovered_for", "embed_url").count(),
+        [(None, url, count - 20), ("before_start", url, 20)],
+    )
+    assert passes == pytest.approx([1, 1], abs=0.2)

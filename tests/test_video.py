@@ -88,6 +88,24 @@ def test_lost_events_are_recovered_once_and_move_no_cursor(spark, root):
     )
 
 
+def test_a_burst_is_cut_at_the_limit_and_its_rest_is_recovered_as_first_listed(spark, root):
+    count = 12_000
+    burst = [view(str(n), at(seconds=n), percent_viewed=0.5) for n in range(count)]
+    again = view("0", at(), pulled_at=at(days=8), percent_viewed=1.0)
+    feed = table(spark, "video_feed", [*burst, burst[0], burst[-1], again])
+    store = pull.EventStore(root, table(spark, "tracked_media", [("m", None)]), limit=3)
+    store.land(feed)
+    recovery.recover_lost_events(store, feed)
+    origins = {count - 1: ("pulled", 2), count - 2: ("pulled", 1)}
+    assert_rows(
+        recovery.landed_origins(store).drop("pulled_at", "received_at", "visitor_key"),
+        [
+            ("m", str(n), *origins.get(n, ("over_limit", 1)), 0.5, at(seconds=count - 1))
+            for n in range(count)
+        ],
+    )
+
+
 def test_a_bad_answer_ends_its_own_pull_only(spark, root):
     answers = [
         ("m", at(hours=6), "metadata", 200, "1"),
