Find each lead's first good try once in current_leads_refresh

Symptom: Enrichment grouped the same tries by lead twice, and scanned its messages again only to salt a join.
Evidence: At sf0.1 size the owner lookup and outcome steps read 68,834 rows, and peak task memory was 101 MB.
Fix: One aggregate gives each lead's first successful try and its salts, and both steps share it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 763 s, shuffle 1.85 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.95 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 2623 -> 2055 s, shuffle 11.12 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 39.51 -> 29.87 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 970 -> 794 s, shuffle 1.85 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 4.95 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -21,6 +21,7 @@ from funnel_analytics.leads.messages import (
     MESSAGE_COLUMNS,
     RetryPolicy,
     evaluate_tries,
+    first_successes,
     owners_in_reach,
     settle,
 )
@@ -28,7 +29,7 @@ from funnel_analytics.leads.owner_documents import is_readable
 from funnel_analytics.operators.joins import salted_look_up, salts_in_use
 from funnel_analytics.operators.ranking import latest_per_key
 from funnel_analytics.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, struct
-from funnel_analytics.session import run_concurrently
+from funnel_analytics.session import cached, run_concurrently
 from funnel_analytics.sources.data_root import DataRoot
 from funnel_analytics.sources.scratch import materialize, tidy_scratch
 from funnel_analytics.sources.tables import BatchTable, DayRange, Summary, empty_table
@@ -148,8 +149,8 @@ class LeadStore:
 
         def journal(known_owners: DataFrame) -> None:
             # The lookup passes over its owners twice, so it only gets those that this run can use.
-            in_reach = materialize(owners_in_reach(known_owners, tries), "owners")
-            settled = settle(messages, tries, in_reach, self._policy, clock)
+            in_reach = materialize(owners_in_reach(known_owners, successes), "owners")
+            settled = settle(messages, tries, successes, in_reach, self._policy, clock)
             self.journal.append(settled.withColumn("alert", F.lit(self.alerts)), label)
 
         with tidy_scratch(self.root.spark):
@@ -157,12 +158,13 @@ class LeadStore:
             of_new_leads = messages.where("NOT stored")
             bodies = read_bodies(DayRange(of_new_leads))
             tries = materialize(evaluate_tries(of_new_leads, bodies, self._policy, clock), "tries")
-            try:
-                journal(owners)
-            except Exception:
-                if is_readable(owners):
-                    raise
-                journal(empty_table(self.root.spark, schemas.LEAD_OWNERS))
+            with cached(first_successes(tries)) as successes:
+                try:
+                    journal(owners)
+                except Exception:
+                    if is_readable(owners):
+                        raise
+                    journal(empty_table(self.root.spark, schemas.LEAD_OWNERS))
 
     def publish(self) -> None:
         """Write the leads, alerts, dead letters and alarms that the journal holds and they lack."""

@@ -17,7 +17,7 @@ from funnel_analytics.functions.documents import has_key, is_object, with_docume
 from funnel_analytics.functions.times import plus_seconds
 from funnel_analytics.leads.events import event_field, is_lead_event
 from funnel_analytics.leads.owners import OWNER_FIELDS, owners_as_of
-from funnel_analytics.operators.joins import look_up, salted_join
+from funnel_analytics.operators.joins import look_up, salted_join, salts_in_use
 from funnel_analytics.operators.timeline import join_as_of
 from funnel_analytics.schemas import CRM_EVENT
 
@@ -92,32 +92,44 @@ def evaluate_tries(
     )
 
 
-def owners_in_reach(owners: DataFrame, tries: DataFrame) -> DataFrame:
+def first_successes(tries: DataFrame) -> DataFrame:
+    """Each lead's first successful try as `winner`, and its time as `processed_at`.
+
+    Only a message that is tried needs to meet the winner, so the tries give that join its salts.
+    """
+    success = F.when(F.isnull("failure"), F.struct("tried_at", "delivery_id", *EVENT_FIELDS))
+    return (
+        tries.groupBy("lead_id")
+        .agg(F.min(success).alias("winner"), salts_in_use("delivery_id"))
+        .where(F.isnotnull("winner"))
+        .withColumn("processed_at", F.col("winner.tried_at"))
+    )
+
+
+def owners_in_reach(owners: DataFrame, successes: DataFrame) -> DataFrame:
     """The owner versions that are there by their lead's first successful try."""
-    successes = tries.where(F.isnull("failure"))
-    asked = successes.groupBy("lead_id").agg(F.min("tried_at").alias("asked_at"))
+    asked = successes.select("lead_id", F.col("processed_at").alias("asked_at"))
     versions = look_up(owners, asked, "lead_id", "inner")
     return versions.where(F.col("available_at") <= F.col("asked_at")).drop("asked_at")
 
 
 def settle(
-    messages: DataFrame, tries: DataFrame, owners: DataFrame, policy: RetryPolicy, clock: int | None
+    messages: DataFrame,
+    tries: DataFrame,
+    successes: DataFrame,
+    owners: DataFrame,
+    policy: RetryPolicy,
+    clock: int | None,
 ) -> DataFrame:
     """Give each message its `outcome`: 'written', 'skipped', 'dead_letter' or still 'pending'.
 
     `messages` tells in `stored` whether its lead was there before. `attempts` becomes the number
     of tries made so far; a dead letter carries its `reason`, and a written message its `lead` and
-    how its owner `lookup` went.
+    how its owner `lookup` went. `successes` are the `first_successes` of the `tries`.
     """
-    first_successes = (
-        tries.where(F.isnull("failure"))
-        .groupBy("lead_id")
-        .agg(F.min(F.struct("tried_at", "delivery_id", *EVENT_FIELDS)).alias("winner"))
-        .withColumn("processed_at", F.col("winner.tried_at"))
-    )
     if "lookup" not in owners.columns:
         owners = owners.withColumn("lookup", F.lit("found"))
-    winners = owners_as_of(first_successes, owners, "processed_at")
+    winners = owners_as_of(successes, owners, "processed_at")
     last_failures = tries.where(
         (F.col("attempt") == policy.max_attempts) & F.isnotnull("failure")
     ).select("delivery_id", "failure")

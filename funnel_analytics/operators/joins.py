@@ -46,9 +46,13 @@ def salted_look_up(
 def salted_join(
     rows: DataFrame, others: DataFrame, on: str | list[str], how: str, spread_by: str
 ) -> DataFrame:
-    """`salted_look_up` for any `others`, at the price of one more pass over the keys of `rows`."""
-    salts = rows.groupBy(on).agg(salts_in_use(spread_by))
-    return salted_look_up(rows, look_up(others, salts, on, "inner"), on, how, spread_by)
+    """`salted_look_up` for any `others`.
+
+    Unless they carry `salts_in_use(spread_by)`, it takes one more pass over the keys of `rows`.
+    """
+    if "_salts" not in others.columns:
+        others = look_up(others, rows.groupBy(on).agg(salts_in_use(spread_by)), on, "inner")
+    return salted_look_up(rows, others, on, how, spread_by)
 
 
 def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:

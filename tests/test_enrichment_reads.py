@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 from pyspark.sql import functions as F
 
 from funnel_analytics.leads.enrichment import LeadStore, enrich_leads
 from funnel_analytics.leads.messages import RetryPolicy, evaluate_tries
+from funnel_analytics.sources import scratch
 from funnel_analytics.webhooks.landing import messages_of, triage_crm
 from funnel_analytics.webhooks.queries import SAMPLE_KEYS
 from funnel_analytics.webhooks.triage import accepted
-from tests.builders import at, table
+from tests.builders import at, crm_request, lead_event, table
 from tests.comparison import assert_rows
 from tests.counting import counted
 from tests.test_leads import OWNERS, REQUESTS, assert_all_handled_once, enrich
@@ -56,3 +59,44 @@ def test_no_requests_and_no_owners_leave_nothing(spark, root):
     store, requests = LeadStore(root), triaged(spark, [])
     enrich_leads(store, messages_of(requests), lambda _: requests, table(spark, "lead_owners"))
     assert store.finished().isEmpty() and store.added_leads().isEmpty()
+
+
+def test_scratch_tables_are_not_read_again_for_winners_or_salts(root):
+    write_and_read, tables = scratch._write_and_read, {}
+
+    def watched(rows, folder):
+        stored = write_and_read(rows, folder)
+        rows, read = counted(stored)
+        tables[folder.path.rpartition("/")[2].split("-")[0]] = read, stored.count()
+        return rows
+
+    with patch.object(scratch, "_write_and_read", watched):
+        assert_all_handled_once(enrich(LeadStore(root)))
+    for name, passes in {"messages": 3, "tries": 2}.items():
+        read, size = tables[name]
+        assert read.value <= passes * size, name
+
+
+def test_failed_repeated_waiting_and_odd_messages_end_as_they_should(spark, root):
+    # The requests are made up; the first five bring a broken body, on the day before the good ones.
+    broken = [crm_request(n, at(seconds=-1), lead_event("a", data=None)) for n in range(5)]
+    good = [crm_request(n, at(hours=n - 5), lead_event("a")) for n in (5, 5, 6)]
+    odd = [crm_request(n, at(), lead_event(f"odd {n}")) for n in (7, 8)]
+    requests, delivery = triaged(spark, [*broken, *good, *odd]), F.col("delivery_id")
+    blanked = {"lead_id": 7, "dt": 8, "due_at": 8}
+    messages = messages_of(requests).withColumns(
+        {name: F.when(delivery != n, F.col(name)) for name, n in blanked.items()}
+    )
+    store, owners = LeadStore(root), table(spark, "lead_owners")
+    enrich_leads(store, messages, lambda days: days.select_from(requests), owners, at(minutes=30))
+    assert_rows(
+        store.journal.read().select("delivery_id", "outcome", "attempts"),
+        [
+            *((n, "skipped", 2) for n in range(5)),
+            (5, "written", 1),
+            (5, "written", 1),
+            (6, "pending", 0),
+            (7, "dead_letter", 3),
+            (8, "pending", 0),
+        ],
+    )
